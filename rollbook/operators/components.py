@@ -1,0 +1,65 @@
+"""Connected components of a graph of any size, by repeated contraction."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from rollbook.sources.scratch import materialize
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """For each `node` linked to another: the `least` node of its component, and the `size`.
+
+    `links` has the columns `a` and `b`, of any orderable type. In each step every node joins the
+    first of its neighbourhood in some order, and the graph is rewritten between those leaders
+    (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020). The first order
+    is the nodes' own, which settles groups that are linked to their least member. The later ones
+    are hashes, under which the graph shrinks geometrically even if it is one long chain.
+    """
+    steps: list[DataFrame] = []
+    links = _simplified(links)
+    while not links.isEmpty():
+        leaders = _leaders(links, step=len(steps))
+        steps.append(leaders)
+        links = _simplified(_relabelled(_relabelled(links, "a", leaders), "b", leaders))
+
+    # Each step's nodes are leaders of the step before, so composing from the end joins small tables.
+    labels = steps.pop() if steps else links.toDF("node", "leader")
+    while steps:
+        labels = materialize(_relabelled(steps.pop(), "leader", labels))
+    components = labels.groupBy("leader").agg(F.min("node").alias("least"), F.count("*").alias("size"))
+    return labels.join(components, "leader").drop("leader")
+
+
+def label_components(nodes: DataFrame, node: Column, links: DataFrame) -> DataFrame:
+    """Add `least` and `size` to distinct `nodes`. One without links is a component of its own."""
+    return (
+        nodes.withColumn("_node", node)
+        .join(connected_components(links).withColumnRenamed("node", "_node"), "_node", "left")
+        .withColumns({"least": F.coalesce("least", "_node"), "size": F.coalesce("size", F.lit(1))})
+        .drop("_node")
+    )
+
+
+def _simplified(links: DataFrame) -> DataFrame:
+    proper = links.where(F.col("a") != F.col("b"))
+    return materialize(proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+
+
+def _leaders(links: DataFrame, step: int) -> DataFrame:
+    def ranked(end: str) -> Column:
+        rank = F.xxhash64(F.lit(step), end) if step else F.lit(0)
+        return F.struct(rank.alias("rank"), F.col(end).alias("node"))
+
+    ends = links.select(
+        F.explode(F.array("a", "b")).alias("node"), F.least(ranked("a"), ranked("b")).alias("first")
+    )
+    return materialize(ends.groupBy("node").agg(F.min("first")["node"].alias("leader")))
+
+
+def _relabelled(rows: DataFrame, name: str, leaders: DataFrame) -> DataFrame:
+    """Replace the node in the named column by its leader, if it has one."""
+    return (
+        rows.join(leaders.select(F.col("node").alias(name), F.col("leader").alias("_to")), name, "left")
+        .withColumn(name, F.coalesce("_to", name))
+        .drop("_to")
+    )

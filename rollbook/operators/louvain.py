@@ -1,0 +1,81 @@
+"""The Louvain method (Blondel and others, 2008) for the one block of a graph that a task holds."""
+
+import sys
+from collections import Counter, defaultdict
+from collections.abc import Iterable
+
+from pyspark import cloudpickle
+
+# This code travels with its tasks, so executors do not need the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+Graph = dict[int, dict[int, int]]
+
+
+def find_regions(links: Iterable[tuple[int, int, int, int]], total: int, least_gain: float) -> dict[int, int]:
+    """The region of each node of (node, strength, neighbour, weight), named by its least node.
+
+    Strengths and their `total` are those of the whole graph, so gains are gains in its modularity.
+    Links that leave the block are ignored.
+    """
+    links = sorted(links)
+    strengths = {node: strength for node, strength, _, _ in links}
+    graph: Graph = {node: {} for node in strengths}
+    for node, _, neighbour, weight in links:
+        if neighbour in graph:
+            graph[node][neighbour] = weight
+
+    regions = {node: node for node in graph}
+    while True:
+        has_moved = _move_nodes(graph, strengths, regions, total, least_gain)
+        regions = _pieces(graph, regions)
+        between, volumes = _contracted(graph, strengths, regions)
+        merged = {region: region for region in between}
+        if not _move_nodes(between, volumes, merged, total, least_gain) and not has_moved:
+            return regions
+        regions = _pieces(graph, {node: merged[region] for node, region in regions.items()})
+
+
+def _move_nodes(graph: Graph, strengths: dict[int, int], regions: dict[int, int], total: int, least_gain: float) -> bool:
+    """Move each node in turn to its best region, in place, and say whether any moved."""
+    volumes: Counter[int] = Counter()
+    for node, region in regions.items():
+        volumes[region] += strengths[node]
+    has_moved = False
+    for node, neighbours in graph.items():
+        home, strength = regions[node], strengths[node]
+        ties = defaultdict(int, {home: 0})
+        for neighbour, weight in neighbours.items():
+            ties[regions[neighbour]] += weight
+        volumes[home] -= strength
+        pull = {region: tie - strength * volumes[region] / total for region, tie in ties.items()}
+        best = max(pull, key=pull.get)
+        if 2 * (pull[best] - pull[home]) / total > least_gain:
+            regions[node], has_moved = best, True
+        volumes[regions[node]] += strength
+    return has_moved
+
+
+def _pieces(graph: Graph, regions: dict[int, int]) -> dict[int, int]:
+    """The connected pieces of the regions, each named by its least node."""
+    pieces: dict[int, int] = {}
+    for start in graph:
+        frontier = [start]
+        while frontier:
+            node = frontier.pop()
+            if node not in pieces:
+                pieces[node] = start
+                frontier += [other for other in graph[node] if regions[other] == regions[node]]
+    return pieces
+
+
+def _contracted(graph: Graph, strengths: dict[int, int], regions: dict[int, int]) -> tuple[Graph, dict[int, int]]:
+    """The graph between regions, and their summed strengths."""
+    between: Graph = {region: defaultdict(int) for region in regions.values()}
+    volumes: Counter[int] = Counter()
+    for node, region in regions.items():
+        volumes[region] += strengths[node]
+        for neighbour, weight in graph[node].items():
+            if regions[neighbour] != region:
+                between[region][regions[neighbour]] += weight
+    return between, volumes

@@ -1,0 +1,72 @@
+"""Ordering and numbering within groups of any size.
+
+A window or a hash partitioning gives each group to one task. These functions partition by ranges
+of the sort key instead, so a group that holds much of the data is shared among many tasks.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from rollbook.functions.columns import column
+from rollbook.operators.rows import join_null_safe
+from rollbook.sources.scratch import materialize
+
+
+def task_count(spark: SparkSession) -> int:
+    """A number of tasks for work whose cost does not show in its bytes, such as opening files."""
+    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
+
+
+def spread_in_order(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Sort by `group` and then `order` (nulls last) into evenly filled, consecutive partitions.
+
+    Rows that tie throughout are told apart by the partition they come from. That splits even a
+    mass of identical copies and, unlike a random salt, is the same when a task is retried.
+    """
+    keys = [*map(column, group), *(column(name).asc_nulls_last() for name in order)]
+    return (
+        rows.withColumn("_origin", F.spark_partition_id())
+        .repartitionByRange(task_count(rows.sparkSession), *keys, "_origin")
+        .drop("_origin")
+        .sortWithinPartitions(*keys)
+    )
+
+
+def number_rows(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add each row's `position` in its group, from 1 and with nulls last, and the `group_size`."""
+    ordered = spread_in_order(rows, group, order).withColumns(
+        {"_slice": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
+    )
+    return _number_slices(materialize(ordered), group)
+
+
+def number_stored_rows(stored: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Like `number_rows`, for a Parquet scan, in the order in which its files hold the rows."""
+    located = stored.withColumns(
+        {"_slice": F.col("_metadata.file_name"), "_serial": F.col("_metadata.row_index")}
+    )
+    return _number_slices(located, group)
+
+
+def _number_slices(rows: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Turn serial numbers that are consecutive within a slice into positions within the group."""
+    slices = rows.groupBy(*group, "_slice").agg(
+        F.count("*").alias("_rows"), F.min("_serial").alias("_first")
+    )
+    whole_group = Window.partitionBy(*group)
+    up_to_slice = whole_group.orderBy(F.length(F.col("_slice").cast("string")), "_slice")
+    rows_before = F.sum("_rows").over(up_to_slice) - F.col("_rows")
+    shifts = slices.select(
+        *group,
+        "_slice",
+        (rows_before - F.col("_first") + 1).alias("_shift"),
+        F.sum("_rows").over(whole_group).alias("group_size"),
+    )
+    return (
+        join_null_safe(rows, shifts, [*group, "_slice"])
+        .withColumn("position", F.col("_serial") + F.col("_shift"))
+        .drop("_slice", "_serial", "_shift")
+    )

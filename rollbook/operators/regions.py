@@ -1,0 +1,167 @@
+"""Regions of precincts within which most moves stay, found by maximising modularity.
+
+Spark builds the graph of moves and cuts it into blocks of a bounded number of links. Tasks group
+the precincts of their blocks by the Louvain method. If there is more than one block, DataFrame
+steps then move precincts and merge regions across blocks until nothing gains any more.
+"""
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from rollbook.operators import louvain
+from rollbook.operators.calendar import Calendar
+from rollbook.operators.components import label_components
+from rollbook.operators.movement import transitions
+from rollbook.operators.ordering import number_rows, task_count
+from rollbook.operators.snapshots import eligible
+from rollbook.schema import LOCATION
+from rollbook.sources.scratch import materialize
+
+LINKS_PER_TASK = 1_000_000
+
+# A step that would raise modularity by less than this is not taken.
+LEAST_GAIN = 9e-7
+
+
+def move_graph(history: DataFrame, calendar: Calendar) -> DataFrame:
+    """Precincts `a` and `b` with, as `weight`, the distinct voters who moved either way."""
+    located = eligible(history).dropna(subset="county_id")
+    return (
+        transitions(located, calendar, ["ncid"], F.struct(*LOCATION))
+        .groupBy(F.least("old", "new").alias("a"), F.greatest("old", "new").alias("b"))
+        .agg(F.count_distinct("ncid").alias("weight"))
+    )
+
+
+def migration_regions(history: DataFrame, calendar: Calendar, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
+    """Each precinct that has moves, with its `strength` (their weight) and its `region_id`."""
+    regions = communities(move_graph(history, calendar), links_per_task)
+    return regions.select("name.*", "strength", F.col("region").alias("region_id"))
+
+
+def communities(edges: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
+    """Each node `name` of a graph (`a`, `b`, `weight`) with its `strength` and `region`.
+
+    Every region is connected, and neither moving one node nor merging two regions gains.
+    """
+    directions = F.array(*(F.struct(F.col(x).alias("name"), F.col(y).alias("other")) for x, y in ("ab", "ba")))
+    named = number_rows(edges.select(F.inline(directions), "weight"), [], ["name", "other"])
+    # A node is numbered by the place of its first link, so a range of numbers bounds its links.
+    nodes = materialize(named.groupBy("name").agg(F.min("position").alias("node"), F.sum("weight").alias("strength")))
+    links = (
+        named.join(nodes, "name")
+        .join(nodes.select(F.col("name").alias("other"), F.col("node").alias("neighbour")), "other")
+        .select("node", "strength", "neighbour", "weight")
+    )
+    total, last_node = nodes.agg(F.sum("strength"), F.zeroifnull(F.max("node"))).first()
+
+    regions = _group_within_blocks(links, total, links_per_task)
+    if last_node >= links_per_task:
+        regions = _settle(materialize(links), materialize(regions), total)
+    return nodes.join(regions, "node").select("name", "strength", "region")
+
+
+def _group_within_blocks(links: DataFrame, total: int, links_per_task: int) -> DataFrame:
+    def group(block: pd.DataFrame) -> pd.DataFrame:
+        rows = block[["node", "strength", "neighbour", "weight"]].itertuples(index=False, name=None)
+        regions = louvain.find_regions(rows, total, LEAST_GAIN)
+        return pd.DataFrame({"node": list(regions), "region": list(regions.values())})
+
+    return (
+        links.withColumn("block", F.floor(F.col("node") / links_per_task))
+        .repartition(task_count(links.sparkSession), "block")
+        .groupBy("block")
+        .applyInPandas(group, "node long, region long")
+    )
+
+
+def _settle(links: DataFrame, regions: DataFrame, total: int) -> DataFrame:
+    """Improve `regions` until they are connected and no move or merge gains. Each step gains."""
+    is_connected = True
+    while True:
+        moves = _gainful_moves(links, regions, total)
+        if has_moved := not moves.isEmpty():
+            regions = _moved(regions, moves, "node")
+        merges = _gainful_moves(*_contracted(links, regions), total)
+        if has_merged := not merges.isEmpty():
+            regions = _moved(regions, merges, "region")
+        if has_moved or has_merged:
+            is_connected = False
+        elif is_connected:
+            return regions
+        else:
+            regions, is_connected = _split_apart(links, regions), True
+
+
+def _with_regions(links: DataFrame, regions: DataFrame) -> DataFrame:
+    """Add the `region` of each link's node, and as `target` that of its neighbour."""
+    targets = regions.select(F.col("node").alias("neighbour"), F.col("region").alias("target"))
+    return links.join(regions, "node").join(targets, "neighbour")
+
+
+def _contracted(links: DataFrame, regions: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The graph with one node per region, each in a region of its own: there a move is a merge."""
+    between = materialize(
+        _with_regions(links, regions)
+        .groupBy(F.col("region").alias("node"), F.col("target").alias("neighbour"))
+        .agg(F.sum("weight").alias("weight"))
+        .withColumn("strength", F.sum("weight").over(Window.partitionBy("node")))
+    )
+    return between, between.select("node", F.col("node").alias("region")).distinct()
+
+
+def _moved(regions: DataFrame, moves: DataFrame, by: str) -> DataFrame:
+    moved = regions.join(moves.withColumnRenamed("node", by), by, "left")
+    return materialize(moved.select("node", F.coalesce("target", "region").alias("region")))
+
+
+def _split_apart(links: DataFrame, regions: DataFrame) -> DataFrame:
+    inner = _with_regions(links, regions).where(F.col("region") == F.col("target"))
+    pieces = label_components(regions, F.col("node"), inner.select("node", "neighbour").toDF("a", "b"))
+    return materialize(pieces.select("node", F.col("least").alias("region")))
+
+
+def _gainful_moves(links: DataFrame, regions: DataFrame, total: int) -> DataFrame:
+    """Moves (`node`, `target`) that raise modularity even if they are all made at once.
+
+    Each node proposes its best move. One is withheld if a better one leaves its target or enters
+    its region, or if the better ones that go the same way could use up its gain. The best proposal
+    is never withheld, so the result is empty only if no single move gains.
+    """
+    is_loop = F.col("node") == F.col("neighbour")
+    ties = materialize(
+        _with_regions(links, regions)
+        .groupBy("node", "strength", "region", "target")
+        .agg(F.sum(F.when(is_loop, 0).otherwise(F.col("weight"))).alias("tie"), F.sum("weight").alias("weight"))
+    )
+    volumes = ties.groupBy("region").agg(F.sum("weight").alias("volume"))
+
+    def crowding(volume: Column) -> Column:
+        return 2 * (F.col("strength") / total) * (volume / total)
+
+    is_home = F.col("region") == F.col("target")
+    home_tie = F.zeroifnull(F.max(F.when(is_home, F.col("tie"))).over(Window.partitionBy("node")))
+    gain = 2 * (F.col("tie") - home_tie) / total - crowding(F.col("target_volume") - F.col("volume") + F.col("strength"))
+    proposals = (
+        ties.join(volumes, "region")
+        .join(volumes.toDF("target", "target_volume"), "target")
+        .withColumn("gain", gain)
+        .where(~is_home & (F.col("gain") > LEAST_GAIN))
+        .groupBy("node", "strength", "region")
+        .agg(F.max(F.struct("gain", "target")).alias("best"))
+        .select("node", "strength", "region", "best.*")
+    )
+
+    enters = F.col("end") == F.col("target")
+    better = Window.partitionBy("end").orderBy(F.desc("gain"), "node").rowsBetween(Window.unboundedPreceding, -1)
+    inflow = F.zeroifnull(F.sum(F.when(enters, F.col("strength"))).over(better))
+    outflow = F.zeroifnull(F.sum(F.when(~enters, F.col("strength"))).over(better))
+    return materialize(
+        proposals.withColumn("end", F.explode(F.array("region", "target")))
+        .withColumns({"along": F.when(enters, inflow).otherwise(outflow), "against": F.when(enters, outflow).otherwise(inflow)})
+        .groupBy("node", "target", "strength", "gain")
+        .agg(F.sum("along").alias("along"), F.sum("against").alias("against"))
+        .where((F.col("against") == 0) & (F.col("gain") > crowding(F.col("along"))))
+        .select("node", "target")
+    )

@@ -1,0 +1,40 @@
+"""Small relational helpers."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from rollbook.functions.columns import all_of, column
+
+_COPIES_PER_STEP = 4096
+
+
+def join_null_safe(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """An equi-join in which null matches null. The keys come once, from the left side."""
+    renamed = {key: f"_right_{key}" for key in keys}
+    same = all_of(column(key).eqNullSafe(column(other)) for key, other in renamed.items())
+    return left.join(right.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
+
+
+def where_equal(rows: DataFrame, **values: object) -> DataFrame:
+    """Keep rows whose columns equal the given values. None means that any value will do."""
+    wanted = {name: value for name, value in values.items() if value is not None}
+    return rows.where(all_of(column(name) == F.lit(value) for name, value in wanted.items()))
+
+
+def repeat_rows(rows: DataFrame, times: Column) -> DataFrame:
+    """Each row `times` times, at least once. Two steps keep the arrays short for any count."""
+    starts = rows.withColumn("_done", F.explode(F.sequence(F.lit(0), times - 1, F.lit(_COPIES_PER_STEP))))
+    copies = F.least(times - F.col("_done"), F.lit(_COPIES_PER_STEP)).cast("int")
+    return starts.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), copies))).drop("_done", "_copy")
+
+
+def select_or_null(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The named columns, with null text in place of those that `rows` lacks."""
+    present = set(rows.columns)
+    return rows.select(
+        *(column(n) if n in present else F.lit(None).cast("string").alias(n) for n in names)
+    )

@@ -1,0 +1,71 @@
+"""The few file operations that DataFrames lack, on whatever storage the session can reach."""
+
+import uuid
+
+from py4j.java_gateway import JavaObject
+from pyspark.sql import SparkSession
+
+
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system and path, so that credentials and defaults are Spark's own."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path as an absolute URI, which means the same on every machine."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toUri().toASCIIString()
+
+
+def any_match(spark: SparkSession, pattern: str) -> bool:
+    """Whether any file or folder matches a glob pattern."""
+    system, location = _locate(spark, pattern)
+    return bool(system.globStatus(location))
+
+
+def list_folders(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names of the folders in a folder; none if it is missing."""
+    return sorted(e.getPath().getName() for e in _entries(spark, folder) if e.isDirectory())
+
+
+def list_files(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names of the files in a folder; none if it is missing."""
+    return sorted(e.getPath().getName() for e in _entries(spark, folder) if e.isFile())
+
+
+def _entries(spark: SparkSession, folder: str) -> list[JavaObject]:
+    system, location = _locate(spark, folder)
+    return list(system.listStatus(location)) if system.exists(location) else []
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small UTF-8 file."""
+    system, location = _locate(spark, path)
+    stream = system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def create_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small UTF-8 file that appears whole or not at all. It must not exist yet."""
+    system, location = _locate(spark, path)
+    draft = location.suffix(f".{uuid.uuid4().hex}.draft")
+    stream = system.create(draft, False)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+    if system.exists(location) or not system.rename(draft, location):
+        raise FileExistsError(path)
+
+
+def make_temporary_folder(spark: SparkSession, parent: str, label: str) -> str:
+    """Make a folder of a new name under `parent`, to be removed when the application ends."""
+    path = f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}"
+    system, location = _locate(spark, path)
+    system.mkdirs(location)
+    system.deleteOnExit(location)
+    return path

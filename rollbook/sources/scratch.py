@@ -1,0 +1,37 @@
+"""Working space in the cluster's shared checkpoint folder, where it outlives any executor."""
+
+import tempfile
+
+from pyspark.sql import DataFrame, SparkSession
+
+from rollbook.sources import files
+
+_SETTING = "spark.checkpoint.dir"
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    folder = spark.conf.get(_SETTING, None) or context.getCheckpointDir()
+    if folder:
+        return folder
+    if not context.master.startswith("local"):
+        raise RuntimeError(f"Set {_SETTING} to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="rollbook-"))
+    return context.getCheckpointDir()
+
+
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """A new, empty folder that lasts as long as the application."""
+    return files.make_temporary_folder(spark, _shared_folder(spark), f"rollbook-{label}")
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute `rows` once into a scratch table and return a scan of it.
+
+    This cuts the lineage like a checkpoint. In addition, later steps read only the columns they
+    use, and Spark chooses their joins by the table's measured size.
+    """
+    spark = rows.sparkSession
+    path = f"{scratch_folder(spark, 'step')}/rows"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
