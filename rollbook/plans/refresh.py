@@ -95,6 +95,12 @@ class WorkFolder:
         self.changes = change_table(spark, f"{root}/changes")
         self.current = current_table(spark, f"{root}/current")
 
+    def history(self) -> DataFrame:
+        """The rows of all wholly staged snapshots, for the operators that compare dates."""
+        sizes, _ = self.staging.snapshots()
+        rows = self.staging.rows.read().drop("source")
+        return rows.where(rows["snapshot_date"].isin(list(sizes)))
+
 
 @dataclass(frozen=True)
 class RefreshReport:

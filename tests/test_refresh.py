@@ -141,6 +141,7 @@ def test_a_snapshot_is_held_back_until_its_rejected_archive_is_mended(spark, wor
     deliver(work_dir, day(2), "B", archive("a"), b"")
     assert refresh(spark, work_dir) == RefreshReport(3, [day(2)], [], True)
     assert work.changes.read().collect() == []
+    assert Calendar.of(work.history()).dates == (day(1),)
     assert refresh(spark, work_dir) == RefreshReport(0, [day(2)], [], False)
 
     with open(f"{work.downloads}/{day(2)}/volume 2.zip", "wb") as file:
