@@ -9,9 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rollbook.core.joins import join_null_safe
+from rollbook.core.scratch import materialize
 from rollbook.functions.columns import column
-from rollbook.operators.rows import join_null_safe
-from rollbook.sources.scratch import materialize
 
 
 def task_count(spark: SparkSession) -> int:

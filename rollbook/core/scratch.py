@@ -1,28 +1,41 @@
 """Working space in the cluster's shared checkpoint folder, where it outlives any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rollbook.sources import files
+from rollbook.core import files
 
 _SETTING = "spark.checkpoint.dir"
 
-
-def _shared_folder(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    folder = spark.conf.get(_SETTING, None) or context.getCheckpointDir()
-    if folder:
-        return folder
-    if not context.master.startswith("local"):
-        raise RuntimeError(f"Set {_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="rollbook-"))
-    return context.getCheckpointDir()
+_made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new, empty folder that lasts as long as the application."""
-    return files.make_temporary_folder(spark, _shared_folder(spark), f"rollbook-{label}")
+    """A new, empty folder that lasts as long as the application or the current `scratch_scope`."""
+    folder = files.make_temporary_folder(spark, _shared_folder(spark), f"rollbook-{label}")
+    if (made := _made_in_scope.get()) is not None:
+        made.append(folder)
+    return folder
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders that a block makes when it ends, so that none pile up.
+
+    No DataFrame that reads them may be used after the block.
+    """
+    made: list[str] = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for folder in made:
+            files.remove_own_folder(spark, folder)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -35,3 +48,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = f"{scratch_folder(spark, 'step')}/rows"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    folder = spark.conf.get(_SETTING, None) or context.getCheckpointDir()
+    if folder:
+        return folder
+    if not context.master.startswith("local"):
+        raise RuntimeError(f"Set {_SETTING} to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="rollbook-"))
+    return context.getCheckpointDir()

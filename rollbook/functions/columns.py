@@ -31,6 +31,11 @@ def is_true(condition: Column) -> Column:
     return F.coalesce(condition, F.lit(False))
 
 
+def quotient(dividend: Column, divisor: Column | int) -> Column:
+    """Whole-number division, which stays exact where floating-point division would not."""
+    return F.call_function("div", dividend, F.lit(divisor))
+
+
 def first_that_applies(cases: Mapping[str, Column], otherwise: str | None = None) -> Column:
     """The label of the first true condition."""
     labels = [F.when(condition, label) for label, condition in cases.items()]

@@ -8,7 +8,7 @@ field, each by its own header, so their lines are split with these expressions i
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from rollbook.functions.columns import column
+from rollbook.functions.columns import any_of, column
 
 # A field is double-quoted with inner quotes doubled, or bare without tabs and quotes. The
 # quantifiers are possessive, so matching takes linear time and no stack on long fields.
@@ -47,17 +47,18 @@ def is_integer_field(field: Column) -> Column:
     return field.rlike(_INTEGER_FIELD)
 
 
-def csv_line(values: str | Column) -> Column:
-    """An array of texts as one CSV record, without its line end.
+def csv_field(value: str | Column) -> Column:
+    """A value as a CSV field: empty for null, and quoted only for a comma, quote or line break."""
+    text = column(value).cast("string")
+    needs_quotes = any_of(text.contains(character) for character in ',"\r\n')
+    quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.when(text.isNull(), "").when(needs_quotes, quoted).otherwise(text)
 
-    A field is quoted only if it holds a comma, a quote or a line break, and null is written as
-    empty. A lone empty field is written `""`, since readers skip an empty line.
-    """
 
-    def field(value: Column) -> Column:
-        quoted = F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"'))
-        return F.when(value.rlike(r'[,"\r\n]'), quoted).otherwise(value)
+def csv_line(fields: Column) -> Column:
+    """An array of `csv_field` as one record, without its line end.
 
-    values = column(values)
-    is_lone_empty = (F.size(values) == 1) & (F.coalesce(F.get(values, 0), F.lit("")) == "")
-    return F.when(is_lone_empty, '""').otherwise(F.array_join(F.transform(values, field), ",", ""))
+    A lone empty field is written `""`, since readers skip an empty line.
+    """
+    line = F.array_join(fields, ",")
+    return F.when(line == "", '""').otherwise(line)

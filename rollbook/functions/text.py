@@ -44,7 +44,7 @@ def door_address(address: str | Column = "res_street_address") -> Column:
 
 def has_flat(address: str | Column = "res_street_address") -> Column:
     """Whether the address goes on after the double space that ends the street."""
-    return column(address).rlike(r"[^ ] +[^ ].* {2}[^ ]")
+    return column(address).rlike(r"\A *+[^ ]++ ++[^ ].* {2}[^ ]")
 
 
 def phone_digits(phone: str | Column = "full_phone_number") -> Column:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.sources.scratch import materialize
+from rollbook.core.scratch import materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:

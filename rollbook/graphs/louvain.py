@@ -1,0 +1,114 @@
+"""The Louvain method (Blondel and others, 2008) for the bounded part of a graph that a task holds.
+
+Links come as `node`, `strength`, `neighbour` and `weight`, and a task holds all links of its nodes.
+Strengths and their `total` are those of the whole graph, so gains are gains in its modularity.
+"""
+
+import sys
+from itertools import pairwise
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
+
+# This code travels with its tasks, so executors do not need the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# A step that would raise modularity by less than this is not taken.
+LEAST_GAIN = 5e-7
+
+
+def find_regions(block: pd.DataFrame, total: int) -> pd.DataFrame:
+    """Group the nodes into connected regions, each named by its least node.
+
+    Links that leave the block are ignored.
+    """
+    strengths = block.groupby("node")["strength"].first()
+    names, strengths = strengths.index, strengths.to_numpy(float)
+    links = _renumbered(block[block["neighbour"].isin(names)], names)
+
+    regions = np.arange(len(names))
+    while True:
+        volumes = np.bincount(regions, strengths, len(names))
+        has_moved = _move_nodes(links, strengths, regions, volumes, total)
+        regions = _pieces(links, regions)
+
+        # In the graph between regions, a move is a merge.
+        volumes = np.bincount(regions, strengths, len(names))
+        between = links.assign(node=regions[links["node"]], neighbour=regions[links["neighbour"]])
+        merged = np.arange(len(names))
+        has_merged = _move_nodes(_summed(between), volumes.copy(), merged, volumes, total)
+        if not has_moved and not has_merged:
+            return pd.DataFrame({"node": names, "region": names[regions]})
+        regions = _pieces(links, merged[regions])
+
+
+def improve_regions(block: pd.DataFrame, total: int) -> pd.DataFrame:
+    """The best `region` of each `node`, while all other nodes stay where they are.
+
+    Each link also has its node's `region` with that region's summed strength as `volume`, and
+    likewise its neighbour's `target` and `target_volume`.
+    """
+    own = block[["node", "strength", "region", "volume"]]
+    others = block[["neighbour", "target", "target_volume"]]
+    others = others.set_axis(["node", "region", "volume"], axis="columns")
+    nodes = pd.concat([own, others]).drop_duplicates("node").set_index("node")
+    regions, region_names = pd.factorize(nodes["region"])
+    volumes = nodes["volume"].groupby(regions).first().to_numpy(float)
+
+    movable = nodes["strength"].dropna()
+    _move_nodes(_renumbered(block, nodes.index), movable.to_numpy(), regions, volumes, total)
+    return pd.DataFrame({"node": movable.index, "region": region_names[regions[: len(movable)]]})
+
+
+def _renumbered(links: pd.DataFrame, names: pd.Index) -> pd.DataFrame:
+    """The links between the places that their ends have in `names`."""
+    ends = {end: names.get_indexer(links[end]) for end in ("node", "neighbour")}
+    return _summed(links.assign(**ends))
+
+
+def _summed(links: pd.DataFrame) -> pd.DataFrame:
+    """One link for each two different ends, sorted by node."""
+    proper = links[links["node"] != links["neighbour"]]
+    return proper.groupby(["node", "neighbour"], as_index=False)["weight"].sum()
+
+
+def _move_nodes(
+    links: pd.DataFrame, strengths: np.ndarray, regions: np.ndarray, volumes: np.ndarray, total: int
+) -> bool:
+    """Move one node after another to its best region until none gains, and say whether any moved.
+
+    `regions` and `volumes` are updated in place.
+    """
+    bounds = list(pairwise(np.searchsorted(links["node"], np.arange(len(strengths) + 1))))
+    neighbours, weights = links["neighbour"].to_numpy(), links["weight"].to_numpy(float)
+    ties = np.zeros(len(volumes))
+
+    def move(node: int) -> bool:
+        home, own_links = regions[node], slice(*bounds[node])
+        choices = np.append(regions[neighbours[own_links]], home)
+        np.add.at(ties, choices[:-1], weights[own_links])
+        volumes[home] -= strengths[node]
+        pull = ties[choices] - strengths[node] * volumes[choices] / total
+        if 2 * (pull.max() - pull[-1]) / total > LEAST_GAIN:
+            regions[node] = choices[pull.argmax()]
+        volumes[regions[node]] += strengths[node]
+        ties[choices] = 0
+        return regions[node] != home
+
+    has_moved = False
+    while sum(map(move, range(len(strengths)))):
+        has_moved = True
+    return has_moved
+
+
+def _pieces(links: pd.DataFrame, regions: np.ndarray) -> np.ndarray:
+    """The connected pieces of the regions, each named by its least node."""
+    nodes, neighbours = links["node"].to_numpy(), links["neighbour"].to_numpy()
+    is_inner = regions[nodes] == regions[neighbours]
+    nodes, neighbours = nodes[is_inner], neighbours[is_inner]
+    pieces = np.arange(len(regions))
+    while (pieces[nodes] != pieces[neighbours]).any():
+        np.minimum.at(pieces, pieces[nodes], pieces[neighbours])
+        pieces = pieces[pieces]
+    return pieces

@@ -9,14 +9,11 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.functions.columns import is_true
-from rollbook.functions.text import has_flat
-from rollbook.functions.voters import GENERATIONS, generation, has_phone
-from rollbook.sources import files
-from rollbook.sources.datasets import literal_rows
+from rollbook.core import files
+from rollbook.core.rows import literal_rows
 
 logger = logging.getLogger(__name__)
 
@@ -43,17 +40,6 @@ class Scoring:
     quality: Quality
 
 
-def voter_traits() -> dict[str, Column]:
-    """Features that a roll row shows by itself. A placeholder birth year is in no generation."""
-    is_plausible = F.col("birth_year").between(F.year("snapshot_date") - 110, F.year("snapshot_date") - 16)
-    own = F.when(is_plausible, generation())
-    return {
-        **{f"is_{name}": is_true(own == name) for name in GENERATIONS},
-        "has_phone": has_phone(),
-        "has_flat": is_true(has_flat()),
-    }
-
-
 def train(cases: DataFrame, features: Sequence[str]) -> PipelineModel:
     """Fit a logistic regression to cases with a boolean `label` and a `weight`.
 

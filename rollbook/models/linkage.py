@@ -18,12 +18,12 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rollbook.core import files
+from rollbook.core.scratch import materialize
 from rollbook.functions.columns import all_of
 from rollbook.functions.text import door_address, one_edit_keys
 from rollbook.operators.calendar import Calendar
 from rollbook.operators.duplicates import identities
-from rollbook.sources import files
-from rollbook.sources.scratch import materialize
 
 # Bit i of a pattern says that field i is equal. Without the last bit, first names are one edit apart.
 FIELDS = ("last_name", "birth_year", "phone", "address", "first_name")

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rollbook.core.scratch import materialize
 from rollbook.functions.text import door_address
 from rollbook.functions.voters import UNAFFILIATED, is_eligible
 from rollbook.models import classifier
+from rollbook.models.features import contact_traits, generation_traits
 from rollbook.schema import LOCATION
-from rollbook.sources.scratch import materialize
 
 # The last characters of the ids of the voters who are kept out of learning.
 HELD_OUT_ENDINGS = ("0", "1")
@@ -29,7 +30,7 @@ def learn_party_lean(snapshot: DataFrame) -> classifier.Scoring:
     from their own traits, and from how the others among them lean in the same county, precinct and
     household.
     """
-    traits = classifier.voter_traits()
+    traits = generation_traits() | contact_traits()
     details = F.struct(
         is_eligible().alias("is_eligible"),
         "party_cd",

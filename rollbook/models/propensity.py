@@ -5,16 +5,20 @@ earlier ones, and its label from the next. Models learn from the cases before th
 date and are judged on that date, so the newest snapshot supplies held-out labels and nothing else.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.functions.columns import any_of, is_true
+from rollbook.core.scratch import materialize
+from rollbook.functions import bitsets
+from rollbook.functions.columns import is_true
 from rollbook.functions.text import is_blank
-from rollbook.functions.voters import INACTIVE, is_eligible
+from rollbook.functions.voters import INACTIVE
 from rollbook.models import classifier
+from rollbook.models.features import contact_traits, generation_traits
 from rollbook.operators.calendar import Calendar
+from rollbook.operators.snapshots import with_standing
+from rollbook.operators.timelines import Timelines, is_listed, some_pair_differs, was_listed
 from rollbook.schema import LOCATION
-from rollbook.sources.scratch import materialize
 
 LABELS = ("moved", "lapsed")
 
@@ -23,43 +27,57 @@ def voter_cases(history: DataFrame, calendar: Calendar) -> DataFrame:
     """Every case with its `ncid`, `snapshot_date`, labels and features.
 
     Cases of the newest date have no known future, so their labels are false; score them with a
-    trained model to look ahead. The windows see one row per voter and date.
+    trained model to look ahead.
     """
-    traits = classifier.voter_traits() | {"has_no_precinct": is_true(is_blank("precinct_abbrv"))}
-    # The least and greatest value tell whether any of an id's rows lies in another place.
-    extremes = {f"{pick.__name__}_{name}": (pick, name) for name in LOCATION for pick in (F.min, F.max)}
-    listings = (
-        history.dropna(subset="ncid")
-        .groupBy("ncid", "snapshot_date")
-        .agg(
-            ((F.count("*") == 1) & F.bool_or(is_true(is_eligible()))).alias("is_case"),
-            F.bool_or(is_true(F.col("status_cd") == INACTIVE)).alias("is_inactive"),
-            *(pick(name).alias(alias) for alias, (pick, name) in extremes.items()),
-            *(F.bool_or(trait).alias(name) for name, trait in traits.items()),
-        )
+    marks = {"inactive": is_true(F.col("status_cd") == INACTIVE), **contact_traits()}
+    rows = with_standing(history.where(F.col("ncid").isNotNull())).withColumns(marks)
+    state = ["ncid", *LOCATION, "eligible", "birth_year", *marks]
+    listings = Timelines.of(rows, calendar, state).materialized()
+
+    position = F.col("position")
+    values = {
+        "moved": bitsets.contains(F.col("moves"), position + 1),
+        "lapsed": bitsets.contains(F.col("lapses"), position + 1),
+        "just_moved": bitsets.contains(F.col("moves"), position),
+        "ever_moved": is_true(F.col("first_move") <= position),
+        "ever_inactive": is_true(F.col("inactive_until") <= position),
+        "has_no_precinct": is_blank("precinct_abbrv"),
+        **generation_traits(),
+    }
+    return (
+        listings.annotated(_events(listings), ["ncid"])
+        .dates(["ncid"])
+        .where((F.col("total") == 1) & F.col("eligible"))
+        .withColumns(values)
+        .select("ncid", "snapshot_date", *values, *contact_traits())
     )
-    timeline = Window.partitionBy("ncid").orderBy("snapshot_date")
 
-    def is_elsewhere(offset: int) -> Column:
-        return is_true(
-            any_of(F.lead(alias, offset).over(timeline) != F.col(alias) for alias in extremes)
-        )
 
-    is_listed_next = is_true(F.lead("snapshot_date").over(timeline) == calendar.following())
-    neighbours = {
-        "moved": is_listed_next & is_elsewhere(1),
-        "lapsed": is_listed_next & F.lead("is_inactive").over(timeline),
-        "just_moved": is_elsewhere(-1),
-    }
-    past = {
-        "ever_moved": F.bool_or("just_moved").over(timeline),
-        "ever_inactive": F.bool_or("is_inactive").over(timeline),
-    }
+def _events(listings: Timelines) -> DataFrame:
+    """When each voter moved or lapsed, as calendar positions of the snapshots that showed it.
+
+    `inactive_until` is the first position before which an inactive listing came to an end.
+    """
+    position, size = F.col("position"), len(listings.calendar.dates)
+
+    def positions_where(event: str) -> Column:
+        return bitsets.union(F.when(F.col(event), bitsets.singleton(position, size)), size)
+
     return (
-        listings.withColumns(neighbours)
-        .withColumns(past)
-        .where("is_case")
-        .select("ncid", "snapshot_date", *neighbours, *past, *traits)
+        listings.unsettled(["ncid"])
+        .groupBy("ncid", listings.calendar.position("delta_date").alias("position"))
+        .agg(
+            some_pair_differs(LOCATION, is_listed(), was_listed()).alias("moved"),
+            F.bool_or(is_listed() & F.col("inactive")).alias("lapsed"),
+            F.bool_or(was_listed() & F.col("inactive")).alias("was_inactive"),
+        )
+        .groupBy("ncid")
+        .agg(
+            positions_where("moved").alias("moves"),
+            positions_where("lapsed").alias("lapses"),
+            F.min(F.when(F.col("moved"), position)).alias("first_move"),
+            F.min(F.when(F.col("was_inactive"), position)).alias("inactive_until"),
+        )
     )
 
 

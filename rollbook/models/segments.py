@@ -8,9 +8,9 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rollbook.core.scratch import materialize
 from rollbook.functions.voters import generation, has_phone
 from rollbook.schema import LOCATION
-from rollbook.sources.scratch import materialize
 
 # A squared distance below this is rounding error in a mean of equal profiles.
 _NO_DISTANCE = 1e-24

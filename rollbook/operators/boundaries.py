@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollbook.functions.text import is_blank
-from rollbook.operators.calendar import Calendar, both_sides
-from rollbook.operators.components import label_components
-from rollbook.operators.movement import transitions
+from rollbook.graphs.components import label_components
+from rollbook.operators.calendar import Calendar
+from rollbook.operators.timelines import Timelines, key_is_on_both_dates
 from rollbook.schema import LOCATION
 
 _RESIDENCE = ("ncid", "county_id", "res_street_address")
@@ -22,45 +22,42 @@ def _placed(history: DataFrame) -> DataFrame:
     return history.dropna(subset=["ncid", "county_id"]).where(filled)
 
 
+def _residences(history: DataFrame, calendar: Calendar) -> Timelines:
+    return Timelines.of(_placed(history), calendar, [*_RESIDENCE, "precinct_abbrv"])
+
+
 def precinct_recodes(history: DataFrame, calendar: Calendar) -> DataFrame:
     """The `voters` recoded from one precinct to another, and their `share` of the old precinct."""
-    rows = _placed(history)
+    residences = _residences(history, calendar).materialized()
+    old_precinct = ["delta_date", "county_id", "old_precinct"]
     recodes = (
-        transitions(rows, calendar, _RESIDENCE, F.col("precinct_abbrv"))
-        .groupBy("delta_date", "county_id", F.col("old").alias("old_precinct"), F.col("new").alias("new_precinct"))
+        residences.transitions(_RESIDENCE, F.col("precinct_abbrv"))
+        .withColumnsRenamed({"old": "old_precinct", "new": "new_precinct"})
+        .groupBy(*old_precinct, "new_precinct")
         .agg(F.count_distinct("ncid").alias("voters"))
     )
-    sizes = rows.groupBy(
-        calendar.following().alias("delta_date"), "county_id", F.col("precinct_abbrv").alias("old_precinct")
-    ).agg(F.count_distinct("ncid").alias("size"))
-    return (
-        recodes.join(sizes, ["delta_date", "county_id", "old_precinct"])
-        .withColumn("share", F.col("voters") / F.col("size"))
-        .drop("size")
-    )
+    sizes = residences.headcounts(["ncid", *LOCATION]).headcounts(LOCATION).steps()
+    sized = recodes.join(sizes.withColumnRenamed("precinct_abbrv", "old_precinct"), old_precinct)
+    return sized.select(*recodes.columns, (F.col("voters") / F.col("old_rows")).alias("share"))
 
 
 def stable_areas(history: DataFrame, calendar: Calendar) -> DataFrame:
     """Join precincts that recoded voters connect, over any dates, into areas.
 
     An area is named by its least precinct code. All precincts that one residence has on two
-    consecutive dates end up connected, so each is linked to the least of them and not to every other.
+    consecutive dates end up connected, so each is linked to the least of them and no pairs are
+    formed.
     """
-    rows = _placed(history)
-    residence = Window.partitionBy("delta_date", *_RESIDENCE)
     precinct = F.struct(*LOCATION)
+    least_precinct = F.min(precinct).over(Window.partitionBy("delta_date", *_RESIDENCE))
     links = (
-        both_sides(rows, calendar)
-        .groupBy("delta_date", *_RESIDENCE, "precinct_abbrv")
-        .agg(F.bool_or(~F.col("is_new")).alias("before"), F.bool_or("is_new").alias("after"))
-        .select(
-            precinct.alias("a"),
-            F.min(precinct).over(residence).alias("b"),
-            (F.bool_or("before").over(residence) & F.bool_or("after").over(residence)).alias("on_both"),
-        )
-        .where("on_both")
+        _residences(history, calendar)
+        .unsettled(_RESIDENCE)
+        .where(key_is_on_both_dates())
+        .select(precinct.alias("a"), least_precinct.alias("b"))
     )
-    return label_components(rows.select(*LOCATION).distinct(), precinct, links).select(
+    precincts = _placed(history).select(*LOCATION).distinct()
+    return label_components(precincts, precinct, links).select(
         *LOCATION,
         F.col("least.precinct_abbrv").alias("area_code"),
         F.col("size").alias("area_precincts"),

@@ -3,6 +3,7 @@
 import datetime
 from collections.abc import Iterable
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -45,6 +46,12 @@ class Calendar:
         """The date of that rank from the end, counting from 1; None if there are too few."""
         return self.dates[-rank] if rank <= len(self.dates) else None
 
+    def leading_to(self, dates: Iterable[datetime.date]) -> "Calendar":
+        """The shortest calendar in which each of `dates` follows the same date as in this one."""
+        wanted = set(dates)
+        pairs = [pair for pair in pairwise(self.dates) if pair[1] in wanted]
+        return self.from_dates(date for pair in pairs for date in pair)
+
     def as_array(self) -> Column:
         """All dates as one array literal."""
         literals = ", ".join(f"DATE '{day.isoformat()}'" for day in self.dates)
@@ -56,7 +63,7 @@ class Calendar:
 
     def date_at(self, position: Column) -> Column:
         """The date at a place; null before the first and after the newest."""
-        return F.get(self.as_array(), position)
+        return F.get(self.as_array(), position.cast("int"))
 
     def previous(self, date: str | Column = "snapshot_date") -> Column:
         """The snapshot date before this one, whatever the gap."""
@@ -80,19 +87,3 @@ def newest_date(history: DataFrame) -> datetime.date | None:
 def on_date(history: DataFrame, date: datetime.date | None) -> DataFrame:
     """The rows of one snapshot; none for None."""
     return history.where(F.col("snapshot_date") == F.lit(date))
-
-
-def both_sides(rows: DataFrame, calendar: Calendar) -> DataFrame:
-    """Each row once for every comparison of consecutive snapshots in which it takes part.
-
-    A comparison is named by its newer date, `delta_date`. A row is on the newer side (`is_new`) of
-    the comparison of its own date, and on the older side of the next. Grouping the result compares
-    all consecutive snapshots in one scan, and copies collapse before they are shuffled.
-    """
-    is_new = F.col("is_new")
-    return (
-        rows.withColumn("is_new", F.explode(F.lit([True, False])))
-        .withColumn("delta_date", F.when(is_new, F.col("snapshot_date")).otherwise(calendar.following()))
-        .where(F.col("delta_date") > F.lit(calendar.first))
-        .drop("snapshot_date")
-    )

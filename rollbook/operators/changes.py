@@ -3,25 +3,31 @@
 The rule is one-sided and follows SQL's nulls. A newer row gives one change row if no older row has
 its key, and otherwise one for each older row of that key in another place. A null key matches
 nothing, a null place differs from nothing, and voters who left give no row.
+
+Two snapshots are compared by a join. A whole history is first reduced to `change_tallies` from its
+narrow columns, and only the few rows that changed are then fetched at full width.
 """
 
 import datetime
-from collections.abc import Iterable, Mapping, Sequence
-from itertools import pairwise
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rollbook.core.joins import join_sparse
+from rollbook.core.rows import repeat_rows
 from rollbook.functions.columns import any_of, column, is_true
 from rollbook.functions.text import street_name
 from rollbook.functions.voters import is_active
-from rollbook.operators.calendar import Calendar, both_sides
-from rollbook.operators.rows import join_null_safe, repeat_rows
+from rollbook.operators.calendar import Calendar
 from rollbook.operators.snapshots import eligible
+from rollbook.operators.timelines import Timelines, is_listed
 from rollbook.schema import CHANGE_FLAGS, LOCATION, MOVE_FLAGS
 
 PAIR_KEY = ("delta_date", "ncid")
 
+_PLACE_KEY = (*PAIR_KEY, *LOCATION)
+
 
 def changed_rows(
     new: DataFrame, old: DataFrame, key: Sequence[str], tracked: Sequence[str]
@@ -60,12 +66,12 @@ def classify(changed: DataFrame, move_flags: Mapping[str, str] = MOVE_FLAGS) ->
     return changed.withColumns(flags).drop("_before")
 
 
-def snapshot_delta(new: DataFrame, old: DataFrame, key: Sequence[str] = ("ncid",)) -> DataFrame:
+def snapshot_delta(new: DataFrame, old: DataFrame) -> DataFrame:
     """Change rows between two snapshots: the newer row, its flags and its `street_name`.
 
     Only eligible rows are compared, so a voter who was inactive or incomplete counts as new.
     """
-    changed = changed_rows(eligible(new), eligible(old), key, LOCATION)
+    changed = changed_rows(eligible(new), eligible(old), ["ncid"], LOCATION)
     return (
         classify(changed)
         .withColumnRenamed("snapshot_date", "delta_date")
@@ -73,97 +79,104 @@ def snapshot_delta(new: DataFrame, old: DataFrame, key: Sequence[str] = ("ncid",
     )
 
 
-def consecutive_snapshots(
-    history: DataFrame, calendar: Calendar, dates: Iterable[datetime.date] | None = None
-) -> tuple[DataFrame, DataFrame]:
-    """The rows of every date but the first, or of `dates`, and the rows of their predecessors.
-
-    Both carry the newer date as `delta_date`, so one join on `PAIR_KEY` compares all pairs.
-    """
-    wanted = set(calendar.dates if dates is None else dates)
-    pairs = [(old, new) for old, new in pairwise(calendar.dates) if new in wanted]
-    older = history.where(F.col("snapshot_date").isin([old for old, _ in pairs]))
-    newer = history.where(F.col("snapshot_date").isin([new for _, new in pairs]))
-    return (
-        newer.withColumnRenamed("snapshot_date", "delta_date"),
-        older.withColumn("delta_date", calendar.following()),
-    )
-
-
 def delta_history(
-    history: DataFrame, calendar: Calendar, dates: Iterable[datetime.date] | None = None
+    history: DataFrame, calendar: Calendar, dates: Sequence[datetime.date] | None = None
 ) -> DataFrame:
-    """Change rows of every date, or of `dates`, against the preceding snapshot."""
-    return snapshot_delta(*consecutive_snapshots(history, calendar, dates), PAIR_KEY)
+    """The `snapshot_delta` of every date, or of `dates`, against the preceding snapshot."""
+    changed = weighted_changes(history, calendar, dates).withColumn("street_name", street_name())
+    return repeat_rows(changed, F.col("_copies")).drop("_copies")
 
 
 def change_tallies(history: DataFrame, calendar: Calendar) -> DataFrame:
     """The rows of `delta_history`, counted without being formed.
 
     There is one row per `delta_date`, `ncid`, location and flags. `per_row` is the number of such
-    change rows that each newer row there gives, and `freq` their total. Older rows elsewhere are
-    found by subtracting those in the same place from the voter's total, so an id that is listed
-    very often costs no more than the places it is listed in.
+    change rows that each newer row there gives, and `freq` their total.
     """
-    is_old = ~F.col("is_new") & F.col("ncid").isNotNull()
-    places = (
-        both_sides(eligible(history), calendar)
-        .groupBy("delta_date", "ncid", *LOCATION)
-        .agg(F.count_if("is_new").alias("new_rows"), F.count_if(is_old).alias("old_rows"))
+    steps = Timelines.of(eligible(history), calendar, ["ncid", *LOCATION]).unsettled(["ncid"])
+    per_row = _changes_per_row()
+    return (
+        steps.where(F.col("new_total") > 0)
+        .withColumns(per_row)
+        .where(is_listed())
+        .unpivot([*_PLACE_KEY, "new_rows"], list(per_row), "kind", "per_row")
+        .where(F.col("per_row") > 0)
+        .select(
+            *_PLACE_KEY,
+            *((F.col("kind") == flag).alias(flag) for flag in CHANGE_FLAGS),
+            "per_row",
+            (F.col("per_row") * F.col("new_rows")).alias("freq"),
+        )
     )
 
-    def voter(*within: str) -> WindowSpec:
-        return Window.partitionBy("delta_date", "ncid", *within)
 
-    here = F.col("old_rows")
-    stayed_put = (F.count("*").over(voter()) == 1) & (here > 0)
-    unsettled = places.withColumn("stayed_put", stayed_put).where(~F.col("stayed_put"))
+def _changes_per_row() -> dict[str, Column]:
+    """How many change rows of each kind a newer row in a step's place gives.
 
-    # Older rows whose county can be compared with this one's, and those whose county cannot.
-    has_county = F.col("county_id").isNotNull()
-    countyless = F.when(has_county, 0).otherwise(here)
+    Older rows elsewhere are found by subtracting those in the same place from the voter's total,
+    so no pairs are formed, however many places an id is listed in.
+    """
+
+    def total(rows: Column, *within: str) -> Column:
+        return F.sum(rows).over(Window.partitionBy(*PAIR_KEY, *within))
 
     def in_other_precincts(rows: Column) -> Column:
-        return F.sum(rows).over(voter()) - F.sum(rows).over(voter("precinct_abbrv"))
+        return total(rows) - total(rows, "precinct_abbrv")
 
-    in_county = F.sum(here).over(voter("county_id"))
-    per_row = {
-        "new_registration": (F.sum(here).over(voter()) == 0).cast("long"),
-        "moved_counties": F.when(has_county, F.sum(here - countyless).over(voter()) - in_county),
+    here = F.when(F.col("ncid").isNotNull(), F.col("old_rows")).otherwise(0)
+    has_county = F.col("county_id").isNotNull()
+    without_county = F.when(has_county, 0).otherwise(here)
+    in_county = total(here, "county_id")
+    # Where either county is unknown, another precinct is a change that sets no flag.
+    unflagged = F.when(has_county, in_other_precincts(without_county))
+    return {
+        "new_registration": (total(here) == 0).cast("long"),
+        "moved_counties": F.when(has_county, total(here - without_county) - in_county),
         "moved_precincts": F.when(has_county, in_county - here),
-        "unflagged": F.when(has_county, in_other_precincts(countyless)).otherwise(
-            in_other_precincts(here)
-        ),
+        "unflagged": unflagged.otherwise(in_other_precincts(here)),
     }
-    place = ["delta_date", "ncid", *LOCATION]
-    return (
-        unsettled.withColumns(per_row)
-        .unpivot([*place, "new_rows"], list(per_row), "kind", "per_row")
-        .where((F.col("per_row") > 0) & (F.col("new_rows") > 0))
-        .select(
-            *place,
-            *((F.col("kind") == flag).alias(flag) for flag in CHANGE_FLAGS),
-            "per_row",
-            (F.col("per_row") * F.col("new_rows")).alias("freq"),
-        )
-    )
 
 
-def weighted_changes(history: DataFrame, calendar: Calendar) -> DataFrame:
-    """The newer rows that give change rows, each with their number as `freq` instead of copies."""
-    place = ["delta_date", "ncid", *LOCATION]
-    weights = change_tallies(history, calendar).select(*place, F.col("per_row").alias("freq"))
-    newer = eligible(history).withColumnRenamed("snapshot_date", "delta_date")
-    return join_null_safe(newer, weights, place)
+def weighted_changes(
+    history: DataFrame, calendar: Calendar, dates: Sequence[datetime.date] | None = None
+) -> DataFrame:
+    """The newer rows that give change rows, with their flags and the number of their `_copies`.
+
+    With `dates`, only those snapshots and their predecessors are read.
+    """
+    dates = calendar.dates[1:] if dates is None else dates
+    is_wanted = F.col("delta_date").isin(*dates)
+    tallies = change_tallies(history, calendar.leading_to(dates)).where(is_wanted)
+    weights = tallies.select(*_PLACE_KEY, *CHANGE_FLAGS, F.col("per_row").alias("_copies"))
+    newer = eligible(history).withColumnRenamed("snapshot_date", "delta_date").where(is_wanted)
+    return join_sparse(newer, weights, _PLACE_KEY)
 
 
-def precinct_diff(new: DataFrame, old: DataFrame, key: Sequence[str] = ("ncid",)) -> DataFrame:
+def precinct_diff(new: DataFrame, old: DataFrame) -> DataFrame:
     """The stand-alone rule: active rows of `new` that are not in `old` or had another precinct.
 
     Unlike `snapshot_delta` it matches older rows of any status, ignores the county and does not
     ask for a precinct or a race. It adds no columns.
     """
-    return changed_rows(new.where(is_active()), old, key, ["precinct_abbrv"]).drop("_before")
+    return changed_rows(new.where(is_active()), old, ["ncid"], ["precinct_abbrv"]).drop("_before")
+
+
+def precinct_diff_history(history: DataFrame, calendar: Calendar) -> DataFrame:
+    """The `precinct_diff` of every date, as `delta_date`, against the preceding snapshot."""
+    has_precinct = F.col("precinct_abbrv").isNotNull()
+    placed = F.sum(F.when(has_precinct, F.col("old_rows"))).over(Window.partitionBy(*PAIR_KEY))
+    is_unmatched = F.col("ncid").isNull() | (F.col("old_total") == 0)
+    copies = F.when(is_unmatched, 1).when(has_precinct, placed - F.col("old_rows"))
+    key = [*PAIR_KEY, "precinct_abbrv"]
+    weights = (
+        Timelines.of(history, calendar, ["ncid", "precinct_abbrv"])
+        .unsettled(["ncid"])
+        .withColumn("_copies", copies)
+        .where(is_listed() & (F.col("_copies") > 0))
+        .select(*key, "_copies")
+    )
+    newer = history.where(is_active()).withColumnRenamed("snapshot_date", "delta_date")
+    return repeat_rows(join_sparse(newer, weights, key), F.col("_copies")).drop("_copies")
 
 
 def precinct_diff_counts(rows: DataFrame, is_old: Column, is_new: Column) -> DataFrame:

@@ -9,10 +9,10 @@ found through `one_edit_keys`, so however large a block is, only pairs that are
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rollbook.core.ordering import task_count
+from rollbook.core.scratch import materialize
 from rollbook.functions.text import folded, non_empty, one_edit_keys, phone_digits
-from rollbook.operators.components import label_components
-from rollbook.operators.ordering import task_count
-from rollbook.sources.scratch import materialize
+from rollbook.graphs.components import label_components
 
 # The pairs between two large spellings are formed in tiles of about this many ids a side.
 _TILE_IDS = 1000

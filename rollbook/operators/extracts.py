@@ -6,10 +6,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rollbook.core.rows import where_equal
 from rollbook.functions.columns import column
-from rollbook.functions.delimited import csv_line
+from rollbook.functions.delimited import csv_field, csv_line
 from rollbook.functions.text import non_empty
-from rollbook.operators.rows import where_equal
 from rollbook.schema import CHANGE_FLAGS
 
 # The columns that an extract begins with unless the caller chooses.
@@ -56,14 +56,14 @@ def extract(
 
 def _with_columns(requests: DataFrame, table: DataFrame) -> DataFrame:
     chosen = F.when(F.size("column_names") > 0, F.col("column_names"))
-    return requests.withColumn("column_names", chosen.otherwise(F.lit(default_columns(table.columns))))
+    default = F.lit(default_columns(table.columns))
+    return requests.withColumn("column_names", chosen.otherwise(default))
 
 
 def extract_headers(table: DataFrame, requests: DataFrame) -> DataFrame:
     """The `request_id` and header `csv_line` of each accepted request."""
-    return _with_columns(requests, table).select(
-        "request_id", csv_line("column_names").alias("csv_line")
-    )
+    header = csv_line(F.transform("column_names", csv_field))
+    return _with_columns(requests, table).select("request_id", header.alias("csv_line"))
 
 
 def extract_lines(table: DataFrame, requests: DataFrame, scope: Sequence[str]) -> DataFrame:
@@ -81,13 +81,12 @@ def extract_lines(table: DataFrame, requests: DataFrame, scope: Sequence[str]) -
         non_empty(F.col("precinct_id")).alias("precinct_abbrv"),
         places.cast("array<int>").alias("places"),
     )
-    texts = F.array(*(column(name).cast("string") for name in offered))
-    rows = table.select(*scope, "precinct_abbrv", texts.alias("texts"))
+    rows = table.select(*scope, "precinct_abbrv", F.array(*map(csv_field, offered)).alias("fields"))
     county_wide = asked.where(F.col("precinct_abbrv").isNull()).drop("precinct_abbrv")
     answers = rows.join(county_wide, list(scope)).unionByName(
         rows.join(asked, [*scope, "precinct_abbrv"])
     )
-    chosen = F.transform("places", lambda place: F.element_at("texts", place))
+    chosen = F.transform("places", lambda place: F.element_at("fields", place))
     return answers.select("request_id", chosen.alias("chosen")).select(
-        "request_id", csv_line("chosen").alias("csv_line")
+        "request_id", csv_line(F.col("chosen")).alias("csv_line")
     )

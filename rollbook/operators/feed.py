@@ -1,58 +1,85 @@
 """A two-sided feed of every insert, delete and edit between consecutive snapshots."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rollbook.core.joins import join_sparse
+from rollbook.core.scratch import materialize
 from rollbook.functions.columns import column, first_that_applies, row_digest
-from rollbook.operators.calendar import Calendar, both_sides
+from rollbook.operators.calendar import Calendar
+from rollbook.operators.changes import PAIR_KEY
 from rollbook.operators.snapshots import content_columns
-from rollbook.sources.scratch import materialize
+from rollbook.operators.timelines import Timelines, is_listed, was_listed
+
+_ENTRY = (*PAIR_KEY, "action")
 
 
 def change_feed(history: DataFrame, calendar: Calendar) -> DataFrame:
     """The `action` of each `delta_date` and `ncid` that changed, and an update's `changed_columns`.
 
     A column has changed if the set of its values in the voter's rows has. Few voters change between
-    dates, so they are first found by row digests, and only their rows are taken apart by column.
+    dates, so they are first found by row digests, and only their rows are compared by column.
     """
-    keyed = history.dropna(subset="ncid")
+    keyed = history.where(F.col("ncid").isNotNull())
     names = [name for name in content_columns(history) if name != "ncid"]
     suspects = materialize(_voters_with_other_rows(keyed, calendar, names))
+
     is_update = F.col("action") == "update"
-    updates = _changed_columns(keyed, suspects.where(is_update), calendar, names)
-    return suspects.where(~is_update).unionByName(updates, allowMissingColumns=True)
+    compared_dates = F.array("delta_date", calendar.previous("delta_date"))
+    wanted = suspects.where(is_update).withColumn("snapshot_date", F.explode(compared_dates))
+    fields = {f"field_{index}": column(name) for index, name in enumerate(names)}
+    rows = keyed.withColumns(fields).select("snapshot_date", "ncid", *fields)
+    rows = materialize(join_sparse(rows, wanted, ["snapshot_date", "ncid"]))
+
+    is_plain = F.col("versions") == 2
+    updates = _plain_edits(rows.where(is_plain), list(fields)).unionByName(
+        _edits_of_value_sets(rows.where(~is_plain), list(fields))
+    )
+    edited = (F.when(F.col(field), name) for field, name in zip(fields, names, strict=True))
+    named = updates.select(*_ENTRY, F.concat_ws(",", *edited).alias("changed_columns"))
+    others = suspects.where(~is_update).select(*_ENTRY)
+    return others.unionByName(named.where("changed_columns != ''"), allowMissingColumns=True)
 
 
-def _voters_with_other_rows(rows: DataFrame, calendar: Calendar, names: list[str]) -> DataFrame:
+def _voters_with_other_rows(rows: DataFrame, calendar: Calendar, names: Sequence[str]) -> DataFrame:
+    """The entries of voters whose distinct rows differ, with their `versions` on both dates."""
     digest = row_digest(names)
-    versions = (
-        both_sides(rows.withColumns(digest), calendar)
-        .groupBy("delta_date", "ncid", *digest)
-        .agg(F.bool_or(~F.col("is_new")).alias("before"), F.bool_or("is_new").alias("after"))
+    versions = Timelines.of(rows.withColumns(digest), calendar, ["ncid", *digest])
+    one_sided = versions.steps().where(was_listed() != is_listed())
+    # Nearly every voter has one version on either date, so only other numbers are passed on.
+    unusual = versions.headcounts(["ncid"]).steps().where("old_rows != 1 OR new_rows != 1")
+
+    before, after = (F.coalesce(F.max(side), F.lit(1)) for side in ("old_rows", "new_rows"))
+    action = first_that_applies({"insert": before == 0, "delete": after == 0}, otherwise="update")
+    return (
+        one_sided.select(*PAIR_KEY, F.lit(True).alias("differs"))
+        .unionByName(unusual, allowMissingColumns=True)
+        .groupBy(*PAIR_KEY)
+        .agg(
+            F.when(F.bool_or("differs"), action).alias("action"),
+            (before + after).alias("versions"),
+        )
+        .where(F.col("action").isNotNull())
     )
-    action = first_that_applies(
-        {
-            "insert": ~F.bool_or("before"),
-            "delete": ~F.bool_or("after"),
-            "update": F.bool_or(F.col("before") != F.col("after")),
-        }
+
+
+def _plain_edits(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Whether each field changed, for voters with one version on either date."""
+    return rows.groupBy(*_ENTRY).agg(
+        *((F.min(F.xxhash64(field)) != F.max(F.xxhash64(field))).alias(field) for field in fields)
     )
-    return versions.groupBy("delta_date", "ncid").agg(action.alias("action")).dropna(subset="action")
 
 
-def _changed_columns(rows: DataFrame, updates: DataFrame, calendar: Calendar, names: list[str]) -> DataFrame:
-    """Name the columns with a value on one side only. Rows that merely swap values give none."""
-    compared = F.array("delta_date", calendar.previous("delta_date"))
-    values = F.array(*(column(name).cast("string") for name in names))
-    voter = ("delta_date", "ncid", "action")
-    changed = F.transform(F.sort_array(F.collect_set("index")), lambda index: F.get(F.lit(names), index))
+def _edits_of_value_sets(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Whether each field has a value on one date only. Rows that merely swap values have none."""
+    values = F.array(*(F.col(field).cast("string") for field in fields))
     return (
-        rows.select("snapshot_date", "ncid", values.alias("values"))
-        .join(updates.withColumn("snapshot_date", F.explode(compared)), ["snapshot_date", "ncid"])
-        .select(*voter, "snapshot_date", F.posexplode("values").alias("index", "value"))
-        .groupBy(*voter, "index", "value")
+        rows.select(*_ENTRY, "snapshot_date", F.posexplode(values).alias("index", "value"))
+        .groupBy(*_ENTRY, "index", "value")
         .agg((F.min("snapshot_date") == F.max("snapshot_date")).alias("is_one_sided"))
         .where("is_one_sided")
-        .groupBy(*voter)
-        .agg(F.array_join(changed, ",").alias("changed_columns"))
+        .groupBy(*_ENTRY)
+        .agg(*(F.bool_or(F.col("index") == at).alias(field) for at, field in enumerate(fields)))
     )

@@ -3,12 +3,13 @@
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rollbook.core.ordering import number_rows
+from rollbook.functions.columns import quotient
 from rollbook.functions.text import door_address, folded, is_blank, non_empty
 from rollbook.functions.voters import generation, has_phone
-from rollbook.operators.ordering import number_rows
 from rollbook.schema import LOCATION
 
 _DOOR = (*LOCATION, "address")
@@ -19,10 +20,6 @@ def _at_doors(current: DataFrame) -> DataFrame:
     return located.withColumn("address", door_address())
 
 
-def _quotient(dividend: Column, divisor: Column | int) -> Column:
-    return F.call_function("div", dividend, F.lit(divisor))
-
-
 def households(current: DataFrame) -> DataFrame:
     """One row per door, with its distinct `voters`, those with a phone, and their `parties`."""
     residents = (
@@ -48,12 +45,12 @@ def turfs(current: DataFrame, most_doors: int = 50) -> DataFrame:
     doors = _at_doors(current).groupBy(*_DOOR).agg(street.alias("street"))
 
     doors_before, total = F.col("position") - 1, F.col("group_size")
-    turf_count = _quotient(total + most_doors - 1, most_doors)
-    smaller_size, larger_turfs = _quotient(total, turf_count), total % turf_count
+    turf_count = quotient(total + most_doors - 1, most_doors)
+    smaller_size, larger_turfs = quotient(total, turf_count), total % turf_count
     # Count as if all turfs were large, or all small but for the large ones' extra doors. Each way
     # is right in its own stretch and too low in the other.
     turfs_before = F.greatest(
-        _quotient(doors_before, smaller_size + 1), _quotient(doors_before - larger_turfs, smaller_size)
+        quotient(doors_before, smaller_size + 1), quotient(doors_before - larger_turfs, smaller_size)
     )
     numbered = number_rows(doors, LOCATION, ["street", "address"])
     return numbered.select(*_DOOR, "street", (turfs_before + 1).alias("turf"))
@@ -73,7 +70,7 @@ def call_sample(current: DataFrame, one_in: int = 10, seed: int = 0) -> DataFram
         .withColumn("lot", F.xxhash64(F.lit(seed), *stratum, "ncid"))
     )
     size = F.col("group_size")
-    drawn = _quotient(size + one_in - 1, one_in)
+    drawn = quotient(size + one_in - 1, one_in)
     return (
         number_rows(members, stratum, ["lot", "ncid"])
         .where(F.col("position") <= drawn)

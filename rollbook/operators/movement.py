@@ -1,69 +1,48 @@
-"""What the one-sided change table leaves out: departures, origins, and periods of residence.
-
-Rows are always reduced to one per voter, date and place before a window or a join sees them, so
-an id that is repeated very often weighs no more than the places it is listed in.
-"""
+"""What the one-sided change table leaves out: departures, origins, and periods of residence."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rollbook.functions.columns import first_that_applies, is_true
-from rollbook.functions.voters import is_active, is_eligible
-from rollbook.operators.calendar import Calendar, both_sides
-from rollbook.operators.snapshots import eligible
+from rollbook.functions import bitsets
+from rollbook.functions.columns import first_that_applies
+from rollbook.graphs.communities import communities
+from rollbook.operators.calendar import Calendar
+from rollbook.operators.snapshots import eligible, with_standing
+from rollbook.operators.timelines import Timelines, is_listed, some_pair_differs, was_listed
 from rollbook.schema import LOCATION
 
 
-def transitions(
-    rows: DataFrame, calendar: Calendar, key: Sequence[str], value: Column, also: Sequence[str] = ()
-) -> DataFrame:
-    """Each distinct step of a key from an `old` to another `new` value on consecutive dates.
+def _located(history: DataFrame) -> DataFrame:
+    """Eligible rows that have an id and a county."""
+    return eligible(history).where(F.col("ncid").isNotNull() & F.col("county_id").isNotNull())
 
-    The result has `delta_date`, the key, and the `also` columns of the newer row. Null keys and
-    null values take no part.
-    """
-    states = (
-        rows.select(F.col("snapshot_date").alias("delta_date"), *key, *also, value.alias("new"))
-        .dropna(subset=[*key, "new"])
-        .distinct()
-    )
-    before = states.select(
-        calendar.following("delta_date").alias("delta_date"), *key, F.col("new").alias("old")
-    )
-    before = before.distinct() if also else before
-    return states.join(before, ["delta_date", *key]).where(F.col("old") != F.col("new"))
+
+def _unsettled_listings(history: DataFrame, calendar: Calendar) -> DataFrame:
+    """The steps, by place and standing, of voters for whom either is not simply the same."""
+    rows = with_standing(history.where(F.col("ncid").isNotNull()))
+    listings = Timelines.of(rows, calendar, ["ncid", *LOCATION, "active", "eligible"])
+    return listings.unsettled(["ncid"])
 
 
 def departures(history: DataFrame, calendar: Calendar) -> DataFrame:
     """Voters who stopped being eligible, with each place where they were and the `reason`."""
-    is_new = F.col("is_new")
-    places = (
-        both_sides(history.dropna(subset="ncid"), calendar)
-        .where(is_new | is_eligible())
-        .groupBy("delta_date", "ncid", *LOCATION)
-        .agg(
-            F.bool_or(~is_new).alias("was_here"),
-            F.bool_or(is_new).alias("listed"),
-            F.bool_or(is_true(is_new & is_active())).alias("active"),
-            F.bool_or(is_true(is_new & is_eligible())).alias("eligible"),
-        )
-    )
 
-    def anywhere(name: str) -> Column:
-        return F.bool_or(name).over(Window.partitionBy("delta_date", "ncid"))
+    def nowhere(condition: Column) -> Column:
+        return ~F.bool_or(condition).over(Window.partitionBy("delta_date", "ncid"))
 
     reason = first_that_applies(
         {
-            "absent": ~anywhere("listed"),
-            "not_active": ~anywhere("active"),
-            "incomplete": ~anywhere("eligible"),
+            "absent": nowhere(is_listed()),
+            "not_active": nowhere(is_listed() & F.col("active")),
+            "incomplete": nowhere(is_listed() & F.col("eligible")),
         }
     )
     return (
-        places.withColumn("reason", reason)
-        .where(F.col("was_here") & F.col("reason").isNotNull())
+        _unsettled_listings(history, calendar)
+        .withColumn("reason", reason)
+        .where(was_listed() & F.col("eligible") & F.col("reason").isNotNull())
         .select("delta_date", "ncid", *LOCATION, "reason")
     )
 
@@ -71,7 +50,8 @@ def departures(history: DataFrame, calendar: Calendar) -> DataFrame:
 def county_flows(history: DataFrame, calendar: Calendar) -> DataFrame:
     """The `moves` and distinct `voters` from county to county, and the `net_moves` of the pair."""
     flows = (
-        transitions(eligible(history), calendar, ["ncid"], F.col("county_id"))
+        Timelines.of(_located(history), calendar, ["ncid", "county_id"])
+        .transitions(["ncid"], F.col("county_id"))
         .groupBy(F.col("old").alias("from_county"), F.col("new").alias("to_county"))
         .agg(F.count("*").alias("moves"), F.count_distinct("ncid").alias("voters"))
     )
@@ -85,80 +65,96 @@ def county_balances(history: DataFrame, calendar: Calendar) -> DataFrame:
 
     `closing = opening + joined + moved_in - moved_out - departed`.
     """
-    memberships = (
-        both_sides(eligible(history).dropna(subset=["ncid", "county_id"]), calendar)
-        .groupBy("delta_date", "ncid", "county_id")
-        .agg(F.bool_or(~F.col("is_new")).alias("before"), F.bool_or("is_new").alias("after"))
-    )
-    voter = Window.partitionBy("delta_date", "ncid")
-    before, after = F.col("before"), F.col("after")
-    was_a_voter, is_a_voter = F.col("was_a_voter"), F.col("is_a_voter")
+    was_a_voter, is_a_voter = F.col("old_total") > 0, F.col("new_total") > 0
     return (
-        memberships.withColumns(
-            {"was_a_voter": F.bool_or(before).over(voter), "is_a_voter": F.bool_or(after).over(voter)}
-        )
+        Timelines.of(_located(history), calendar, ["ncid", "county_id"])
+        .steps(["ncid"])
         .groupBy("delta_date", "county_id")
         .agg(
-            F.count_if(before).alias("opening"),
+            F.count_if(was_listed()).alias("opening"),
             F.count_if(~was_a_voter).alias("joined"),
-            F.count_if(~before & was_a_voter).alias("moved_in"),
-            F.count_if(~after & is_a_voter).alias("moved_out"),
+            F.count_if(was_a_voter & ~was_listed()).alias("moved_in"),
+            F.count_if(is_a_voter & ~is_listed()).alias("moved_out"),
             F.count_if(~is_a_voter).alias("departed"),
-            F.count_if(after).alias("closing"),
+            F.count_if(is_listed()).alias("closing"),
         )
     )
 
 
-def location_spells(history: DataFrame, calendar: Calendar) -> DataFrame:
-    """Each unbroken run of dates on which a voter was eligible in one place.
+def move_graph(history: DataFrame, calendar: Calendar) -> DataFrame:
+    """Precincts `a` and `b` with, as `weight`, the distinct voters who moved either way."""
+    return (
+        Timelines.of(_located(history), calendar, ["ncid", *LOCATION])
+        .transitions(["ncid"], F.struct(*LOCATION))
+        .groupBy(F.least("old", "new").alias("a"), F.greatest("old", "new").alias("b"))
+        .agg(F.count_distinct("ncid").alias("weight"))
+    )
+
+
+def migration_regions(history: DataFrame, calendar: Calendar) -> DataFrame:
+    """Each precinct that has moves, with its `strength` (their weight) and its `region_id`.
 
-    `valid_to` is the first snapshot date after the run, and null if the run goes on. The set that
-    is gathered per voter and place has at most one entry per date.
+    Regions are drawn so that as many moves as possible, beyond chance, stay within them.
     """
-    seen = F.col("seen")
-    starts = F.filter(seen, lambda at, index: ~F.get(seen, index - 1).eqNullSafe(at - 1))
-    ends = F.filter(seen, lambda at, index: ~F.get(seen, index + 1).eqNullSafe(at + 1))
+    regions = communities(move_graph(history, calendar))
+    return regions.select("name.*", "strength", F.col("region").alias("region_id"))
+
+
+def stays(history: DataFrame, calendar: Calendar) -> DataFrame:
+    """Each voter and place, with the bitset of calendar positions on which they were `seen` there.
+
+    `since` and `until` are the first and the last of those. Only eligible rows count.
+    """
+    position, size = F.col("position"), len(calendar.dates)
     return (
         eligible(history)
-        .dropna(subset="ncid")
+        .where(F.col("ncid").isNotNull())
+        .withColumn("position", calendar.position())
         .groupBy("ncid", *LOCATION)
-        .agg(F.sort_array(F.collect_set(calendar.position())).alias("seen"))
-        .select("ncid", *LOCATION, F.inline(F.arrays_zip(starts.alias("start"), ends.alias("end"))))
+        .agg(
+            bitsets.union(bitsets.singleton(position, size), size).alias("seen"),
+            F.min(position).alias("since"),
+            F.max(position).alias("until"),
+        )
+    )
+
+
+def location_spells(history: DataFrame, calendar: Calendar) -> DataFrame:
+    """Each unbroken run of dates on which a voter was eligible in one place.
+
+    `valid_to` is the first snapshot date after the run, and null if the run goes on.
+    """
+    seen, start, end = F.col("seen"), F.col("start"), F.col("end")
+    later = F.sequence(start, F.col("until") + 1)
+    return (
+        stays(history, calendar)
+        .withColumn("start", F.explode(F.sequence("since", "until")))
+        .where(bitsets.contains(seen, start) & ~bitsets.contains(seen, start - 1))
+        .withColumn("end", F.filter(later, lambda at: ~bitsets.contains(seen, at))[0])
         .select(
             "ncid",
             *LOCATION,
-            calendar.date_at(F.col("start")).alias("valid_from"),
-            calendar.date_at(F.col("end") + 1).alias("valid_to"),
-            (F.col("end") - F.col("start") + 1).cast("long").alias("snapshots"),
+            calendar.date_at(start).alias("valid_from"),
+            calendar.date_at(end).alias("valid_to"),
+            (end - start).cast("long").alias("snapshots"),
         )
     )
 
 
 def rule_disagreements(history: DataFrame, calendar: Calendar) -> DataFrame:
     """Voters whom only one of the change table and the stand-alone diff reports on a date."""
-    is_new = F.col("is_new")
 
-    def some(rows: Column) -> Column:
-        return F.bool_or(is_true(rows))
+    def reports(newer: Column, older: Column, tracked: Sequence[str]) -> Column:
+        is_unmatched = F.bool_or(newer) & ~F.bool_or(older)
+        return is_unmatched | some_pair_differs(tracked, newer, older)
 
-    def some_pair_differs(name: str, newer: Column, older: Column) -> Column:
-        # No pair differs exactly if both sides hold one and the same value, as their extremes show.
-        new, old = F.when(newer, F.col(name)), F.when(older, F.col(name))
-        return is_true((F.min(new) != F.max(old)) | (F.max(new) != F.min(old)))
-
-    newer, older = is_new & is_eligible(), ~is_new & is_eligible()
-    in_table = (
-        (some(newer) & ~some(older))
-        | some_pair_differs("county_id", newer, older)
-        | some_pair_differs("precinct_abbrv", newer, older)
-    )
-    newer, older = is_new & is_active(), ~is_new
-    in_diff = (some(newer) & ~some(older)) | some_pair_differs("precinct_abbrv", newer, older)
+    in_table = reports(is_listed() & F.col("eligible"), was_listed() & F.col("eligible"), LOCATION)
+    in_diff = reports(is_listed() & F.col("active"), was_listed(), ["precinct_abbrv"])
     reported_by = first_that_applies(
         {"change_table": in_table & ~in_diff, "stand_alone": in_diff & ~in_table}
     )
     return (
-        both_sides(history.dropna(subset="ncid"), calendar)
+        _unsettled_listings(history, calendar)
         .groupBy("delta_date", "ncid")
         .agg(reported_by.alias("reported_by"))
         .dropna(subset="reported_by")

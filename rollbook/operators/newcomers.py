@@ -3,13 +3,17 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rollbook.functions.columns import first_that_applies, is_true
+from rollbook.core.scratch import materialize
+from rollbook.functions import bitsets
+from rollbook.functions.columns import first_that_applies
 from rollbook.functions.dates import us_date
 from rollbook.functions.text import folded, street_name
-from rollbook.functions.voters import generation, is_active, is_eligible
+from rollbook.functions.voters import generation
 from rollbook.operators.calendar import Calendar, on_date
 from rollbook.operators.changes import change_tallies, weighted_changes
-from rollbook.operators.snapshots import as_current, eligible
+from rollbook.operators.movement import stays
+from rollbook.operators.snapshots import as_current, eligible, with_standing
+from rollbook.operators.timelines import Timelines, is_listed, was_listed
 from rollbook.schema import LOCATION
 
 
@@ -18,33 +22,32 @@ def registration_kinds(history: DataFrame, calendar: Calendar) -> DataFrame:
 
     A `kind` is 'no_key' without an id, 'completed' if the voter was active but incomplete on the
     date before, 'reactivated' if listed there otherwise, 'returned' if listed only earlier, and
-    else 'first_time'. The windows see a voter's rows counted by date and county.
+    else 'first_time'.
     """
-    listings = history.groupBy("ncid", "snapshot_date", "county_id").agg(
-        F.count_if(is_eligible()).alias("freq"), F.bool_or(is_true(is_active())).alias("active")
-    )
-    timeline = Window.partitionBy("ncid").orderBy("position")
 
-    def on_date_before(condition: Column) -> Column:
-        return F.bool_or(condition).over(timeline.rangeBetween(-1, -1))
+    def was(standing: str) -> Column:
+        same_comparison = Window.partitionBy("ncid", "delta_date")
+        return F.bool_or(was_listed() & F.col(standing)).over(same_comparison)
 
-    was_active = on_date_before(F.col("active"))
+    # A voter who returns has left before, and leaving is an unsettled step.
+    first_step = F.min("delta_date").over(Window.partitionBy("ncid"))
     kind = first_that_applies(
         {
             "no_key": F.col("ncid").isNull(),
-            "not_new": on_date_before(F.col("freq") > 0),
-            "completed": was_active,
-            "reactivated": was_active.isNotNull(),
-            "returned": F.rank().over(timeline) > 1,
+            "not_new": was("eligible"),
+            "completed": was("active"),
+            "reactivated": F.col("old_total") > 0,
+            "returned": first_step < F.col("delta_date"),
         },
         otherwise="first_time",
     )
     return (
-        listings.withColumn("position", calendar.position())
+        Timelines.of(with_standing(history), calendar, ["ncid", "county_id", "active", "eligible"])
+        .unsettled(["ncid"])
         .withColumn("kind", kind)
-        .where((F.col("position") > 0) & (F.col("freq") > 0) & (F.col("kind") != "not_new"))
-        .groupBy(F.col("snapshot_date").alias("delta_date"), "county_id", "kind")
-        .agg(F.sum("freq").alias("freq"))
+        .where(is_listed() & F.col("eligible") & (F.col("kind") != "not_new"))
+        .groupBy("delta_date", "county_id", "kind")
+        .agg(F.sum("new_rows").alias("freq"))
     )
 
 
@@ -54,46 +57,39 @@ def cohort_retention(history: DataFrame, calendar: Calendar) -> DataFrame:
     `retained` are eligible on the later date, even after a gap, and `same_precinct` are so in a
     place where they started. Voters of the first snapshot form no cohort.
     """
-    stays = (
-        eligible(history)
-        .dropna(subset="ncid")
-        .groupBy("ncid", *LOCATION)
-        .agg(F.collect_set("snapshot_date").alias("dates"), F.min("snapshot_date").alias("since"))
-        .withColumn("cohort_date", F.min("since").over(Window.partitionBy("ncid")))
-        .where(F.col("cohort_date") > F.lit(calendar.first))
+    cohort, position = F.col("cohort"), F.col("position")
+    is_here = bitsets.contains(F.col("seen"), position)
+    voters = (
+        stays(history, calendar)
+        .withColumn("cohort", F.min("since").over(Window.partitionBy("ncid")))
+        .where(cohort > 0)
+        .withColumn("position", F.explode(F.sequence(cohort, F.lit(len(calendar.dates) - 1))))
+        .groupBy("ncid", cohort, position)
+        .agg(
+            F.bool_or(is_here).alias("anywhere"),
+            F.bool_or(is_here & (F.col("since") == cohort)).alias("where_started"),
+        )
     )
-    counts = (
-        stays.withColumn("snapshot_date", F.explode("dates"))
-        .groupBy("cohort_date", "snapshot_date", "ncid")
-        .agg(F.bool_or(F.col("since") == F.col("cohort_date")).alias("at_first_place"))
-        .groupBy("cohort_date", "snapshot_date")
-        .agg(F.count("*").alias("retained"), F.count_if("at_first_place").alias("same_precinct"))
+    return voters.groupBy(
+        calendar.date_at(cohort).alias("cohort_date"),
+        calendar.date_at(position).alias("snapshot_date"),
+    ).agg(
+        F.count("*").alias("cohort_size"),
+        F.count_if("anywhere").alias("retained"),
+        F.count_if("where_started").alias("same_precinct"),
     )
-    entries = F.collect_list(F.struct("snapshot_date", F.struct("retained", "same_precinct")))
 
-    def count_on(date: str, name: str) -> Column:
-        return F.zeroifnull(F.try_element_at("by_date", date)[name])
 
-    return (
-        counts.groupBy("cohort_date")
-        .agg(F.map_from_entries(entries).alias("by_date"))
-        .withColumn("snapshot_date", F.explode(calendar.as_array()))
-        .where(F.col("snapshot_date") >= F.col("cohort_date"))
-        .select(
-            "cohort_date",
-            "snapshot_date",
-            count_on("cohort_date", "retained").alias("cohort_size"),
-            count_on("snapshot_date", "retained").alias("retained"),
-            count_on("snapshot_date", "same_precinct").alias("same_precinct"),
-        )
+def _first_registrations(history: DataFrame, calendar: Calendar) -> DataFrame:
+    """Each distinct county and `registr_dt` of an id's earliest date, unless that is the first."""
+    records = materialize(
+        history.where(F.col("ncid").isNotNull())
+        .groupBy("ncid", "county_id", "registr_dt")
+        .agg(F.min("snapshot_date").alias("snapshot_date"))
     )
-
-
-def first_listings(history: DataFrame) -> DataFrame:
-    """The rows, of any status, of each id's earliest snapshot date."""
-    keyed = history.dropna(subset="ncid")
-    firsts = keyed.groupBy("ncid").agg(F.min("snapshot_date").alias("snapshot_date"))
-    return keyed.join(firsts, ["ncid", "snapshot_date"], "left_semi")
+    earliest = records.groupBy("ncid").agg(F.min("snapshot_date").alias("snapshot_date"))
+    later_records = records.where(F.col("snapshot_date") > F.lit(calendar.first))
+    return later_records.join(earliest, ["ncid", "snapshot_date"])
 
 
 def registration_lag(history: DataFrame, calendar: Calendar) -> DataFrame:
@@ -101,14 +97,8 @@ def registration_lag(history: DataFrame, calendar: Calendar) -> DataFrame:
 
     The quantiles are exact. They are read off a histogram of days, not from sorted voters.
     """
-    histogram = (
-        first_listings(history)
-        .where(F.col("snapshot_date") > F.lit(calendar.first))
-        .select("ncid", "snapshot_date", "county_id", "registr_dt")
-        .distinct()
-        .groupBy("county_id", F.datediff("snapshot_date", us_date("registr_dt")).cast("long").alias("days"))
-        .count()
-    )
+    days = F.datediff("snapshot_date", us_date("registr_dt")).cast("long").alias("days")
+    histogram = _first_registrations(history, calendar).groupBy("county_id", days).count()
     county = Window.partitionBy("county_id")
     dated = F.when(F.col("days").isNotNull(), F.col("count")).otherwise(0)
 
@@ -116,9 +106,8 @@ def registration_lag(history: DataFrame, calendar: Calendar) -> DataFrame:
         return F.min(F.when(100 * F.col("up_to_here") >= percent * F.col("dated"), F.col("days")))
 
     return (
-        histogram.withColumns(
-            {"up_to_here": F.sum(dated).over(county.orderBy("days")), "dated": F.sum(dated).over(county)}
-        )
+        histogram.withColumn("up_to_here", F.sum(dated).over(county.orderBy("days")))
+        .withColumn("dated", F.sum(dated).over(county))
         .groupBy("county_id")
         .agg(
             F.sum("count").alias("registrations"),
@@ -138,15 +127,15 @@ def recent_arrivals(history: DataFrame, calendar: Calendar, days: int = 30) -> D
     recent = sum((calendar.newest - date).days < days for date in calendar.dates)
     period = Calendar(calendar.dates[-recent - 1 :])
     arrivals = (
-        change_tallies(history.where(F.col("snapshot_date") >= F.lit(period.first)), period)
+        change_tallies(history, period)
         .groupBy("ncid", *LOCATION)
         .agg(F.max("delta_date").alias("arrived_on"))
     )
-    details = ("street_name", "res_street_address", "ncid", "last_name", "first_name", "full_phone_number")
+    person = ("ncid", "last_name", "first_name", "full_phone_number")
     return (
         as_current(on_date(history, calendar.newest))
         .join(arrivals, ["ncid", *LOCATION])
-        .select(*LOCATION, *details, "arrived_on")
+        .select(*LOCATION, "street_name", "res_street_address", *person, "arrived_on")
         .distinct()
     )
 
@@ -160,7 +149,7 @@ def top_streets(history: DataFrame, calendar: Calendar, count: int = 10) -> Data
     return (
         weighted_changes(history, calendar)
         .groupBy("county_id", folded(street_name()).alias("street"))
-        .agg(F.sum("freq").alias("freq"))
+        .agg(F.sum("_copies").alias("freq"))
         .where(F.col("county_id").isNotNull() & (F.col("street") != ""))
         .withColumn("street_rank", F.row_number().over(ranking))
         .where(F.col("street_rank") <= count)
@@ -171,8 +160,10 @@ def top_streets(history: DataFrame, calendar: Calendar, count: int = 10) -> Data
 def arrivals_and_residents(history: DataFrame, calendar: Calendar) -> DataFrame:
     """Change rows of all dates beside current rows, by county, generation and party."""
     group = ["county_id", generation().alias("generation"), F.col("party_cd").alias("party")]
-    arrivals = weighted_changes(history, calendar).select(*group, F.col("freq").alias("arrivals"))
-    residents = eligible(on_date(history, calendar.newest)).select(*group, F.lit(1).alias("residents"))
+    changed = weighted_changes(history, calendar)
+    arrivals = changed.select(*group, F.col("_copies").alias("arrivals"))
+    current = eligible(on_date(history, calendar.newest))
+    residents = current.select(*group, F.lit(1).alias("residents"))
 
     def share(name: str) -> Column:
         return F.try_divide(name, F.sum(name).over(Window.partitionBy("county_id")))

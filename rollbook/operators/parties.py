@@ -4,15 +4,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollbook.operators.calendar import Calendar
-from rollbook.operators.movement import transitions
 from rollbook.operators.snapshots import eligible
+from rollbook.operators.timelines import Timelines
 
 
 def party_switches(history: DataFrame, calendar: Calendar) -> DataFrame:
     """The `voters` who went from one party to another, by the newer row's date and county."""
     return (
-        transitions(eligible(history), calendar, ["ncid"], F.col("party_cd"), also=["county_id"])
-        .groupBy("delta_date", "county_id", F.col("old").alias("from_party"), F.col("new").alias("to_party"))
+        Timelines.of(eligible(history), calendar, ["ncid", "county_id", "party_cd"])
+        .transitions(["ncid"], F.col("party_cd"))
+        .withColumnsRenamed({"old": "from_party", "new": "to_party"})
+        .groupBy("delta_date", "county_id", "from_party", "to_party")
         .agg(F.count("*").alias("voters"))
     )
 
@@ -22,27 +24,27 @@ def month_end_shares(history: DataFrame, calendar: Calendar) -> DataFrame:
 
     A month without a snapshot repeats the one before. Only each month's last snapshot is read.
     """
-    closing = Calendar.from_dates({(date.year, date.month): date for date in calendar.dates}.values())
-    counts = (
-        eligible(history.where(F.col("snapshot_date").isin(*closing.dates)))
-        .groupBy(F.col("snapshot_date").alias("as_of"), "county_id", "party_cd")
-        .agg(F.count("*").alias("voters"))
-    )
-    own_month = F.trunc("as_of", "month")
-    last_month = F.coalesce(F.add_months(F.trunc(closing.following("as_of"), "month"), -1), own_month)
-    months = F.sequence(F.lit(0), F.months_between(last_month, own_month).cast("int"))
-
+    voters = F.col("voters")
+    county_voters = F.sum(voters).over(Window.partitionBy("county_id", "month_end"))
     party = Window.partitionBy("county_id", "party_cd").orderBy("month_end")
     had_voters = F.lag("month_end").over(party) == F.last_day(F.add_months("month_end", -1))
-    before = F.when(had_voters, F.lag("voters").over(party)).otherwise(0)
+    before = F.when(had_voters, F.lag(voters).over(party)).otherwise(0)
     is_first_month = F.col("month_end") == F.last_day(F.lit(calendar.first))
+    return _month_end_counts(history, calendar).withColumns(
+        {"share": voters / county_voters, "voters_change": F.when(~is_first_month, voters - before)}
+    )
+
+
+def _month_end_counts(history: DataFrame, calendar: Calendar) -> DataFrame:
+    last_of_month = {(date.year, date.month): date for date in calendar.dates}
+    closing = Calendar.from_dates(last_of_month.values())
+    own_month = F.trunc("as_of", "month")
+    gap = F.months_between(F.trunc(closing.following("as_of"), "month"), own_month).cast("int")
+    month_end = F.last_day(F.add_months(own_month, F.col("months_later")))
     return (
-        counts.withColumn("months_later", F.explode(months))
-        .withColumn("month_end", F.last_day(F.add_months(own_month, F.col("months_later"))))
-        .select(
-            "month_end",
-            *counts.columns,
-            (F.col("voters") / F.sum("voters").over(Window.partitionBy("county_id", "month_end"))).alias("share"),
-            F.when(~is_first_month, F.col("voters") - before).alias("voters_change"),
-        )
+        eligible(history.where(F.col("snapshot_date").isin(*closing.dates)))
+        .groupBy(F.col("snapshot_date").alias("as_of"), "county_id", "party_cd")
+        .agg(F.count("*").alias("voters"))
+        .withColumn("months_later", F.explode(F.sequence(F.lit(0), F.zeroifnull(gap - 1))))
+        .select(month_end.alias("month_end"), "as_of", "county_id", "party_cd", "voters")
     )

@@ -3,12 +3,14 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rollbook.core.joins import join_sparse
 from rollbook.functions.columns import column, first_that_applies, is_true, row_digest
 from rollbook.functions.dates import iso_date
 from rollbook.functions.text import is_blank
 from rollbook.functions.voters import ETHNICITIES, RACES, is_active, is_eligible
-from rollbook.operators.calendar import Calendar, both_sides
+from rollbook.operators.calendar import Calendar
 from rollbook.operators.snapshots import content_columns
+from rollbook.operators.timelines import Timelines, is_listed, was_listed
 from rollbook.schema import LOCATION
 
 # A number written with a leading zero is a code, and would lose the zero as a number.
@@ -76,39 +78,42 @@ def column_profiles(history: DataFrame) -> DataFrame:
 
 
 def repeated_ids(history: DataFrame) -> DataFrame:
-    """Ids with several rows in one snapshot: how many, how many different, and in how many places."""
+    """Ids with several rows in one snapshot: how many, how many different, and in how many places.
+
+    Such ids are rare, so they are found from the ids alone before any whole row is looked at.
+    """
+    voter = ["snapshot_date", "ncid"]
+    keyed = history.where(F.col("ncid").isNotNull())
+    repeated = keyed.groupBy(*voter).count().where(F.col("count") > 1).select(*voter)
     digest = row_digest(content_columns(history))
-    voter = ("snapshot_date", "ncid")
-    versions = (
-        history.dropna(subset="ncid")
+    return (
+        join_sparse(keyed, repeated, voter)
         .withColumns(digest)
         .groupBy(*voter, *LOCATION, *digest)
         .agg(F.count("*").alias("copies"), F.count_if(is_eligible()).alias("eligible_copies"))
-    )
-    return (
-        versions.groupBy(*voter)
+        .groupBy(*voter)
         .agg(
             F.sum("copies").alias("row_count"),
             F.count("*").alias("versions"),
             F.count_distinct(F.struct(*LOCATION)).alias("locations"),
             F.sum("eligible_copies").alias("eligible_rows"),
         )
-        .where(F.col("row_count") > 1)
     )
 
 
 def header_drift(headers: DataFrame) -> DataFrame:
     """How each column of `RollFiles.headers` stands against the date before."""
-    is_new, old, new = F.col("is_new"), F.col("old_position"), F.col("new_position")
+    old, new = F.col("old_position"), F.col("new_position")
     drift = first_that_applies(
         {"added": old.isNull(), "dropped": new.isNull(), "moved": old != new}, otherwise="same"
     )
     return (
-        both_sides(headers, Calendar.of(headers))
+        Timelines.of(headers, Calendar.of(headers), ["column_name", "position"])
+        .steps()
         .groupBy(F.col("delta_date").alias("snapshot_date"), "column_name")
         .agg(
-            F.min(F.when(~is_new, F.col("position"))).alias("old_position"),
-            F.min(F.when(is_new, F.col("position"))).alias("new_position"),
+            F.min(F.when(was_listed(), F.col("position"))).alias("old_position"),
+            F.min(F.when(is_listed(), F.col("position"))).alias("new_position"),
         )
         .withColumn("drift", drift)
     )

@@ -10,6 +10,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rollbook.core.rows import where_equal
 from rollbook.functions.voters import (
     CODE_LISTS,
     DIMENSIONS,
@@ -17,7 +18,6 @@ from rollbook.functions.voters import (
     ethnicity_label,
     race_label,
 )
-from rollbook.operators.rows import where_equal
 from rollbook.schema import CHANGE_FLAGS
 
 PRECINCT = ("county_id", "precinct_id")

@@ -5,11 +5,11 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rollbook.core.scratch import materialize
 from rollbook.functions.dates import us_date
 from rollbook.functions.text import door_address, is_blank
 from rollbook.operators.snapshots import eligible
 from rollbook.schema import LOCATION
-from rollbook.sources.scratch import materialize
 
 # With 2^14 entries, the standard error is 0.8% of a distinct count and 0.004 of an overlap.
 _LOG_ENTRIES = 14

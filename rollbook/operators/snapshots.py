@@ -6,9 +6,9 @@ A history is a DataFrame of roll rows with a `snapshot_date`; each date holds th
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rollbook.functions.columns import row_digest
+from rollbook.functions.columns import is_true, row_digest
 from rollbook.functions.text import street_name
-from rollbook.functions.voters import is_eligible
+from rollbook.functions.voters import is_active, is_eligible
 from rollbook.operators.calendar import newest_date, on_date
 
 
@@ -22,6 +22,11 @@ def eligible(rows: DataFrame) -> DataFrame:
     return rows.where(is_eligible())
 
 
+def with_standing(rows: DataFrame) -> DataFrame:
+    """Add whether each row is `active` and whether it is `eligible`. Neither is ever null."""
+    return rows.withColumns({"active": is_true(is_active()), "eligible": is_true(is_eligible())})
+
+
 def latest_snapshot(history: DataFrame) -> DataFrame:
     """All rows of the newest date. A voter who is missing from it is gone."""
     return on_date(history, newest_date(history))
@@ -51,13 +56,20 @@ def fingerprints(history: DataFrame) -> DataFrame:
     """The `row_count` and a content `fingerprint` of each `snapshot_date`.
 
     Row digests are summed, so neither row order nor partitioning matters, every extra copy of a
-    row does, and each task hands on only one row per date.
+    row does, and each task hands on only one row per date. They are summed in 16-bit pieces, which
+    cannot overflow below 10^14 rows.
     """
     digest = row_digest(content_columns(history))
-    totals = [F.sum(half.cast("decimal(38,0)")) for half in digest.values()]
+    totals = [
+        F.sum(F.shiftright(half, shift).bitwiseAND(0xFFFF))
+        for half in digest
+        for shift in range(0, 64, 16)
+    ]
     summary = F.concat_ws(":", *(value.cast("string") for value in [F.count("*"), *totals]))
-    return history.groupBy("snapshot_date").agg(
-        F.count("*").alias("row_count"), F.sha2(summary, 256).alias("fingerprint")
+    return (
+        history.withColumns(digest)
+        .groupBy("snapshot_date")
+        .agg(F.count("*").alias("row_count"), F.sha2(summary, 256).alias("fingerprint"))
     )
 
 

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rollbook.operators.ordering import task_count
-from rollbook.operators.rows import join_null_safe
+from rollbook.core.joins import join_null_safe
+from rollbook.core.ordering import task_count
+from rollbook.core.scratch import materialize
 from rollbook.plans.refresh import STREET_ORDER
 from rollbook.schema import LOCATION
-from rollbook.sources.scratch import materialize
 from rollbook.sources.tables import Table
 
 ROWS_PER_FILE = 2_000_000

@@ -4,10 +4,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
+from rollbook.core.scratch import materialize
 from rollbook.operators.changes import precinct_diff
 from rollbook.sources.csv_files import LF, write_csv
 from rollbook.sources.lenient import read_lenient
-from rollbook.sources.scratch import materialize
 
 
 @dataclass(frozen=True)

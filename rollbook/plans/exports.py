@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rollbook.core.scratch import materialize
 from rollbook.functions.dates import iso_date
 from rollbook.operators.extracts import extract_headers, extract_lines, select_columns
 from rollbook.operators.requests import CHANGES_ROUTE, check_extract_requests
 from rollbook.sources.csv_files import read_csv, write_csv, write_csv_lines
-from rollbook.sources.scratch import materialize
 
 
 def answer_extract_requests(table: DataFrame, requests: DataFrame, route: str, path: str) -> DataFrame:

@@ -1,8 +1,11 @@
 """The voter master: one last-known record for everyone who was ever on the roll."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rollbook.functions import bitsets
 from rollbook.operators.snapshots import fingerprints
 from rollbook.sources.tables import Table
 
@@ -13,9 +16,9 @@ MASTER_COLUMNS = ("status_cd", "county_id", "precinct_abbrv", "party_cd", "res_s
 def upsert_master(table: Table, snapshots: DataFrame) -> bool:
     """Upsert the rows of one or more snapshots by `ncid`, and say whether anything was written.
 
-    A record carries the dates on which its voter was seen, and the newest date's values win. So
-    the result is the same in whatever order and however often snapshots are applied. One that was
-    applied before is recognised by its fingerprint and skipped.
+    A record carries the set of dates on which its voter was seen, and the newest date's values
+    win. So the result is the same in whatever order and however often snapshots are applied. One
+    that was applied before is recognised by its fingerprint and skipped.
     """
     rows = snapshots.select("snapshot_date", "ncid", *MASTER_COLUMNS)
     done = table.completion()
@@ -27,13 +30,17 @@ def upsert_master(table: Table, snapshots: DataFrame) -> bool:
     if done.version > 0 and not fresh:
         return False
 
-    records = rows.where(F.col("snapshot_date").isin(list(fresh)) & F.col("ncid").isNotNull()).select(
-        "ncid", F.array("snapshot_date").alias("dates_seen"), *MASTER_COLUMNS
-    )
+    # The notes keep the dates in order of arrival, so a late one renumbers none of the others.
+    applied = dict(done.notes)
+    for date, fingerprint in sorted(fresh.items()):
+        applied[str(date)] = [*applied.get(str(date), []), fingerprint]
+
+    records = _as_records(rows.where(F.col("snapshot_date").isin(*fresh)), list(applied))
     if done.version > 0:
         records = records.unionByName(table.read())
-    applied = {str(date): [*done.notes.get(str(date), []), mark] for date, mark in fresh.items()}
-    table.replace(_combine(records), notes=done.notes | applied)
+    winners = records.groupBy("ncid").agg(*_sightings(len(applied)), _winner().alias("winner"))
+    values = {name: F.col("winner")[name] for name in MASTER_COLUMNS}
+    table.replace(winners.withColumns(values).drop("winner"), notes=applied)
     return True
 
 
@@ -42,22 +49,39 @@ def read_master(table: Table) -> DataFrame:
     newest = F.lit(max(table.completion().notes, default=None)).cast("date")
     return table.read().select(
         "ncid",
-        F.array_min("dates_seen").alias("first_seen"),
-        F.array_max("dates_seen").alias("last_seen"),
-        F.size("dates_seen").cast("long").alias("snapshots_seen"),
-        (F.array_max("dates_seen") == newest).alias("on_roll"),
+        "first_seen",
+        "last_seen",
+        bitsets.cardinality(F.col("dates_seen")).alias("snapshots_seen"),
+        (F.col("last_seen") == newest).alias("on_roll"),
         *MASTER_COLUMNS,
     )
 
 
-def _combine(records: DataFrame) -> DataFrame:
-    """One record per voter. Both aggregates combine partially and are bounded by the calendar."""
-    precedence = [(-F.unix_date(F.array_max("dates_seen"))).alias("age")]
-    for name in MASTER_COLUMNS:
-        precedence += [F.col(name).isNull().alias(f"no_{name}"), F.col(name)]
-    dates = F.sort_array(F.array_distinct(F.flatten(F.collect_set("dates_seen"))))
+def _as_records(rows: DataFrame, dates: Sequence[str]) -> DataFrame:
+    """One record per voter and distinct values. Its `dates_seen` are places in `dates`."""
+    date = F.col("snapshot_date")
+    number = (F.array_position(F.lit(list(dates)).cast("array<date>"), date) - 1).cast("int")
+    seen = bitsets.singleton(number, len(dates))
     return (
-        records.groupBy("ncid")
-        .agg(dates.alias("dates_seen"), F.min(F.struct(*precedence)).alias("winner"))
-        .select("ncid", "dates_seen", *(f"winner.{name}" for name in MASTER_COLUMNS))
+        rows.where(F.col("ncid").isNotNull())
+        .withColumns({"first_seen": date, "last_seen": date, "dates_seen": seen})
+        .groupBy("ncid", *MASTER_COLUMNS)
+        .agg(*_sightings(len(dates)))
     )
+
+
+def _sightings(date_count: int) -> list[Column]:
+    """Aggregates of when a group's records were seen."""
+    return [
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
+        bitsets.union(F.col("dates_seen"), date_count).alias("dates_seen"),
+    ]
+
+
+def _winner() -> Column:
+    """An aggregate: the values of the record seen last, and of several the least, nulls last."""
+    precedence = [(-F.unix_date("last_seen")).alias("age")]
+    for name in MASTER_COLUMNS:
+        precedence += [F.col(name).isNull().alias(f"no_{name}"), F.col(name)]
+    return F.min(F.struct(*precedence))

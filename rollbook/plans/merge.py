@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rollbook.core.joins import join_null_safe
+from rollbook.core.scratch import materialize
 from rollbook.functions.columns import first_that_applies, row_digest
-from rollbook.operators.rows import join_null_safe
-from rollbook.sources.scratch import materialize
 from rollbook.sources.tables import Table
 
 

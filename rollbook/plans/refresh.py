@@ -8,6 +8,7 @@ from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rollbook.core.scratch import materialize, scratch_scope
 from rollbook.operators.calendar import Calendar, on_date, snapshot_sizes
 from rollbook.operators.changes import delta_history
 from rollbook.operators.snapshots import as_current
@@ -62,7 +63,11 @@ def refresh_changes(
         return []
     finished = {date for date, inputs in wanted.items() if done.notes.get(date) == inputs}
     missing = [date for date in calendar.dates[1:] if str(date) not in finished]
-    table.put_partitions(delta_history(history, calendar, missing), keep=finished, notes=wanted)
+    with scratch_scope(table.spark):
+        # Sorting reads its input twice, which must not mean two scans of the history.
+        changes = materialize(delta_history(history, calendar, missing))
+        table.put_partitions(changes, keep=finished, notes=wanted)
+    table.discard_leftovers()
     logger.info("Computed the changes of %d dates and kept %d", len(missing), len(finished))
     return missing
 
@@ -75,13 +80,14 @@ def finished_pairs(table: Table) -> list[tuple[datetime.date, datetime.date]]:
 
 
 def refresh_current(history: DataFrame, table: Table, sizes: Sizes | None = None) -> bool:
-    """Replace the current table unless it was built from the newest snapshot; say whether it was."""
+    """Replace the current table unless it has the newest snapshot; say whether it was replaced."""
     sizes = snapshot_sizes(history) if sizes is None else sizes
     newest = max(sizes, default=None)
     wanted = {"snapshot_date": newest and str(newest), "rows": sizes.get(newest, 0)}
     if table.completion().notes == wanted:
         return False
     table.replace(as_current(on_date(history, newest)), notes=wanted)
+    table.discard_leftovers()
     logger.info("Published the current table of %s", newest)
     return True
 

@@ -53,8 +53,7 @@ CLASSIFY_CHANGES_SQL = f"""
 
 def precinct_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stand-alone diff's rule, applied to every pair of consecutive snapshots."""
-    new, old = changes.consecutive_snapshots(*dated_history(spark, data_dir))
-    return changes.precinct_diff(new, old, changes.PAIR_KEY)
+    return changes.precinct_diff_history(*dated_history(spark, data_dir))
 
 
 _STAND_ALONE = """

@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rollbook.core.scratch import scratch_folder
 from rollbook.models import linkage
 from rollbook.operators.duplicates import duplicate_clusters, duplicate_pairs
 from rollbook.queries.inputs import dated_history
 from rollbook.queries.snapshots import LATEST_SNAPSHOT_SQL, latest_snapshot
-from rollbook.sources.scratch import scratch_folder
 
 # Two names are one edit apart if they agree around one place, whatever they hold there.
 _LINKS = f"""

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rollbook.core.scratch import scratch_folder
 from rollbook.operators import sketches
 from rollbook.sources.datasets import load_history
-from rollbook.sources.scratch import scratch_folder
 from rollbook.sources.tables import Table
 
 

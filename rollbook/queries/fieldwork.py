@@ -2,13 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rollbook.core.scratch import scratch_folder
 from rollbook.operators import fieldwork
 from rollbook.operators.extracts import select_columns
 from rollbook.plans import exports
 from rollbook.queries.definitions import CURRENT, DEFAULT_COLUMNS, DOOR_ADDRESS
 from rollbook.queries.inputs import load_current
 from rollbook.sources import csv_files
-from rollbook.sources.scratch import scratch_folder
 
 
 def write_csv(spark: SparkSession, data_dir: str) -> DataFrame:

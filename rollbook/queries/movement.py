@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rollbook.operators import boundaries, movement, parties, regions
+from rollbook.operators import boundaries, movement, parties
 from rollbook.queries.definitions import SNAPSHOTS
 from rollbook.queries.inputs import dated_history
 
@@ -94,7 +94,7 @@ VOTER_LOCATION_SPELLS_SQL = f"""
 
 def migration_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Regions of precincts within which most voters' moves stay."""
-    return regions.migration_regions(*dated_history(spark, data_dir))
+    return movement.migration_regions(*dated_history(spark, data_dir))
 
 
 def precinct_recodes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rollbook.core.scratch import scratch_folder
 from rollbook.operators import newcomers
 from rollbook.plans.exports import export_walk_lists
 from rollbook.queries.definitions import CHANGES, GENERATION, SNAPSHOTS
 from rollbook.queries.inputs import dated_history
-from rollbook.sources.scratch import scratch_folder
 
 
 def new_registration_kinds(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rollbook.core.scratch import scratch_folder
 from rollbook.functions.voters import CODE_LISTS
 from rollbook.operators import quality
 from rollbook.plans.quarantine import quarantine_table, validate
 from rollbook.schema import STANDARD_COLUMNS
 from rollbook.sources.datasets import load_history
-from rollbook.sources.scratch import scratch_folder
 
 
 def validate_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rollbook.core.scratch import scratch_folder
 from rollbook.functions.voters import DIMENSIONS
 from rollbook.operators import extracts, reports
 from rollbook.queries.definitions import CURRENT, DEFAULT_COLUMNS, ETHNICITY_LABELS, RACE_LABELS
 from rollbook.queries.inputs import load_current
-from rollbook.sources.scratch import scratch_folder
 from rollbook.sources.tables import Table
 
 _DIMENSIONS = ", ".join(DIMENSIONS)

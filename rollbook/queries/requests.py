@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollbook.core.scratch import scratch_folder
 from rollbook.functions.voters import CODE_LISTS, DIMENSIONS
 from rollbook.operators import requests
 from rollbook.operators.reports import demographic_cells
@@ -12,7 +13,6 @@ from rollbook.queries.inputs import load_current
 from rollbook.queries.tables import scan_changes, scan_current
 from rollbook.schema import CHANGE_FLAGS, STANDARD_COLUMNS
 from rollbook.sources.datasets import load
-from rollbook.sources.scratch import scratch_folder
 
 _CHANGE_COLUMNS = ["delta_date", *DEFAULT_COLUMNS, *CHANGE_FLAGS]
 

@@ -2,13 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rollbook.core.scratch import scratch_folder
 from rollbook.models import classifier
 from rollbook.models.party_lean import learn_party_lean
 from rollbook.models.propensity import learn_propensity
 from rollbook.models.segments import segment_precincts
 from rollbook.queries.inputs import dated_history, load_current
 from rollbook.queries.snapshots import latest_snapshot
-from rollbook.sources.scratch import scratch_folder
 
 
 def _saved(scoring: classifier.Scoring) -> DataFrame:

@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rollbook.core.scratch import scratch_folder
 from rollbook.operators import snapshots
 from rollbook.plans.catalog import refresh_catalog
 from rollbook.queries.definitions import CURRENT, SNAPSHOTS
 from rollbook.sources.datasets import load_history
-from rollbook.sources.scratch import scratch_folder
 from rollbook.sources.tables import Table
 
 

@@ -8,8 +8,10 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollbook.core.ordering import number_stored_rows
+from rollbook.core.rows import literal_rows
+from rollbook.core.scratch import scratch_folder
 from rollbook.operators.calendar import Calendar, on_date, snapshot_sizes
-from rollbook.operators.ordering import number_stored_rows
 from rollbook.operators.snapshots import eligible
 from rollbook.plans import refresh
 from rollbook.plans.compaction import compact_changes
@@ -18,8 +20,7 @@ from rollbook.plans.merge import merge_roll
 from rollbook.queries.definitions import CHANGES, CURRENT, SNAPSHOTS
 from rollbook.queries.inputs import dated_history
 from rollbook.schema import LOCATION
-from rollbook.sources.datasets import literal_rows, load_history
-from rollbook.sources.scratch import scratch_folder
+from rollbook.sources.datasets import load_history
 from rollbook.sources.tables import Table
 
 

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from rollbook.functions.columns import any_of
-from rollbook.functions.delimited import csv_line
+from rollbook.core.joins import join_null_safe
+from rollbook.core.ordering import number_rows, spread_in_order, task_count
+from rollbook.core.scratch import materialize
+from rollbook.functions.columns import any_of, quotient
+from rollbook.functions.delimited import csv_field, csv_line
 from rollbook.functions.paths import folder_value
-from rollbook.operators.ordering import number_rows, spread_in_order, task_count
-from rollbook.operators.rows import join_null_safe
 
 CRLF = "\r\n"
 LF = "\n"
@@ -40,36 +41,35 @@ def write_csv(
     in the files too. With `order`, each folder gets one sorted file under `part=0`, and more parts
     only past `rows_per_file`. The rows are scanned more than once, so materialize costly ones.
     """
-    names = rows.columns
-    folders = dict(folders or {})
     # A caller may ask for a column twice, so fields go by their place until they are written.
+    names = rows.columns
     fields = [f"_field_{index}" for index in range(len(names))]
     field_of = dict(zip(names, fields, strict=True))
     order = [field_of[name] for name in order]
+    levels = list(folders or ())
     rows = rows.toDF(*fields).withColumns(
-        {key: folder_value(F.col(field_of[name]).cast("string")) for key, name in folders.items()}
+        {level: folder_value(F.col(field_of[folders[level]]).cast("string")) for level in levels}
     )
 
-    texts = [F.col(name) for name in fields if rows.schema[name].dataType == StringType()]
-    if not rows.where(any_of(text.contains(end) for text in texts for end in "\r\n")).isEmpty():
+    if _has_line_breaks(rows):
         # Spark's CSV writer rewrites line breaks inside values, so such records are formed here.
-        group = list(folders) or ["rows"]
-        rows = rows if folders else rows.withColumn("rows", F.lit("all"))
-        line = csv_line(F.array(*(F.col(name).cast("string") for name in fields)))
-        headers = rows.select(*group).distinct().withColumn("csv_line", csv_line(F.lit(names)))
-        lines = rows.select(*group, *order, line.alias("csv_line"))
-        write_csv_lines(lines, headers, path, group, order, line_end, rows_per_file)
+        if not levels:
+            rows, levels = rows.withColumn("rows", F.lit("all")), ["rows"]
+        header = csv_line(F.transform(F.lit(names), csv_field))
+        line = csv_line(F.array(*map(csv_field, fields)))
+        headers = rows.select(*levels).distinct().withColumn("csv_line", header)
+        lines = rows.select(*levels, *order, line.alias("csv_line"))
+        write_csv_lines(lines, headers, path, levels, order, line_end, rows_per_file)
         return
 
-    levels = list(folders)
     if order:
-        rows = _one_task_per_part(_in_parts(rows, levels, order, rows_per_file), levels)
-        levels.append("part")
+        rows = _one_task_per_part(_in_ordered_parts(rows, levels, order, rows_per_file), levels)
+        levels = [*levels, "part"]
     elif levels:
         rows = spread_in_order(rows, levels, [])
     # A record of one empty field must be written as "", or it would be lost as an empty line.
     is_lone = len(names) == 1
-    values = [F.coalesce(F.col(f).cast("string"), F.lit("")) if is_lone else f for f in fields]
+    values = [F.coalesce(F.col(fields[0]).cast("string"), F.lit(""))] if is_lone else fields
     (
         rows.select(*values, *levels)
         .toDF(*names, *levels)
@@ -92,13 +92,22 @@ def write_csv_lines(
 
     `headers` has one row per group. A group without lines gets a file with just its header.
     """
-    keys = [*group, "part"]
-    body = _in_parts(lines, group, order, rows_per_file).select(*keys, "position", "csv_line")
-    heads = join_null_safe(headers, body.select(*keys).distinct(), group, "left").select(
-        *group, F.zeroifnull("part").alias("part"), F.lit(0).alias("position"), "csv_line"
+    parts = F.ceil(F.count("*") / rows_per_file).alias("parts")
+    sizes = materialize(lines.groupBy(*group).agg(parts))
+    if order:
+        body = _in_ordered_parts(lines, group, order, rows_per_file)
+    else:
+        # With the partition in the lot, even a mass of equal lines is dealt out.
+        lots = lines.withColumn("lot", F.xxhash64("csv_line", F.spark_partition_id()))
+        place = {"part": F.pmod("lot", "parts"), "position": F.lit(1)}
+        body = join_null_safe(lots, sizes, group).withColumns(place)
+
+    each_part = F.explode(F.sequence(F.lit(0), F.zeroifnull(F.col("parts") - 1)))
+    heads = join_null_safe(headers, sizes, group, "left").select(
+        *group, each_part.alias("part"), F.lit(0).alias("position"), "csv_line"
     )
-    records = _one_task_per_part(heads.unionByName(body), group).select(*keys, "csv_line")
-    records.write.partitionBy(*keys).text(path, lineSep=line_end)
+    records = _one_task_per_part(heads.unionByName(body.select(heads.columns)), group)
+    records.drop("position").write.partitionBy(*group, "part").text(path, lineSep=line_end)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType, line_end: str = CRLF) -> DataFrame:
@@ -110,8 +119,15 @@ def read_csv(spark: SparkSession, path: str, schema: StructType, line_end: str =
     )
 
 
-def _in_parts(rows: DataFrame, group: Sequence[str], order: Sequence[str], size: int) -> DataFrame:
-    return number_rows(rows, group, order).withColumn("part", F.floor((F.col("position") - 1) / size))
+def _has_line_breaks(rows: DataFrame) -> bool:
+    texts = [F.col(field.name) for field in rows.schema if field.dataType == StringType()]
+    return not rows.where(any_of(text.contains(end) for text in texts for end in CRLF)).isEmpty()
+
+
+def _in_ordered_parts(
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], size: int
+) -> DataFrame:
+    return number_rows(rows, group, order).withColumn("part", quotient(F.col("position") - 1, size))
 
 
 def _one_task_per_part(rows: DataFrame, group: Sequence[str]) -> DataFrame:

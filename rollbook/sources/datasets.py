@@ -1,11 +1,6 @@
-"""Input tables kept as `NAME.parquet` in one data folder, and short lists as DataFrames."""
+"""Input tables kept as `NAME.parquet` in one data folder."""
 
-from collections.abc import Iterable
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -16,10 +11,3 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def load_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line of every snapshot, with its `snapshot_date`."""
     return load(spark, data_dir, "voter_snapshots")
-
-
-def literal_rows(spark: SparkSession, rows: Iterable[tuple], schema: str | StructType) -> DataFrame:
-    """A few rows as part of the plan, so that Spark knows their size and starts no Python task."""
-    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)

@@ -7,8 +7,8 @@ folders that now make up the table::
     ROOT/write_id=.../county_id=1/precinct_abbrv=01/part-....parquet
     ROOT/_completed/00000001.json
 
-What the newest record does not name is not in the table. Nothing is ever deleted, since a reader
-may still be scanning the previous version; `unused_folders` tells a retention job what can go.
+What the newest record does not name is not in the table. A writer may `discard_leftovers` of its
+own. What earlier runs left is never deleted; `unused_folders` lists it for a retention job.
 """
 
 import json
@@ -21,11 +21,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from rollbook.core import files
+from rollbook.core.ordering import spread_in_order
+from rollbook.core.rows import literal_rows
 from rollbook.functions.columns import column
 from rollbook.functions.paths import STAND_IN_PREFIX, folder_value, needs_stand_in
-from rollbook.operators.ordering import spread_in_order
-from rollbook.sources import files
-from rollbook.sources.datasets import literal_rows
+
+# The letter keeps Spark from taking an id for a number.
+_WRITE_PREFIX = "write_id=w"
 
 
 @dataclass(frozen=True)
@@ -54,6 +57,8 @@ class Table:
     root: str
     partition_by: tuple[str, ...] = ()
     sort_by: tuple[str, ...] = ()
+    compression: str = "snappy"
+    _own_writes: set[str] = field(default_factory=set, init=False, repr=False, compare=False)
 
     def completion(self) -> Completion:
         """The newest record; version 0 if no write has been completed."""
@@ -96,15 +101,14 @@ class Table:
     def write(self, rows: DataFrame) -> str:
         """Write `rows` to a new folder, which is not yet in the table, and return its name."""
         for name in self._text_partitions(rows.schema):
-            rows = rows.withColumns(
-                {f"_exact_{name}": F.when(needs_stand_in(name), column(name)), name: folder_value(name)}
-            )
+            exact = F.when(needs_stand_in(name), column(name))
+            rows = rows.withColumns({f"_exact_{name}": exact, name: folder_value(name)})
         if self.sort_by:
             rows = spread_in_order(rows, self.partition_by, self.sort_by)
-        folder = f"write_id=w{uuid.uuid4().hex}"
-        rows.write.parquet(
-            f"{self.root}/{folder}", partitionBy=list(self.partition_by), compression="zstd"
-        )
+        folder = f"{_WRITE_PREFIX}{uuid.uuid4().hex}"
+        self._own_writes.add(folder)
+        writer = rows.write.partitionBy(*self.partition_by)
+        writer.parquet(f"{self.root}/{folder}", compression=self.compression)
         return folder
 
     def partitions_of(self, folder: str) -> dict[str, str]:
@@ -143,13 +147,29 @@ class Table:
         files.create_text(self.spark, path, json.dumps(asdict(record), indent=1))
 
     def unused_folders(self) -> list[str]:
-        """Writes of which nothing is in the table: replaced ones, and those that were stopped."""
-        used = {folder.split("/")[0] for folder in self.completion().parts.values()}
-        return [
-            f"{self.root}/{name}"
-            for name in files.list_folders(self.spark, self.root)
-            if name.startswith("write_id=") and name not in used
-        ]
+        """The folders of writes that were stopped, and of parts that have been replaced."""
+        return [f"{self.root}/{folder}" for folder in self._unused(self._writes())]
+
+    def discard_leftovers(self) -> None:
+        """Remove those of the `unused_folders` that this very object wrote.
+
+        That keeps a long-running job from filling the storage. A reader that is still scanning a
+        version which the job has since replaced has to open the table again.
+        """
+        for folder in self._unused(name for name in self._writes() if name in self._own_writes):
+            files.remove_own_folder(self.spark, f"{self.root}/{folder}")
+
+    def _writes(self) -> list[str]:
+        names = files.list_folders(self.spark, self.root)
+        return [name for name in names if name.startswith(_WRITE_PREFIX)]
+
+    def _unused(self, writes: Iterable[str]) -> list[str]:
+        used = set(self.completion().parts.values())
+        partly_used = {folder.split("/")[0] for folder in used} - used
+        folders = []
+        for write in writes:
+            folders += self.partitions_of(write).values() if write in partly_used else [write]
+        return [folder for folder in folders if folder not in used]
 
     def _text_partitions(self, schema: StructType) -> list[str]:
         return [name for name in self.partition_by if schema[name].dataType == StringType()]

@@ -5,14 +5,20 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from rollbook.core.scratch import scratch_scope
+
 
 def for_each_batch(
     stream: DataFrame, root: str, apply: Callable[[DataFrame, str], None]
 ) -> DataStreamWriter:
     """Call `apply` with each micro-batch and a name that is the same when the batch is replayed."""
-    return stream.writeStream.option("checkpointLocation", f"{root}/_stream").foreachBatch(
-        lambda batch, batch_id: apply(batch, f"batch-{batch_id}")
-    )
+
+    def apply_and_clean_up(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(batch.sparkSession):
+            apply(batch, f"batch-{batch_id}")
+
+    writer = stream.writeStream.option("checkpointLocation", f"{root}/_stream")
+    return writer.foreachBatch(apply_and_clean_up)
 
 
 def run_available(writer: DataStreamWriter) -> None:

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from rollbook.core.scratch import materialize
 from rollbook.operators.reports import demographic_cells
 from rollbook.operators.requests import audience_sizes, check_stats_requests
-from rollbook.sources.scratch import materialize
 from rollbook.sources.tables import Table
 from rollbook.streaming.batches import for_each_batch
 
@@ -20,10 +20,6 @@ def answer_requests(requests: DataFrame, current: DataFrame, answers: Table) ->
 
     def apply(batch: DataFrame, name: str) -> None:
         # The batch is used twice, and must pass through the state store only once.
-        batch.persist()
-        try:
-            answers.put(audience_sizes(batch, cells), name)
-        finally:
-            batch.unpersist()
+        answers.put(audience_sizes(materialize(batch), cells), name)
 
     return for_each_batch(check_stats_requests(requests), answers.root, apply)

@@ -44,6 +44,7 @@ def maintain_current(rows: DataFrame, current: Table) -> DataStreamWriter:
         if offered >= held:
             publish = current.put if offered == held else current.replace
             publish(as_current(on_date(batch, date)), name, {"snapshot_date": offered})
+            current.discard_leftovers()
 
     return for_each_batch(rows, current.root, apply)
 
@@ -70,6 +71,7 @@ def maintain_first_seen(rows: DataFrame, sightings: Table, counts: Table) -> Dat
             steps = steps.unionByName(counts.read())
         totals = steps.groupBy("county_id", "first_seen").agg(F.sum("voters").alias("voters"))
         counts.replace(totals.where(F.col("voters") > 0), name)
+        counts.discard_leftovers()
 
     return for_each_batch(rows, sightings.root, apply)
 
@@ -77,8 +79,11 @@ def maintain_first_seen(rows: DataFrame, sightings: Table, counts: Table) -> Dat
 def _earlier_sightings(batch: DataFrame, known: DataFrame | None) -> DataFrame:
     """Voters whom the batch shows in a county before any known date, which that `replaces`."""
     voter = ["county_id", "ncid"]
-    dates = eligible(batch).dropna(subset=voter).select(
-        *voter, F.col("snapshot_date").alias("first_seen"), F.lit(None).cast("date").alias("replaces")
+    dates = (
+        eligible(batch)
+        .dropna(subset=voter)
+        .select(*voter, F.col("snapshot_date").alias("first_seen"))
+        .withColumn("replaces", F.lit(None).cast("date"))
     )
     if known is not None:
         held = known.select(*voter, F.col("first_seen").alias("replaces"))

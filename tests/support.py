@@ -12,8 +12,8 @@ import pyarrow.parquet as pq
 import zstandard
 from pyspark.sql.types import DateType, StructField, StructType
 
+from rollbook.core.rows import literal_rows
 from rollbook.schema import INTEGER_COLUMNS, REQUIRED_COLUMNS, STANDARD_COLUMNS, roll_schema
-from rollbook.sources.datasets import literal_rows
 
 HISTORY_SCHEMA = StructType([StructField("snapshot_date", DateType()), *roll_schema()])
 

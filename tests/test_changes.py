@@ -3,11 +3,12 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from rollbook.core.rows import literal_rows
 from rollbook.operators import changes, snapshots
 from rollbook.operators.calendar import Calendar, on_date
 from rollbook.operators.feed import change_feed
 from rollbook.schema import CHANGE_FLAGS, LOCATION
-from rollbook.sources.datasets import literal_rows, load_history
+from rollbook.sources.datasets import load_history
 from tests.support import bag, day, history_of, tuples, voter
 
 # Each case: older and newer (county, precinct, status), the change row's flag, and whether the

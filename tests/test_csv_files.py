@@ -3,6 +3,7 @@ from collections import defaultdict
 
 import pytest
 
+from rollbook.core.rows import literal_rows
 from rollbook.operators.calendar import Calendar
 from rollbook.operators.newcomers import recent_arrivals
 from rollbook.operators.requests import CURRENT_ROUTE
@@ -11,7 +12,7 @@ from rollbook.plans import exports
 from rollbook.plans.diff import DiffCounts, diff_files
 from rollbook.schema import STANDARD_COLUMNS
 from rollbook.sources.csv_files import CRLF, LF, read_csv, write_csv
-from rollbook.sources.datasets import literal_rows, load, load_history
+from rollbook.sources.datasets import load, load_history
 from tests.support import bag, history_of, roll_text, tuples, voter
 
 VALUES = ["a,b", 'a"b', '"', "a\\", '\\"', "\t", " a ", "007", "É’", "#a", "\\N", None]

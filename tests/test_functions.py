@@ -6,9 +6,9 @@ from itertools import combinations, product
 import pytest
 from pyspark.sql import functions as F
 
+from rollbook.core.rows import literal_rows
 from rollbook.functions import dates, delimited, text, voters
 from rollbook.functions.columns import row_digest
-from rollbook.sources.datasets import literal_rows
 from tests.support import tuples
 
 CASES = {

@@ -4,12 +4,12 @@ from itertools import combinations
 
 import pytest
 
-from rollbook.operators.components import connected_components
+from rollbook.core.rows import literal_rows
+from rollbook.graphs.communities import communities
+from rollbook.graphs.components import connected_components
 from rollbook.operators.duplicates import duplicate_clusters, duplicate_pairs
-from rollbook.operators.regions import communities
 from rollbook.queries.definitions import SNAPSHOTS
 from rollbook.queries.movement import migration_regions
-from rollbook.sources.datasets import literal_rows
 from tests.support import bag, history_of, run_sql, tuples, voter
 
 MOVES_SQL = f"""

@@ -7,9 +7,9 @@ from itertools import pairwise
 import pytest
 from pyspark.errors import PySparkException
 
+from rollbook.core.rows import literal_rows
 from rollbook.queries import deliveries
 from rollbook.schema import REQUIRED_COLUMNS, STANDARD_COLUMNS
-from rollbook.sources.datasets import literal_rows
 from rollbook.sources.lenient import read_lenient
 from rollbook.sources.strict import RollFiles, read_snapshots
 from rollbook.sources.unpack import ZIPPED, ZSTD

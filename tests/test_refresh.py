@@ -14,7 +14,17 @@ from rollbook.plans.refresh import (
 )
 from rollbook.schema import STANDARD_COLUMNS
 from rollbook.sources.tables import Table
-from tests.support import bag, day, deliver, file_states, history_of, roll_text, tuples, voter, zipped
+from tests.support import (
+    bag,
+    day,
+    deliver,
+    file_states,
+    history_of,
+    roll_text,
+    tuples,
+    voter,
+    zipped,
+)
 
 
 @pytest.fixture

@@ -4,10 +4,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from rollbook.operators.ordering import number_rows
-from rollbook.operators.rows import repeat_rows
-from rollbook.sources.datasets import literal_rows
-from rollbook.sources.scratch import materialize
+from rollbook.core.ordering import number_rows
+from rollbook.core.rows import literal_rows, repeat_rows
+from rollbook.core.scratch import materialize
 from rollbook.sources.tables import Table
 from tests.support import bag, tuples
 
