@@ -86,5 +86,11 @@ def ethnicity_label(code: str | Column = "ethnic_code") -> Column:
 
 def dimensions() -> list[Column]:
     """The five dimensions of a roll row, under their names. Stored codes pass unchanged."""
-    values = (generation(), F.col("party_cd"), has_phone(), F.col("race_code"), F.col("ethnic_code"))
+    values = (
+        generation(),
+        F.col("party_cd"),
+        has_phone(),
+        F.col("race_code"),
+        F.col("ethnic_code"),
+    )
     return [value.alias(name) for name, value in zip(DIMENSIONS, values, strict=True)]

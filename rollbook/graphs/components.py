@@ -22,11 +22,13 @@ def connected_components(links: DataFrame) -> DataFrame:
         steps.append(leaders)
         links = _simplified(_relabelled(_relabelled(links, "a", leaders), "b", leaders))
 
-    # Each step's nodes are leaders of the step before, so composing from the end joins small tables.
+    # Each step's nodes are leaders of the one before, so composing from the end joins small tables.
     labels = steps.pop() if steps else links.toDF("node", "leader")
     while steps:
         labels = materialize(_relabelled(steps.pop(), "leader", labels))
-    components = labels.groupBy("leader").agg(F.min("node").alias("least"), F.count("*").alias("size"))
+    components = labels.groupBy("leader").agg(
+        F.min("node").alias("least"), F.count("*").alias("size")
+    )
     return labels.join(components, "leader").drop("leader")
 
 
@@ -41,8 +43,8 @@ def label_components(nodes: DataFrame, node: Column, links: DataFrame) -> DataFr
 
 
 def _simplified(links: DataFrame) -> DataFrame:
-    proper = links.where(F.col("a") != F.col("b"))
-    return materialize(proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    ends = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
+    return materialize(links.where(F.col("a") != F.col("b")).select(*ends).distinct())
 
 
 def _leaders(links: DataFrame, step: int) -> DataFrame:
@@ -58,8 +60,5 @@ def _leaders(links: DataFrame, step: int) -> DataFrame:
 
 def _relabelled(rows: DataFrame, name: str, leaders: DataFrame) -> DataFrame:
     """Replace the node in the named column by its leader, if it has one."""
-    return (
-        rows.join(leaders.select(F.col("node").alias(name), F.col("leader").alias("_to")), name, "left")
-        .withColumn(name, F.coalesce("_to", name))
-        .drop("_to")
-    )
+    led = rows.join(leaders.select("node", "leader").toDF(name, "_leader"), name, "left")
+    return led.withColumn(name, F.coalesce("_leader", name)).drop("_leader")

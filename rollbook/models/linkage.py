@@ -1,14 +1,13 @@
 """Which new registrations are earlier voters under a new id.
 
-Nobody labels such pairs, so the model is Fellegi and Sunter's (1969), learnt without labels: pairs
-of a new and an earlier id are a mixture of one person and of two, and each kind agrees on each
-field at its own rate. Every pair whose first names are at most one edit apart takes part, which
-keeps other members of the same household out.
+Every pair of a new and an earlier id whose first names are at most one edit apart takes part, which
+keeps other members of the same household out. Nobody labels such pairs, so a `LinkModel` is learnt
+from their patterns of agreement.
 
 The pairs are counted but never formed. Earlier voters are tallied by first name and each subset of
 the other fields, and a registration looks up how many agree with it on at least that subset.
-Inclusion and exclusion then give the number of pairs with each exact pattern of agreement. A
-registration's best match is any earlier voter in the weightiest subset that has one.
+Inclusion and exclusion then give the number of pairs with each exact pattern. A registration's best
+match is any earlier voter in the weightiest subset that has one.
 """
 
 import json
@@ -22,47 +21,15 @@ from rollbook.core import files
 from rollbook.core.scratch import materialize
 from rollbook.functions.columns import all_of
 from rollbook.functions.text import door_address, one_edit_keys
+from rollbook.models.link_model import AGREES, FIELDS, PATTERNS, LinkModel
 from rollbook.operators.calendar import Calendar
 from rollbook.operators.duplicates import identities
 
-# Bit i of a pattern says that field i is equal. Without the last bit, first names are one edit apart.
-FIELDS = ("last_name", "birth_year", "phone", "address", "first_name")
+_RAW_FIELDS = ("first_name", "last_name", "birth_year", "full_phone_number", "res_street_address")
 
+# The first name comes last among the fields. Without its bit, first names are one edit apart.
 _OTHER_FIELDS = FIELDS[:-1]
 _SAME_FIRST_NAME = 1 << len(_OTHER_FIELDS)
-_AGREES = np.array([[pattern >> bit & 1 for bit in range(len(FIELDS))] for pattern in range(1 << len(FIELDS))], bool)
-
-
-@dataclass(frozen=True)
-class LinkModel:
-    """The share of pairs that are one person, and how often each of `FIELDS` agrees in each kind."""
-
-    match_share: float
-    match_rates: list[float]
-    chance_rates: list[float]
-
-    @classmethod
-    def fit(cls, pairs: np.ndarray, iterations: int = 500) -> "LinkModel":
-        """Expectation maximisation over the number of pairs with each pattern."""
-
-        def rates(counts: np.ndarray) -> np.ndarray:
-            return (counts @ _AGREES + 0.5) / (counts.sum() + 1)
-
-        model = cls(1 / (pairs.sum() + 2), [0.9] * len(FIELDS), rates(pairs).tolist())
-        for _ in range(iterations):
-            odds = model.odds()
-            matches = pairs * odds / (1 + odds)
-            chance = rates(pairs - matches)
-            # Agreeing may tell nothing, but never speaks against a match.
-            match_rates = np.maximum(rates(matches), chance)
-            model = cls((matches.sum() + 0.5) / (pairs.sum() + 1), match_rates.tolist(), chance.tolist())
-        return model
-
-    def odds(self) -> np.ndarray:
-        """For each pattern, the odds that such a pair is one person."""
-        match, chance = np.array(self.match_rates), np.array(self.chance_rates)
-        evidence = np.where(_AGREES, match / chance, (1 - match) / (1 - chance)).prod(axis=1)
-        return evidence * self.match_share / (1 - self.match_share)
 
 
 @dataclass(frozen=True)
@@ -87,74 +54,101 @@ def link_reregistrations(history: DataFrame, calendar: Calendar) -> Linkage:
     probability that this candidate is the same person.
     """
     voters = materialize(_first_and_last_records(history))
-    new = voters.where(F.col("registered_on") > F.lit(calendar.first))
-    agreements = materialize(_agreements(new, voters))
+    new = _comparable(voters.where(F.col("registered_on") > F.lit(calendar.first)), "first")
+    agreements = materialize(_agreements(new, _comparable(voters, "last")))
+    model = LinkModel.fit(_pairs_per_pattern(agreements))
+    return Linkage(model, _best_matches(agreements, model))
 
-    pairs = np.zeros(len(_AGREES))
-    for pattern, count in agreements.groupBy("pattern").agg(F.sum(F.col("candidates").cast("double"))).collect():
-        pairs[pattern] = count
-    for bit in range(len(_OTHER_FIELDS)):
-        pairs[~_AGREES[:, bit]] -= pairs[_AGREES[:, bit]]
-    model = LinkModel.fit(pairs)
 
-    odds = F.get(F.lit(model.odds().tolist()), "pattern").alias("odds")
-    best = (
-        agreements.where(F.col("pattern") % _SAME_FIRST_NAME > 0)
-        .groupBy("ncid", "registered_on")
-        .agg(F.max(F.struct(odds, "pattern", "candidates", "earlier_ncid")).alias("best"))
-        .select("ncid", "registered_on", "best.*")
-    )
-    matches = best.select(
-        "ncid",
-        "registered_on",
-        "earlier_ncid",
-        *((F.getbit("pattern", F.lit(bit)) == 1).alias(f"same_{name}") for bit, name in enumerate(FIELDS)),
-        "candidates",
-        (F.col("odds") / (1 + F.col("candidates") * F.col("odds"))).alias("score"),
+def _first_and_last_records(history: DataFrame) -> DataFrame:
+    """Each id's first date as `registered_on`, and its raw fields as `first` and `last` seen."""
+    return (
+        history.groupBy("ncid", *_RAW_FIELDS)
+        .agg(F.min("snapshot_date").alias("since"), F.max("snapshot_date").alias("until"))
+        .groupBy("ncid")
+        .agg(
+            F.min("since").alias("registered_on"),
+            F.min(F.struct("since", *_RAW_FIELDS)).alias("first"),
+            F.max(F.struct("until", *_RAW_FIELDS)).alias("last"),
+        )
     )
-    return Linkage(model, matches)
 
 
-def _first_and_last_records(history: DataFrame) -> DataFrame:
-    """Each id's first date as `registered_on`, and the compared fields as `first` and `last` seen."""
-    raw = F.struct("snapshot_date", "first_name", "last_name", "birth_year", "full_phone_number", "res_street_address")
-    ends = history.groupBy("ncid").agg(F.array(F.min(raw), F.max(raw)).alias("ends"))
-    records = identities(
-        ends.select("ncid", F.col("ends")[0]["snapshot_date"].alias("registered_on"), F.posexplode("ends"))
-        .select("ncid", "registered_on", (F.col("pos") == 0).alias("is_first"), "col.*")
-    )
+def _comparable(voters: DataFrame, record: str) -> DataFrame:
+    """One record of each voter who has a first name, in the form in which fields are compared."""
     # An address without a house number is a placeholder.
     address = F.when(F.col("res_street_address").rlike("[0-9]"), door_address())
-    return records.withColumn("address", address).dropna(subset="first_name").select("ncid", "registered_on", "is_first", *FIELDS)
-
-
-def _subsets() -> Column:
-    """One `subset` and `values` digest for each subset of the other fields that a record has."""
-    entries = []
-    for subset in range(_SAME_FIRST_NAME):
-        names = [name for bit, name in enumerate(_OTHER_FIELDS) if subset >> bit & 1]
-        entry = F.struct(F.lit(subset).alias("subset"), F.xxhash64(F.lit(subset), *names).alias("values"))
-        entries.append(F.when(all_of(F.col(name).isNotNull() for name in names), entry))
-    return F.inline(F.array_compact(F.array(*entries)))
+    return (
+        identities(voters.select("ncid", "registered_on", f"{record}.*"))
+        .withColumn("address", address)
+        .where(F.col("first_name").isNotNull())
+        .select("ncid", "registered_on", *FIELDS)
+    )
 
 
-def _agreements(new: DataFrame, voters: DataFrame) -> DataFrame:
+def _agreements(new: DataFrame, earlier: DataFrame) -> DataFrame:
     """For each new id and `pattern`, the earlier `candidates` who agree at least so far."""
-    keyed = voters.select("first_name").distinct().withColumn("key", F.explode(one_edit_keys("first_name")))
-    similar = keyed.join(keyed.toDF("earlier_name", "key"), "key").drop("key").distinct()
     tallies = (
-        voters.where(~F.col("is_first"))
-        .select("ncid", "registered_on", "first_name", _subsets())
-        .groupBy(F.col("first_name").alias("earlier_name"), "subset", "values", F.col("registered_on").alias("since"))
+        earlier.select("ncid", "registered_on", "first_name", _subsets())
+        .withColumnsRenamed({"first_name": "earlier_name", "registered_on": "since"})
+        .groupBy("earlier_name", "subset", "values", "since")
         .agg(F.count("*").alias("voters"), F.min("ncid").alias("earlier_ncid"))
     )
-    pattern = F.col("subset") + F.when(F.col("first_name") == F.col("earlier_name"), _SAME_FIRST_NAME).otherwise(0)
+    is_same_name = F.col("first_name") == F.col("earlier_name")
+    pattern = F.col("subset") + F.when(is_same_name, _SAME_FIRST_NAME).otherwise(0)
     return (
-        new.where("is_first")
-        .join(similar, "first_name")
+        new.join(_similar_names(new, earlier), "first_name")
         .select("ncid", "registered_on", "first_name", "earlier_name", _subsets())
         .join(tallies, ["earlier_name", "subset", "values"])
         .where(F.col("since") < F.col("registered_on"))
         .groupBy("ncid", "registered_on", pattern.alias("pattern"))
         .agg(F.sum("voters").alias("candidates"), F.min("earlier_ncid").alias("earlier_ncid"))
     )
+
+
+def _similar_names(new: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Each new `first_name` with each `earlier_name` that is at most one edit away."""
+
+    def keyed(voters: DataFrame, name: str) -> DataFrame:
+        names = voters.select(F.col("first_name").alias(name)).distinct()
+        return names.withColumn("key", F.explode(one_edit_keys(name)))
+
+    matched = keyed(new, "first_name").join(keyed(earlier, "earlier_name"), "key")
+    return matched.drop("key").distinct()
+
+
+def _subsets() -> Column:
+    """One `subset` and `values` digest for each subset of the other fields that a record has."""
+    entries = []
+    for subset in range(_SAME_FIRST_NAME):
+        names = [name for bit, name in enumerate(_OTHER_FIELDS) if AGREES[subset, bit]]
+        digest = F.xxhash64(F.lit(subset), *names)
+        entry = F.struct(F.lit(subset).alias("subset"), digest.alias("values"))
+        entries.append(F.when(all_of(F.col(name).isNotNull() for name in names), entry))
+    return F.inline(F.array_compact(F.array(*entries)))
+
+
+def _pairs_per_pattern(agreements: DataFrame) -> np.ndarray:
+    """Turn the pairs that agree at least as a pattern says into those that agree exactly so."""
+    at_least = agreements.groupBy("pattern").agg(F.sum(F.col("candidates").cast("double")))
+    pairs = np.zeros(PATTERNS)
+    for pattern, count in at_least.collect():
+        pairs[pattern] = count
+    for bit in range(len(_OTHER_FIELDS)):
+        pairs[~AGREES[:, bit]] -= pairs[AGREES[:, bit]]
+    return pairs
+
+
+def _best_matches(agreements: DataFrame, model: LinkModel) -> DataFrame:
+    """Each new id's likeliest pattern. Its probability is shared among equally good candidates."""
+    pattern, odds = F.col("pattern"), F.col("odds")
+    same = {f"same_{name}": F.getbit(pattern, F.lit(bit)) == 1 for bit, name in enumerate(FIELDS)}
+    return (
+        agreements.where(pattern % _SAME_FIRST_NAME > 0)
+        .withColumn("odds", F.get(F.lit(model.odds().tolist()), pattern))
+        .groupBy("ncid", "registered_on")
+        .agg(F.max(F.struct(odds, pattern, "candidates", "earlier_ncid")).alias("best"))
+        .select("ncid", "registered_on", "best.*")
+        .withColumns({**same, "score": odds / (1 + F.col("candidates") * odds)})
+        .select("ncid", "registered_on", "earlier_ncid", *same, "candidates", "score")
+    )

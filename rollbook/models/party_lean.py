@@ -1,6 +1,8 @@
 """Which of the two main parties each current voter leans to."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.core.scratch import materialize
@@ -31,6 +33,27 @@ def learn_party_lean(snapshot: DataFrame) -> classifier.Scoring:
     household.
     """
     traits = generation_traits() | contact_traits()
+    cases = materialize(_cases(snapshot, traits))
+    parties = _main_parties(cases)
+    target = F.lit(parties[0] if parties else None).cast("string")
+    label = F.when(F.col("party_cd").isin(parties), F.col("party_cd") == target)
+    featured = materialize(_with_leans(cases.withColumn("label", label)))
+
+    known = featured.dropna(subset="label").withColumn("weight", F.lit(1))
+    model = classifier.train(known.where(~F.col("held_out")), [*traits, *_CIRCLES])
+    scores = classifier.score(model, featured).select(
+        "ncid",
+        "party_cd",
+        target.alias("target_party"),
+        "held_out",
+        F.when(F.lit(len(parties) == 2), F.col("score")).alias("score"),
+    )
+    quality = classifier.measure(classifier.score(model, known.where("held_out")))
+    return classifier.Scoring(model, scores, quality)
+
+
+def _cases(snapshot: DataFrame, traits: Mapping[str, Column]) -> DataFrame:
+    """The eligible rows whose id is listed only once, with their traits and address."""
     details = F.struct(
         is_eligible().alias("is_eligible"),
         "party_cd",
@@ -38,29 +61,14 @@ def learn_party_lean(snapshot: DataFrame) -> classifier.Scoring:
         door_address().alias("address"),
         *(trait.alias(name) for name, trait in traits.items()),
     )
-    cases = materialize(
+    return (
         snapshot.dropna(subset="ncid")
         .groupBy("ncid")
         .agg(F.count("*").alias("listings"), F.first(details).alias("row"))
         .where((F.col("listings") == 1) & F.col("row.is_eligible"))
-        .select("ncid", "row.*", F.right("ncid", F.lit(1)).isin(*HELD_OUT_ENDINGS).alias("held_out"))
-    )
-
-    parties = _main_parties(cases)
-    target = F.lit(parties[0] if parties else None).cast("string")
-    labelled = cases.withColumn("label", F.when(F.col("party_cd").isin(parties), F.col("party_cd") == target))
-    featured = materialize(_with_leans(labelled))
-    known = featured.dropna(subset="label")
-    model = classifier.train(known.where(~F.col("held_out")).withColumn("weight", F.lit(1)), [*traits, *_CIRCLES])
-    scores = classifier.score(model, featured).select(
-        "ncid",
-        "party_cd",
-        target.alias("target_party"),
-        "held_out",
-        F.when(F.lit(len(parties) == 2), F.col("score")).alias("score"),
+        .select("ncid", "row.*")
+        .withColumn("held_out", F.right("ncid", F.lit(1)).isin(*HELD_OUT_ENDINGS))
     )
-    quality = classifier.measure(classifier.score(model, known.where("held_out")))
-    return classifier.Scoring(model, scores, quality)
 
 
 def _main_parties(cases: DataFrame) -> list[str]:
@@ -70,10 +78,17 @@ def _main_parties(cases: DataFrame) -> list[str]:
 
 def _with_leans(cases: DataFrame) -> DataFrame:
     """Add each circle's lean, from -1 to 1. A voter's own party never counts towards their own."""
-    vote = F.when(~F.col("held_out"), 2 * F.col("label").cast("int") - 1)
-    voters = cases = cases.withColumn("vote", F.zeroifnull(vote))
+    own_vote = F.when(~F.col("held_out"), 2 * F.col("label").cast("int") - 1)
+    voters = cases.withColumn("vote", F.zeroifnull(own_vote))
+    vote = F.col("vote")
+    tallies = F.sum(vote).alias("margin"), F.sum(F.abs(vote)).alias("votes")
+
+    featured = voters
     for name, (circle, undecided) in _CIRCLES.items():
-        tally = voters.groupBy(*circle).agg(F.sum("vote").alias("margin"), F.sum(F.abs("vote")).alias("votes"))
-        lean = (F.col("margin") - F.col("vote")) / (F.col("votes") - F.abs("vote") + undecided)
-        cases = cases.join(tally, list(circle), "left").withColumn(name, F.zeroifnull(lean)).drop("margin", "votes")
-    return cases.drop("vote", "address")
+        lean = (F.col("margin") - vote) / (F.col("votes") - F.abs(vote) + undecided)
+        featured = (
+            featured.join(voters.groupBy(*circle).agg(*tallies), list(circle), "left")
+            .withColumn(name, F.zeroifnull(lean))
+            .drop("margin", "votes")
+        )
+    return featured.drop("vote", "address")

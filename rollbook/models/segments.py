@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.core.scratch import materialize
+from rollbook.functions.columns import all_of
 from rollbook.functions.voters import generation, has_phone
 from rollbook.schema import LOCATION
 
@@ -17,7 +18,7 @@ _NO_DISTANCE = 1e-24
 
 
 def precinct_profiles(current: DataFrame) -> DataFrame:
-    """Each precinct's `voters`, and a column for their share in each generation, party and phone."""
+    """Each precinct's `voters`, and their shares in each generation and party and with a phone."""
 
     def trait(kind: str, value: Column) -> Column:
         # In hexadecimal, any code makes a column name, and codes that differ in case stay apart.
@@ -31,27 +32,35 @@ def precinct_profiles(current: DataFrame) -> DataFrame:
     )
     counts = materialize(
         current.dropna(subset="county_id")
-        .groupBy(*LOCATION, generation().alias("generation"), "party_cd", has_phone().alias("has_phone"))
+        .withColumns({"generation": generation(), "has_phone": has_phone()})
+        .groupBy(*LOCATION, "generation", "party_cd", "has_phone")
         .count()
         .select(*LOCATION, F.explode(F.array_compact(traits)).alias("trait"), "count")
     )
     wide = counts.groupBy(*LOCATION).pivot("trait").sum("count")
     shares = [name for name in wide.columns if name not in (*LOCATION, "voters")]
     voters = F.col("voters") if shares else F.lit(0).cast("long")
-    return wide.select(*LOCATION, voters.alias("voters"), *((F.zeroifnull(name) / voters).alias(name) for name in shares))
+    return wide.select(
+        *LOCATION,
+        voters.alias("voters"),
+        *((F.zeroifnull(name) / voters).alias(name) for name in shares),
+    )
 
 
 def segment_precincts(current: DataFrame, segments: int = 4, starts: int = 3) -> DataFrame:
     """Each precinct's `segment` by k-means, and its squared `distance` from the segment's mean.
 
-    The best of several starts is kept. All segments are used if there are enough different profiles.
+    The best of several starts is kept. All segments are used if enough profiles differ.
     """
     profiles = materialize(precinct_profiles(current))
     shares = [name for name in profiles.columns if name not in (*LOCATION, "voters")]
     assigned = profiles.withColumn("segment", F.lit(0))
     if shares:
         vectors = VectorAssembler(inputCols=shares, outputCol="features").transform(profiles)
-        models = [KMeans(k=segments, seed=seed, predictionCol="segment").fit(vectors) for seed in range(starts)]
+        models = [
+            KMeans(k=segments, seed=seed, predictionCol="segment").fit(vectors)
+            for seed in range(starts)
+        ]
         best = min(models, key=lambda model: model.summary.trainingCost)
         assigned = best.transform(vectors).drop("features")
         sizes = best.summary.clusterSizes
@@ -61,7 +70,9 @@ def segment_precincts(current: DataFrame, segments: int = 4, starts: int = 3) ->
 
 
 def _with_distance(assigned: DataFrame, shares: list[str]) -> DataFrame:
-    means = assigned.groupBy("segment").agg(F.struct(*(F.avg(name).alias(name) for name in shares)).alias("mean"))
+    means = assigned.groupBy("segment").agg(
+        F.struct(*(F.avg(name).alias(name) for name in shares)).alias("mean")
+    )
     squares = ((F.col(name) - F.col("mean")[name]) ** 2 for name in shares)
     distance = reduce(operator.add, squares, F.lit(0.0))
     # There is one mean per segment.
@@ -74,5 +85,5 @@ def _give_farthest(assigned: DataFrame, shares: list[str], segment: int) -> Data
     farthest = off_centre.orderBy(F.desc("distance"), *LOCATION).select(*LOCATION).first()
     if farthest is None:
         return assigned
-    is_farthest = (F.col("county_id") == farthest.county_id) & (F.col("precinct_abbrv") == farthest.precinct_abbrv)
+    is_farthest = all_of(F.col(name) == farthest[name] for name in LOCATION)
     return assigned.withColumn("segment", F.when(is_farthest, segment).otherwise(F.col("segment")))

@@ -17,6 +17,8 @@ from rollbook.graphs.components import label_components
 # The pairs between two large spellings are formed in tiles of about this many ids a side.
 _TILE_IDS = 1000
 
+_SPELLING = ["block", "first_name"]
+
 
 def identities(snapshot: DataFrame) -> DataFrame:
     """The rows that have an id, with names and phone in the form in which they are compared."""
@@ -32,28 +34,18 @@ def identities(snapshot: DataFrame) -> DataFrame:
 def duplicate_pairs(snapshot: DataFrame, tile_ids: int = _TILE_IDS) -> DataFrame:
     """Every pair of ids with linked rows: what they share, and their least `name_distance`."""
     members = _members(snapshot)
-    spellings = members.groupBy("block", "first_name").agg(F.ceil(F.count("*") / tile_ids).alias("tiles"))
-    keyed = spellings.withColumn("key", F.explode(one_edit_keys("first_name")))
-
-    def side(rows: DataFrame, suffix: str, *shared: str) -> DataFrame:
-        return rows.toDF(*(name if name in shared else name + suffix for name in rows.columns))
-
-    # At most one spelling per character of the alphabet shares a key. Each also matches itself.
-    tiles = (
-        side(keyed, "_a", "block", "key")
-        .join(side(keyed, "_b", "block", "key"), ["block", "key"])
-        .drop("key")
-        .distinct()
-        .withColumn("tile_a", F.explode(F.sequence(F.lit(0), F.col("tiles_a") - 1)))
-        .withColumn("tile_b", F.explode(F.sequence(F.lit(0), F.col("tiles_b") - 1)))
-    )
-    tiled = members.join(spellings, ["block", "first_name"]).select(
-        "block", "first_name", "ncid", F.pmod(F.xxhash64("ncid"), "tiles").alias("tile")
+    tiles = F.ceil(F.count("*") / tile_ids)
+    spellings = members.groupBy(*_SPELLING).agg(tiles.alias("tiles"))
+    ids = (
+        members.join(spellings, _SPELLING)
+        .groupBy(*_SPELLING, F.pmod(F.xxhash64("ncid"), "tiles").alias("tile"))
+        .agg(F.collect_list("ncid").alias("ids"))
     )
-    ids = tiled.groupBy("block", "first_name", "tile").agg(F.collect_list("ncid").alias("ids"))
+    name_distance = (F.col("first_name_a") != F.col("first_name_b")).cast("long")
     return (
-        tiles.join(side(ids, "_a", "block"), ["block", "first_name_a", "tile_a"])
-        .join(side(ids, "_b", "block"), ["block", "first_name_b", "tile_b"])
+        _linked_tiles(spellings)
+        .join(_as_side(ids, "_a"), ["block", "first_name_a", "tile_a"])
+        .join(_as_side(ids, "_b"), ["block", "first_name_b", "tile_b"])
         .repartition(task_count(snapshot.sparkSession), "block", "first_name_a", "tile_a", "tile_b")
         .withColumn("ncid_a", F.explode("ids_a"))
         .withColumn("ncid_b", F.explode("ids_b"))
@@ -62,7 +54,7 @@ def duplicate_pairs(snapshot: DataFrame, tile_ids: int = _TILE_IDS) -> DataFrame
         .agg(
             F.bool_or(F.col("block.shares") == "last_name").alias("same_last_name"),
             F.bool_or(F.col("block.shares") == "phone").alias("same_phone"),
-            F.min((F.col("first_name_a") != F.col("first_name_b")).cast("long")).alias("name_distance"),
+            F.min(name_distance).alias("name_distance"),
         )
     )
 
@@ -74,8 +66,8 @@ def duplicate_clusters(snapshot: DataFrame) -> DataFrame:
     among the spellings that share a key with it, which connects the same ids in linear space.
     """
     members = _members(snapshot)
-    spellings = members.groupBy("block", "first_name").agg(F.min("ncid").alias("a"))
-    within = members.join(spellings, ["block", "first_name"]).select("a", F.col("ncid").alias("b"))
+    spellings = members.groupBy(*_SPELLING).agg(F.min("ncid").alias("a"))
+    within = members.join(spellings, _SPELLING).select("a", F.col("ncid").alias("b"))
     between = spellings.withColumn("key", F.explode(one_edit_keys("first_name"))).select(
         "a", F.min("a").over(Window.partitionBy("block", "key")).alias("b")
     )
@@ -100,3 +92,24 @@ def _members(snapshot: DataFrame) -> DataFrame:
     )
     shared = members.groupBy("block").agg((F.min("ncid") != F.max("ncid")).alias("is_shared"))
     return materialize(members.join(shared.where("is_shared"), "block", "left_semi"))
+
+
+def _linked_tiles(spellings: DataFrame) -> DataFrame:
+    """Each tile of a spelling with each tile of itself and of the close spellings in its block.
+
+    At most one spelling per character of the alphabet shares a key, which bounds the join.
+    """
+    keyed = spellings.withColumn("key", F.explode(one_edit_keys("first_name")))
+    return (
+        _as_side(keyed, "_a")
+        .join(_as_side(keyed, "_b"), ["block", "key"])
+        .drop("key")
+        .distinct()
+        .withColumn("tile_a", F.explode(F.sequence(F.lit(0), F.col("tiles_a") - 1)))
+        .withColumn("tile_b", F.explode(F.sequence(F.lit(0), F.col("tiles_b") - 1)))
+    )
+
+
+def _as_side(rows: DataFrame, suffix: str) -> DataFrame:
+    """Mark the columns in which the two sides of a pair may differ."""
+    return rows.toDF(*(n if n in ("block", "key") else n + suffix for n in rows.columns))

@@ -37,7 +37,7 @@ def households(current: DataFrame) -> DataFrame:
 
 
 def turfs(current: DataFrame, most_doors: int = 50) -> DataFrame:
-    """Cut each precinct's doors, in street order, into the fewest even turfs of `most_doors` at most.
+    """Cut each precinct's doors, in street order, into the fewest turfs of `most_doors` at most.
 
     Sizes differ by one at most, and the larger turfs come first.
     """
@@ -50,7 +50,8 @@ def turfs(current: DataFrame, most_doors: int = 50) -> DataFrame:
     # Count as if all turfs were large, or all small but for the large ones' extra doors. Each way
     # is right in its own stretch and too low in the other.
     turfs_before = F.greatest(
-        quotient(doors_before, smaller_size + 1), quotient(doors_before - larger_turfs, smaller_size)
+        quotient(doors_before, smaller_size + 1),
+        quotient(doors_before - larger_turfs, smaller_size),
     )
     numbered = number_rows(doors, LOCATION, ["street", "address"])
     return numbered.select(*_DOOR, "street", (turfs_before + 1).alias("turf"))
@@ -95,7 +96,9 @@ def raked_phone_weights(current: DataFrame, sweeps: int = 20) -> DataFrame:
 
     def fit(county: pa.Table) -> pa.Table:
         rows, phone_rows = county["rows"].to_numpy(), county["phone_rows"].to_numpy()
-        values = [pd.factorize(county[name].to_pandas(), use_na_sentinel=False)[0] for name in margins]
+        values = [
+            pd.factorize(county[name].to_pandas(), use_na_sentinel=False)[0] for name in margins
+        ]
         reached = phone_rows > 0
         weights = np.ones(len(rows))
         for value in values * sweeps:

@@ -18,7 +18,7 @@ _WHOLE_NUMBER = r"-?(?:0|[1-9][0-9]{0,17})"
 
 
 def row_outcome() -> Column:
-    """The first thing that is wrong with a roll row, or 'ok'. The first three make it ineligible."""
+    """The first thing wrong with a roll row, or 'ok'. The first three make it ineligible."""
     return first_that_applies(
         {
             "not_active": ~is_true(is_active()),

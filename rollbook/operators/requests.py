@@ -61,15 +61,15 @@ def check_stats_requests(requests: DataFrame) -> DataFrame:
 
 def _questions(checked: DataFrame, *details: Column) -> DataFrame:
     """What each accepted request asks, as one struct. Equal questions are answered only once."""
-    question = F.struct(*PRECINCT, *DIMENSIONS, *details)
-    return checked.select("request_id", "accepted", F.when(F.col("accepted"), question).alias("question"))
+    question = F.when(F.col("accepted"), F.struct(*PRECINCT, *DIMENSIONS, *details))
+    return checked.select("request_id", "accepted", question.alias("question"))
 
 
 def _cells_asked_about(questions: DataFrame, cells: DataFrame) -> DataFrame:
     """Each distinct question with the cells of its precinct, and whether they pass its filters."""
-    question = F.col("question")
-    distinct = questions.select(question, *(question[name].alias(name) for name in PRECINCT)).distinct()
-    passes = all_of(question[name].isNull() | (question[name] == F.col(name)) for name in DIMENSIONS)
+    asked = F.col("question")
+    distinct = questions.select(asked, *(asked[name].alias(name) for name in PRECINCT)).distinct()
+    passes = all_of(asked[name].isNull() | (asked[name] == F.col(name)) for name in DIMENSIONS)
     return distinct.join(cells, list(PRECINCT)).withColumn("passes", is_true(passes))
 
 

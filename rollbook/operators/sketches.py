@@ -2,12 +2,13 @@
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.core.scratch import materialize
 from rollbook.functions.dates import us_date
 from rollbook.functions.text import door_address, is_blank
+from rollbook.operators.calendar import Calendar
 from rollbook.operators.snapshots import eligible
 from rollbook.schema import LOCATION
 
@@ -48,13 +49,11 @@ def snapshot_overlaps(history: DataFrame) -> DataFrame:
         .groupBy("snapshot_date")
         .agg(F.theta_sketch_agg(F.xxhash64("ncid", *LOCATION), _LOG_ENTRIES).alias("sketch"))
     )
-    later = Window.orderBy(F.desc("snapshot_date")).rowsBetween(Window.unboundedPreceding, -1)
-    pairs = sketches.select(
-        F.col("snapshot_date").alias("old_date"), F.collect_list("snapshot_date").over(later).alias("later")
-    ).select("old_date", F.explode("later").alias("new_date"))
     in_both = F.theta_intersection(F.theta_intersection("old", "new"), "either")
     return (
-        pairs.join(sketches.toDF("old_date", "old"), "old_date")
+        sketches.toDF("old_date", "old")
+        .withColumn("new_date", F.explode(Calendar.of(sketches).as_array()))
+        .where(F.col("old_date") < F.col("new_date"))
         .join(sketches.toDF("new_date", "new"), "new_date")
         .withColumn("either", F.theta_union("old", "new", _LOG_ENTRIES))
         .select(
@@ -69,7 +68,8 @@ def tenure_quantiles(history: DataFrame, rank_error: float = 0.001) -> DataFrame
     """Per date and county, the 10th, 50th and 90th percentile of the days since registration."""
     percents = (10, 50, 90)
     tenure = F.datediff("snapshot_date", us_date("registr_dt")).cast("long")
-    quantiles = F.percentile_approx("tenure", [p / 100 for p in percents], math.ceil(1 / rank_error))
+    accuracy = math.ceil(1 / rank_error)
+    quantiles = F.percentile_approx("tenure", [p / 100 for p in percents], accuracy)
     return (
         eligible(history)
         .withColumn("tenure", tenure)
@@ -99,7 +99,10 @@ def crowded_addresses(history: DataFrame, share: float = 0.001) -> DataFrame:
             (F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group"),
         )
         .groupBy("merge_group")
-        .agg(F.expr(f"approx_top_k_accumulate(door, {counters})").alias("summary"), F.count("*").alias("rows"))
+        .agg(
+            F.expr(f"approx_top_k_accumulate(door, {counters})").alias("summary"),
+            F.count("*").alias("rows"),
+        )
     )
     merged = f"approx_top_k_estimate(approx_top_k_combine(summary, {counters}), {most_doors})"
     door = F.split("item", " ", limit=2)

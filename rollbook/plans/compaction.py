@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from rollbook.core.joins import join_null_safe
 from rollbook.core.ordering import task_count
 from rollbook.core.scratch import materialize
+from rollbook.functions.columns import quotient
 from rollbook.plans.refresh import STREET_ORDER
 from rollbook.schema import LOCATION
 from rollbook.sources.tables import Table
@@ -13,7 +14,9 @@ from rollbook.sources.tables import Table
 ROWS_PER_FILE = 2_000_000
 
 
-def compact_changes(source: Table, target_root: str, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
+def compact_changes(
+    source: Table, target_root: str, rows_per_file: int = ROWS_PER_FILE
+) -> DataFrame:
     """Publish the rows of `source` under `target_root` in the change table's compact layout.
 
     The new files become the table only if every date has as many rows as before. It takes over the
@@ -54,7 +57,8 @@ def _in_files(rows: DataFrame, folders: DataFrame, rows_per_file: int) -> DataFr
     """
     date = Window.partitionBy("delta_date")
     total = F.sum("_rows").over(date)
-    files = F.greatest(F.least(F.ceil(total / rows_per_file), F.count("*").over(date) - 1), F.lit(1))
+    most_files = F.greatest(F.count("*").over(date) - 1, F.lit(1))
+    files = F.least(F.ceil(total / rows_per_file), most_files)
     runs = folders.withColumns(
         {
             "_start": F.sum("_rows").over(date.orderBy(*LOCATION)) - F.col("_rows"),
@@ -62,10 +66,10 @@ def _in_files(rows: DataFrame, folders: DataFrame, rows_per_file: int) -> DataFr
         }
     )
     salted = rows.withColumn("_salt", F.xxhash64(*STREET_ORDER, F.spark_partition_id()))
-    place = F.col("_start") + F.pmod("_salt", "_rows")
+    file_number = quotient(F.col("_start") + F.pmod("_salt", "_rows"), F.col("_file_rows"))
     return (
         join_null_safe(salted, runs, ["delta_date", *LOCATION])
-        .repartition(task_count(rows.sparkSession), "delta_date", F.floor(place / F.col("_file_rows")))
+        .repartition(task_count(rows.sparkSession), "delta_date", file_number)
         .drop("_salt", "_rows", "_start", "_file_rows")
         .sortWithinPartitions("delta_date", *map(F.asc_nulls_last, (*LOCATION, *STREET_ORDER)))
     )

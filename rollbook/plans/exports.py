@@ -10,7 +10,9 @@ from rollbook.operators.requests import CHANGES_ROUTE, check_extract_requests
 from rollbook.sources.csv_files import read_csv, write_csv, write_csv_lines
 
 
-def answer_extract_requests(table: DataFrame, requests: DataFrame, route: str, path: str) -> DataFrame:
+def answer_extract_requests(
+    table: DataFrame, requests: DataFrame, route: str, path: str
+) -> DataFrame:
     """Write the extract of every valid request of one route, from that route's published table.
 
     Extracts go to `path/extracts/request_id=N`, and the refused requests with their problem to

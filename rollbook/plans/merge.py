@@ -24,7 +24,10 @@ def merge_actions(stored: DataFrame, incoming: DataFrame) -> DataFrame:
         digests(stored, False)
         .unionByName(digests(incoming, True))
         .groupBy("ncid", "digest_0", "digest_1")
-        .agg(F.count_if(~F.col("is_incoming")).alias("before"), F.count_if("is_incoming").alias("after"))
+        .agg(
+            F.count_if(~F.col("is_incoming")).alias("before"),
+            F.count_if("is_incoming").alias("after"),
+        )
     )
     action = first_that_applies(
         {

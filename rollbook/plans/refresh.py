@@ -128,7 +128,8 @@ def refresh(spark: SparkSession, work_dir: str) -> RefreshReport:
     work = WorkFolder(spark, work_dir)
     versions = usable_downloads(read_etags(spark, work.downloads)).where("changed")
     dates = [row.snapshot_date for row in versions.select("snapshot_date").collect()]
-    archives_read = work.staging.stage(delivered_files(spark, work.downloads, ".zip", map(str, dates)))
+    archives = delivered_files(spark, work.downloads, ".zip", map(str, dates))
+    archives_read = work.staging.stage(archives)
 
     staged, damaged = work.staging.snapshots()
     sizes = {date: staged[date] for date in dates if date in staged}

@@ -156,7 +156,9 @@ FULL_CHANGE_FEED_SQL = f"""
         SELECT snapshot_date, ncid, {_VALUE_SETS}
         FROM voter_snapshots WHERE ncid IS NOT NULL GROUP BY snapshot_date, ncid
     ),
-    newer AS (SELECT snapshot_date AS delta_date, * FROM value_sets JOIN pairs USING (snapshot_date)),
+    newer AS (
+        SELECT snapshot_date AS delta_date, * FROM value_sets JOIN pairs USING (snapshot_date)
+    ),
     older AS (
         SELECT next_date AS delta_date, * FROM value_sets JOIN dates USING (snapshot_date)
         WHERE next_date IS NOT NULL

@@ -1,7 +1,7 @@
 """Common table expressions that the queries' SQL statements share."""
 
 from rollbook.functions.voters import ETHNICITIES, RACES
-from rollbook.schema import INTEGER_COLUMNS, LOCATION, STANDARD_COLUMNS
+from rollbook.schema import LOCATION, STANDARD_COLUMNS, roll_schema
 
 STREET_NAME = "regexp_extract(res_street_address, '[^ ]+ {1,2}(.+) {2}', 1)"
 
@@ -75,8 +75,8 @@ CHANGES = f"""
 
 _FIELD = r'(?:"(?:[^"]|"")*"|[^\t"]*)'
 _TYPED_FIELDS = ", ".join(
-    f"CAST(if(verdict = 'ok', fields[{place}], NULL) AS {'BIGINT' if name in INTEGER_COLUMNS else 'TEXT'}) AS {name}"
-    for place, name in enumerate(STANDARD_COLUMNS, start=1)
+    f"CAST(if(verdict = 'ok', fields[{place}], NULL) AS {f.dataType.simpleString()}) AS {f.name}"
+    for place, f in enumerate(roll_schema(), start=1)
 )
 
 # Defines `parsed`, the judged lines of `roll_lines`.

@@ -17,7 +17,9 @@ _HELPERS = ("definitions", "directory", "inputs")
 def all_queries() -> dict[str, Query]:
     """The public functions of all query modules."""
     names = [info.name for info in pkgutil.iter_modules(queries.__path__)]
-    modules = [importlib.import_module(f"{queries.__name__}.{n}") for n in names if n not in _HELPERS]
+    modules = [
+        importlib.import_module(f"{queries.__name__}.{n}") for n in names if n not in _HELPERS
+    ]
     return {
         name: function
         for module in modules

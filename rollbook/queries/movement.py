@@ -20,8 +20,8 @@ def departed_voters(spark: SparkSession, data_dir: str) -> DataFrame:
 DEPARTED_VOTERS_SQL = f"""
     WITH {SNAPSHOTS}
     SELECT DISTINCT next_date AS delta_date, ncid, county_id, precinct_abbrv, (
-        SELECT CASE WHEN count(*) = 0 THEN 'absent' WHEN bool_or(n.status_cd = 'A') THEN 'incomplete'
-                    ELSE 'not_active' END
+        SELECT CASE WHEN count(*) = 0 THEN 'absent'
+                    WHEN bool_or(n.status_cd = 'A') THEN 'incomplete' ELSE 'not_active' END
         FROM voter_snapshots n WHERE n.snapshot_date = next_date AND n.ncid = o.ncid
     ) AS reason
     FROM eligible o JOIN dates USING (snapshot_date)
@@ -39,7 +39,8 @@ COUNTY_MIGRATION_FLOWS_SQL = f"""
     WITH {SNAPSHOTS},
     flows AS (
         SELECT o.county_id AS from_county, n.county_id AS to_county,
-               count(DISTINCT row(n.snapshot_date, n.ncid)) AS moves, count(DISTINCT n.ncid) AS voters
+               count(DISTINCT row(n.snapshot_date, n.ncid)) AS moves,
+               count(DISTINCT n.ncid) AS voters
         FROM eligible n {_SAME_VOTER_BEFORE} WHERE o.county_id <> n.county_id GROUP BY ALL
     )
     SELECT f.*, f.moves - coalesce(back.moves, 0) AS net_moves
@@ -179,5 +180,6 @@ MONTH_END_PARTY_SHARES_SQL = f"""
               n.voters - coalesce(o.voters, 0), NULL) AS voters_change
     FROM counts n
     LEFT JOIN counts o ON last_day(o.month_end + 1) = n.month_end
-        AND o.county_id IS NOT DISTINCT FROM n.county_id AND o.party_cd IS NOT DISTINCT FROM n.party_cd
+        AND o.county_id IS NOT DISTINCT FROM n.county_id
+        AND o.party_cd IS NOT DISTINCT FROM n.party_cd
 """

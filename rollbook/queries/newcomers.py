@@ -81,7 +81,7 @@ REGISTRATION_LAG_SQL = """
 
 
 def newcomer_walk_lists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write each precinct's door-to-door list of the last 30 days' arrivals, and return the rows."""
+    """Write each precinct's door-to-door list of the last 30 days' arrivals; return the rows."""
     arrivals = newcomers.recent_arrivals(*dated_history(spark, data_dir))
     return export_walk_lists(arrivals, f"{scratch_folder(spark, 'walks')}/lists")
 

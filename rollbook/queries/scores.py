@@ -22,7 +22,7 @@ def move_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lapse_risk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each voter's predicted chance of turning inactive by the newest snapshot, and whether they did."""
+    """Each voter's predicted chance of lapsing by the newest snapshot, and whether they did."""
     return _saved(learn_propensity(*dated_history(spark, data_dir), "lapsed"))
 
 

@@ -46,7 +46,7 @@ SNAPSHOT_PAIRS_SQL = f"WITH {SNAPSHOTS} SELECT * FROM pairs"
 
 
 def snapshot_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store each snapshot's size, fingerprint, predecessor and first identical copy; read it back."""
+    """The stored catalog: each snapshot's size, fingerprint, predecessor and first equal copy."""
     table = Table(spark, scratch_folder(spark, "catalog"))
     refresh_catalog(load_history(spark, data_dir), table)
     return table.read()

@@ -120,7 +120,9 @@ def refresh_late_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     refresh.refresh_changes(history, table, _before_arrival(sizes, 3))
     rebuilt = refresh.refresh_changes(history, table, sizes)
 
-    dates = literal_rows(spark, refresh.finished_pairs(table), "previous_date date, delta_date date")
+    dates = literal_rows(
+        spark, refresh.finished_pairs(table), "previous_date date, delta_date date"
+    )
     return dates.join(table.read().groupBy("delta_date").count(), "delta_date", "left").select(
         "delta_date",
         "previous_date",
@@ -162,11 +164,10 @@ def compact_change_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_current_roll(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the second-newest roll, merge the newest into it, and tell what became of each voter."""
+    """Store the second-newest roll, merge the newest into it, and give each voter's action."""
     history, calendar = dated_history(spark, data_dir)
-    older, newer = (
-        eligible(on_date(history, calendar.nth_newest(rank))).drop("snapshot_date") for rank in (2, 1)
-    )
+    older = eligible(on_date(history, calendar.nth_newest(2))).drop("snapshot_date")
+    newer = eligible(on_date(history, calendar.newest)).drop("snapshot_date")
     table = Table(spark, scratch_folder(spark, "roll"))
     table.replace(older)
     return merge_roll(table, newer)
@@ -175,7 +176,8 @@ def merge_current_roll(spark: SparkSession, data_dir: str) -> DataFrame:
 MERGE_CURRENT_ROLL_SQL = f"""
     WITH {SNAPSHOTS},
     contents AS (
-        SELECT snapshot_date, ncid, row(*COLUMNS(* EXCLUDE (snapshot_date))) AS content FROM eligible
+        SELECT snapshot_date, ncid, row(*COLUMNS(* EXCLUDE (snapshot_date))) AS content
+        FROM eligible
     ),
     sides AS (
         SELECT ncid,

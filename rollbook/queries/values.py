@@ -56,6 +56,7 @@ def code_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 CODE_LABELS_SQL = f"""
     SELECT race_code, ethnic_code, count(*) AS freq,
-           {RACE_LABELS}[race_code] AS race_label, {ETHNICITY_LABELS}[ethnic_code] AS ethnicity_label
+           {RACE_LABELS}[race_code] AS race_label,
+           {ETHNICITY_LABELS}[ethnic_code] AS ethnicity_label
     FROM voter_snapshots GROUP BY ALL
 """

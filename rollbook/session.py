@@ -1,10 +1,13 @@
-"""A Spark session with the settings that suit these jobs."""
+"""A Spark session with the settings that suit these jobs.
 
+No result depends on them; the library works in any session.
+"""
+
+import sys
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# No result depends on these; the library works in any session.
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
@@ -13,16 +16,32 @@ SETTINGS = {
     # Most joins match wide rows to narrow ones. Where the narrow side's partitions are measured
     # to be small, hashing them saves sorting the wide side.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Refreshes and streams run the same steps again and again, so their compiled code is kept and
+    # shared between sessions.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every Column slows down building wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# On a single machine, a table of many small folders costs more in file handling than in computing.
+LOCAL_SETTINGS = {
+    # A local disk is listed faster than a job can be started to list it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
+    # No checksum file beside every data file.
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    # Without its native library, Hadoop starts a `chmod` process for every file that it creates.
+    "spark.driver.extraJavaOptions": "-Djdk.lang.Process.launchMechanism=vfork -XX:+UseParallelGC",
+}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or join a session. Leave `master` out under `spark-submit`, which supplies it."""
-    builder = SparkSession.builder.appName("rollbook").config(map={**SETTINGS, **(settings or {})})
+    builder = SparkSession.builder.appName("rollbook").config(map=SETTINGS)
     if master is not None:
         builder = builder.master(master)
-    return builder.getOrCreate()
+        if master.startswith("local") and sys.platform == "linux":
+            builder = builder.config(map=LOCAL_SETTINGS)
+    return builder.config(map=dict(settings or {})).getOrCreate()

@@ -160,7 +160,9 @@ def _flat_map(
     arrow_schema = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        records = (row | new for batch in batches for row in batch.to_pylist() for new in expand(row))
+        records = (
+            row | new for batch in batches for row in batch.to_pylist() for new in expand(row)
+        )
         while chunk := list(islice(records, _ROWS_PER_BATCH)):
             yield pa.RecordBatch.from_pylist(chunk, arrow_schema)
 

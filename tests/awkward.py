@@ -36,14 +36,41 @@ VALUES = {
     ],
     "birth_year": [1927, 1928, 1980, 1980, 1980, 1981, 2013, 0, 9999, None],
     "party_cd": ["AMB", "AMB", "amb", "COB", "COB", "UNA", " ", None],
-    "full_phone_number": ["1005550001", "(100) 555-0001", "1005550002", "0000000000", "100", " ", None, None],
+    "full_phone_number": [
+        "1005550001",
+        "(100) 555-0001",
+        "1005550002",
+        "0000000000",
+        "100",
+        " ",
+        None,
+        None,
+    ],
     "race_code": ["W", "W", "B", "U", "w", " ", None],
     "ethnic_code": ["NL", "HL", "nl", " ", None],
     "last_name": ["O’NEIL", "o’neil ", "PEÑA", "PENA", " ", None],
     "first_name": ["ANN", "ANNA", "anna ", "ANNE", "NAN", "ÉNN", "A", "B", " ", None],
     "zip_code": ["00012", "12", None],
-    "registr_dt": ["01/02/2024", "02/29/2020", "12/31/1999", "06/01/2024", "02/30/2020", "1/2/2024", "##/##/####", None],
-    "mail_address": ['PO "BOX", 7', "a\tb\\", '"', "two\nlines", "two\r\nlines", "x" * 3000, None, None],
+    "registr_dt": [
+        "01/02/2024",
+        "02/29/2020",
+        "12/31/1999",
+        "06/01/2024",
+        "02/30/2020",
+        "1/2/2024",
+        "##/##/####",
+        None,
+    ],
+    "mail_address": [
+        'PO "BOX", 7',
+        "a\tb\\",
+        '"',
+        "two\nlines",
+        "two\r\nlines",
+        "x" * 3000,
+        None,
+        None,
+    ],
 }
 
 
@@ -74,7 +101,9 @@ def _table(rows, **types):
 
 def _history(chance, dates):
     def edited(row, edits):
-        return row | {name: chance.choice(VALUES[name]) for name in chance.sample(list(VALUES), edits)}
+        return row | {
+            name: chance.choice(VALUES[name]) for name in chance.sample(list(VALUES), edits)
+        }
 
     ids = [f"V{number}" for number in range(60)] + ["v1", "V1 "] + [None] * 4 + ["OFTEN"] * 30
     people = [edited({"ncid": ncid}, len(VALUES)) for ncid in ids]
@@ -98,15 +127,27 @@ def _volumes(snapshots):
     """Each snapshot as three texts whose layout drifts; the last but one has a malformed line."""
     for index, (date, rows) in enumerate(snapshots.items()):
         names = [*STANDARD_COLUMNS[:-1], "ward_no"][::-1] if index % 2 else STANDARD_COLUMNS
-        rows = [row | {"ward_no": f"{place % 3:0{index}}"} for place, row in enumerate(_one_line_rows(rows))]
+        rows = [
+            row | {"ward_no": f"{place % 3:0{index}}"}
+            for place, row in enumerate(_one_line_rows(rows))
+        ]
         yield date, roll_text(rows[:10], names)
         yield date, roll_text(rows[10:], names, "\n\n").rstrip("\n")
         yield date, roll_text([], names) + ("too\tshort" if index == len(snapshots) - 2 else "")
 
 
 def _folders(dates):
-    rows = [(str(date), f' "version-{1 if index == 2 else index}"\r\n') for index, date in enumerate(dates)]
-    strays = [("tmp", "x"), ("2024-02-30", "x"), ("2024-2-3", "x"), ("2024-02-04", " \n"), ("2024-02-05", None)]
+    rows = [
+        (str(date), f' "version-{1 if index == 2 else index}"\r\n')
+        for index, date in enumerate(dates)
+    ]
+    strays = [
+        ("tmp", "x"),
+        ("2024-02-30", "x"),
+        ("2024-2-3", "x"),
+        ("2024-02-04", " \n"),
+        ("2024-02-05", None),
+    ]
     return _table(rows + (strays if dates else []), folder_name=pa.string(), etag=pa.string())
 
 
@@ -115,7 +156,10 @@ def _archives(snapshots):
     files += [("tmp", b""), ("2024-02-05", b""), ("../a/b", files[0][1])] if files else []
     arrival = datetime.datetime(2024, 6, 1)
     return _table(
-        [(number, folder, arrival, content) for number, (folder, content) in enumerate(files, start=-1)],
+        [
+            (number, folder, arrival, content)
+            for number, (folder, content) in enumerate(files, start=-1)
+        ],
         archive_id=pa.int64(),
         folder_name=pa.string(),
         received_at=pa.timestamp("us"),
@@ -128,7 +172,10 @@ def _staged_files(snapshots):
     files += [(day(200), b""), (day(200), files[0][1][:-5])] if files else []
     arrival = datetime.datetime(2024, 6, 1)
     return _table(
-        [(number, date, arrival, content) for number, (date, content) in enumerate(files, start=-1)],
+        [
+            (number, date, arrival, content)
+            for number, (date, content) in enumerate(files, start=-1)
+        ],
         file_id=pa.int64(),
         snapshot_date=pa.date32(),
         received_at=pa.timestamp("us"),
@@ -142,9 +189,26 @@ def _lines(snapshots):
     for file_id, (date, voters) in enumerate(list(snapshots.items())[:4]):
         good = [roll_line(row).encode() for row in _one_line_rows(voters)]
         mistyped = roll_line(_one_line_rows(voters)[0] | {"birth_year": "1" * 19}).encode()
-        bad = [b"", header, good[0] + b"\t", good[0] + b'\t"', b"x" + good[0], b"\xc9" + good[0], mistyped]
-        rows += [(file_id, date, number, line) for number, line in enumerate([header, *good, *bad], start=1)]
-    return _table(rows, file_id=pa.int64(), download_date=pa.date32(), line_no=pa.int64(), raw_line=pa.binary())
+        bad = [
+            b"",
+            header,
+            good[0] + b"\t",
+            good[0] + b'\t"',
+            b"x" + good[0],
+            b"\xc9" + good[0],
+            mistyped,
+        ]
+        rows += [
+            (file_id, date, number, line)
+            for number, line in enumerate([header, *good, *bad], start=1)
+        ]
+    return _table(
+        rows,
+        file_id=pa.int64(),
+        download_date=pa.date32(),
+        line_no=pa.int64(),
+        raw_line=pa.binary(),
+    )
 
 
 def _requests(chance, count, choices):
@@ -154,7 +218,11 @@ def _requests(chance, count, choices):
         **choices,
     }
     rows = [
-        (number, datetime.datetime(2024, 6, 1), *(chance.choice(values) for _, values in choices.values()))
+        (
+            number,
+            datetime.datetime(2024, 6, 1),
+            *(chance.choice(values) for _, values in choices.values()),
+        )
         for number in range(count)
     ]
     types = {name: kind for name, (kind, _) in choices.items()}
@@ -162,7 +230,13 @@ def _requests(chance, count, choices):
 
 
 def _extract_requests(chance, count):
-    lists = [None, [], ["mail_address"], ["zip_code", "street_name", "zip_code"], ["delta_date", "moved_counties"]]
+    lists = [
+        None,
+        [],
+        ["mail_address"],
+        ["zip_code", "street_name", "zip_code"],
+        ["delta_date", "moved_counties"],
+    ]
     faulty_lists = [["snapshot_date"], ["NCID"], ["ncid", None]]
     choices = {
         "route": (pa.string(), ["delta_csv", "whole_csv"] * 6 + ["WHOLE_CSV", None]),

@@ -59,7 +59,9 @@ def roll_line(row, names=STANDARD_COLUMNS):
 
 
 def roll_text(rows, names=STANDARD_COLUMNS, line_end="\r\n"):
-    return "".join(line + line_end for line in ["\t".join(names), *(roll_line(r, names) for r in rows)])
+    return "".join(
+        line + line_end for line in ["\t".join(names), *(roll_line(r, names) for r in rows)]
+    )
 
 
 def zipped(text, member="roll.txt"):

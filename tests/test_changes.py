@@ -85,7 +85,8 @@ def test_history_is_the_union_of_its_pairs(spark, awkward_dir):
         for old, new in zip(calendar.dates[:3], calendar.dates[1:4], strict=True)
         for row in changes.snapshot_delta(on_date(history, new), on_date(history, old)).collect()
     ]
-    assert bag(changes.delta_history(history, calendar, calendar.dates[:4]).collect()) == bag(pairwise)
+    found = changes.delta_history(history, calendar, calendar.dates[:4])
+    assert bag(found.collect()) == bag(pairwise)
 
 
 def test_tallies_count_exactly_the_change_rows(spark, awkward_dir):
@@ -93,7 +94,8 @@ def test_tallies_count_exactly_the_change_rows(spark, awkward_dir):
     calendar = Calendar.of(history)
     key = ["delta_date", "ncid", *LOCATION, *CHANGE_FLAGS]
     counted = changes.delta_history(history, calendar).groupBy(*key).count()
-    assert bag(tuples(changes.change_tallies(history, calendar), *key, "freq")) == bag(counted.collect())
+    tallies = changes.change_tallies(history, calendar)
+    assert bag(tuples(tallies, *key, "freq")) == bag(counted.collect())
 
 
 def test_tallies_of_an_id_in_very_many_places_form_no_pairs(spark):
@@ -108,7 +110,11 @@ def test_tallies_of_an_id_in_very_many_places_form_no_pairs(spark):
 def test_other_keys_and_levels_can_be_tracked(spark):
     schema = "id int, state string, city string, ward string"
     old = literal_rows(spark, [(n, "s", "c", "w") for n in range(4)], schema)
-    new = literal_rows(spark, [(0, "s", "c", "w"), (1, "S", "c", "W"), (2, "s", "C", "W"), (3, "s", "c", "W")], schema)
+    new = literal_rows(
+        spark,
+        [(0, "s", "c", "w"), (1, "S", "c", "W"), (2, "s", "C", "W"), (3, "s", "c", "W")],
+        schema,
+    )
     flags = {"state": "left_state", "city": "left_city", "ward": "left_ward"}
     found = changes.classify(changes.changed_rows(new, old, ["id"], list(flags)), flags)
     assert sorted(tuples(found, "id", *flags.values())) == [

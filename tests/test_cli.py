@@ -21,7 +21,12 @@ PRECINCT = {"county_id": 1, "precinct_id": "01"}
 
 ANSWERS = {
     "refresh": [
-        {"archives_read": 0, "held_back": ["2024-01-03"], "changes_computed": [], "current_replaced": False}
+        {
+            "archives_read": 0,
+            "held_back": ["2024-01-03"],
+            "changes_computed": [],
+            "current_replaced": False,
+        }
     ],
     "rejected": [{"source": "2024-01-03/volume 1.zip", "reason": "no member roll.txt"}],
     "unused": [],
@@ -30,7 +35,9 @@ ANSWERS = {
     "precincts --county 1": [{**PRECINCT, "precinct_desc": None}],
     "change-days --county 1": [{"county_id": 1, "delta_day": "2024-01-02", "freq": 1}],
     "change-days --county 1 --precinct 1": [],
-    "stats --county 1 --precinct 01 --by race --no-has-phone": [{**PRECINCT, "freq": 1, "race": "U"}],
+    "stats --county 1 --precinct 01 --by race --no-has-phone": [
+        {**PRECINCT, "freq": 1, "race": "U"}
+    ],
 }
 
 

@@ -72,7 +72,9 @@ def test_a_long_ordered_list_continues_in_further_parts(spark, tmp_path, text):
 def test_each_county_gets_a_folder_whose_files_name_the_county(spark, tmp_path):
     rows = [voter("a", county=1), voter("b", county=2), voter("c", county=None)]
     exports.export_county_rolls(current_roll(history_of(spark, rows)), f"{tmp_path}/out")
-    found = {path.parent.name: [record[0] for record in records(path)] for path in data_files(tmp_path)}
+    found = {
+        path.parent.name: [record[0] for record in records(path)] for path in data_files(tmp_path)
+    }
     assert found == {"county=1": ["county_id", "1"], "county=2": ["county_id", "2"]}
 
 
@@ -92,12 +94,14 @@ def test_extract_files_hold_the_returned_records(spark, tmp_path, awkward_dir):
     current = current_roll(load_history(spark, awkward_dir))
     requests = load(spark, awkward_dir, "extract_requests")
     answered = defaultdict(list)
-    for row in exports.answer_extract_requests(current, requests, CURRENT_ROUTE, str(tmp_path)).collect():
+    returned = exports.answer_extract_requests(current, requests, CURRENT_ROUTE, str(tmp_path))
+    for row in returned.collect():
         answered[row.request_id].append((row.is_header, *next(csv.reader([row.csv_line]))))
 
     for request_id, expected in answered.items():
         (path,) = data_files(tmp_path / "extracts" / f"request_id={request_id}")
-        assert bag((place == 0, *record) for place, record in enumerate(records(path))) == bag(expected)
+        written = [(place == 0, *record) for place, record in enumerate(records(path))]
+        assert bag(written) == bag(expected)
     refused = {row.request_id for row in spark.read.parquet(f"{tmp_path}/refused").collect()}
     asked = {row.request_id for row in requests.collect() if row.route == CURRENT_ROUTE}
     assert refused == asked - answered.keys()
@@ -106,7 +110,12 @@ def test_extract_files_hold_the_returned_records(spark, tmp_path, awkward_dir):
 
 def test_diff_of_two_files(spark, tmp_path):
     old = [voter("stays"), voter("moves"), voter("leaves")]
-    new = [voter("stays"), voter("moves", precinct="1"), voter("joins", precinct=None), voter("x", status="I")]
+    new = [
+        voter("stays"),
+        voter("moves", precinct="1"),
+        voter("joins", precinct=None),
+        voter("x", status="I"),
+    ]
     (tmp_path / "old.txt").write_text(roll_text(old) + "malformed\n")
     (tmp_path / "new.txt").write_text(roll_text(new, [*STANDARD_COLUMNS, "ward_no"]))
     counts = diff_files(spark, f"{tmp_path}/old.txt", f"{tmp_path}/new.txt", f"{tmp_path}/out")

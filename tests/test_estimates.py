@@ -30,11 +30,15 @@ def test_distinct_voters(spark, data_dir):
     truth = exact(
         data_dir,
         """
-        SELECT county_id, CAST(date_trunc('month', snapshot_date) AS DATE) AS month, count(DISTINCT ncid)
-        FROM eligible WHERE ncid IS NOT NULL AND county_id IS NOT NULL GROUP BY CUBE (county_id, month)
+        SELECT county_id, CAST(date_trunc('month', snapshot_date) AS DATE) AS month,
+               count(DISTINCT ncid)
+        FROM eligible WHERE ncid IS NOT NULL AND county_id IS NOT NULL
+        GROUP BY CUBE (county_id, month)
         """,
     )
-    found = {row[:2]: row.voters for row in estimates.approx_distinct_voters(spark, data_dir).collect()}
+    found = {
+        row[:2]: row.voters for row in estimates.approx_distinct_voters(spark, data_dir).collect()
+    }
     assert found == pytest.approx(truth, rel=0.03, abs=1)
 
 
@@ -47,8 +51,13 @@ def test_snapshot_overlap(spark, data_dir):
         """,
     )
     sets = {date: set(rows) for (date,), rows in members.items()}
-    truth = {(a, b): len(sets[a] & sets[b]) / len(sets[a] | sets[b]) for a, b in combinations(sorted(sets), 2)}
-    found = {row[:2]: row.overlap for row in estimates.approx_snapshot_overlap(spark, data_dir).collect()}
+    truth = {
+        (a, b): len(sets[a] & sets[b]) / len(sets[a] | sets[b])
+        for a, b in combinations(sorted(sets), 2)
+    }
+    found = {
+        row[:2]: row.overlap for row in estimates.approx_snapshot_overlap(spark, data_dir).collect()
+    }
     assert found == pytest.approx(truth, abs=0.02)
     assert {found[pair] for pair, overlap in truth.items() if overlap == 1} == {1}
     assert all(0 <= overlap <= 1 for overlap in found.values())
@@ -59,16 +68,21 @@ def test_tenure_quantiles(spark, data_dir):
         data_dir,
         """
         SELECT snapshot_date, county_id, list_sort(list(snapshot_date - registered))
-        FROM (SELECT *, CAST(try_strptime(registr_dt, '%m/%d/%Y') AS DATE) AS registered FROM eligible)
+        FROM (SELECT *, CAST(try_strptime(registr_dt, '%m/%d/%Y') AS DATE) AS registered
+              FROM eligible)
         WHERE strftime(registered, '%m/%d/%Y') = registr_dt GROUP BY ALL
         """,
     )
-    found = {row[:2]: row[2:] for row in estimates.approx_tenure_quantiles(spark, data_dir).collect()}
+    found = {
+        row[:2]: row[2:] for row in estimates.approx_tenure_quantiles(spark, data_dir).collect()
+    }
     assert found.keys() == truth.keys()
     for key, (size, *quantiles) in found.items():
         assert size == len(truth[key])
         for share, days in zip((0.1, 0.5, 0.9), quantiles, strict=True):
-            places = range(bisect.bisect_left(truth[key], days), bisect.bisect_right(truth[key], days))
+            places = range(
+                bisect.bisect_left(truth[key], days), bisect.bisect_right(truth[key], days)
+            )
             assert any(abs(place + 1 - share * size) <= 0.01 * size + 1 for place in places)
 
 
@@ -81,7 +95,10 @@ def test_crowded_addresses(spark, data_dir):
         """,
     )
     total = sum(truth.values())
-    found = {row[:2]: row.row_estimate for row in estimates.approx_crowded_addresses(spark, data_dir).collect()}
+    found = {
+        row[:2]: row.row_estimate
+        for row in estimates.approx_crowded_addresses(spark, data_dir).collect()
+    }
     crowded = {door for door, rows in truth.items() if rows >= 0.001 * total}
     assert crowded and crowded <= found.keys()
     for door, estimate in found.items():
@@ -104,7 +121,10 @@ def test_call_sample_is_exact_in_size_fair_and_repeatable(spark, data_dir):
 
     drawn = Counter(row[:2] for row in set(sample))
     assert drawn == {stratum: math.ceil(size / 10) for stratum, size in sizes.items()}
-    assert all((row.stratum_size, row.weight) == (sizes[row[:2]], sizes[row[:2]] / drawn[row[:2]]) for row in sample)
+    assert all(
+        (row.stratum_size, row.weight) == (sizes[row[:2]], sizes[row[:2]] / drawn[row[:2]])
+        for row in sample
+    )
     middle_id = sorted(ncid for *_, ncid in born)[len(born) // 2]
     for trait in (born.get, lambda member: member[2] < middle_id):
         weighted = sum(row.weight for row in sample if trait(row[:3]))
@@ -120,5 +140,7 @@ def test_turfs_are_even_with_the_larger_first(spark):
         for door in range(sum(turf_sizes))
     ]
     found = turfs(current_roll(history_of(spark, rows))).groupBy("precinct_abbrv", "turf").count()
-    expected = [(code, turf, size) for code in sizes for turf, size in enumerate(sizes[code], start=1)]
+    expected = [
+        (code, turf, size) for code in sizes for turf, size in enumerate(sizes[code], start=1)
+    ]
     assert sorted(tuples(found)) == expected

@@ -43,7 +43,9 @@ CASES = {
     },
     dates.us_date: {
         "02/29/2024": datetime.date(2024, 2, 29),
-        **dict.fromkeys(["02/30/2024", "2/9/2024", "##/##/####", "2024-02-09", "02/09/2024 ", None]),
+        **dict.fromkeys(
+            ["02/30/2024", "2/9/2024", "##/##/####", "2024-02-09", "02/09/2024 ", None]
+        ),
     },
     voters.has_phone: {" ": True, "100": True, None: False},
     voters.race_label: {"M": "Two or more", "w": None, " ": None, None: None},
@@ -105,7 +107,9 @@ def test_a_field_with_very_many_quotes_is_split_whole(spark):
 
 def test_row_digest_tells_nulls_and_boundaries_apart(spark):
     rows = [(None, "a"), ("a", None), ("", "a"), ("a", ""), ("ab", "c"), ("a", "bc"), (None, None)]
-    frame = literal_rows(spark, rows, "x string, y string").withColumn("z", F.lit(None).cast("string"))
+    frame = literal_rows(spark, rows, "x string, y string").withColumn(
+        "z", F.lit(None).cast("string")
+    )
     digests = tuples(frame.select(*row_digest(["x", "y"]).values()))
     assert len(set(digests)) == len(rows)
     assert tuples(frame.select(*row_digest(["z", "y", "x"]).values())) == digests

@@ -14,7 +14,9 @@ from tests.support import bag, history_of, run_sql, tuples, voter
 
 MOVES_SQL = f"""
     WITH {SNAPSHOTS},
-    places AS (SELECT *, row(county_id, precinct_abbrv) AS place FROM eligible WHERE county_id IS NOT NULL)
+    places AS (
+        SELECT *, row(county_id, precinct_abbrv) AS place FROM eligible WHERE county_id IS NOT NULL
+    )
     SELECT least(o.place, n.place), greatest(o.place, n.place), count(DISTINCT n.ncid)
     FROM places n JOIN pairs p USING (snapshot_date)
     JOIN places o ON o.snapshot_date = p.previous_date AND o.ncid = n.ncid AND o.place <> n.place
@@ -57,14 +59,18 @@ def test_components_of_a_long_chain_a_star_and_a_tangle(spark):
     links = [(n, n + 1) for n in range(300)] + [(1999, n) for n in range(1000, 1200)]
     links += [(chance.randrange(2000, 2200), chance.randrange(2000, 2200)) for _ in range(120)]
     pieces = pieces_of({node for link in links for node in link}, links)
-    found = connected_components(literal_rows(spark, [*links, (5000, 5000), (5001, None)], "a int, b int"))
+    found = connected_components(
+        literal_rows(spark, [*links, (5000, 5000), (5001, None)], "a int, b int")
+    )
     expected = [(node, min(piece), len(piece)) for node, piece in pieces.items() if len(piece) > 1]
     assert bag(tuples(found, "node", "least", "size")) == bag(expected)
 
 
 def namesakes(spark, count):
     rows = [
-        voter(f"V{n:05}", first_name=["ANN", "ANNA", "HANNA"][n % 3], last_name="X", birth_year=1900)
+        voter(
+            f"V{n:05}", first_name=["ANN", "ANNA", "HANNA"][n % 3], last_name="X", birth_year=1900
+        )
         for n in range(count)
     ]
     return history_of(spark, rows)
@@ -77,7 +83,9 @@ def test_pairs_of_a_large_group_are_complete_across_tiles(spark):
 
 def test_a_huge_group_of_namesakes_is_clustered_without_its_pairs(spark):
     clusters = duplicate_clusters(namesakes(spark, 30_000))
-    assert tuples(clusters.groupBy("person_id", "cluster_size").count()) == [("V00000", 30_000, 30_000)]
+    assert tuples(clusters.groupBy("person_id", "cluster_size").count()) == [
+        ("V00000", 30_000, 30_000)
+    ]
 
 
 @pytest.mark.parametrize("tables", ["medium_dir", "awkward_dir"])
@@ -85,7 +93,9 @@ def test_migration_regions_cannot_be_improved_by_one_step(spark, request, tables
     data_dir = request.getfixturevalue(tables)
     rows = migration_regions(spark, data_dir).collect()
     strengths = {row[:2]: row.strength for row in rows}
-    assert_is_local_optimum(run_sql(data_dir, MOVES_SQL)[1], strengths, {row[:2]: row.region_id for row in rows})
+    assert_is_local_optimum(
+        run_sql(data_dir, MOVES_SQL)[1], strengths, {row[:2]: row.region_id for row in rows}
+    )
 
 
 def test_regions_are_found_across_blocks(spark):
@@ -95,7 +105,10 @@ def test_regions_are_found_across_blocks(spark):
         for a, b in combinations(range(45), 2)
         if chance.random() < (0.6 if a % 3 == b % 3 else 0.03)
     ]
-    rows = communities(literal_rows(spark, edges, "a int, b int, weight long"), links_per_task=150).collect()
+    rows = communities(
+        literal_rows(spark, edges, "a int, b int, weight long"), links_per_task=150
+    ).collect()
     regions = {row.name: row.region for row in rows}
     assert_is_local_optimum(edges, {row.name: row.strength for row in rows}, regions)
-    assert len({(node % 3, region) for node, region in regions.items()}) == len(set(regions.values())) == 3
+    planted_and_found = {(node % 3, region) for node, region in regions.items()}
+    assert len(planted_and_found) == len(set(regions.values())) == 3

@@ -40,8 +40,8 @@ def test_compaction_keeps_all_rows_in_fewer_sorted_files(spark, published, tmp_p
         assert (freq, precincts, files_after) == (len(places), len(set(places)), len(paths))
         assert files_after < max(precincts, 2)
         for path in paths:
-            stored = pq.ParquetFile(path).read(["county_id", "precinct_abbrv", "street_name"]).to_pylist()
-            keys = [[(value is None, value) for value in row.values()] for row in stored]
+            stored = pq.ParquetFile(path).read(["county_id", "precinct_abbrv", "street_name"])
+            keys = [[(v is None, v) for v in row.values()] for row in stored.to_pylist()]
             assert keys == sorted(keys)
 
 
@@ -64,7 +64,13 @@ def test_merge_applies_each_action_and_is_repeatable(spark, table):
         return history_of(spark, rows).drop("snapshot_date")
 
     merge_roll(table, roll(voter("keep"), voter("edit"), voter("copy"), voter("gone"), voter(None)))
-    newer = roll(voter("keep"), voter("edit", party_cd=" "), *[voter("copy")] * 2, voter("new"), voter(None, county=2))
+    newer = roll(
+        voter("keep"),
+        voter("edit", party_cd=" "),
+        *[voter("copy")] * 2,
+        voter("new"),
+        voter(None, county=2),
+    )
     assert bag(merge_roll(table, newer).collect()) == bag(
         [
             ("keep", "keep", 1, 1),
@@ -103,7 +109,8 @@ def test_master_does_not_depend_on_the_order_of_arrival(spark, table, order):
 def test_catalog_recognises_equal_contents_and_fingerprints_each_snapshot_once(spark, table):
     contents = {1: ["a", "b"], 2: ["a", "b", "b"], 4: ["a", "B"], 7: ["b", "a"]}
     history = history_of(spark, [voter(ncid, on) for on, ids in contents.items() for ncid in ids])
-    assert refresh_catalog(history.where("day(snapshot_date) > 1"), table) == [day(2), day(4), day(7)]
+    without_first = history.where("day(snapshot_date) > 1")
+    assert refresh_catalog(without_first, table) == [day(2), day(4), day(7)]
     assert refresh_catalog(history.repartition(3), table) == [day(1)]
     assert refresh_catalog(history, table) == []
     assert sorted(tuples(table.read().drop("fingerprint"))) == [
@@ -123,4 +130,6 @@ def test_quarantine_holds_the_faulty_rows_with_their_outcome(spark, tmp_path):
     ]
     quarantine = quarantine_table(spark, str(tmp_path))
     validate(history_of(spark, [*faulty, voter("ok"), voter("lapsed", status="I")]), quarantine)
-    assert bag(tuples(quarantine.read(), "ncid", "outcome")) == bag((r["ncid"], r["ncid"]) for r in faulty)
+    assert bag(tuples(quarantine.read(), "ncid", "outcome")) == bag(
+        (r["ncid"], r["ncid"]) for r in faulty
+    )

@@ -25,7 +25,8 @@ CASES_SQL = f"""
     WITH {SNAPSHOTS},
     singles AS (SELECT snapshot_date, ncid FROM voter_snapshots GROUP BY ALL HAVING count(*) = 1)
     SELECT c.ncid, c.snapshot_date,
-           bool_or(n.county_id <> c.county_id OR n.precinct_abbrv <> c.precinct_abbrv) IS TRUE AS moved,
+           bool_or(n.county_id <> c.county_id OR n.precinct_abbrv <> c.precinct_abbrv)
+               IS TRUE AS moved,
            bool_or(n.status_cd = 'I') IS TRUE AS lapsed
     FROM (FROM eligible JOIN singles USING (snapshot_date, ncid) JOIN dates USING (snapshot_date)) c
     LEFT JOIN voter_snapshots n ON n.snapshot_date = c.next_date AND n.ncid = c.ncid
@@ -64,9 +65,13 @@ def test_the_newest_snapshot_does_not_affect_scores(spark, awkward_dir):
     history, calendar = dated_history(spark, awkward_dir)
     is_newest = F.col("snapshot_date") == calendar.newest
     altered = history.withColumn("county_id", F.when(is_newest, 77).otherwise(F.col("county_id")))
-    first, second = (learn_propensity(rows, calendar, "moved").scores for rows in (history, altered))
+    first, second = (
+        learn_propensity(rows, calendar, "moved").scores for rows in (history, altered)
+    )
     assert dict(tuples(first, "ncid", "moved")) != dict(tuples(second, "ncid", "moved"))
-    assert dict(tuples(first, "ncid", "score")) == pytest.approx(dict(tuples(second, "ncid", "score")), abs=1e-9)
+    assert dict(tuples(first, "ncid", "score")) == pytest.approx(
+        dict(tuples(second, "ncid", "score")), abs=1e-9
+    )
 
 
 def test_voters_are_scored_even_with_nothing_to_learn_from(spark):
@@ -78,18 +83,26 @@ def test_voters_are_scored_even_with_nothing_to_learn_from(spark):
 
 @pytest.mark.parametrize(("tables", "least_auc"), [("medium_dir", 0.56), ("large_dir", 0.68)])
 def test_party_lean_predicts_held_out_voters(spark, request, tables, least_auc):
-    rows = learn_party_lean(latest_snapshot(spark, request.getfixturevalue(tables))).scores.collect()
+    snapshot = latest_snapshot(spark, request.getfixturevalue(tables))
+    rows = learn_party_lean(snapshot).scores.collect()
     sizes = Counter(row.party_cd for row in rows if row.party_cd not in (None, "UNA"))
     main = [party for party, _ in sizes.most_common(2)]
-    assert all(row.target_party == main[0] and row.held_out == (row.ncid[-1] in "01") for row in rows)
+    assert all(
+        row.target_party == main[0] and row.held_out == (row.ncid[-1] in "01") for row in rows
+    )
     judged = [row for row in rows if row.held_out and row.party_cd in main]
-    assert area_under_curve([r.party_cd == main[0] for r in judged], [r.score for r in judged]) >= least_auc
+    labels = [row.party_cd == main[0] for row in judged]
+    assert area_under_curve(labels, [row.score for row in judged]) >= least_auc
 
 
 def test_parties_of_held_out_voters_do_not_affect_scores(spark):
     def scores(held_out_party):
         rows = [
-            voter(f"V{n}", precinct=str(n % 3), party_cd=held_out_party if n % 10 < 2 else "XXXY"[n % 4])
+            voter(
+                f"V{n}",
+                precinct=str(n % 3),
+                party_cd=held_out_party if n % 10 < 2 else "XXXY"[n % 4],
+            )
             for n in range(100)
         ]
         return dict(tuples(learn_party_lean(history_of(spark, rows)).scores, "ncid", "score"))
@@ -98,7 +111,11 @@ def test_parties_of_held_out_voters_do_not_affect_scores(spark):
 
 
 def test_party_lean_needs_two_parties_and_skips_repeated_ids(spark):
-    rows = [voter("V2", party_cd="X"), voter("V1", party_cd="UNA"), *[voter("twice", party_cd="Y")] * 2]
+    rows = [
+        voter("V2", party_cd="X"),
+        voter("V1", party_cd="UNA"),
+        *[voter("twice", party_cd="Y")] * 2,
+    ]
     assert sorted(tuples(learn_party_lean(history_of(spark, rows)).scores)) == [
         ("V1", "UNA", "X", True, None),
         ("V2", "X", "X", False, None),
@@ -120,7 +137,12 @@ def test_segments_are_as_tight_as_plain_k_means(spark, request, tables):
     traits = defaultdict(Counter)
     for row in demographic_view(current).dropna(subset="county_id").collect():
         traits[row.county_id, row.precinct_id].update(
-            {"voters": 1, f"born {row.generation}": 1, f"party {row.party}": 1, "phone": int(row.has_phone)}
+            {
+                "voters": 1,
+                f"born {row.generation}": 1,
+                f"party {row.party}": 1,
+                "phone": int(row.has_phone),
+            }
         )
     rows = segment_precincts(current).collect()
     assert {row[:2]: row.voters for row in rows} == {key: t["voters"] for key, t in traits.items()}

@@ -55,12 +55,16 @@ REJECTED_ARCHIVES = {
 
 def read(spark, contents, packing):
     rows = [(source, day(1), content) for source, content in contents.items()]
-    return RollFiles.read(literal_rows(spark, rows, "source string, snapshot_date date, content binary"), packing)
+    return RollFiles.read(
+        literal_rows(spark, rows, "source string, snapshot_date date, content binary"), packing
+    )
 
 
 def test_a_faulty_archive_is_rejected_whole_with_its_reason(spark):
     contents = {name: content for name, (content, _) in REJECTED_ARCHIVES.items()}
-    files = read(spark, {**contents, "good": zipped(GOOD), "header only": zipped(roll_text([]))}, ZIPPED)
+    files = read(
+        spark, {**contents, "good": zipped(GOOD), "header only": zipped(roll_text([]))}, ZIPPED
+    )
     reasons = dict(tuples(files.rejected(), "source", "reason"))
     assert reasons.keys() == REJECTED_ARCHIVES.keys()
     for name, (_, reason) in REJECTED_ARCHIVES.items():
@@ -76,14 +80,27 @@ def test_zstd_files_must_be_complete_utf8(spark):
         "not zstd": GOOD.encode(),
         "not utf-8": zstd(LONG.encode("windows-1252")),
     }
-    assert sorted(tuples(read(spark, contents, ZSTD).rows(), "source")) == [("marked",), ("two frames",)]
+    assert sorted(tuples(read(spark, contents, ZSTD).rows(), "source")) == [
+        ("marked",),
+        ("two frames",),
+    ]
 
 
 def test_values_survive_and_columns_match_by_name(spark):
-    row = voter("V", precinct="01", last_name="O’NEIL", party_cd=" ", mail_address='x\t"y"', birth_year="-007")
+    row = voter(
+        "V",
+        precinct="01",
+        last_name="O’NEIL",
+        party_cd=" ",
+        mail_address='x\t"y"',
+        birth_year="-007",
+    )
     drifted = [*REQUIRED_COLUMNS[::-1], "ward.no", "street_name", "NCID"]
     extras = {"ward.no": "03", "street_name": "theirs", "NCID": "other"}
-    contents = {"a": zipped(roll_text([row])), "b": zipped(roll_text([row | extras], drifted, "\n"))}
+    contents = {
+        "a": zipped(roll_text([row])),
+        "b": zipped(roll_text([row | extras], drifted, "\n")),
+    }
     first, second = sorted(read(spark, contents, ZIPPED).rows().collect())
     assert tuple(first[name] for name in STANDARD_COLUMNS) == typed(row, STANDARD_COLUMNS)
     assert tuple(second[name] for name in REQUIRED_COLUMNS) == typed(row, REQUIRED_COLUMNS)
@@ -93,7 +110,9 @@ def test_values_survive_and_columns_match_by_name(spark):
 
 @pytest.mark.parametrize(("table", "packing"), [("roll_archives", ZIPPED), ("staged_files", ZSTD)])
 def test_rows_match_a_plain_parser(spark, medium_dir, table, packing):
-    contents = {str(place): row["content"] for place, row in enumerate(table_rows(medium_dir, table))}
+    contents = {
+        str(place): row["content"] for place, row in enumerate(table_rows(medium_dir, table))
+    }
     rows = read(spark, contents, packing).rows().drop("snapshot_date")
     expected = [
         (source, *typed(row, rows.columns[1:]))
@@ -163,7 +182,9 @@ def test_inferred_types_match_a_plain_inference(spark, request, tables):
             values[date, name] += [row[name] for row in rows if row[name]]
 
     def type_of(texts):
-        fitting = (kind for kind, p in patterns.items() if all(re.fullmatch(p, text) for text in texts))
+        fitting = (
+            kind for kind, p in patterns.items() if all(re.fullmatch(p, text) for text in texts)
+        )
         return next(fitting, "string") if texts else "string"
 
     expected = [(*key, type_of(texts), len(texts)) for key, texts in values.items()]

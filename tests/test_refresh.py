@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -37,6 +39,14 @@ def work(spark, work_dir):
     return WorkFolder(spark, work_dir)
 
 
+class Stopped(Exception):
+    pass
+
+
+def stop(*_):
+    raise Stopped
+
+
 def wanderer(spark, *days):
     """A history of one voter who is in another precinct on each date."""
     return history_of(spark, [voter("V", on, precinct=f"P{on}") for on in days])
@@ -47,7 +57,9 @@ def archive(*ids, names=STANDARD_COLUMNS):
 
 
 def assert_equals_full_rebuild(table, history):
-    assert bag(table.read().collect()) == bag(delta_history(history, Calendar.of(history)).collect())
+    assert bag(table.read().collect()) == bag(
+        delta_history(history, Calendar.of(history)).collect()
+    )
 
 
 def test_only_missing_dates_are_computed(spark, work):
@@ -84,20 +96,41 @@ def test_a_straggler_disproves_a_registration(spark, work):
 
 
 @pytest.mark.parametrize("job", [refresh_changes, refresh_current])
-def test_a_refresh_that_stopped_before_its_record_is_redone(spark, work, monkeypatch, job):
-    table = work.changes if job is refresh_changes else work.current
+def test_a_refresh_that_stopped_before_its_record_is_redone(spark, work_dir, monkeypatch, job):
+    def table_in_a_new_run():
+        work = WorkFolder(spark, work_dir)
+        return work.changes if job is refresh_changes else work.current
+
+    table = table_in_a_new_run()
     job(wanderer(spark, 1, 2), table)
-    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(Table, "complete", lambda *_: 1 / 0)
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(Table, "complete", stop)
         job(wanderer(spark, 1, 2, 3), table)
     assert tuples(table.read(), "precinct_abbrv") == [("P2",)]
     (leftover,) = table.unused_folders()
 
+    table = table_in_a_new_run()
     assert job(wanderer(spark, 1, 2, 3), table)
     assert tuples(table.read(), "precinct_abbrv").count(("P3",)) == 1
     assert leftover in table.unused_folders()
 
 
+@pytest.mark.parametrize("job", [refresh_changes, refresh_current])
+def test_a_writer_leaves_none_of_its_own_stopped_or_replaced_files(spark, work, monkeypatch, job):
+    table = work.changes if job is refresh_changes else work.current
+    job(wanderer(spark, 1, 2, 4), table)
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(Table, "complete", stop)
+        job(wanderer(spark, 1, 2, 3, 4, 5), table)
+    job(wanderer(spark, 1, 2, 3, 4, 5), table)
+
+    expected = ["P2", "P3", "P4", "P5"] if job is refresh_changes else ["P5"]
+    on_disk = [path.parent.name for path in Path(table.root).rglob("*.parquet")]
+    assert sorted(on_disk) == [f"precinct_abbrv={code}" for code in expected]
+    assert sorted(row.precinct_abbrv for row in table.read().collect()) == expected
+    assert table.unused_folders() == []
+
+
 def test_a_refresh_that_fails_in_its_tasks_leaves_the_table_as_it_was(spark, work):
     refresh_current(wanderer(spark, 1), work.current)
     failing = wanderer(spark, 1, 2).withColumn("zip_code", F.raise_error("stop").cast("string"))
@@ -123,7 +156,9 @@ def test_both_tables_are_partitioned_and_in_street_order(spark, work, tmp_path):
     refresh_current(history, work.current)
     for pattern in ("changes/*/delta_date=2024-01-02", "current/*"):
         paths = sorted(tmp_path.glob(f"*/{pattern}/county_id=1/precinct_abbrv=01/*.parquet"))
-        streets = [s for path in paths for s in pq.ParquetFile(path).read()["street_name"].to_pylist()]
+        streets = [
+            s for path in paths for s in pq.ParquetFile(path).read()["street_name"].to_pylist()
+        ]
         assert streets == [*sorted(streets[: len(rows) - 1]), None]
 
 
@@ -167,11 +202,17 @@ def test_a_snapshot_of_headers_only_empties_the_roll(spark, work, work_dir):
     assert work.current.read().collect() == []
 
 
-def test_rows_of_a_load_that_stopped_before_its_ledger_are_not_doubled(spark, work, work_dir, monkeypatch):
+def test_rows_of_a_load_that_stopped_before_its_ledger_are_not_doubled(
+    spark, work, work_dir, monkeypatch
+):
     deliver(work_dir, day(1), "A", archive("a"))
     complete = Table.complete
-    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(Table, "complete", lambda table, *rest: 1 / 0 if table == work.staging.entries else complete(table, *rest))
+
+    def stop_at_the_ledger(table, *record):
+        return stop() if table == work.staging.entries else complete(table, *record)
+
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(Table, "complete", stop_at_the_ledger)
         refresh(spark, work_dir)
     refresh(spark, work_dir)
     assert tuples(work.staging.rows.read(), "ncid") == [("a",)]

@@ -66,7 +66,9 @@ def test_cross_tab_filters(current, filters, generations):
     assert [row.generation for row in table.collect()] == generations
 
 
-@pytest.mark.parametrize("arguments", [{"by": ["age"]}, {"race": "w"}, {"generation": ""}, {"age": 3}])
+@pytest.mark.parametrize(
+    "arguments", [{"by": ["age"]}, {"race": "w"}, {"generation": ""}, {"age": 3}]
+)
 def test_cross_tab_refuses_unknown_dimensions_and_codes(current, arguments):
     with pytest.raises(ValueError, match="Unknown"):
         reports.cross_tab(current, 1, "01", **arguments)

@@ -30,7 +30,10 @@ def test_a_hot_partition_is_shared_among_tasks_and_stays_in_order(spark, tmp_pat
         F.lit("hot").alias("code"), F.when(F.col("id") % 2 == 0, F.xxhash64("id")).alias("street")
     )
     Table(spark, str(tmp_path), ("code",), ("street",)).replace(rows)
-    files = [pq.ParquetFile(path).read()["street"].to_pylist() for path in sorted(tmp_path.rglob("*.parquet"))]
+    files = [
+        pq.ParquetFile(path).read()["street"].to_pylist()
+        for path in sorted(tmp_path.rglob("*.parquet"))
+    ]
     streets = [street for file in files for street in file]
     assert max(map(len, files)) < 1500
     assert streets == sorted(streets[:2000]) + [None] * 2000
@@ -86,10 +89,15 @@ def test_scratch_tables_lie_in_the_sessions_checkpoint_folder(spark):
 
 
 def test_rows_are_numbered_across_tasks(spark):
-    rows = [(group, value) for group, size in [("hot", 900), (None, 3), ("one", 1)] for value in range(size)]
+    rows = [
+        (group, value)
+        for group, size in [("hot", 900), (None, 3), ("one", 1)]
+        for value in range(size)
+    ]
     frame = literal_rows(spark, rows[::-1] + [("hot", None)], "group string, value int")
     sizes = {"hot": 901, None: 3, "one": 1}
-    expected = [(group, value, value + 1, sizes[group]) for group, value in rows] + [("hot", None, 901, 901)]
+    expected = [(group, value, value + 1, sizes[group]) for group, value in rows]
+    expected.append(("hot", None, 901, 901))
     numbered = number_rows(frame, ["group"], ["value"])
     assert bag(tuples(numbered, "group", "value", "position", "group_size")) == bag(expected)
 
