@@ -11,6 +11,9 @@ from rollbook.core import files
 
 _SETTING = "spark.checkpoint.dir"
 
+# Small row groups let many tasks share the reading of what one task wrote.
+_ROW_GROUP_BYTES = 8 * 1024 * 1024
+
 _made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
 
 
@@ -46,7 +49,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark, 'step')}/rows"
-    rows.write.parquet(path)
+    rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -2,49 +2,71 @@
 
 Spark's CSV reader binds one layout to all files, repairs stray quotes and replaces bad bytes, and
 it overlooks faults in columns that a query does not use. Deliveries have to be judged field by
-field, each by its own header, so their lines are split with these expressions instead.
+field, each by its own header. So a line is first matched against a pattern made from that header,
+and only a line that fits is given to Spark's parser.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from rollbook.functions.columns import any_of, column
+from rollbook.schema import INTEGER_COLUMNS
 
 # A field is double-quoted with inner quotes doubled, or bare without tabs and quotes. The
 # quantifiers are possessive, so matching takes linear time and no stack on long fields.
-_TSV_FIELD = r'"(?:[^"]++|"")*+"|[^\t"]*+'
-_INTEGER_FIELD = r'\A("?)(?:-?[0-9]{1,18})?\1\z'
+_TEXT_FIELD = r'(?:(?:"[^"]*+")++|[^\t"]*+)'
+
+# An integer is an optional minus and 1 to 18 digits. It may be quoted, and it may be missing.
+_INTEGER_FIELD = r'(?:"(?:-?[0-9]{1,18})?"|(?:-?[0-9]{1,18})?)'
+
+_TSV_DIALECT = {"sep": "\t", "escape": '"', "lineSep": "\n"}
+
+
+def header_names(header: str | Column) -> Column:
+    """The unquoted names in a header, up to the first that is malformed. An empty name is null."""
 
+    def unquoted(field: Column) -> Column:
+        inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+        name = F.when(field.startswith('"'), inner).otherwise(field)
+        return F.when(name != "", name)
 
-def tsv_fields(line: str | Column) -> Column:
-    """The fields of a line, still quoted, up to the first one that is malformed."""
-    terminated = F.concat(line, F.lit("\t"))
-    return F.regexp_extract_all(terminated, F.lit(rf"\G({_TSV_FIELD})\t"), 1)
+    terminated = F.concat(header, F.lit("\t"))
+    return F.transform(F.regexp_extract_all(terminated, F.lit(rf"\G({_TEXT_FIELD})\t")), unquoted)
 
 
-def is_well_formed(line: str | Column, fields: str | Column, width: int | Column) -> Column:
-    """Whether a line's `tsv_fields` are `width` in number and make up the whole line."""
-    return (F.size(fields) == width) & (F.array_join(fields, "\t") == column(line))
+def record_pattern(names: Sequence[str] | Column) -> Column:
+    """The pattern of a line with one field for each name, and integers where the roll has them."""
 
+    def field(name: Column) -> Column:
+        return F.when(name.isin(*INTEGER_COLUMNS), _INTEGER_FIELD).otherwise(_TEXT_FIELD)
 
-def tsv_value(field: Column) -> Column:
-    """A field without its quoting, untrimmed. An empty field, quoted or not, is null."""
-    inner = field.substr(F.lit(2), F.length(field) - 2)
-    return (
-        F.when(field.isin("", '""'), None)
-        .when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"')))
-        .otherwise(field)
-    )
+    if isinstance(names, Column):
+        fields = F.transform(names, field)
+    else:
+        # Spark folds this into a constant, which it cannot do with a lambda.
+        fields = F.array(*(field(F.lit(name)) for name in names))
+    return F.concat(F.lit(r"\A"), F.array_join(fields, r"\t"), F.lit(r"\z"))
 
 
-def tsv_values(line: str | Column) -> Column:
-    """All values of a line, such as the names in a header."""
-    return F.transform(tsv_fields(line), tsv_value)
+def fits(line: str | Column, pattern: Column) -> Column:
+    """Whether a line matches. Unlike `rlike`, this compiles a pattern only when it changes."""
+    return F.regexp_instr(line, pattern) == 1
 
 
-def is_integer_field(field: Column) -> Column:
-    """Whether a field is empty, or an optional minus and 1 to 18 digits."""
-    return field.rlike(_INTEGER_FIELD)
+def has_fields(line: str | Column, count: Column) -> Column:
+    """Whether a line is exactly that many well-formed fields, whatever they hold."""
+    more = F.greatest(count - 1, F.lit(0))
+    return fits(line, F.format_string(rf"\A{_TEXT_FIELD}(?:\t{_TEXT_FIELD}){{%d}}+\z", more))
+
+
+def tsv_values(line: str | Column, width: int) -> Column:
+    """A well-formed line as a struct of `width` texts, named `_0`, `_1` and so on.
+
+    Nothing is trimmed. An empty field, quoted or not, is null, and so is a missing one.
+    """
+    return F.from_csv(line, ", ".join(f"_{place} string" for place in range(width)), _TSV_DIALECT)
 
 
 def csv_field(value: str | Column) -> Column:

@@ -17,6 +17,9 @@ from tests.support import HISTORY_SCHEMA, day, roll_line, roll_text, zipped, zst
 # February has no snapshot. The third repeats the second, and the fifth has no eligible row.
 DATES = [day(number) for number in (6, 13, 20, 70, 77, 84, 91, 105, 114)]
 
+# More than fit into one period of a timeline, or one word of a bitset.
+MANY_DATES = [day(number) for number in range(1, 140, 2)]
+
 VALUES = {
     "county_id": [1, 1, 1, 2, 2, -3, None],
     "county_desc": ["ASH", "ash", "ASH ", "ÉLM", None],

@@ -9,8 +9,13 @@ from tests import awkward
 
 @pytest.fixture(scope="session")
 def spark():
-    settings = {"spark.sql.shuffle.partitions": "4", "spark.ui.showConsoleProgress": "false"}
-    session = build_session("local[4]", settings)
+    settings = {
+        "spark.driver.memory": "4g",
+        "spark.sql.shuffle.partitions": "4",
+        "spark.ui.showConsoleProgress": "false",
+    }
+    # A task that fails is tried a second time, as on a cluster.
+    session = build_session("local[4,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 
@@ -40,6 +45,11 @@ def awkward_dir(tmp_path_factory):
     return awkward.write_tables(tmp_path_factory.mktemp("awkward"), awkward.DATES)
 
 
+@pytest.fixture(scope="session")
+def many_dates_dir(tmp_path_factory):
+    return awkward.write_tables(tmp_path_factory.mktemp("many_dates"), awkward.MANY_DATES)
+
+
 @pytest.fixture(scope="session")
 def one_date_dir(tmp_path_factory):
     return awkward.write_tables(tmp_path_factory.mktemp("one_date"), awkward.DATES[:1])

@@ -1,5 +1,6 @@
 """Builders for made-up rolls, and plain single-machine versions of the rules to compare with."""
 
+import contextlib
 import datetime
 import io
 import re
@@ -53,6 +54,10 @@ def history_of(spark, rows):
     return literal_rows(spark, values, HISTORY_SCHEMA)
 
 
+def numbers(spark, *values, name="n"):
+    return literal_rows(spark, [(value,) for value in values], f"{name} int")
+
+
 def roll_line(row, names=STANDARD_COLUMNS):
     texts = ("" if row.get(name) is None else str(row[name]) for name in names)
     return "\t".join('"' + text.replace('"', '""') + '"' for text in texts)
@@ -86,6 +91,14 @@ def deliver(work_dir, folder, etag, *archives):
         (path / f"volume {number}.zip").write_bytes(content)
 
 
+def plainly_split(line):
+    """The values of a tab-separated line, or None if it is malformed."""
+    fields = re.findall(r'("(?:[^"]|"")*"|[^\t"]*)\t', line + "\t")
+    if "\t".join(fields) != line:
+        return None
+    return [(f[1:-1].replace('""', '"') if '"' in f else f) or None for f in fields]
+
+
 def plainly_parsed(content, is_zip):
     """The header and text rows of a packed roll, or None if it has to be rejected."""
     try:
@@ -95,13 +108,9 @@ def plainly_parsed(content, is_zip):
             text = zstandard.decompress(content, max_output_size=1 << 26).decode()
     except (zipfile.BadZipFile, KeyError, UnicodeDecodeError, zstandard.ZstdError):
         return None
-    field = r'"(?:[^"]|"")*"|[^\t"]*'
-    records = []
-    for line in filter(None, re.split("\r?\n", text)):
-        fields = re.findall(f"({field})\t", line + "\t")
-        if "\t".join(fields) != line:
-            return None
-        records.append([(f[1:-1].replace('""', '"') if '"' in f else f) or None for f in fields])
+    records = [plainly_split(line) for line in re.split("\r?\n", text) if line]
+    if None in records:
+        return None
     header, *body = records or [[]]
     if not set(REQUIRED_COLUMNS) <= set(header) or any(len(r) != len(header) for r in body):
         return None
@@ -148,3 +157,10 @@ def assert_matches_sql(frame, data_dir, sql):
 def file_states(folder):
     """Every file under a folder with the time it was written, to show that nothing was touched."""
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
+
+
+def plan_of(frame):
+    """The physical plan as text."""
+    with contextlib.redirect_stdout(io.StringIO()) as text:
+        frame.explain("formatted")
+    return text.getvalue()

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from rollbook.core.rows import literal_rows
 from rollbook.functions import dates, delimited, text, voters
 from rollbook.functions.columns import row_digest
-from tests.support import tuples
+from tests.support import plainly_split, tuples
 
 CASES = {
     text.street_name: {
@@ -96,13 +96,28 @@ def test_csv_line_agrees_with_the_standard_library(spark):
         csv.writer(buffer).writerow(record)
         return buffer.getvalue().removesuffix("\r\n")
 
-    assert applied(spark, delimited.csv_line, records, "array<string>") == [*map(written, records)]
+    def line(fields):
+        return delimited.csv_line(F.transform(fields, delimited.csv_field))
+
+    assert applied(spark, line, records, "array<string>") == [*map(written, records)]
+
+
+def three_fields(line):
+    return F.when(delimited.has_fields(line, F.lit(3)), delimited.tsv_values(line, 3))
 
 
 def test_a_field_with_very_many_quotes_is_split_whole(spark):
     value = 'a"\t' * 50_000
     line = 'first\t"' + value.replace('"', '""') + '"\t'
-    assert applied(spark, delimited.tsv_values, [line]) == [["first", value, None]]
+    assert applied(spark, delimited.header_names, [line]) == [["first", value, None]]
+    assert applied(spark, three_fields, [line]) == [("first", value, None)]
+
+
+def test_every_short_line_is_judged_and_split_like_a_plain_parser_would(spark):
+    lines = ["".join(line) for size in range(8) for line in product('a "\t', repeat=size)]
+    lines += [f'{odd}\t"{odd}"\t{odd}' for odd in ("\r", "\0", "#", "\\", "\\N", "\ufeff", "😀")]
+    expected = [plainly_split(line) or () for line in lines]
+    assert applied(spark, three_fields, lines) == [(*f,) if len(f) == 3 else None for f in expected]
 
 
 def test_row_digest_tells_nulls_and_boundaries_apart(spark):

@@ -18,6 +18,22 @@ SORTED = (
     "precinct_stats",
 )
 
+ACROSS_DATES = (
+    "delta_history",
+    "precinct_diff",
+    "compare_diff_rules",
+    "change_spikes",
+    "full_change_feed",
+    "departed_voters",
+    "reconcile_roll_counts",
+    "voter_location_spells",
+    "party_switches",
+    "precinct_recodes",
+    "new_registration_kinds",
+    "newcomer_retention",
+    "upsert_voter_master",
+)
+
 
 @pytest.mark.parametrize("name", STATED)
 @pytest.mark.parametrize("tables", ["small_dir", "awkward_dir", "one_date_dir", "empty_dir"])
@@ -26,6 +42,11 @@ def test_query_matches_sql(spark, request, tables, name):
     assert_matches_sql(STATED[name](spark, data_dir), data_dir, sql_of(STATED[name]))
 
 
+@pytest.mark.parametrize("name", ACROSS_DATES)
+def test_query_matches_sql_over_a_long_history(spark, many_dates_dir, name):
+    assert_matches_sql(STATED[name](spark, many_dates_dir), many_dates_dir, sql_of(STATED[name]))
+
+
 @pytest.mark.parametrize("name", SORTED)
 def test_report_is_sorted_with_nulls_last(spark, awkward_dir, name):
     _, expected = run_sql(awkward_dir, sql_of(STATED[name]))

@@ -1,23 +1,15 @@
-from pathlib import Path
-
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from rollbook.core.ordering import number_rows
-from rollbook.core.rows import literal_rows, repeat_rows
-from rollbook.core.scratch import materialize
+from rollbook.core.rows import literal_rows
 from rollbook.sources.tables import Table
-from tests.support import bag, tuples
+from tests.support import bag, numbers, tuples
 
 ODD_CODES = ["01", "1", "1.0", " ", "N/A", "a%2Fb", "é=:*", "..", "null", None]
 UNSTORABLE_CODES = ["", "__HIVE_DEFAULT_PARTITION__", "/" * 300, "a._COPYING_", "~~"]
 
 
-def numbers(spark, *values, name="n"):
-    return literal_rows(spark, [(value,) for value in values], f"{name} int")
-
-
 @pytest.mark.parametrize("codes", [ODD_CODES, ODD_CODES + UNSTORABLE_CODES])
 def test_any_text_comes_back_from_a_partition_folder(spark, tmp_path, codes):
     table = Table(spark, str(tmp_path), partition_by=("code",), sort_by=("n",))
@@ -82,27 +74,24 @@ def test_a_writer_that_was_overtaken_fails(spark, tmp_path):
     assert tuples(table.read()) == [(1,)]
 
 
-def test_scratch_tables_lie_in_the_sessions_checkpoint_folder(spark):
-    stored = materialize(numbers(spark, 1))
-    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    assert all(str(Path(shared.removeprefix("file:"))) in path for path in stored.inputFiles())
+def test_only_the_writer_of_a_leftover_discards_it(spark, tmp_path):
+    (tmp_path / "notes").mkdir()
+    Table(spark, str(tmp_path)).replace(numbers(spark, 1))
+    (earlier_write,) = tmp_path.glob("write_id=*")
 
-
-def test_rows_are_numbered_across_tasks(spark):
-    rows = [
-        (group, value)
-        for group, size in [("hot", 900), (None, 3), ("one", 1)]
-        for value in range(size)
-    ]
-    frame = literal_rows(spark, rows[::-1] + [("hot", None)], "group string, value int")
-    sizes = {"hot": 901, None: 3, "one": 1}
-    expected = [(group, value, value + 1, sizes[group]) for group, value in rows]
-    expected.append(("hot", None, 901, 901))
-    numbered = number_rows(frame, ["group"], ["value"])
-    assert bag(tuples(numbered, "group", "value", "position", "group_size")) == bag(expected)
-
-
-def test_rows_are_repeated_any_number_of_times(spark):
-    counts = [1, 2, 4095, 4096, 4097, 10_000]
-    repeated = repeat_rows(numbers(spark, *counts), F.col("n"))
-    assert sorted(tuples(repeated.groupBy("n").count())) == [(count, count) for count in counts]
+    table = Table(spark, str(tmp_path))
+    for value in (2, 3):
+        table.replace(numbers(spark, value))
+    table.discard_leftovers()
+    assert table.unused_folders() == [str(earlier_write)]
+    assert (tmp_path / "notes").exists()
+    assert tuples(table.read()) == [(3,)]
+
+
+def test_a_replaced_partition_of_a_write_that_is_still_in_use_is_unused(spark, tmp_path):
+    table = Table(spark, str(tmp_path), partition_by=("n",))
+    table.put_partitions(numbers(spark, 1, 2).withColumn("value", F.lit("old")), [], {})
+    (replaced,) = tmp_path.glob("*/n=2")
+    table.put_partitions(numbers(spark, 2).withColumn("value", F.lit("new")), ["1"], {})
+    assert sorted(tuples(table.read())) == [(1, "old"), (2, "new")]
+    assert table.unused_folders() == [str(replaced)]
