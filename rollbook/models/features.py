@@ -1,4 +1,4 @@
-"""Features that a roll row shows by itself. None of them is ever null."""
+"""Features that a roll row shows by itself."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,11 +11,15 @@ from rollbook.functions.voters import GENERATIONS, generation, has_phone
 _YOUNGEST, _OLDEST = 16, 110
 
 
+def plausible_generation() -> Column:
+    """The row's generation; null if its birth year is a placeholder."""
+    age = F.year("snapshot_date").cast("double") - F.col("birth_year")
+    return F.when(age.between(_YOUNGEST, _OLDEST), generation())
+
+
 def generation_traits() -> dict[str, Column]:
-    """One flag for each generation. A placeholder birth year sets none."""
-    year = F.year("snapshot_date")
-    own = F.when(F.col("birth_year").between(year - _OLDEST, year - _YOUNGEST), generation())
-    return {f"is_{name}": is_true(own == name) for name in GENERATIONS}
+    """One flag for each value of the column `generation`."""
+    return {f"is_{name}": F.col("generation").eqNullSafe(name) for name in GENERATIONS}
 
 
 def contact_traits() -> dict[str, Column]:

@@ -20,10 +20,10 @@ from pyspark.sql import functions as F
 from rollbook.core import files
 from rollbook.core.scratch import materialize
 from rollbook.functions.columns import all_of
-from rollbook.functions.text import door_address, one_edit_keys
+from rollbook.functions.text import door_address
 from rollbook.models.link_model import AGREES, FIELDS, PATTERNS, LinkModel
 from rollbook.operators.calendar import Calendar
-from rollbook.operators.duplicates import identities
+from rollbook.operators.duplicates import close_spellings, identities
 
 _RAW_FIELDS = ("first_name", "last_name", "birth_year", "full_phone_number", "res_street_address")
 
@@ -91,7 +91,7 @@ def _agreements(new: DataFrame, earlier: DataFrame) -> DataFrame:
     tallies = (
         earlier.select("ncid", "registered_on", "first_name", _subsets())
         .withColumnsRenamed({"first_name": "earlier_name", "registered_on": "since"})
-        .groupBy("earlier_name", "subset", "values", "since")
+        .groupBy("values", "subset", "earlier_name", "since")
         .agg(F.count("*").alias("voters"), F.min("ncid").alias("earlier_ncid"))
     )
     is_same_name = F.col("first_name") == F.col("earlier_name")
@@ -99,7 +99,8 @@ def _agreements(new: DataFrame, earlier: DataFrame) -> DataFrame:
     return (
         new.join(_similar_names(new, earlier), "first_name")
         .select("ncid", "registered_on", "first_name", "earlier_name", _subsets())
-        .join(tallies, ["earlier_name", "subset", "values"])
+        # Spark does not see how the subsets multiply both sides, and might broadcast one.
+        .join(tallies.hint("merge"), ["values", "subset", "earlier_name"])
         .where(F.col("since") < F.col("registered_on"))
         .groupBy("ncid", "registered_on", pattern.alias("pattern"))
         .agg(F.sum("voters").alias("candidates"), F.min("earlier_ncid").alias("earlier_ncid"))
@@ -107,14 +108,10 @@ def _agreements(new: DataFrame, earlier: DataFrame) -> DataFrame:
 
 
 def _similar_names(new: DataFrame, earlier: DataFrame) -> DataFrame:
-    """Each new `first_name` with each `earlier_name` that is at most one edit away."""
-
-    def keyed(voters: DataFrame, name: str) -> DataFrame:
-        names = voters.select(F.col("first_name").alias(name)).distinct()
-        return names.withColumn("key", F.explode(one_edit_keys(name)))
-
-    matched = keyed(new, "first_name").join(keyed(earlier, "earlier_name"), "key")
-    return matched.drop("key").distinct()
+    """Each `first_name` with each `earlier_name` that is at most one edit away."""
+    names = new.select("first_name").union(earlier.select("first_name")).distinct()
+    similar = close_spellings(materialize(names)).select("a.first_name", "b.first_name")
+    return materialize(similar.toDF("first_name", "earlier_name"))
 
 
 def _subsets() -> Column:

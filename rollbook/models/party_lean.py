@@ -9,7 +9,7 @@ from rollbook.core.scratch import materialize
 from rollbook.functions.text import door_address
 from rollbook.functions.voters import UNAFFILIATED, is_eligible
 from rollbook.models import classifier
-from rollbook.models.features import contact_traits, generation_traits
+from rollbook.models.features import contact_traits, generation_traits, plausible_generation
 from rollbook.schema import LOCATION
 
 # The last characters of the ids of the voters who are kept out of learning.
@@ -63,6 +63,7 @@ def _cases(snapshot: DataFrame, traits: Mapping[str, Column]) -> DataFrame:
     )
     return (
         snapshot.dropna(subset="ncid")
+        .withColumn("generation", plausible_generation())
         .groupBy("ncid")
         .agg(F.count("*").alias("listings"), F.first(details).alias("row"))
         .where((F.col("listings") == 1) & F.col("row.is_eligible"))

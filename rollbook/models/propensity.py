@@ -14,7 +14,7 @@ from rollbook.functions.columns import is_true
 from rollbook.functions.text import is_blank
 from rollbook.functions.voters import INACTIVE
 from rollbook.models import classifier
-from rollbook.models.features import contact_traits, generation_traits
+from rollbook.models.features import contact_traits, generation_traits, plausible_generation
 from rollbook.operators.calendar import Calendar
 from rollbook.operators.snapshots import with_standing
 from rollbook.operators.timelines import Timelines, is_listed, some_pair_differs, was_listed
@@ -29,10 +29,13 @@ def voter_cases(history: DataFrame, calendar: Calendar) -> DataFrame:
     Cases of the newest date have no known future, so their labels are false; score them with a
     trained model to look ahead.
     """
-    marks = {"inactive": is_true(F.col("status_cd") == INACTIVE), **contact_traits()}
+    marks = {
+        "inactive": F.col("status_cd").eqNullSafe(INACTIVE),
+        "generation": plausible_generation(),
+        **contact_traits(),
+    }
     rows = with_standing(history.where(F.col("ncid").isNotNull())).withColumns(marks)
-    state = ["ncid", *LOCATION, "eligible", "birth_year", *marks]
-    listings = Timelines.of(rows, calendar, state).materialized()
+    listings = Timelines.of(rows, calendar, ["ncid", *LOCATION, "eligible", *marks]).materialized()
 
     position = F.col("position")
     values = {

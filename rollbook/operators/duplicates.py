@@ -6,6 +6,8 @@ form a block, and those of a block with the same first name form a spelling. Clo
 found through `one_edit_keys`, so however large a block is, only pairs that are linked are formed.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,22 +33,40 @@ def identities(snapshot: DataFrame) -> DataFrame:
     )
 
 
+def close_spellings(spellings: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """Distinct spellings `a` and `b` of `first_name` that are at most one edit apart, both ways.
+
+    Both are structs of the columns not `within`. Each spelling is also paired with itself. At most
+    one spelling per character of the alphabet shares a key, which bounds the window.
+    """
+    spelling = F.struct(*(name for name in spellings.columns if name not in within))
+    sharing = F.collect_list("a").over(Window.partitionBy("key", *within))
+    different = (
+        _with_edit_keys(spellings)
+        .select(*within, "key", spelling.alias("a"))
+        .withColumn("sharing", sharing)
+        .select(*within, "a", F.explode("sharing").alias("b"))
+        .where(F.col("a") != F.col("b"))
+        .distinct()
+    )
+    return different.union(spellings.select(*within, spelling, spelling))
+
+
 def duplicate_pairs(snapshot: DataFrame, tile_ids: int = _TILE_IDS) -> DataFrame:
     """Every pair of ids with linked rows: what they share, and their least `name_distance`."""
     members = _members(snapshot)
     tiles = F.ceil(F.count("*") / tile_ids)
-    spellings = members.groupBy(*_SPELLING).agg(tiles.alias("tiles"))
+    spellings = materialize(members.groupBy(*_SPELLING).agg(tiles.alias("tiles")))
     ids = (
         members.join(spellings, _SPELLING)
         .groupBy(*_SPELLING, F.pmod(F.xxhash64("ncid"), "tiles").alias("tile"))
         .agg(F.collect_list("ncid").alias("ids"))
     )
-    name_distance = (F.col("first_name_a") != F.col("first_name_b")).cast("long")
+    linked = close_spellings(spellings, ["block"])
+    name_distance = (F.col("a.first_name") != F.col("b.first_name")).cast("long")
     return (
-        _linked_tiles(spellings)
-        .join(_as_side(ids, "_a"), ["block", "first_name_a", "tile_a"])
-        .join(_as_side(ids, "_b"), ["block", "first_name_b", "tile_b"])
-        .repartition(task_count(snapshot.sparkSession), "block", "first_name_a", "tile_a", "tile_b")
+        _with_tiles(_with_tiles(linked, "a", ids), "b", ids)
+        .repartition(task_count(snapshot.sparkSession), "block", "a", "tile_a", "tile_b")
         .withColumn("ncid_a", F.explode("ids_a"))
         .withColumn("ncid_b", F.explode("ids_b"))
         .where(F.col("ncid_a") < F.col("ncid_b"))
@@ -68,9 +88,8 @@ def duplicate_clusters(snapshot: DataFrame) -> DataFrame:
     members = _members(snapshot)
     spellings = members.groupBy(*_SPELLING).agg(F.min("ncid").alias("a"))
     within = members.join(spellings, _SPELLING).select("a", F.col("ncid").alias("b"))
-    between = spellings.withColumn("key", F.explode(one_edit_keys("first_name"))).select(
-        "a", F.min("a").over(Window.partitionBy("block", "key")).alias("b")
-    )
+    least_sharing = F.min("a").over(Window.partitionBy("key", "block"))
+    between = _with_edit_keys(spellings).select("a", least_sharing.alias("b"))
     ids = snapshot.select("ncid").dropna().distinct()
     return label_components(ids, F.col("ncid"), within.unionByName(between)).select(
         "ncid", F.col("least").alias("person_id"), F.col("size").alias("cluster_size")
@@ -78,38 +97,37 @@ def duplicate_clusters(snapshot: DataFrame) -> DataFrame:
 
 
 def _members(snapshot: DataFrame) -> DataFrame:
-    """Distinct `block`, `first_name` and `ncid`, in the few blocks that hold more than one id."""
+    """Distinct `block`, `first_name` and `ncid`, in the few blocks that hold more than one row.
+
+    Those blocks are found by their hashes; a collision would only let a needless one through.
+    """
     blocks = [
         F.struct("birth_year", F.lit(name).alias("shares"), F.col(name).alias("value"))
         for name in ("last_name", "phone")
     ]
-    members = (
+    members = materialize(
         identities(snapshot)
+        .where(F.col("birth_year").isNotNull() & F.col("first_name").isNotNull())
         .select(F.explode(F.array(*blocks)).alias("block"), "first_name", "ncid")
-        .where(F.col("block.birth_year").isNotNull() & F.col("block.value").isNotNull())
-        .dropna(subset="first_name")
-        .distinct()
+        .where(F.col("block.value").isNotNull())
+        .withColumn("block_hash", F.xxhash64("block"))
     )
-    shared = members.groupBy("block").agg((F.min("ncid") != F.max("ncid")).alias("is_shared"))
-    return materialize(members.join(shared.where("is_shared"), "block", "left_semi"))
+    shared = members.groupBy("block_hash").count().where(F.col("count") > 1)
+    return materialize(members.join(shared, "block_hash").select(*_SPELLING, "ncid").distinct())
 
 
-def _linked_tiles(spellings: DataFrame) -> DataFrame:
-    """Each tile of a spelling with each tile of itself and of the close spellings in its block.
+def _with_edit_keys(spellings: DataFrame) -> DataFrame:
+    """Each spelling with each of its keys. They are spread first, since they multiply."""
+    spread = spellings.repartition(task_count(spellings.sparkSession), *spellings.columns)
+    return spread.withColumn("key", F.explode(one_edit_keys("first_name")))
 
-    At most one spelling per character of the alphabet shares a key, which bounds the join.
-    """
-    keyed = spellings.withColumn("key", F.explode(one_edit_keys("first_name")))
+
+def _with_tiles(linked: DataFrame, side: str, ids: DataFrame) -> DataFrame:
+    """Each pair of spellings once for every tile of one side, with that tile's ids."""
+    each_tile = F.explode(F.sequence(F.lit(0), F.col(f"{side}.tiles") - 1))
     return (
-        _as_side(keyed, "_a")
-        .join(_as_side(keyed, "_b"), ["block", "key"])
-        .drop("key")
-        .distinct()
-        .withColumn("tile_a", F.explode(F.sequence(F.lit(0), F.col("tiles_a") - 1)))
-        .withColumn("tile_b", F.explode(F.sequence(F.lit(0), F.col("tiles_b") - 1)))
+        linked.withColumn("first_name", F.col(f"{side}.first_name"))
+        .withColumn("tile", each_tile)
+        .join(ids, [*_SPELLING, "tile"])
+        .withColumnsRenamed({"tile": f"tile_{side}", "ids": f"ids_{side}"})
     )
-
-
-def _as_side(rows: DataFrame, suffix: str) -> DataFrame:
-    """Mark the columns in which the two sides of a pair may differ."""
-    return rows.toDF(*(n if n in ("block", "key") else n + suffix for n in rows.columns))

@@ -3,9 +3,10 @@
 import datetime
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rollbook.core.ordering import task_count
 from rollbook.core.rows import where_equal
 from rollbook.functions.columns import column
 from rollbook.functions.delimited import csv_field, csv_line
@@ -71,22 +72,31 @@ def extract_lines(table: DataFrame, requests: DataFrame, scope: Sequence[str]) -
 
     A request names the `scope` columns of its rows, perhaps a `precinct_id`, and `column_names`.
     All requests are answered together by joining on these, so their values are only ever data.
-    County-wide and precinct requests are joined apart: no row meets a request for another precinct.
     """
     offered = offered_columns(table.columns)
     places = F.transform("column_names", lambda name: F.array_position(F.lit(offered), name))
     asked = _with_columns(requests, table).select(
         "request_id",
         *scope,
-        non_empty(F.col("precinct_id")).alias("precinct_abbrv"),
-        places.cast("array<int>").alias("places"),
+        _area(non_empty(F.col("precinct_id"))).alias("_area"),
+        places.cast("array<int>").alias("_places"),
     )
-    rows = table.select(*scope, "precinct_abbrv", F.array(*map(csv_field, offered)).alias("fields"))
-    county_wide = asked.where(F.col("precinct_abbrv").isNull()).drop("precinct_abbrv")
-    answers = rows.join(county_wide, list(scope)).unionByName(
-        rows.join(asked, [*scope, "precinct_abbrv"])
-    )
-    chosen = F.transform("places", lambda place: F.element_at("fields", place))
-    return answers.select("request_id", chosen.alias("chosen")).select(
-        "request_id", csv_line(F.col("chosen")).alias("csv_line")
+    # A row lies in its precinct and in the whole county, so it meets no request for another place.
+    areas = F.array(_area(F.col("precinct_abbrv")), _area(F.lit(None).cast("string")))
+    key = [*scope, "_area"]
+    chosen = F.transform("_places", lambda place: F.element_at("_fields", place))
+    return (
+        table.withColumn("_area", F.explode(areas))
+        .join(asked, key, "left_semi")
+        # Many requests may ask for one place, so its rows are dealt out before they multiply.
+        .repartition(task_count(table.sparkSession))
+        .select(*key, F.array(*map(csv_field, offered)).alias("_fields"))
+        .join(asked, key)
+        .withColumn("_chosen", chosen)
+        .select("request_id", csv_line(F.col("_chosen")).alias("csv_line"))
     )
+
+
+def _area(precinct: Column) -> Column:
+    """A join key for a precinct, or for null as the whole county. In a struct, null is a value."""
+    return F.struct(precinct.alias("precinct"))

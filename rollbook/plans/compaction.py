@@ -1,11 +1,13 @@
 """Rewriting the change table's many small precinct folders as a few files per date."""
 
+import datetime
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollbook.core.joins import join_null_safe
 from rollbook.core.ordering import task_count
-from rollbook.core.scratch import materialize
+from rollbook.core.scratch import materialize, scratch_scope
 from rollbook.functions.columns import quotient
 from rollbook.plans.refresh import STREET_ORDER
 from rollbook.schema import LOCATION
@@ -23,38 +25,36 @@ def compact_changes(
     source's record of finished dates, so later refreshes can go on from it. Returns per
     `delta_date` its rows (`freq`), its `precincts` and its `files_after`.
     """
-    done = source.completion()
-    rows = source.read()
-    folders = materialize(rows.groupBy("delta_date", *LOCATION).agg(F.count("*").alias("_rows")))
+    target = Table(source.spark, target_root, ("delta_date",), compression="zstd")
+    finished_dates, before = source.completion().notes, target.completion()
+    with scratch_scope(source.spark):
+        # Opening the many small files is the main cost, so that is done once.
+        rows = materialize(source.read())
+        expected = _rows_per_date(rows)
+        folder = target.write(_in_files(rows, rows_per_file))
 
-    target = Table(source.spark, target_root, partition_by=("delta_date",))
-    before = target.completion()
-    folder = target.write(_in_files(rows, folders, rows_per_file))
     written = target.scan([folder], rows.schema)
-    summary = materialize(
-        written.groupBy("delta_date", *LOCATION, "_metadata.file_name")
-        .count()
-        .groupBy("delta_date")
-        .agg(
-            F.sum("count").alias("freq"),
-            F.count_distinct(F.struct(*LOCATION)).alias("precincts"),
-            F.count_distinct("file_name").alias("files_after"),
-        )
+    if (found := _rows_per_date(written)) != expected:
+        target.discard_leftovers()
+        raise RuntimeError(f"Compaction wrote {found} rows per date instead of {expected}")
+    target.complete(before, rows.schema, target.partitions_of(folder), finished_dates)
+    return written.groupBy("delta_date").agg(
+        F.count("*").alias("freq"),
+        F.count_distinct(F.struct(*LOCATION)).alias("precincts"),
+        F.count_distinct("_metadata.file_name").alias("files_after"),
     )
 
-    expected = dict(map(tuple, folders.groupBy("delta_date").sum("_rows").collect()))
-    found = dict(map(tuple, summary.select("delta_date", "freq").collect()))
-    if found != expected:
-        raise RuntimeError(f"Compaction wrote {found} rows per date instead of {expected}")
-    target.complete(before, rows.schema, target.partitions_of(folder), done.notes)
-    return summary
+
+def _rows_per_date(rows: DataFrame) -> dict[datetime.date, int]:
+    return dict(map(tuple, rows.groupBy("delta_date").count().collect()))
 
 
-def _in_files(rows: DataFrame, folders: DataFrame, rows_per_file: int) -> DataFrame:
+def _in_files(rows: DataFrame, rows_per_file: int) -> DataFrame:
     """Cut each date's run of precincts into even files, fewer than the date had folders.
 
     A precinct that is larger than a file is dealt out over the files that its run covers.
     """
+    folders = rows.groupBy("delta_date", *LOCATION).agg(F.count("*").alias("_rows"))
     date = Window.partitionBy("delta_date")
     total = F.sum("_rows").over(date)
     most_files = F.greatest(F.count("*").over(date) - 1, F.lit(1))

@@ -2,6 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+_LEAST_SPLITS = "spark.sql.files.minPartitionNum"
+_SPLITS_PER_CORE = 10
+
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One input table, which may be a single file or a folder."""
@@ -9,5 +12,12 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def load_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every line of every snapshot, with its `snapshot_date`."""
+    """Every line of every snapshot, with its `snapshot_date`.
+
+    The table is not partitioned, but a snapshot's rows lie together. With Spark's default of one
+    split per core, a single task would read the whole of it. So unless the session has its own
+    setting, it is made to cut files finer.
+    """
+    if spark.conf.get(_LEAST_SPLITS, None) is None:
+        spark.conf.set(_LEAST_SPLITS, _SPLITS_PER_CORE * spark.sparkContext.defaultParallelism)
     return load(spark, data_dir, "voter_snapshots")
