@@ -12,11 +12,14 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.voters import CODE_LISTS, DIMENSIONS
 from rollbook.operators import extracts, reports
+from rollbook.plans.compaction import compact_changes
 from rollbook.plans.diff import diff_files
+from rollbook.plans.exports import export_county_rolls
 from rollbook.plans.refresh import WorkFolder, refresh
 from rollbook.queries.directory import all_queries
 from rollbook.session import build_session
 from rollbook.sources.csv_files import write_csv
+from rollbook.sources.unpack import ZIPPED, Packing
 
 Arguments = argparse.Namespace
 
@@ -28,14 +31,15 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig()
     logging.getLogger("rollbook").setLevel(logging.INFO)
     try:
-        arguments.run(build_session(arguments.master), arguments)
+        arguments.run(build_session(arguments.master, dict(arguments.conf)), arguments)
     except (ValueError, FileNotFoundError) as error:
         parser.exit(1, f"{parser.prog}: {error}\n")
 
 
 def _refresh(spark: SparkSession, arguments: Arguments) -> None:
     """Stage new downloads and bring both tables up to date."""
-    _print_record(refresh(spark, arguments.work_dir))
+    packing = Packing(arguments.encoding, arguments.member)
+    _print_record(refresh(spark, arguments.work_dir, packing, arguments.compact))
 
 
 def _rejected(spark: SparkSession, arguments: Arguments) -> None:
@@ -64,7 +68,19 @@ def _extract(spark: SparkSession, arguments: Arguments) -> None:
     rows = extracts.extract(
         table, arguments.county, arguments.precinct, arguments.columns, arguments.date
     )
-    write_csv(rows, arguments.out)
+    # Rebalancing makes a small extract one file.
+    write_csv(rows.hint("rebalance"), arguments.out)
+
+
+def _export(spark: SparkSession, arguments: Arguments) -> None:
+    """Write the whole current roll as CSV, in one folder per county."""
+    export_county_rolls(_current(spark, arguments), arguments.out)
+
+
+def _compact(spark: SparkSession, arguments: Arguments) -> None:
+    """Copy the change table into a few files per date."""
+    changes = WorkFolder(spark, arguments.work_dir).changes
+    _print_rows(compact_changes(changes, arguments.out).orderBy("delta_date"))
 
 
 def _counties(spark: SparkSession, arguments: Arguments) -> None:
@@ -120,9 +136,19 @@ def _print_rows(rows: DataFrame) -> None:
         print(line)
 
 
+def _setting(text: str) -> tuple[str, str]:
+    key, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError(f"{text!r} is not KEY=VALUE")
+    return key, value
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="rollbook", description=__doc__)
     parser.add_argument("--master", help="Spark master; leave it out under spark-submit")
+    parser.add_argument(
+        "--conf", type=_setting, action="append", default=[], help="a Spark setting, as KEY=VALUE"
+    )
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def command(
@@ -134,11 +160,13 @@ def _parser() -> argparse.ArgumentParser:
             subparser.add_argument(positional)
         return subparser
 
-    command("refresh", _refresh, "work_dir")
+    refreshing = command("refresh", _refresh, "work_dir")
     command("rejected", _rejected, "work_dir")
     command("unused", _unused, "work_dir")
     command("diff", _diff, "old", "new", "out")
     extract = command("extract", _extract, "work_dir", "out")
+    command("export", _export, "work_dir", "out")
+    command("compact", _compact, "work_dir", "out")
     command("counties", _counties, "work_dir")
     precincts = command("precincts", _precincts, "work_dir")
     command("parties", _parties, "work_dir")
@@ -146,6 +174,9 @@ def _parser() -> argparse.ArgumentParser:
     stats = command("stats", _stats, "work_dir")
     command("query", _query, "name", "data_dir", "out")
 
+    refreshing.add_argument("--member", default=ZIPPED.member, help="the roll's name in each ZIP")
+    refreshing.add_argument("--encoding", default=ZIPPED.encoding, help="the roll's encoding")
+    refreshing.add_argument("--compact", action="store_true", help="no folder for each precinct")
     for subparser in (extract, precincts, change_days, stats):
         subparser.add_argument("--county", type=int, required=True)
     for subparser in (extract, change_days, stats):

@@ -5,6 +5,9 @@ import uuid
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+# The folders that this run has made. No others are ever removed.
+_own_folders: set[str] = set()
+
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system and path, so that credentials and defaults are Spark's own."""
@@ -62,17 +65,26 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(path)
 
 
-def make_temporary_folder(spark: SparkSession, parent: str, label: str) -> str:
-    """Make a folder of a new name under `parent`, to be removed when the application ends."""
-    path = f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}"
+def new_folder(parent: str, prefix: str) -> str:
+    """The path for a folder of a new, random name under `parent`, which belongs to this run."""
+    path = f"{parent}/{prefix}{uuid.uuid4().hex}"
+    _own_folders.add(path)
+    return path
+
+
+def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
+    """Make a `new_folder` that is removed when the application ends."""
+    path = new_folder(parent.rstrip("/"), prefix)
     system, location = _locate(spark, path)
     system.mkdirs(location)
     system.deleteOnExit(location)
     return path
 
 
-def remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Remove a folder that the caller made earlier in this run, with all that is in it."""
-    system, location = _locate(spark, path)
-    system.delete(location, True)
-    system.cancelDeleteOnExit(location)
+def remove_if_own(spark: SparkSession, path: str) -> None:
+    """Remove a `new_folder` of this run, or a folder directly in one. Any other is left alone."""
+    if path in _own_folders or path.rpartition("/")[0] in _own_folders:
+        system, location = _locate(spark, path)
+        system.delete(location, True)
+        system.cancelDeleteOnExit(location)
+        _own_folders.discard(path)

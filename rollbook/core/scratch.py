@@ -19,7 +19,7 @@ _made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", defau
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new, empty folder that lasts as long as the application or the current `scratch_scope`."""
-    folder = files.make_temporary_folder(spark, _shared_folder(spark), f"rollbook-{label}")
+    folder = files.make_temporary_folder(spark, _shared_folder(spark), f"rollbook-{label}-")
     if (made := _made_in_scope.get()) is not None:
         made.append(folder)
     return folder
@@ -38,7 +38,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     finally:
         _made_in_scope.reset(token)
         for folder in made:
-            files.remove_own_folder(spark, folder)
+            files.remove_if_own(spark, folder)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rollbook.functions import bitsets
 from rollbook.functions.columns import first_that_applies
+from rollbook.functions.text import door_address, is_blank
 from rollbook.graphs.communities import communities
 from rollbook.operators.calendar import Calendar
 from rollbook.operators.snapshots import eligible, with_standing
@@ -47,6 +48,32 @@ def departures(history: DataFrame, calendar: Calendar) -> DataFrame:
     )
 
 
+def status_changes(history: DataFrame, calendar: Calendar) -> DataFrame:
+    """The `voters` who went from one status to another, by the newer row's date and county."""
+    return (
+        Timelines.of(history, calendar, ["ncid", "county_id", "status_cd"])
+        .transitions(["ncid"], F.col("status_cd"))
+        .withColumnsRenamed({"old": "from_status", "new": "to_status"})
+        .groupBy("delta_date", "county_id", "from_status", "to_status")
+        .agg(F.count("*").alias("voters"))
+    )
+
+
+def moves_within_precincts(history: DataFrame, calendar: Calendar) -> DataFrame:
+    """Voters who are in the same precinct as on the date before, but at a new `address`.
+
+    Only eligible rows with an address count, and its case and spacing do not.
+    """
+    voter = ["ncid", *LOCATION]
+    housed = _located(history).where(~is_blank("res_street_address"))
+    return (
+        Timelines.of(housed.withColumn("address", door_address()), calendar, [*voter, "address"])
+        .steps(voter)
+        .where(~was_listed() & (F.col("old_total") > 0))
+        .select("delta_date", *voter, "address")
+    )
+
+
 def county_flows(history: DataFrame, calendar: Calendar) -> DataFrame:
     """The `moves` and distinct `voters` from county to county, and the `net_moves` of the pair."""
     flows = (

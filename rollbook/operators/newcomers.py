@@ -11,7 +11,7 @@ from rollbook.functions.text import folded, street_name
 from rollbook.functions.voters import generation
 from rollbook.operators.calendar import Calendar, on_date
 from rollbook.operators.changes import change_tallies, weighted_changes
-from rollbook.operators.movement import stays
+from rollbook.operators.movement import location_spells, stays
 from rollbook.operators.snapshots import as_current, eligible, with_standing
 from rollbook.operators.timelines import Timelines, is_listed, was_listed
 from rollbook.schema import LOCATION
@@ -80,6 +80,20 @@ def cohort_retention(history: DataFrame, calendar: Calendar) -> DataFrame:
     )
 
 
+def undone_arrivals(history: DataFrame, calendar: Calendar) -> DataFrame:
+    """Per date and county, the voters who came to a precinct and those who were gone by the next.
+
+    Few people move twice in as many snapshots, so a high `undone_share` points to a bad delivery.
+    """
+    return (
+        location_spells(history, calendar)
+        .where(F.col("valid_from").isin(*calendar.dates[1:-1]))
+        .groupBy(F.col("valid_from").alias("delta_date"), "county_id")
+        .agg(F.count("*").alias("arrivals"), F.count_if(F.col("snapshots") == 1).alias("undone"))
+        .withColumn("undone_share", F.col("undone") / F.col("arrivals"))
+    )
+
+
 def _first_registrations(history: DataFrame, calendar: Calendar) -> DataFrame:
     """Each distinct county and `registr_dt` of an id's earliest date, unless that is the first."""
     records = materialize(

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from rollbook.core.joins import join_sparse
 from rollbook.functions.columns import column, first_that_applies, is_true, row_digest
-from rollbook.functions.dates import iso_date
 from rollbook.functions.text import is_blank
 from rollbook.functions.voters import ETHNICITIES, RACES, is_active, is_eligible
 from rollbook.operators.calendar import Calendar
@@ -13,17 +12,6 @@ from rollbook.operators.snapshots import content_columns
 from rollbook.operators.timelines import Timelines, is_listed, was_listed
 from rollbook.schema import LOCATION
 
-# A number written with a leading zero is a code, and would lose the zero as a number.
-_WHOLE_NUMBER = r"-?(?:0|[1-9][0-9]{0,17})"
-
-# The types that are tried in turn, each with the narrowest types of the values it can hold.
-_TYPES = {
-    "boolean": ["boolean"],
-    "bigint": ["bigint"],
-    "double": ["bigint", "double"],
-    "date": ["date"],
-}
-
 
 def row_outcome() -> Column:
     """The first thing wrong with a roll row, or 'ok'. The first three make it ineligible."""
@@ -125,33 +113,3 @@ def header_drift(headers: DataFrame) -> DataFrame:
         )
         .withColumn("drift", drift)
     )
-
-
-def inferred_types(headers: DataFrame, cells: DataFrame) -> DataFrame:
-    """The narrowest type that fits every value of a column on a date, from `RollFiles.cells`."""
-    key = ["snapshot_date", "column_name"]
-    fitting = {name: F.every(F.col("own_type").isin(*held)) for name, held in _TYPES.items()}
-    return (
-        cells.groupBy(*key, _narrowest_type(F.col("value")).alias("own_type"))
-        .count()
-        .join(headers, key, "right")
-        .groupBy(*key)
-        .agg(
-            first_that_applies(fitting, otherwise="string").alias("inferred_type"),
-            F.zeroifnull(F.sum("count")).alias("value_count"),
-        )
-    )
-
-
-def _narrowest_type(value: Column) -> Column:
-    return first_that_applies(
-        {
-            # The first character settles most texts, which spares matching them.
-            "string": ~F.ascii(value).isin(*map(ord, "-0123456789tTfF")),
-            "bigint": value.rlike(rf"\A{_WHOLE_NUMBER}\z"),
-            "double": value.rlike(rf"\A{_WHOLE_NUMBER}\.[0-9]+\z"),
-            "boolean": value.rlike(r"(?i)\A(?:true|false)\z"),
-            "date": iso_date(value).isNotNull(),
-        },
-        otherwise="string",
-    )

@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
-from rollbook.core.scratch import materialize
+from rollbook.core.scratch import materialize, scratch_scope
 from rollbook.operators.changes import precinct_diff
 from rollbook.sources.csv_files import LF, write_csv
 from rollbook.sources.lenient import read_lenient
@@ -25,8 +25,10 @@ def diff_files(spark: SparkSession, old_path: str, new_path: str, out_path: str)
     Each roll is a tab-separated file with a header, or a folder of them. Malformed lines are
     skipped. Each is parsed once, and of the old one only the two compared columns are kept.
     """
-    old = materialize(read_lenient(spark, old_path).select("ncid", "precinct_abbrv"))
-    new = materialize(read_lenient(spark, new_path))
-    changed = materialize(precinct_diff(new, old))
-    write_csv(changed, out_path, line_end=LF)
-    return DiffCounts(old.count(), new.count(), changed.count())
+    with scratch_scope(spark):
+        old = materialize(read_lenient(spark, old_path).select("ncid", "precinct_abbrv"))
+        new = materialize(read_lenient(spark, new_path))
+        # Rebalancing makes a small result one file.
+        changed = materialize(precinct_diff(new, old).hint("rebalance"))
+        write_csv(changed, out_path, line_end=LF)
+        return DiffCounts(old.count(), new.count(), changed.count())

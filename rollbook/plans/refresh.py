@@ -16,6 +16,7 @@ from rollbook.plans.staging import Staging
 from rollbook.schema import LOCATION
 from rollbook.sources.downloads import delivered_files, read_etags, usable_downloads
 from rollbook.sources.tables import Table
+from rollbook.sources.unpack import ZIPPED, Packing
 
 logger = logging.getLogger(__name__)
 
@@ -93,13 +94,18 @@ def refresh_current(history: DataFrame, table: Table, sizes: Sizes | None = None
 
 
 class WorkFolder:
-    """The folder that holds a roll's downloads, its staged history and its two published tables."""
+    """The folder that holds a roll's downloads, its staged history and its two published tables.
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    `packing` and `compact` matter only for writing.
+    """
+
+    def __init__(
+        self, spark: SparkSession, root: str, packing: Packing = ZIPPED, compact: bool = False
+    ) -> None:
         self.downloads = f"{root}/downloads"
-        self.staging = Staging(spark, f"{root}/staged")
-        self.changes = change_table(spark, f"{root}/changes")
-        self.current = current_table(spark, f"{root}/current")
+        self.staging = Staging(spark, f"{root}/staged", packing)
+        self.changes = change_table(spark, f"{root}/changes", compact)
+        self.current = current_table(spark, f"{root}/current", compact)
 
     def history(self) -> DataFrame:
         """The rows of all wholly staged snapshots, for the operators that compare dates."""
@@ -118,14 +124,18 @@ class RefreshReport:
     current_replaced: bool
 
 
-def refresh(spark: SparkSession, work_dir: str) -> RefreshReport:
+def refresh(
+    spark: SparkSession, work_dir: str, packing: Packing = ZIPPED, compact: bool = False
+) -> RefreshReport:
     """The whole refresh, from the dated folders under `work_dir/downloads` to both tables.
 
     Folders without a date or an ETag are skipped, and so are downloads of an unchanged version. A
     snapshot with a rejected archive is held back whole, because the voters of the missing volume
     would all seem to leave and then to register anew. It is taken up once the archive is mended.
+
+    `packing` names the archives' member and its encoding. For `compact`, see `change_table`.
     """
-    work = WorkFolder(spark, work_dir)
+    work = WorkFolder(spark, work_dir, packing, compact)
     versions = usable_downloads(read_etags(spark, work.downloads)).where("changed")
     dates = [row.snapshot_date for row in versions.select("snapshot_date").collect()]
     archives = delivered_files(spark, work.downloads, ".zip", map(str, dates))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.operators import boundaries, movement, parties
-from rollbook.queries.definitions import SNAPSHOTS
+from rollbook.queries.definitions import DOOR_ADDRESS, SNAPSHOTS
 from rollbook.queries.inputs import dated_history
 
 _SAME_VOTER_BEFORE = """
@@ -30,6 +30,38 @@ DEPARTED_VOTERS_SQL = f"""
 """
 
 
+def status_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many voters went from one status to another, which shows when lists are purged."""
+    return movement.status_changes(*dated_history(spark, data_dir))
+
+
+STATUS_CHANGES_SQL = f"""
+    WITH {SNAPSHOTS}
+    SELECT n.snapshot_date AS delta_date, n.county_id, o.status_cd AS from_status,
+           n.status_cd AS to_status, count(DISTINCT n.ncid) AS voters
+    FROM voter_snapshots n
+    JOIN pairs p ON p.snapshot_date = n.snapshot_date
+    JOIN voter_snapshots o ON o.snapshot_date = p.previous_date AND o.ncid = n.ncid
+    WHERE o.status_cd <> n.status_cd GROUP BY ALL
+"""
+
+
+def moves_within_precincts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Voters who moved house without leaving their precinct, and whom the change table misses."""
+    return movement.moves_within_precincts(*dated_history(spark, data_dir))
+
+
+MOVES_WITHIN_PRECINCTS_SQL = f"""
+    WITH {SNAPSHOTS},
+    doors AS (SELECT *, {DOOR_ADDRESS} AS address FROM eligible WHERE address <> '')
+    SELECT n.snapshot_date AS delta_date, ncid, county_id, precinct_abbrv, n.address
+    FROM doors n
+    JOIN doors o USING (ncid, county_id, precinct_abbrv)
+    JOIN pairs p ON p.snapshot_date = n.snapshot_date AND p.previous_date = o.snapshot_date
+    GROUP BY ALL HAVING bool_and(o.address <> n.address)
+"""
+
+
 def county_migration_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Moves from county to county over the whole history, with each pair's net flow."""
     return movement.county_flows(*dated_history(spark, data_dir))

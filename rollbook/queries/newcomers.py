@@ -54,6 +54,24 @@ NEWCOMER_RETENTION_SQL = f"""
 """
 
 
+def undone_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each date's arrivals in a county the very next snapshot took back."""
+    return newcomers.undone_arrivals(*dated_history(spark, data_dir))
+
+
+UNDONE_ARRIVALS_SQL = f"""
+    WITH {SNAPSHOTS},
+    stays AS (
+        SELECT county_id, list(snapshot_date) AS seen FROM eligible
+        WHERE ncid IS NOT NULL GROUP BY ncid, county_id, precinct_abbrv
+    )
+    SELECT snapshot_date AS delta_date, county_id, count(*) AS arrivals,
+           count(*) FILTER (next_date NOT IN seen) AS undone, undone / arrivals AS undone_share
+    FROM stays JOIN dates ON snapshot_date IN seen AND previous_date NOT IN seen
+    WHERE previous_date IS NOT NULL AND next_date IS NOT NULL GROUP BY snapshot_date, county_id
+"""
+
+
 def registration_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late new registrations reach the published roll, by county."""
     return newcomers.registration_lag(*dated_history(spark, data_dir))

@@ -7,12 +7,11 @@ folders that now make up the table::
     ROOT/write_id=.../county_id=1/precinct_abbrv=01/part-....parquet
     ROOT/_completed/00000001.json
 
-What the newest record does not name is not in the table. A writer may `discard_leftovers` of its
-own. What earlier runs left is never deleted; `unused_folders` lists it for a retention job.
+What the newest record does not name is not in the table. A job may `discard_leftovers` of its own
+run. What earlier runs left is never deleted; `unused_folders` lists it for a retention job.
 """
 
 import json
-import uuid
 from collections.abc import Iterable, Mapping
 from dataclasses import asdict, dataclass, field
 from typing import Any
@@ -36,13 +35,14 @@ class Completion:
     """The record of a finished write.
 
     `parts` maps the name of each piece of the table, such as a date or a batch, to its folder.
-    `notes` is where a job keeps what it built the table from.
+    `notes` is where a job keeps what it built the table from. `fields` are the table's columns.
     """
 
     version: int = 0
     fields: list[dict[str, Any]] = field(default_factory=list)
     parts: dict[str, str] = field(default_factory=dict)
     notes: dict[str, Any] = field(default_factory=dict)
+    partition_by: list[str] = field(default_factory=list)
 
 
 @dataclass(frozen=True)
@@ -58,7 +58,6 @@ class Table:
     partition_by: tuple[str, ...] = ()
     sort_by: tuple[str, ...] = ()
     compression: str = "snappy"
-    _own_writes: set[str] = field(default_factory=set, init=False, repr=False, compare=False)
 
     def completion(self) -> Completion:
         """The newest record; version 0 if no write has been completed."""
@@ -80,7 +79,8 @@ class Table:
             raise FileNotFoundError(f"No completed table at {self.root}")
         names = done.parts.keys() if parts is None else done.parts.keys() & set(parts)
         folders = [done.parts[name] for name in sorted(names)]
-        return self.scan(folders, StructType.fromJson({"fields": done.fields}))
+        as_written = Table(self.spark, self.root, tuple(done.partition_by))
+        return as_written.scan(folders, StructType.fromJson({"fields": done.fields}))
 
     def replace(self, rows: DataFrame, part: str = "all", notes: Mapping | None = None) -> None:
         """Make `rows` the whole table."""
@@ -105,11 +105,9 @@ class Table:
             rows = rows.withColumns({f"_exact_{name}": exact, name: folder_value(name)})
         if self.sort_by:
             rows = spread_in_order(rows, self.partition_by, self.sort_by)
-        folder = f"{_WRITE_PREFIX}{uuid.uuid4().hex}"
-        self._own_writes.add(folder)
-        writer = rows.write.partitionBy(*self.partition_by)
-        writer.parquet(f"{self.root}/{folder}", compression=self.compression)
-        return folder
+        path = files.new_folder(self.root, _WRITE_PREFIX)
+        rows.write.partitionBy(*self.partition_by).parquet(path, compression=self.compression)
+        return path.removeprefix(f"{self.root}/")
 
     def partitions_of(self, folder: str) -> dict[str, str]:
         """The top-level partition folders of a write, by their value."""
@@ -139,37 +137,34 @@ class Table:
     ) -> None:
         """Record the version that follows `after`; fail if another writer got there first."""
         fields = schema.toNullable().jsonValue()["fields"]
+        partition_by = list(self.partition_by)
         if set(parts.values()) & set(after.parts.values()):
+            if partition_by != after.partition_by:
+                raise ValueError(f"{self.root} is partitioned by {after.partition_by}")
             known = {entry["name"].lower() for entry in after.fields}
             fields = after.fields + [f for f in fields if f["name"].lower() not in known]
-        record = Completion(after.version + 1, fields, dict(parts), dict(notes or {}))
+        record = Completion(after.version + 1, fields, dict(parts), dict(notes or {}), partition_by)
         path = f"{self.root}/_completed/{record.version:08d}.json"
         files.create_text(self.spark, path, json.dumps(asdict(record), indent=1))
 
     def unused_folders(self) -> list[str]:
         """The folders of writes that were stopped, and of parts that have been replaced."""
-        return [f"{self.root}/{folder}" for folder in self._unused(self._writes())]
+        used = set(self.completion().parts.values())
+        partly_used = {folder.split("/")[0] for folder in used} - used
+        folders = []
+        for name in files.list_folders(self.spark, self.root):
+            if name.startswith(_WRITE_PREFIX):
+                folders += self.partitions_of(name).values() if name in partly_used else [name]
+        return [f"{self.root}/{folder}" for folder in folders if folder not in used]
 
     def discard_leftovers(self) -> None:
-        """Remove those of the `unused_folders` that this very object wrote.
+        """Remove those of the `unused_folders` that were written in this run.
 
         That keeps a long-running job from filling the storage. A reader that is still scanning a
         version which the job has since replaced has to open the table again.
         """
-        for folder in self._unused(name for name in self._writes() if name in self._own_writes):
-            files.remove_own_folder(self.spark, f"{self.root}/{folder}")
-
-    def _writes(self) -> list[str]:
-        names = files.list_folders(self.spark, self.root)
-        return [name for name in names if name.startswith(_WRITE_PREFIX)]
-
-    def _unused(self, writes: Iterable[str]) -> list[str]:
-        used = set(self.completion().parts.values())
-        partly_used = {folder.split("/")[0] for folder in used} - used
-        folders = []
-        for write in writes:
-            folders += self.partitions_of(write).values() if write in partly_used else [write]
-        return [folder for folder in folders if folder not in used]
+        for folder in self.unused_folders():
+            files.remove_if_own(self.spark, folder)
 
     def _text_partitions(self, schema: StructType) -> list[str]:
         return [name for name in self.partition_by if schema[name].dataType == StringType()]

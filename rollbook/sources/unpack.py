@@ -37,6 +37,15 @@ class Packing:
     encoding: str
     member: str | None = None
 
+    def __post_init__(self) -> None:
+        # Left to the tasks, a bad setting would be recorded as a fault of every archive.
+        try:
+            line_end = "\n".encode(self.encoding)
+        except LookupError:
+            line_end = None
+        if line_end != b"\n":
+            raise ValueError(f"{self.encoding!r} is not an ASCII-compatible encoding")
+
 
 # The publisher's archives, and the form in which single rolls are restaged.
 ZIPPED = Packing("windows-1252", member="roll.txt")

@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from rollbook.core import files
 from rollbook.session import build_session
 from tests import awkward
 
@@ -20,6 +21,12 @@ def spark():
     return session
 
 
+@pytest.fixture
+def start_new_run(monkeypatch):
+    """Call this to make the library forget which folders it made, as a restart would."""
+    return lambda: monkeypatch.setattr(files, "_own_folders", set())
+
+
 @pytest.fixture(scope="session")
 def test_data():
     return Path(os.environ["TEST_DATA_DIR"])

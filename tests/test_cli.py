@@ -64,3 +64,34 @@ def test_a_bad_request_is_a_message_and_not_a_traceback(work_dir, tmp_path, caps
 def test_query_by_name(spark, small_dir, tmp_path):
     main(["query", "snapshot_pairs", small_dir, f"{tmp_path}/out"])
     assert spark.read.parquet(f"{tmp_path}/out").columns == ["snapshot_date", "previous_date"]
+
+
+def test_export_writes_a_folder_per_county(work_dir, tmp_path):
+    main(["export", work_dir, f"{tmp_path}/out"])
+    assert {path.parent.name for path in tmp_path.glob("out/*/*.csv")} == {"county=1"}
+
+
+def test_compact_reports_each_date(work_dir, tmp_path, capsys):
+    main(["compact", work_dir, f"{tmp_path}/out"])
+    report = json.loads(capsys.readouterr().out)
+    assert report == {"delta_date": "2024-01-02", "freq": 1, "precincts": 1, "files_after": 1}
+
+
+def test_refresh_of_other_archives_into_compact_tables(spark, tmp_path, capsys):
+    text = roll_text([voter("V", county_desc="ŁĄKA")])
+    deliver(tmp_path, day(1), "A", zipped(text.encode(), member="state.tsv"))
+    main(["refresh", str(tmp_path)])
+    assert json.loads(capsys.readouterr().out)["held_back"] == ["2024-01-01"]
+
+    main(["refresh", str(tmp_path), *"--member state.tsv --encoding utf-8 --compact".split()])
+    main(["counties", str(tmp_path)])
+    assert json.loads(capsys.readouterr().out.splitlines()[-1])["county_name"] == "ŁĄKA"
+    assert not list(tmp_path.rglob("county_id=*"))
+
+
+@pytest.mark.parametrize("encoding", ["utf-16", "no such encoding"])
+def test_an_unusable_encoding_rejects_no_archive(spark, tmp_path, capsys, encoding):
+    with pytest.raises(SystemExit):
+        main(["refresh", str(tmp_path), "--encoding", encoding])
+    assert "ASCII-compatible" in capsys.readouterr().err
+    assert not list(tmp_path.iterdir())

@@ -5,9 +5,9 @@ from collections import defaultdict
 from itertools import pairwise
 
 import pytest
-from pyspark.errors import PySparkException
 
 from rollbook.core.rows import literal_rows
+from rollbook.operators.inference import with_inferred_types
 from rollbook.queries import deliveries
 from rollbook.schema import REQUIRED_COLUMNS, STANDARD_COLUMNS
 from rollbook.sources.lenient import read_lenient
@@ -191,6 +191,23 @@ def test_inferred_types_match_a_plain_inference(spark, request, tables):
     assert bag(deliveries.infer_column_types(spark, data_dir).collect()) == bag(expected)
 
 
+def test_unknown_columns_can_be_given_their_inferred_types(spark):
+    columns = {
+        "flag": (["TRUE", "false", None], "boolean"),
+        "ward.no": (["0", "-12", "7"], "bigint"),
+        "miles": (["1", "2.50", None], "double"),
+        "checked_on": (["2024-02-29", None, None], "date"),
+        "code": (["1", "2", "03"], "string"),
+        "mixed": (["1", "true", "2024-01-01"], "string"),
+        "unused": ([None, None, None], "string"),
+    }
+    schema = ", ".join(f"`{name}` string" for name in columns)
+    rows = literal_rows(spark, zip(*(texts for texts, _ in columns.values()), strict=True), schema)
+    inferred = with_inferred_types(rows, list(columns))
+    assert inferred.dtypes == [(name, kind) for name, (_, kind) in columns.items()]
+    assert tuples(inferred)[0] == (True, 0, 1.0, day(60), "1", "1", None)
+
+
 def test_lenient_reading_skips_bad_lines_even_when_only_counting(spark, tmp_path):
     names = STANDARD_COLUMNS[::-1]
     good = roll_line(voter("É\N{REPLACEMENT CHARACTER}"), names).encode()
@@ -205,8 +222,14 @@ def test_lenient_reading_skips_bad_lines_even_when_only_counting(spark, tmp_path
 def test_lenient_reading_refuses_files_whose_headers_differ(spark, tmp_path):
     (tmp_path / "a.txt").write_text(GOOD)
     (tmp_path / "b.txt").write_text(roll_text([voter("V")], STANDARD_COLUMNS[::-1]))
-    with pytest.raises(PySparkException, match="different headers"):
-        read_lenient(spark, str(tmp_path)).collect()
+    with pytest.raises(ValueError, match="different headers"):
+        read_lenient(spark, str(tmp_path))
+
+
+def test_another_header_inside_a_file_is_just_a_malformed_line(spark, tmp_path):
+    (tmp_path / "a.txt").write_text("\N{BYTE ORDER MARK}" + GOOD)
+    (tmp_path / "b.txt").write_text(GOOD + roll_text([], STANDARD_COLUMNS[::-1]) + GOOD)
+    assert read_lenient(spark, str(tmp_path)).count() == 3
 
 
 def test_lenient_reading_needs_a_header(spark, tmp_path):

@@ -96,12 +96,10 @@ def test_a_straggler_disproves_a_registration(spark, work):
 
 
 @pytest.mark.parametrize("job", [refresh_changes, refresh_current])
-def test_a_refresh_that_stopped_before_its_record_is_redone(spark, work_dir, monkeypatch, job):
-    def table_in_a_new_run():
-        work = WorkFolder(spark, work_dir)
-        return work.changes if job is refresh_changes else work.current
-
-    table = table_in_a_new_run()
+def test_a_refresh_that_stopped_before_its_record_is_redone(
+    spark, work, monkeypatch, start_new_run, job
+):
+    table = work.changes if job is refresh_changes else work.current
     job(wanderer(spark, 1, 2), table)
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         patch.setattr(Table, "complete", stop)
@@ -109,7 +107,7 @@ def test_a_refresh_that_stopped_before_its_record_is_redone(spark, work_dir, mon
     assert tuples(table.read(), "precinct_abbrv") == [("P2",)]
     (leftover,) = table.unused_folders()
 
-    table = table_in_a_new_run()
+    start_new_run()
     assert job(wanderer(spark, 1, 2, 3), table)
     assert tuples(table.read(), "precinct_abbrv").count(("P3",)) == 1
     assert leftover in table.unused_folders()

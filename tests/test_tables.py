@@ -74,12 +74,13 @@ def test_a_writer_that_was_overtaken_fails(spark, tmp_path):
     assert tuples(table.read()) == [(1,)]
 
 
-def test_only_the_writer_of_a_leftover_discards_it(spark, tmp_path):
+def test_only_leftovers_of_the_same_run_are_discarded(spark, tmp_path, start_new_run):
     (tmp_path / "notes").mkdir()
-    Table(spark, str(tmp_path)).replace(numbers(spark, 1))
+    table = Table(spark, str(tmp_path))
+    table.replace(numbers(spark, 1))
     (earlier_write,) = tmp_path.glob("write_id=*")
 
-    table = Table(spark, str(tmp_path))
+    start_new_run()
     for value in (2, 3):
         table.replace(numbers(spark, value))
     table.discard_leftovers()
@@ -88,6 +89,15 @@ def test_only_the_writer_of_a_leftover_discards_it(spark, tmp_path):
     assert tuples(table.read()) == [(3,)]
 
 
+def test_a_table_is_read_in_its_own_layout_and_not_extended_in_another(spark, tmp_path):
+    rows = literal_rows(spark, [(1, "")], "n int, code string")
+    Table(spark, str(tmp_path), partition_by=("code",)).put(rows, "a")
+    unpartitioned = Table(spark, str(tmp_path))
+    with pytest.raises(ValueError, match="partitioned by"):
+        unpartitioned.put(rows, "b")
+    assert tuples(unpartitioned.read()) == [(1, "")]
+
+
 def test_a_replaced_partition_of_a_write_that_is_still_in_use_is_unused(spark, tmp_path):
     table = Table(spark, str(tmp_path), partition_by=("n",))
     table.put_partitions(numbers(spark, 1, 2).withColumn("value", F.lit("old")), [], {})
