@@ -1,5 +1,7 @@
 """Every query that SQL can state returns what DuckDB does."""
 
+from pathlib import Path
+
 import pytest
 
 from rollbook.queries.directory import all_queries, sql_of
@@ -56,3 +58,8 @@ def test_report_is_sorted_with_nulls_last(spark, awkward_dir, name):
 @pytest.mark.parametrize("name", sorted(all_queries().keys() - STATED.keys()))
 def test_other_queries_give_no_rows_for_empty_tables(spark, empty_dir, name):
     assert all_queries()[name](spark, empty_dir).collect() == []
+
+
+def test_the_guide_lists_every_query():
+    guide = (Path(__file__).parent.parent / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert [name for name in all_queries() if f"| `{name}` |" not in guide] == []
