@@ -49,7 +49,7 @@ def stable_areas(history: DataFrame, calendar: Calendar) -> DataFrame:
     formed.
     """
     precinct = F.struct(*LOCATION)
-    least_precinct = F.min(precinct).over(Window.partitionBy("delta_date", *_RESIDENCE))
+    least_precinct = F.min(precinct).over(Window.partitionBy(*_RESIDENCE, "delta_date"))
     links = (
         _residences(history, calendar)
         .unsettled(_RESIDENCE)

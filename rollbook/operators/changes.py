@@ -11,7 +11,7 @@ narrow columns, and only the few rows that changed are then fetched at full widt
 import datetime
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.core.joins import join_sparse
@@ -21,7 +21,7 @@ from rollbook.functions.text import street_name
 from rollbook.functions.voters import is_active
 from rollbook.operators.calendar import Calendar
 from rollbook.operators.snapshots import eligible
-from rollbook.operators.timelines import Timelines, is_listed
+from rollbook.operators.timelines import Timelines, is_listed, same_voter_and_date
 from rollbook.schema import CHANGE_FLAGS, LOCATION, MOVE_FLAGS
 
 PAIR_KEY = ("delta_date", "ncid")
@@ -118,7 +118,7 @@ def _changes_per_row() -> dict[str, Column]:
     """
 
     def total(rows: Column, *within: str) -> Column:
-        return F.sum(rows).over(Window.partitionBy(*PAIR_KEY, *within))
+        return F.sum(rows).over(same_voter_and_date(*within))
 
     def in_other_precincts(rows: Column) -> Column:
         return total(rows) - total(rows, "precinct_abbrv")
@@ -164,7 +164,7 @@ def precinct_diff(new: DataFrame, old: DataFrame) -> DataFrame:
 def precinct_diff_history(history: DataFrame, calendar: Calendar) -> DataFrame:
     """The `precinct_diff` of every date, as `delta_date`, against the preceding snapshot."""
     has_precinct = F.col("precinct_abbrv").isNotNull()
-    placed = F.sum(F.when(has_precinct, F.col("old_rows"))).over(Window.partitionBy(*PAIR_KEY))
+    placed = F.sum(F.when(has_precinct, F.col("old_rows"))).over(same_voter_and_date())
     is_unmatched = F.col("ncid").isNull() | (F.col("old_total") == 0)
     copies = F.when(is_unmatched, 1).when(has_precinct, placed - F.col("old_rows"))
     key = [*PAIR_KEY, "precinct_abbrv"]

@@ -11,7 +11,13 @@ from rollbook.functions.text import door_address, is_blank
 from rollbook.graphs.communities import communities
 from rollbook.operators.calendar import Calendar
 from rollbook.operators.snapshots import eligible, with_standing
-from rollbook.operators.timelines import Timelines, is_listed, some_pair_differs, was_listed
+from rollbook.operators.timelines import (
+    Timelines,
+    is_listed,
+    same_voter_and_date,
+    some_pair_differs,
+    was_listed,
+)
 from rollbook.schema import LOCATION
 
 
@@ -31,7 +37,7 @@ def departures(history: DataFrame, calendar: Calendar) -> DataFrame:
     """Voters who stopped being eligible, with each place where they were and the `reason`."""
 
     def nowhere(condition: Column) -> Column:
-        return ~F.bool_or(condition).over(Window.partitionBy("delta_date", "ncid"))
+        return ~F.bool_or(condition).over(same_voter_and_date())
 
     reason = first_that_applies(
         {
@@ -66,12 +72,12 @@ def moves_within_precincts(history: DataFrame, calendar: Calendar) -> DataFrame:
     """
     voter = ["ncid", *LOCATION]
     housed = _located(history).where(~is_blank("res_street_address"))
-    return (
-        Timelines.of(housed.withColumn("address", door_address()), calendar, [*voter, "address"])
-        .steps(voter)
-        .where(~was_listed() & (F.col("old_total") > 0))
-        .select("delta_date", *voter, "address")
+    doors = Timelines.of(
+        housed.withColumn("address", door_address()), calendar, [*voter, "address"]
     )
+    new_at_door = doors.steps().where(~was_listed()).select("delta_date", *voter, "address")
+    new_in_precinct = doors.headcounts(voter).steps().where(~was_listed())
+    return new_at_door.join(new_in_precinct, ["delta_date", *voter], "left_anti")
 
 
 def county_flows(history: DataFrame, calendar: Calendar) -> DataFrame:

@@ -15,7 +15,7 @@ than the states it is listed in.
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from rollbook.core.scratch import materialize
@@ -161,6 +161,11 @@ def is_listed() -> Column:
     return F.col("new_rows") > 0
 
 
+def same_voter_and_date(*within: str) -> WindowSpec:
+    """The window of a voter's steps in one comparison. The id comes first, since it sorts best."""
+    return Window.partitionBy("ncid", "delta_date", *within)
+
+
 def key_is_on_both_dates() -> Column:
     """Whether a step's key has rows, in any state, on the older and on the newer date."""
     return (F.col("old_total") > 0) & (F.col("new_total") > 0)

@@ -29,6 +29,13 @@ from rollbook.functions.paths import STAND_IN_PREFIX, folder_value, needs_stand_
 # The letter keeps Spark from taking an id for a number.
 _WRITE_PREFIX = "write_id=w"
 
+# On local and mounted disks, Hadoop would put a checksum file beside each of the many small files.
+# Parquet pages carry checksums of their own, which are verified on reading.
+_WRITE_OPTIONS = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
 
 @dataclass(frozen=True)
 class Completion:
@@ -106,7 +113,8 @@ class Table:
         if self.sort_by:
             rows = spread_in_order(rows, self.partition_by, self.sort_by)
         path = files.new_folder(self.root, _WRITE_PREFIX)
-        rows.write.partitionBy(*self.partition_by).parquet(path, compression=self.compression)
+        writer = rows.write.options(**_WRITE_OPTIONS).partitionBy(*self.partition_by)
+        writer.parquet(path, compression=self.compression)
         return path.removeprefix(f"{self.root}/")
 
     def partitions_of(self, folder: str) -> dict[str, str]:
@@ -125,7 +133,8 @@ class Table:
             return literal_rows(self.spark, [], schema)
         texts = self._text_partitions(schema)
         stored = StructType([*schema, *(StructField(f"_exact_{n}", StringType()) for n in texts)])
-        rows = self.spark.read.schema(stored).option("basePath", self.root).parquet(*paths)
+        options = {"basePath": self.root, "parquet.page.verify-checksum.enabled": "true"}
+        rows = self.spark.read.schema(stored).options(**options).parquet(*paths)
         for name in texts:
             # Only folder names are consulted here. Without stand-ins the column stays prunable.
             if not rows.where(column(name).startswith(STAND_IN_PREFIX)).isEmpty():
