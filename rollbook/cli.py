@@ -64,7 +64,10 @@ def _diff(spark: SparkSession, arguments: Arguments) -> None:
 def _extract(spark: SparkSession, arguments: Arguments) -> None:
     """Write an area's current voters as CSV or, with --date, its changes of that date."""
     work = WorkFolder(spark, arguments.work_dir)
-    table = work.changes.read([str(arguments.date)]) if arguments.date else work.current.read()
+    if arguments.date:
+        table = work.changes.read([str(arguments.date)], county_id=arguments.county)
+    else:
+        table = work.current.read(county_id=arguments.county)
     rows = extracts.extract(
         table, arguments.county, arguments.precinct, arguments.columns, arguments.date
     )
@@ -78,9 +81,9 @@ def _export(spark: SparkSession, arguments: Arguments) -> None:
 
 
 def _compact(spark: SparkSession, arguments: Arguments) -> None:
-    """Copy the change table into a few files per date."""
+    """Rewrite the change table as a few files per date. Later refreshes keep it that way."""
     changes = WorkFolder(spark, arguments.work_dir).changes
-    _print_rows(compact_changes(changes, arguments.out).orderBy("delta_date"))
+    _print_rows(compact_changes(changes, changes.root).orderBy("delta_date"))
 
 
 def _counties(spark: SparkSession, arguments: Arguments) -> None:
@@ -100,7 +103,7 @@ def _parties(spark: SparkSession, arguments: Arguments) -> None:
 
 def _change_days(spark: SparkSession, arguments: Arguments) -> None:
     """Count a county's or a precinct's changes by date."""
-    changes = WorkFolder(spark, arguments.work_dir).changes.read()
+    changes = WorkFolder(spark, arguments.work_dir).changes.read(county_id=arguments.county)
     if arguments.precinct:
         _print_rows(reports.precinct_change_days(changes, arguments.county, arguments.precinct))
     else:
@@ -123,7 +126,9 @@ def _query(spark: SparkSession, arguments: Arguments) -> None:
 
 
 def _current(spark: SparkSession, arguments: Arguments) -> DataFrame:
-    return WorkFolder(spark, arguments.work_dir).current.read()
+    """The current table, or just the county that the command names."""
+    table = WorkFolder(spark, arguments.work_dir).current
+    return table.read(county_id=arguments.county) if "county" in arguments else table.read()
 
 
 def _print_record(record: object) -> None:
@@ -166,7 +171,7 @@ def _parser() -> argparse.ArgumentParser:
     command("diff", _diff, "old", "new", "out")
     extract = command("extract", _extract, "work_dir", "out")
     command("export", _export, "work_dir", "out")
-    command("compact", _compact, "work_dir", "out")
+    command("compact", _compact, "work_dir")
     command("counties", _counties, "work_dir")
     precincts = command("precincts", _precincts, "work_dir")
     command("parties", _parties, "work_dir")

@@ -21,9 +21,9 @@ def compact_changes(
 ) -> DataFrame:
     """Publish the rows of `source` under `target_root` in the change table's compact layout.
 
-    The new files become the table only if every date has as many rows as before. It takes over the
-    source's record of finished dates, so later refreshes can go on from it. Returns per
-    `delta_date` its rows (`freq`), its `precincts` and its `files_after`.
+    `target_root` may be the source's own. The new files become the table only if every date has as
+    many rows as before. It takes over the source's record of finished dates, so later refreshes go
+    on from it. Returns per `delta_date` its rows (`freq`), its `precincts` and its `files_after`.
     """
     target = Table(source.spark, target_root, ("delta_date",), compression="zstd")
     finished_dates, before = source.completion().notes, target.completion()

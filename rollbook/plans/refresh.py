@@ -22,6 +22,9 @@ logger = logging.getLogger(__name__)
 
 STREET_ORDER = ("street_name", "ncid")
 
+# A backlog is worked off in steps of this many dates, and a stop loses at most one step.
+DATES_PER_STEP = 16
+
 Sizes = Mapping[datetime.date, int]
 
 
@@ -29,22 +32,30 @@ def change_table(spark: SparkSession, root: str, compact: bool = False) -> Table
     """The change table, in street order: a folder per date, county and precinct.
 
     The `compact` layout has folders only per date, and keeps precincts together by sorting. It
-    suits tables that are rewritten often or whose precincts are small.
+    suits tables that are rewritten often or whose precincts are small. A compact table stays so.
     """
-    if compact:
+    if compact or _is_compact(spark, root):
         return Table(spark, root, ("delta_date",), (*LOCATION, *STREET_ORDER))
     return Table(spark, root, ("delta_date", *LOCATION), STREET_ORDER)
 
 
 def current_table(spark: SparkSession, root: str, compact: bool = False) -> Table:
     """The current table, in street order: a folder per county and precinct, unless `compact`."""
-    if compact:
+    if compact or _is_compact(spark, root):
         return Table(spark, root, (), (*LOCATION, *STREET_ORDER))
     return Table(spark, root, LOCATION, STREET_ORDER)
 
 
+def _is_compact(spark: SparkSession, root: str) -> bool:
+    done = Table(spark, root).completion()
+    return done.version > 0 and "precinct_abbrv" not in done.partition_by
+
+
 def refresh_changes(
-    history: DataFrame, table: Table, sizes: Sizes | None = None
+    history: DataFrame,
+    table: Table,
+    sizes: Sizes | None = None,
+    dates_per_step: int = DATES_PER_STEP,
 ) -> list[datetime.date]:
     """Bring the change table in line with the history, and return the dates that were computed.
 
@@ -62,14 +73,19 @@ def refresh_changes(
     done = table.completion()
     if done.version > 0 and done.notes == wanted:
         return []
-    finished = {date for date, inputs in wanted.items() if done.notes.get(date) == inputs}
-    missing = [date for date in calendar.dates[1:] if str(date) not in finished]
-    with scratch_scope(table.spark):
-        # Sorting reads its input twice, which must not mean two scans of the history.
-        changes = materialize(delta_history(history, calendar, missing))
-        table.put_partitions(changes, keep=finished, notes=wanted)
+
+    held = {date: inputs for date, inputs in done.notes.items() if date in wanted}
+    missing = [date for date in calendar.dates[1:] if held.get(str(date)) != wanted[str(date)]]
+    for start in range(0, max(len(missing), 1), dates_per_step):
+        dates = missing[start : start + dates_per_step]
+        computed = {date: wanted[date] for date in map(str, dates)}
+        held |= computed
+        with scratch_scope(table.spark):
+            # Sorting reads its input twice, which must not mean two scans of the history.
+            changes = materialize(delta_history(history, calendar, dates))
+            table.put_partitions(changes, keep=held.keys() - computed.keys(), notes=held)
     table.discard_leftovers()
-    logger.info("Computed the changes of %d dates and kept %d", len(missing), len(finished))
+    logger.info("Computed the changes of %d of %d dates", len(missing), len(wanted))
     return missing
 
 

@@ -26,8 +26,3 @@ def all_queries() -> dict[str, Query]:
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
     }
-
-
-def sql_of(query: Query) -> str | None:
-    """The SQL that states what a query returns, if SQL can."""
-    return getattr(inspect.getmodule(query), f"{query.__name__.upper()}_SQL", None)

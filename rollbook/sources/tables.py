@@ -22,7 +22,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from rollbook.core import files
 from rollbook.core.ordering import spread_in_order
-from rollbook.core.rows import literal_rows
+from rollbook.core.rows import literal_rows, where_equal
 from rollbook.functions.columns import column
 from rollbook.functions.paths import STAND_IN_PREFIX, folder_value, needs_stand_in
 
@@ -79,15 +79,20 @@ class Table:
         """Whether any write has been completed."""
         return self.completion().version > 0
 
-    def read(self, parts: Iterable[str] | None = None) -> DataFrame:
-        """The table, or only the named parts, which spares listing the folders of the others."""
+    def read(self, parts: Iterable[str] | None = None, **numbers: int) -> DataFrame:
+        """The table, or only the named `parts`, or only rows whose columns hold the `numbers`.
+
+        Spark lists all folders before it prunes any. A choice made here spares that listing, if it
+        falls on the parts or on the partition column just below them.
+        """
         done = self.completion()
         if done.version == 0:
             raise FileNotFoundError(f"No completed table at {self.root}")
-        names = done.parts.keys() if parts is None else done.parts.keys() & set(parts)
-        folders = [done.parts[name] for name in sorted(names)]
         as_written = Table(self.spark, self.root, tuple(done.partition_by))
-        return as_written.scan(folders, StructType.fromJson({"fields": done.fields}))
+        names = done.parts.keys() if parts is None else done.parts.keys() & set(parts)
+        folders = (as_written._narrowed(done.parts[name], numbers) for name in sorted(names))
+        rows = as_written.scan(filter(None, folders), StructType.fromJson({"fields": done.fields}))
+        return where_equal(rows, **numbers)
 
     def replace(self, rows: DataFrame, part: str = "all", notes: Mapping | None = None) -> None:
         """Make `rows` the whole table."""
@@ -175,5 +180,13 @@ class Table:
         for folder in self.unused_folders():
             files.remove_if_own(self.spark, folder)
 
+    def _narrowed(self, folder: str, numbers: Mapping[str, int]) -> str | None:
+        """The folder, or its one subfolder that the numbers allow; None if it has no such one."""
+        next_level = next(iter(self.partition_by[folder.count("/") :]), None)
+        if next_level not in numbers:
+            return folder
+        subfolder = f"{folder}/{next_level}={numbers[next_level]:d}"
+        return subfolder if files.any_match(self.spark, f"{self.root}/{subfolder}") else None
+
     def _text_partitions(self, schema: StructType) -> list[str]:
         return [name for name in self.partition_by if schema[name].dataType == StringType()]

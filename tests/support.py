@@ -2,6 +2,7 @@
 
 import contextlib
 import datetime
+import inspect
 import io
 import re
 import zipfile
@@ -127,6 +128,11 @@ def table_rows(data_dir, name):
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 
 
+def sql_of(query):
+    """The SQL beside a query that states what it returns, if SQL can."""
+    return getattr(inspect.getmodule(query), f"{query.__name__.upper()}_SQL", None)
+
+
 def run_sql(data_dir, sql):
     """The column names and rows of a DuckDB statement over a folder of input tables."""
     with duckdb.connect() as connection:

@@ -71,11 +71,22 @@ def test_export_writes_a_folder_per_county(work_dir, tmp_path):
     assert {path.parent.name for path in tmp_path.glob("out/*/*.csv")} == {"county=1"}
 
 
-def test_compact_reports_each_date(work_dir, tmp_path, capsys):
-    main(["compact", work_dir, f"{tmp_path}/out"])
-    report = json.loads(capsys.readouterr().out)
+def test_a_compacted_table_stays_compact(spark, tmp_path, capsys):
+    work = str(tmp_path)
+    for on in (1, 2):
+        deliver(work, day(on), str(on), zipped(roll_text([voter(f"V{on}")])))
+    main(["refresh", work])
+    main(["compact", work])
+    report = json.loads(capsys.readouterr().out.splitlines()[-1])
     assert report == {"delta_date": "2024-01-02", "freq": 1, "precincts": 1, "files_after": 1}
 
+    deliver(work, day(3), "3", zipped(roll_text([voter("V3")])))
+    main(["refresh", work])
+    main(["change-days", work, "--county", "1"])
+    days = [json.loads(line)["delta_day"] for line in capsys.readouterr().out.splitlines()[1:]]
+    assert days == ["2024-01-02", "2024-01-03"]
+    assert not list(tmp_path.glob("changes/**/county_id=*"))
+
 
 def test_refresh_of_other_archives_into_compact_tables(spark, tmp_path, capsys):
     text = roll_text([voter("V", county_desc="ŁĄKA")])

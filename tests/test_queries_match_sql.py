@@ -4,8 +4,8 @@ from pathlib import Path
 
 import pytest
 
-from rollbook.queries.directory import all_queries, sql_of
-from tests.support import assert_matches_sql, run_sql, tuples
+from rollbook.queries.directory import all_queries
+from tests.support import assert_matches_sql, run_sql, sql_of, tuples
 
 STATED = {name: query for name, query in all_queries().items() if sql_of(query)}
 

@@ -129,6 +129,25 @@ def test_a_writer_leaves_none_of_its_own_stopped_or_replaced_files(spark, work,
     assert table.unused_folders() == []
 
 
+def test_a_stopped_backlog_keeps_the_steps_that_it_finished(spark, work, monkeypatch):
+    history, complete = wanderer(spark, 1, 2, 3, 4), Table.complete
+
+    def stop_in_second_step(table, after, *record):
+        return stop() if after.version == 1 else complete(table, after, *record)
+
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(Table, "complete", stop_in_second_step)
+        refresh_changes(history, work.changes, dates_per_step=2)
+    assert refresh_changes(history, work.changes, dates_per_step=2) == [day(4)]
+    assert_equals_full_rebuild(work.changes, history)
+
+
+def test_a_withdrawn_snapshot_takes_its_changes_with_it(spark, work):
+    refresh_changes(wanderer(spark, 1, 2, 3), work.changes)
+    assert refresh_changes(wanderer(spark, 1, 2), work.changes) == []
+    assert_equals_full_rebuild(work.changes, wanderer(spark, 1, 2))
+
+
 def test_a_refresh_that_fails_in_its_tasks_leaves_the_table_as_it_was(spark, work):
     refresh_current(wanderer(spark, 1), work.current)
     failing = wanderer(spark, 1, 2).withColumn("zip_code", F.raise_error("stop").cast("string"))

@@ -105,3 +105,24 @@ def test_a_replaced_partition_of_a_write_that_is_still_in_use_is_unused(spark, t
     table.put_partitions(numbers(spark, 2).withColumn("value", F.lit("new")), ["1"], {})
     assert sorted(tuples(table.read())) == [(1, "old"), (2, "new")]
     assert table.unused_folders() == [str(replaced)]
+
+
+@pytest.mark.parametrize("partition_by", [(), ("n",), ("n", "code"), ("code", "n")])
+def test_one_number_can_be_read_in_any_layout(spark, tmp_path, partition_by):
+    rows = [(1, "a", 1), (1, "b", 2), (-1, "a", 3), (None, "a", 4)]
+    table = Table(spark, str(tmp_path), partition_by)
+    table.replace(literal_rows(spark, rows, "n int, code string, value int"))
+    for number in (1, -1, 7):
+        assert sorted(tuples(table.read(n=number))) == [row for row in rows if row[0] == number]
+
+
+def test_reading_one_number_does_not_list_the_folders_of_others(spark, tmp_path):
+    table = Table(spark, str(tmp_path), partition_by=("n",))
+    table.replace(literal_rows(spark, [(1, 1), (2, 2)], "n int, value int"))
+    # Spark fails on a file at the wrong depth as soon as it has listed it.
+    (other,) = tmp_path.glob("*/n=2")
+    (other / "deeper=1").mkdir()
+    (other / "deeper=1" / "stray.parquet").write_text("stray")
+    assert tuples(table.read(n=1)) == [(1, 1)]
+    with pytest.raises(Exception, match="CONFLICTING_PARTITION"):
+        table.read()
