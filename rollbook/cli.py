@@ -10,6 +10,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollbook.core import files
 from rollbook.functions.voters import CODE_LISTS, DIMENSIONS
 from rollbook.operators import extracts, reports
 from rollbook.plans.compaction import compact_changes
@@ -31,8 +32,11 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig()
     logging.getLogger("rollbook").setLevel(logging.INFO)
     try:
-        arguments.run(build_session(arguments.master, dict(arguments.conf)), arguments)
-    except (ValueError, FileNotFoundError) as error:
+        spark = build_session(arguments.master, dict(arguments.conf))
+        if "out" in arguments and files.exists(spark, arguments.out):
+            raise FileExistsError(f"{arguments.out} exists already")
+        arguments.run(spark, arguments)
+    except (ValueError, FileNotFoundError, FileExistsError) as error:
         parser.exit(1, f"{parser.prog}: {error}\n")
 
 

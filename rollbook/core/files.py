@@ -21,10 +21,16 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toUri().toASCIIString()
 
 
-def any_match(spark: SparkSession, pattern: str) -> bool:
-    """Whether any file or folder matches a glob pattern."""
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
+    system, location = _locate(spark, path)
+    return system.exists(location)
+
+
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob pattern."""
     system, location = _locate(spark, pattern)
-    return bool(system.globStatus(location))
+    return [entry.getPath().toString() for entry in system.globStatus(location) or ()]
 
 
 def list_folders(spark: SparkSession, folder: str) -> list[str]:
@@ -62,7 +68,7 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
     finally:
         stream.close()
     if system.exists(location) or not system.rename(draft, location):
-        raise FileExistsError(path)
+        raise FileExistsError(f"{path} exists already")
 
 
 def new_folder(parent: str, prefix: str) -> str:

@@ -8,6 +8,7 @@ from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rollbook.core import files
 from rollbook.core.scratch import materialize, scratch_scope
 from rollbook.operators.calendar import Calendar, on_date, snapshot_sizes
 from rollbook.operators.changes import delta_history
@@ -148,18 +149,21 @@ def refresh(
     Folders without a date or an ETag are skipped, and so are downloads of an unchanged version. A
     snapshot with a rejected archive is held back whole, because the voters of the missing volume
     would all seem to leave and then to register anew. It is taken up once the archive is mended.
+    A snapshot that has been staged stays in the history when its download is cleared away.
 
     `packing` names the archives' member and its encoding. For `compact`, see `change_table`.
     """
     work = WorkFolder(spark, work_dir, packing, compact)
-    versions = usable_downloads(read_etags(spark, work.downloads)).where("changed")
-    dates = [row.snapshot_date for row in versions.select("snapshot_date").collect()]
-    archives = delivered_files(spark, work.downloads, ".zip", map(str, dates))
-    archives_read = work.staging.stage(archives)
+    if not files.exists(spark, work.downloads):
+        raise FileNotFoundError(f"No download folder at {work.downloads}")
+    versions = usable_downloads(read_etags(spark, work.downloads))
+    is_changed = dict(map(tuple, versions.select("snapshot_date", "changed").collect()))
+    folders = [str(date) for date in is_changed if is_changed[date]]
+    archives_read = work.staging.stage(delivered_files(spark, work.downloads, ".zip", folders))
 
     staged, damaged = work.staging.snapshots()
-    sizes = {date: staged[date] for date in dates if date in staged}
-    held_back = [date for date in damaged if date in dates]
+    sizes = {date: rows for date, rows in staged.items() if is_changed.get(date, True)}
+    held_back = [date for date in damaged if is_changed.get(date)]
     for date in held_back:
         logger.warning("Holding back %s, which has a rejected archive", date)
 

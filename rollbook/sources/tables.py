@@ -186,7 +186,7 @@ class Table:
         if next_level not in numbers:
             return folder
         subfolder = f"{folder}/{next_level}={numbers[next_level]:d}"
-        return subfolder if files.any_match(self.spark, f"{self.root}/{subfolder}") else None
+        return subfolder if files.exists(self.spark, f"{self.root}/{subfolder}") else None
 
     def _text_partitions(self, schema: StructType) -> list[str]:
         return [name for name in self.partition_by if schema[name].dataType == StringType()]

@@ -61,6 +61,12 @@ def test_a_bad_request_is_a_message_and_not_a_traceback(work_dir, tmp_path, caps
     assert "Unknown columns ['age']" in capsys.readouterr().err
 
 
+def test_an_existing_output_folder_is_refused(work_dir, tmp_path, capsys):
+    with pytest.raises(SystemExit):
+        main(["export", work_dir, str(tmp_path)])
+    assert "exists already" in capsys.readouterr().err
+
+
 def test_query_by_name(spark, small_dir, tmp_path):
     main(["query", "snapshot_pairs", small_dir, f"{tmp_path}/out"])
     assert spark.read.parquet(f"{tmp_path}/out").columns == ["snapshot_date", "previous_date"]

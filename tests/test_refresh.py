@@ -212,6 +212,32 @@ def test_a_snapshot_is_held_back_until_its_rejected_archive_is_mended(spark, wor
     assert tuples(work.changes.read(), "ncid") == [("c",)]
 
 
+def test_a_staged_snapshot_outlasts_its_download(spark, work, work_dir):
+    deliver(work_dir, day(1), "A", archive("a"))
+    deliver(work_dir, day(2), "B", archive("a", "b"))
+    refresh(spark, work_dir)
+    for path in Path(work.downloads).glob("*/*"):
+        path.unlink()
+    deliver(work_dir, day(3), "C", archive("b", "c"))
+    assert refresh(spark, work_dir) == RefreshReport(1, [], [day(3)], True)
+    assert sorted(tuples(work.changes.read(), "ncid")) == [("b",), ("c",)]
+
+
+def test_a_late_download_of_the_same_version_takes_the_place_of_the_later(spark, work, work_dir):
+    deliver(work_dir, day(1), "A", archive("a"))
+    deliver(work_dir, day(3), "B", archive("b"))
+    refresh(spark, work_dir)
+    deliver(work_dir, day(2), "B", archive("b"))
+    assert refresh(spark, work_dir) == RefreshReport(1, [], [day(2)], True)
+    assert tuples(work.changes.read(), "delta_date", "ncid") == [(day(2), "b")]
+
+
+def test_a_wrong_work_folder_is_an_error_and_gets_no_empty_tables(spark, work_dir):
+    with pytest.raises(FileNotFoundError, match="downloads"):
+        refresh(spark, work_dir)
+    assert not Path(work_dir).exists()
+
+
 def test_a_snapshot_of_headers_only_empties_the_roll(spark, work, work_dir):
     deliver(work_dir, day(1), "A", archive("a"))
     deliver(work_dir, day(2), "B", archive())
