@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.core.scratch import materialize
@@ -28,6 +28,17 @@ def join_null_safe(
     return left.join(right.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
 
 
+def with_group_totals(rows: DataFrame, keys: Sequence[str], /, **aggregates: Column) -> DataFrame:
+    """Add aggregates of each row's group, as a window would, but for groups of any size.
+
+    The totals are stored before they are joined back. Spark then broadcasts them if they measure
+    small, and otherwise splits hot keys, which it does not do directly behind an aggregation. The
+    rows are scanned twice.
+    """
+    totals = rows.groupBy(*keys).agg(*(value.alias(name) for name, value in aggregates.items()))
+    return join_null_safe(rows, materialize(totals), keys)
+
+
 def join_sparse(
     rows: DataFrame, wanted: DataFrame, keys: Sequence[str], filtered_keys: range = FILTERED_KEYS
 ) -> DataFrame:

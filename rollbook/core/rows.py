@@ -20,7 +20,7 @@ def literal_rows(spark: SparkSession, rows: Iterable[tuple], schema: str | Struc
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
-def where_equal(rows: DataFrame, **values: object) -> DataFrame:
+def where_equal(rows: DataFrame, /, **values: object) -> DataFrame:
     """Keep rows whose columns equal the given values. None means that any value will do."""
     wanted = {name: value for name, value in values.items() if value is not None}
     return rows.where(all_of(column(name) == F.lit(value) for name, value in wanted.items()))

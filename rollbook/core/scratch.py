@@ -45,7 +45,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into a scratch table and return a scan of it.
 
     This cuts the lineage like a checkpoint. In addition, later steps read only the columns they
-    use, and Spark chooses their joins by the table's measured size.
+    use, and Spark chooses their joins by the table's measured size and can split their hot keys.
     """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark, 'step')}/rows"

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rollbook.core.joins import with_group_totals
 from rollbook.core.scratch import materialize
 
 
@@ -26,10 +27,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     labels = steps.pop() if steps else links.toDF("node", "leader")
     while steps:
         labels = materialize(_relabelled(steps.pop(), "leader", labels))
-    components = labels.groupBy("leader").agg(
-        F.min("node").alias("least"), F.count("*").alias("size")
-    )
-    return labels.join(components, "leader").drop("leader")
+    components = with_group_totals(labels, ["leader"], least=F.min("node"), size=F.count("*"))
+    return components.drop("leader")
 
 
 def label_components(nodes: DataFrame, node: Column, links: DataFrame) -> DataFrame:

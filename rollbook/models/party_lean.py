@@ -5,7 +5,9 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rollbook.core.joins import with_group_totals
 from rollbook.core.scratch import materialize
+from rollbook.functions.columns import all_of
 from rollbook.functions.text import door_address
 from rollbook.functions.voters import UNAFFILIATED, is_eligible
 from rollbook.models import classifier
@@ -79,17 +81,15 @@ def _main_parties(cases: DataFrame) -> list[str]:
 
 def _with_leans(cases: DataFrame) -> DataFrame:
     """Add each circle's lean, from -1 to 1. A voter's own party never counts towards their own."""
-    own_vote = F.when(~F.col("held_out"), 2 * F.col("label").cast("int") - 1)
-    voters = cases.withColumn("vote", F.zeroifnull(own_vote))
     vote = F.col("vote")
-    tallies = F.sum(vote).alias("margin"), F.sum(F.abs(vote)).alias("votes")
-
-    featured = voters
+    own_vote = F.when(~F.col("held_out"), 2 * F.col("label").cast("int") - 1)
+    cases = cases.withColumn("vote", F.zeroifnull(own_vote))
     for name, (circle, undecided) in _CIRCLES.items():
+        is_in_circle = all_of(F.col(key).isNotNull() for key in circle)
         lean = (F.col("margin") - vote) / (F.col("votes") - F.abs(vote) + undecided)
-        featured = (
-            featured.join(voters.groupBy(*circle).agg(*tallies), list(circle), "left")
-            .withColumn(name, F.zeroifnull(lean))
+        cases = (
+            with_group_totals(cases, circle, margin=F.sum(vote), votes=F.sum(F.abs(vote)))
+            .withColumn(name, F.when(is_in_circle, lean).otherwise(0))
             .drop("margin", "votes")
         )
-    return featured.drop("vote", "address")
+    return cases.drop("vote", "address")

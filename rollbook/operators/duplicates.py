@@ -86,7 +86,7 @@ def duplicate_clusters(snapshot: DataFrame) -> DataFrame:
     among the spellings that share a key with it, which connects the same ids in linear space.
     """
     members = _members(snapshot)
-    spellings = members.groupBy(*_SPELLING).agg(F.min("ncid").alias("a"))
+    spellings = materialize(members.groupBy(*_SPELLING).agg(F.min("ncid").alias("a")))
     within = members.join(spellings, _SPELLING).select("a", F.col("ncid").alias("b"))
     least_sharing = F.min("a").over(Window.partitionBy("key", "block"))
     between = _with_edit_keys(spellings).select("a", least_sharing.alias("b"))
@@ -112,7 +112,7 @@ def _members(snapshot: DataFrame) -> DataFrame:
         .where(F.col("block.value").isNotNull())
         .withColumn("block_hash", F.xxhash64("block"))
     )
-    shared = members.groupBy("block_hash").count().where(F.col("count") > 1)
+    shared = materialize(members.groupBy("block_hash").count().where(F.col("count") > 1))
     return materialize(members.join(shared, "block_hash").select(*_SPELLING, "ncid").distinct())
 
 

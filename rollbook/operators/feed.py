@@ -47,21 +47,16 @@ def _voters_with_other_rows(rows: DataFrame, calendar: Calendar, names: Sequence
     """The entries of voters whose distinct rows differ, with their `versions` on both dates."""
     digest = row_digest(names)
     versions = Timelines.of(rows.withColumns(digest), calendar, ["ncid", *digest])
-    one_sided = versions.steps().where(was_listed() != is_listed())
-    # Nearly every voter has one version on either date, so only other numbers are passed on.
-    unusual = versions.headcounts(["ncid"]).steps().where("old_rows != 1 OR new_rows != 1")
+    differing = versions.steps().where(was_listed() != is_listed()).select(*PAIR_KEY).distinct()
 
-    before, after = (F.coalesce(F.max(side), F.lit(1)) for side in ("old_rows", "new_rows"))
+    # Nearly every voter has one version on either date, so only other numbers are joined.
+    before, after = F.col("old_rows"), F.col("new_rows")
+    unusual = versions.headcounts(["ncid"]).steps().where((before != 1) | (after != 1))
     action = first_that_applies({"insert": before == 0, "delete": after == 0}, otherwise="update")
     return (
-        one_sided.select(*PAIR_KEY, F.lit(True).alias("differs"))
-        .unionByName(unusual, allowMissingColumns=True)
-        .groupBy(*PAIR_KEY)
-        .agg(
-            F.when(F.bool_or("differs"), action).alias("action"),
-            (before + after).alias("versions"),
-        )
-        .where(F.col("action").isNotNull())
+        differing.join(unusual, list(PAIR_KEY), "left")
+        .fillna(1)
+        .select(*PAIR_KEY, action.alias("action"), (before + after).alias("versions"))
     )
 
 

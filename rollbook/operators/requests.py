@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rollbook.core.scratch import materialize
 from rollbook.functions.columns import all_of, first_that_applies, is_true
 from rollbook.functions.dates import iso_date
 from rollbook.functions.text import non_empty
@@ -99,7 +100,7 @@ def audience_sizes(checked: DataFrame, cells: DataFrame) -> DataFrame:
     Both counts are null for a refused request.
     """
     questions = _questions(checked)
-    sizes = (
+    sizes = materialize(
         _cells_asked_about(questions, cells)
         .groupBy("question")
         .agg(

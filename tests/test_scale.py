@@ -6,15 +6,16 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from rollbook.core.joins import join_sparse, with_group_totals
 from rollbook.core.ordering import number_rows
-from rollbook.operators.changes import delta_history
+from rollbook.operators.changes import delta_history, snapshot_delta
 from rollbook.operators.snapshots import current_roll
 from rollbook.plans.refresh import WorkFolder, refresh_changes, refresh_current
 from rollbook.queries import changes, deliveries, movement, newcomers
 from rollbook.queries.inputs import dated_history
 from rollbook.schema import LOCATION
 from rollbook.sources.tables import Table
-from tests.support import bag, plan_of, tuples
+from tests.support import bag, day, plan_of, tuples
 
 
 @pytest.mark.parametrize(
@@ -57,6 +58,44 @@ def test_each_line_is_parsed_once(spark, small_dir, query):
     assert plan_of(query(spark, small_dir)).count("from_csv(") == 1
 
 
+@pytest.fixture
+def as_if_large(spark):
+    """A session in which small data is too large to broadcast, and can count as skewed."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    session.conf.set("spark.sql.shuffle.partitions", "32")
+    return session
+
+
+def roll_with_a_hot_id(spark, rows=30_000):
+    number = F.col("id")
+    return spark.range(0, rows, 1, 8).select(
+        F.lit(day(1)).alias("snapshot_date"),
+        F.when(number % 3 == 0, "HOT").otherwise(number.cast("string")).alias("ncid"),
+        F.lit(1).alias("county_id"),
+        F.lit("01").alias("precinct_abbrv"),
+        F.lit("A").alias("status_cd"),
+        F.lit("U").alias("race_code"),
+        F.sha2(number.cast("string"), 256).alias("res_street_address"),
+    )
+
+
+JOINS = {
+    "two snapshots": lambda roll: snapshot_delta(roll, roll),
+    "sparse": lambda roll: join_sparse(roll, roll.select("ncid").distinct(), ["ncid"]),
+    "group totals": lambda roll: with_group_totals(roll, ["ncid"], rows=F.count("*")),
+}
+
+
+@pytest.mark.parametrize("join", JOINS)
+def test_a_hot_id_is_split_among_the_tasks_of_a_join(as_if_large, join):
+    joined = JOINS[join](roll_with_a_hot_id(as_if_large))
+    joined.collect()
+    assert "skew=true" in plan_of(joined)
+
+
 def failing_once(frame):
     """The same rows, from tasks whose first attempt dies after it has handed on all of them."""
 
