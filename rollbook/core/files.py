@@ -33,19 +33,18 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return [entry.getPath().toString() for entry in system.globStatus(location) or ()]
 
 
-def list_folders(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names of the folders in a folder; none if it is missing."""
-    return sorted(e.getPath().getName() for e in _entries(spark, folder) if e.isDirectory())
-
-
-def list_files(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names of the files in a folder; none if it is missing."""
-    return sorted(e.getPath().getName() for e in _entries(spark, folder) if e.isFile())
+def last_matching(spark: SparkSession, pattern: str) -> str | None:
+    """The last in name order of the paths that match a glob pattern, if any does."""
+    system, location = _locate(spark, pattern)
+    entries = system.globStatus(location)
+    return entries[len(entries) - 1].getPath().toString() if entries else None
 
 
-def _entries(spark: SparkSession, folder: str) -> list[JavaObject]:
+def list_folders(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names of the folders in a folder; none if it is missing."""
     system, location = _locate(spark, folder)
-    return list(system.listStatus(location)) if system.exists(location) else []
+    entries = system.listStatus(location) if system.exists(location) else ()
+    return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -68,12 +68,10 @@ class Table:
 
     def completion(self) -> Completion:
         """The newest record; version 0 if no write has been completed."""
-        names = files.list_files(self.spark, f"{self.root}/_completed")
-        newest = max((name for name in names if name.endswith(".json")), default=None)
+        newest = files.last_matching(self.spark, f"{self.root}/_completed/*.json")
         if newest is None:
             return Completion()
-        text = files.read_text(self.spark, f"{self.root}/_completed/{newest}")
-        return Completion(**json.loads(text))
+        return Completion(**json.loads(files.read_text(self.spark, newest)))
 
     def exists(self) -> bool:
         """Whether any write has been completed."""

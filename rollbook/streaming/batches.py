@@ -1,11 +1,17 @@
 """What the streaming jobs share."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from rollbook.core.scratch import scratch_scope
+from rollbook.sources.tables import Table
+
+# So many batches are gathered into one part, which keeps a table's folders and files few.
+BATCHES_PER_PART = 100
+
+_BATCH_PREFIX = "batch-"
 
 
 def for_each_batch(
@@ -15,12 +21,28 @@ def for_each_batch(
 
     def apply_and_clean_up(batch: DataFrame, batch_id: int) -> None:
         with scratch_scope(batch.sparkSession):
-            apply(batch, f"batch-{batch_id}")
+            apply(batch, f"{_BATCH_PREFIX}{batch_id}")
 
     writer = stream.writeStream.option("checkpointLocation", f"{root}/_stream")
     return writer.foreachBatch(apply_and_clean_up)
 
 
+def put_batch(table: Table, rows: DataFrame, name: str, notes: Mapping | None = None) -> None:
+    """Like `Table.put`, but now and then also rewrite the earlier batches as one part.
+
+    Only the current batch can be replayed, so only it has to stay a part of its own.
+    """
+    table.put(rows, name, notes)
+    done = table.completion()
+    earlier = [part for part in done.parts if part.startswith(_BATCH_PREFIX) and part != name]
+    if len(earlier) >= BATCHES_PER_PART:
+        gathered = table.read(earlier).hint("rebalance", *table.partition_by)
+        parts = {part: folder for part, folder in done.parts.items() if part not in earlier}
+        parts[f"before-{name}"] = table.write(gathered)
+        table.complete(done, gathered.schema, parts, done.notes)
+        table.discard_leftovers()
+
+
 def run_available(writer: DataStreamWriter) -> None:
     """Process all that has arrived and then stop, as a scheduled job would."""
     writer.trigger(availableNow=True).start().awaitTermination()

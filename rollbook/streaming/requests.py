@@ -7,7 +7,7 @@ from rollbook.core.scratch import materialize
 from rollbook.operators.reports import demographic_cells
 from rollbook.operators.requests import audience_sizes, check_stats_requests
 from rollbook.sources.tables import Table
-from rollbook.streaming.batches import for_each_batch
+from rollbook.streaming.batches import for_each_batch, put_batch
 
 
 def answer_requests(requests: DataFrame, current: DataFrame, answers: Table) -> DataStreamWriter:
@@ -20,6 +20,6 @@ def answer_requests(requests: DataFrame, current: DataFrame, answers: Table) ->
 
     def apply(batch: DataFrame, name: str) -> None:
         # The batch is used twice, and must pass through the state store only once.
-        answers.put(audience_sizes(materialize(batch), cells), name)
+        put_batch(answers, audience_sizes(materialize(batch), cells), name)
 
     return for_each_batch(check_stats_requests(requests), answers.root, apply)

@@ -11,7 +11,7 @@ from rollbook.operators.calendar import newest_date, on_date, snapshot_sizes
 from rollbook.operators.snapshots import as_current, eligible
 from rollbook.plans.refresh import refresh_changes
 from rollbook.sources.tables import Table
-from rollbook.streaming.batches import for_each_batch
+from rollbook.streaming.batches import for_each_batch, put_batch
 
 
 def maintain_changes(rows: DataFrame, history: Table, changes: Table) -> DataStreamWriter:
@@ -27,7 +27,7 @@ def maintain_changes(rows: DataFrame, history: Table, changes: Table) -> DataStr
         counts = Counter(stored.notes)
         if name not in stored.parts:
             counts.update({str(date): size for date, size in snapshot_sizes(batch).items()})
-            history.put(batch, name, notes=counts)
+            put_batch(history, batch, name, notes=counts)
         sizes = {datetime.date.fromisoformat(date): size for date, size in counts.items()}
         refresh_changes(history.read(), changes, sizes)
 
@@ -41,9 +41,11 @@ def maintain_current(rows: DataFrame, current: Table) -> DataStreamWriter:
         date = newest_date(batch)
         held = current.completion().notes.get("snapshot_date", "")
         offered = "" if date is None else str(date)
-        if offered >= held:
-            publish = current.put if offered == held else current.replace
-            publish(as_current(on_date(batch, date)), name, {"snapshot_date": offered})
+        newest_rows, notes = as_current(on_date(batch, date)), {"snapshot_date": offered}
+        if offered == held:
+            put_batch(current, newest_rows, name, notes)
+        elif offered > held:
+            current.replace(newest_rows, name, notes)
             current.discard_leftovers()
 
     return for_each_batch(rows, current.root, apply)
@@ -59,7 +61,7 @@ def maintain_first_seen(rows: DataFrame, sightings: Table, counts: Table) -> Dat
     def apply(batch: DataFrame, name: str) -> None:
         if name not in sightings.completion().parts:
             known = sightings.read() if sightings.exists() else None
-            sightings.put(_earlier_sightings(batch, known), name)
+            put_batch(sightings, _earlier_sightings(batch, known), name)
         if name in counts.completion().parts:
             return
         entries = F.array(
