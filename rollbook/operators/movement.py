@@ -27,7 +27,7 @@ def _located(history: DataFrame) -> DataFrame:
 
 
 def _unsettled_listings(history: DataFrame, calendar: Calendar) -> DataFrame:
-    """The steps, by place and standing, of voters for whom either is not simply the same."""
+    """The steps in which a voter does not simply keep one place and one standing."""
     rows = with_standing(history.where(F.col("ncid").isNotNull()))
     listings = Timelines.of(rows, calendar, ["ncid", *LOCATION, "active", "eligible"])
     return listings.unsettled(["ncid"])
@@ -72,9 +72,8 @@ def moves_within_precincts(history: DataFrame, calendar: Calendar) -> DataFrame:
     """
     voter = ["ncid", *LOCATION]
     housed = _located(history).where(~is_blank("res_street_address"))
-    doors = Timelines.of(
-        housed.withColumn("address", door_address()), calendar, [*voter, "address"]
-    )
+    rows = housed.withColumn("address", door_address())
+    doors = Timelines.of(rows, calendar, [*voter, "address"])
     new_at_door = doors.steps().where(~was_listed()).select("delta_date", *voter, "address")
     new_in_precinct = doors.headcounts(voter).steps().where(~was_listed())
     return new_at_door.join(new_in_precinct, ["delta_date", *voter], "left_anti")

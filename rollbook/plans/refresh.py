@@ -63,15 +63,16 @@ def refresh_changes(
     The table records for each date, even one without changes, which snapshot it was compared with
     and how many rows the two had. A date is computed when that no longer holds: it is new, its
     write never finished, a snapshot arrived late just before it, or stragglers joined either side.
+    Dates up to the history's first are left as they are, so old snapshots may be expired.
+
     `sizes` names the snapshots and their row counts, for callers who know them without a scan.
     """
     sizes = snapshot_sizes(history) if sizes is None else sizes
     calendar = Calendar.from_dates(sizes)
-    wanted = {
-        str(new): {"previous_date": str(old), "previous_rows": sizes[old], "rows": sizes[new]}
-        for old, new in pairwise(calendar.dates)
-    }
     done = table.completion()
+    first = str(calendar.first or datetime.date.max)
+    expired = {date: inputs for date, inputs in done.notes.items() if date <= first}
+    wanted = expired | _comparisons(sizes)
     if done.version > 0 and done.notes == wanted:
         return []
 
@@ -90,6 +91,14 @@ def refresh_changes(
     return missing
 
 
+def _comparisons(sizes: Sizes) -> dict[str, dict]:
+    """What each date's changes have to be computed from, in the form of the table's notes."""
+    return {
+        str(new): {"previous_date": str(old), "previous_rows": sizes[old], "rows": sizes[new]}
+        for old, new in pairwise(sorted(sizes))
+    }
+
+
 def finished_pairs(table: Table) -> list[tuple[datetime.date, datetime.date]]:
     """The older and the newer date of each comparison that the change table holds."""
     parse = datetime.date.fromisoformat

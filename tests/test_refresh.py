@@ -142,6 +142,13 @@ def test_a_stopped_backlog_keeps_the_steps_that_it_finished(spark, work, monkeyp
     assert_equals_full_rebuild(work.changes, history)
 
 
+def test_changes_outlast_the_snapshots_they_were_computed_from(spark, work):
+    refresh_changes(wanderer(spark, 1, 2, 3), work.changes)
+    assert refresh_changes(wanderer(spark, 3, 4), work.changes) == [day(4)]
+    assert refresh_changes(wanderer(spark), work.changes) == []
+    assert_equals_full_rebuild(work.changes, wanderer(spark, 1, 2, 3, 4))
+
+
 def test_a_withdrawn_snapshot_takes_its_changes_with_it(spark, work):
     refresh_changes(wanderer(spark, 1, 2, 3), work.changes)
     assert refresh_changes(wanderer(spark, 1, 2), work.changes) == []
