@@ -70,6 +70,19 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(f"{path} exists already")
 
 
+def without_checksum_files(spark: SparkSession) -> dict[str, str]:
+    """Write options that keep Hadoop from doubling the number of files on local and mounted disks.
+
+    There are none if the session has chosen its own file system for those.
+    """
+    if spark._jsc.hadoopConfiguration().get("fs.file.impl"):
+        return {}
+    return {
+        "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+        "fs.file.impl.disable.cache": "true",
+    }
+
+
 def new_folder(parent: str, prefix: str) -> str:
     """The path for a folder of a new, random name under `parent`, which belongs to this run."""
     path = f"{parent}/{prefix}{uuid.uuid4().hex}"

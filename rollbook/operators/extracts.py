@@ -84,16 +84,17 @@ def extract_lines(table: DataFrame, requests: DataFrame, scope: Sequence[str]) -
     # A row lies in its precinct and in the whole county, so it meets no request for another place.
     areas = F.array(_area(F.col("precinct_abbrv")), _area(F.lit(None).cast("string")))
     key = [*scope, "_area"]
-    chosen = F.transform("_places", lambda place: F.element_at("_fields", place))
+    texts = F.array(*(column(name).cast("string") for name in offered))
+    chosen = F.transform("_places", lambda place: F.element_at("_texts", place))
     return (
         table.withColumn("_area", F.explode(areas))
         .join(asked, key, "left_semi")
         # Many requests may ask for one place, so its rows are dealt out before they multiply.
         .repartition(task_count(table.sparkSession))
-        .select(*key, F.array(*map(csv_field, offered)).alias("_fields"))
+        .select(*key, texts.alias("_texts"))
         .join(asked, key)
-        .withColumn("_chosen", chosen)
-        .select("request_id", csv_line(F.col("_chosen")).alias("csv_line"))
+        .withColumn("_fields", F.transform(chosen, csv_field))
+        .select("request_id", csv_line(F.col("_fields")).alias("csv_line"))
     )
 
 

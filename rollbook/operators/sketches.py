@@ -107,6 +107,7 @@ def crowded_addresses(history: DataFrame, share: float = 0.001) -> DataFrame:
     merged = f"approx_top_k_estimate(approx_top_k_combine(summary, {counters}), {most_doors})"
     door = F.split("item", " ", limit=2)
     return (
+        # One group for all. Unlike a global aggregate, that merges nothing for an empty history.
         summaries.groupBy(F.col("merge_group") >= 0)
         .agg(F.expr(merged).alias("doors"), F.sum("rows").alias("rows"))
         .select("rows", F.inline("doors"))

@@ -7,17 +7,17 @@ _SPLITS_PER_CORE = 10
 
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One input table, which may be a single file or a folder."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
-
-
-def load_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every line of every snapshot, with its `snapshot_date`.
+    """One input table, which may be a single file or a folder.
 
-    The table is not partitioned, but a snapshot's rows lie together. With Spark's default of one
-    split per core, a single task would read the whole of it. So unless the session has its own
-    setting, it is made to cut files finer.
+    The tables are not partitioned, but a date's rows lie together. With Spark's default of one
+    split per core, a single task would read a whole snapshot. So unless the session has a setting
+    of its own, it is made to cut files finer.
     """
     if spark.conf.get(_LEAST_SPLITS, None) is None:
         spark.conf.set(_LEAST_SPLITS, _SPLITS_PER_CORE * spark.sparkContext.defaultParallelism)
+    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+
+
+def load_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every line of every snapshot, with its `snapshot_date`."""
     return load(spark, data_dir, "voter_snapshots")

@@ -29,13 +29,6 @@ from rollbook.functions.paths import STAND_IN_PREFIX, folder_value, needs_stand_
 # The letter keeps Spark from taking an id for a number.
 _WRITE_PREFIX = "write_id=w"
 
-# On local and mounted disks, Hadoop would put a checksum file beside each of the many small files.
-# Parquet pages carry checksums of their own, which are verified on reading.
-_WRITE_OPTIONS = {
-    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-    "fs.file.impl.disable.cache": "true",
-}
-
 
 @dataclass(frozen=True)
 class Completion:
@@ -116,8 +109,9 @@ class Table:
         if self.sort_by:
             rows = spread_in_order(rows, self.partition_by, self.sort_by)
         path = files.new_folder(self.root, _WRITE_PREFIX)
-        writer = rows.write.options(**_WRITE_OPTIONS).partitionBy(*self.partition_by)
-        writer.parquet(path, compression=self.compression)
+        # Parquet pages carry checksums of their own, which `scan` verifies.
+        writer = rows.write.options(**files.without_checksum_files(self.spark))
+        writer.partitionBy(*self.partition_by).parquet(path, compression=self.compression)
         return path.removeprefix(f"{self.root}/")
 
     def partitions_of(self, folder: str) -> dict[str, str]:

@@ -126,3 +126,13 @@ def test_reading_one_number_does_not_list_the_folders_of_others(spark, tmp_path)
     assert tuples(table.read(n=1)) == [(1, 1)]
     with pytest.raises(Exception, match="CONFLICTING_PARTITION"):
         table.read()
+
+
+def test_a_damaged_page_fails_the_read(spark, tmp_path):
+    table = Table(spark, str(tmp_path), compression="uncompressed")
+    table.replace(literal_rows(spark, [("intact",)], "text string"))
+    # The damage is made up for this test.
+    (path,) = tmp_path.rglob("*.parquet")
+    path.write_bytes(path.read_bytes().replace(b"intact", b"broken", 1))
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        table.read().collect()
