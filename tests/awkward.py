@@ -76,11 +76,22 @@ VALUES = {
     ],
 }
 
+# Values that mean something in a path, a glob or a CSV file.
+HOSTILE_VALUES = VALUES | {
+    "county_id": [1, 1, 2, 0, 10**18 - 1, 1 - 10**18, None],
+    "precinct_abbrv": [
+        *("01", "01", "1", "..", "_x", ".h", "*", "{a,b}", "[1]", "a:b", "%", "+1", "a#?\\"),
+        *("a\tb", "P\r", '"', "\xa0", "null", "__HIVE_DEFAULT_PARTITION__", "x" * 300),
+    ],
+    "res_street_address": ["1 A\nB  ", "\t", "#1 X  ", "  1  B  ", '1 "Q", ST  ', None],
+    "zip_code": ["\\", "#", "\\N", '""', " x ", None],
+}
+
 
-def write_tables(folder, dates, seed=7):
+def write_tables(folder, dates, seed=7, values=VALUES):
     """Write all input tables, with a snapshot on each of `dates`, and return the folder."""
     chance = random.Random(seed)
-    history = _history(chance, dates)
+    history = _history(chance, dates, values)
     snapshots = {date: [row for row in history if row["snapshot_date"] == date] for date in dates}
     requests = 120 if dates else 0
     tables = {
@@ -102,14 +113,13 @@ def _table(rows, **types):
     return pa.Table.from_pylist(records, pa.schema(types))
 
 
-def _history(chance, dates):
+def _history(chance, dates, values):
     def edited(row, edits):
-        return row | {
-            name: chance.choice(VALUES[name]) for name in chance.sample(list(VALUES), edits)
-        }
+        names = chance.sample(list(values), edits)
+        return row | {name: chance.choice(values[name]) for name in names}
 
     ids = [f"V{number}" for number in range(60)] + ["v1", "V1 "] + [None] * 4 + ["OFTEN"] * 30
-    people = [edited({"ncid": ncid}, len(VALUES)) for ncid in ids]
+    people = [edited({"ncid": ncid}, len(values)) for ncid in ids]
     history, rows = [], []
     for index, date in enumerate(dates):
         if index != 2:

@@ -52,6 +52,12 @@ def awkward_dir(tmp_path_factory):
     return awkward.write_tables(tmp_path_factory.mktemp("awkward"), awkward.DATES)
 
 
+@pytest.fixture(scope="session")
+def hostile_dir(tmp_path_factory):
+    folder = tmp_path_factory.mktemp("hostile")
+    return awkward.write_tables(folder, awkward.DATES, values=awkward.HOSTILE_VALUES)
+
+
 @pytest.fixture(scope="session")
 def many_dates_dir(tmp_path_factory):
     return awkward.write_tables(tmp_path_factory.mktemp("many_dates"), awkward.MANY_DATES)

@@ -67,6 +67,14 @@ def test_an_existing_output_folder_is_refused(work_dir, tmp_path, capsys):
     assert "exists already" in capsys.readouterr().err
 
 
+def test_diff_prints_its_control_totals(spark, tmp_path, capsys):
+    (tmp_path / "old.txt").write_text(roll_text([voter("V")]))
+    (tmp_path / "new.txt").write_text(roll_text([voter("V"), voter("new")]))
+    main(["diff", *(str(tmp_path / name) for name in ("old.txt", "new.txt", "out"))])
+    assert json.loads(capsys.readouterr().out) == {"old_rows": 1, "new_rows": 2, "changed_rows": 1}
+    assert len(list(tmp_path.glob("out/*.csv"))) == 1
+
+
 def test_query_by_name(spark, small_dir, tmp_path):
     main(["query", "snapshot_pairs", small_dir, f"{tmp_path}/out"])
     assert spark.read.parquet(f"{tmp_path}/out").columns == ["snapshot_date", "previous_date"]

@@ -20,6 +20,14 @@ SORTED = (
     "precinct_stats",
 )
 
+THROUGH_FILES = (
+    "refresh_changes",
+    "street_order",
+    "extract_current",
+    "export_county_rolls",
+    "newcomer_walk_lists",
+)
+
 ACROSS_DATES = (
     "delta_history",
     "precinct_diff",
@@ -49,6 +57,11 @@ def test_query_matches_sql_over_a_long_history(spark, many_dates_dir, name):
     assert_matches_sql(STATED[name](spark, many_dates_dir), many_dates_dir, sql_of(STATED[name]))
 
 
+@pytest.mark.parametrize("name", THROUGH_FILES)
+def test_query_matches_sql_whatever_the_values_mean_in_a_path(spark, hostile_dir, name):
+    assert_matches_sql(STATED[name](spark, hostile_dir), hostile_dir, sql_of(STATED[name]))
+
+
 @pytest.mark.parametrize("name", SORTED)
 def test_report_is_sorted_with_nulls_last(spark, awkward_dir, name):
     _, expected = run_sql(awkward_dir, sql_of(STATED[name]))

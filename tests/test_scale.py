@@ -1,13 +1,15 @@
 """What has to hold for the jobs to carry over to a cluster: sound plans and safe retries."""
 
 import re
+from unittest.mock import Mock
 
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from rollbook.core.joins import join_sparse, with_group_totals
-from rollbook.core.ordering import number_rows
+from rollbook.core.ordering import number_rows, spread_in_order
+from rollbook.core.scratch import scratch_folder
 from rollbook.operators.changes import delta_history, snapshot_delta
 from rollbook.operators.snapshots import current_roll
 from rollbook.plans.refresh import WorkFolder, refresh_changes, refresh_current
@@ -121,3 +123,21 @@ def test_retried_tasks_leave_no_gaps_in_row_numbers(spark):
     numbered = number_rows(failing_once(ties), [], ["value"])
     expected = [(place + 1, place // 1000) for place in range(3000)]
     assert sorted(tuples(numbered, "position", "value")) == expected
+
+
+def test_a_lost_shuffle_is_recomputed_into_the_same_partitions(spark):
+    ties = spark.range(0, 3000, 1, 8).withColumn("street", F.lit("same"))
+    placed = spread_in_order(ties, [], ["street"]).select("id", F.spark_partition_id())
+    before = placed.collect()
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert bag(placed.collect()) == bag(before)
+    assert len({partition for _, partition in before}) > 1
+
+
+def test_a_cluster_without_a_shared_folder_gets_no_local_one():
+    cluster = Mock(**{"conf.get.return_value": None})
+    cluster.sparkContext = Mock(master="yarn", **{"getCheckpointDir.return_value": None})
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_folder(cluster, "step")
+    cluster.sparkContext.setCheckpointDir.assert_not_called()
