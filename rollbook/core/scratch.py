@@ -41,13 +41,13 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             files.remove_if_own(spark, folder)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into a scratch table and return a scan of it.
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute `rows` once into a scratch table, and scan that in their own session or in `spark`.
 
     This cuts the lineage like a checkpoint. In addition, later steps read only the columns they
     use, and Spark chooses their joins by the table's measured size and can split their hot keys.
     """
-    spark = rows.sparkSession
+    spark = spark or rows.sparkSession
     path = f"{scratch_folder(spark, 'step')}/rows"
     rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -19,7 +19,8 @@ def answer_requests(requests: DataFrame, current: DataFrame, answers: Table) ->
     cells = materialize(demographic_cells(current))
 
     def apply(batch: DataFrame, name: str) -> None:
-        # The batch is used twice, and must pass through the state store only once.
-        put_batch(answers, audience_sizes(materialize(batch), cells), name)
+        # The batch is used twice, and must pass through the state store only once. It is read back
+        # in the table's session, since the stream's own would not split the hot keys of a join.
+        put_batch(answers, audience_sizes(materialize(batch, answers.spark), cells), name)
 
     return for_each_batch(check_stats_requests(requests), answers.root, apply)
