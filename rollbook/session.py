@@ -34,6 +34,11 @@ LOCAL_SETTINGS = {
     "spark.driver.extraJavaOptions": "-Djdk.lang.Process.launchMechanism=vfork -XX:+UseParallelGC",
 }
 
+# In an unpartitioned history, a date's rows lie together. With Spark's default of one split per
+# core, a single task would read a whole snapshot.
+_LEAST_SPLITS = "spark.sql.files.minPartitionNum"
+_SPLITS_PER_CORE = 10
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -44,4 +49,7 @@ def build_session(
         builder = builder.master(master)
         if master.startswith("local") and sys.platform == "linux":
             builder = builder.config(map=LOCAL_SETTINGS)
-    return builder.config(map=dict(settings or {})).getOrCreate()
+    spark = builder.config(map=dict(settings or {})).getOrCreate()
+    if spark.conf.get(_LEAST_SPLITS, None) is None:
+        spark.conf.set(_LEAST_SPLITS, _SPLITS_PER_CORE * spark.sparkContext.defaultParallelism)
+    return spark
