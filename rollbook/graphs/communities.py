@@ -1,157 +1,158 @@
-"""Regions of a weighted graph, found by maximising modularity.
+"""Regions of a weighted graph, found by maximising modularity with joins and aggregates.
 
-Spark cuts the graph into blocks of a bounded number of links, and tasks group the nodes of their
-blocks by the Louvain method. If there is more than one block, Spark then works out what each node
-would gain by moving, and a task places the least settled ones anew, again within the bound. Regions
-are merged in the same way, and this is repeated until nothing gains any more.
+As in the Louvain method (Blondel and others, 2008), single nodes move to the neighbouring region
+that gains most, and then whole regions do, which merges them. Here all of them propose at once.
+Proposals are ranked by their gain, and one is carried out if it would still gain when every
+higher-ranked one that could harm it were carried out too. So each step raises modularity, and the
+best proposal always passes.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rollbook.core.ordering import number_rows, task_count
+from rollbook.core.ordering import number_rows
 from rollbook.core.scratch import materialize
-from rollbook.graphs import louvain
 from rollbook.graphs.components import label_components
 
-# A task holds at most this many links, plus those of one node.
-LINKS_PER_TASK = 2_000_000
+# A move that would raise modularity by less than this is not made.
+LEAST_GAIN = 9e-7
 
-# The search ends when no step gains more than this. It lies above the gain that tasks ask for, so
-# rounding cannot leave a step that Spark waits for and no task takes.
-TOLERANCE = 9e-7
 
-_REGIONS_SCHEMA = "node long, region long"
-
-
-def communities(edges: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
+def communities(edges: DataFrame) -> DataFrame:
     """Each node `name` of a graph (`a`, `b`, `weight`) with its `strength` and `region`.
 
     Every region is connected, and neither moving one node nor merging two regions gains.
     """
     nodes, links = _numbered(edges)
-    total, last_node = nodes.agg(F.sum("strength"), F.zeroifnull(F.max("node"))).first()
-    regions = (
-        links.withColumn("block", F.floor(F.col("node") / links_per_task))
-        .repartition(task_count(links.sparkSession), "block")
-        .groupBy("block")
-        .applyInPandas(lambda block: louvain.find_regions(block, total), _REGIONS_SCHEMA)
-    )
-    if last_node >= links_per_task:
-        regions = _settled(materialize(links), materialize(regions), total, links_per_task)
-    return nodes.join(regions, "node").select("name", "strength", "region")
+    total = nodes.agg(F.sum("strength")).first()[0] or 1
+    regions = _singletons(nodes)
+    while True:
+        regions, _ = _settle(links, regions, total)
+        merged, has_merged = _settle(*_contracted(links, regions), total)
+        if has_merged:
+            targets = merged.select("node", "region").toDF("region", "target")
+            regions = _moved(regions, targets, "region")
+        elif (pieces := _split_apart(links, regions)) is not None:
+            regions = pieces
+        else:
+            return nodes.join(regions.drop("strength"), "node").select("name", "strength", "region")
 
 
 def _numbered(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The nodes with a number each, and the edges as links between those in both directions.
-
-    A node is numbered by the place of its first link, so a range of numbers bounds its links.
-    """
+    """The nodes with a number each, and the edges as links between those in both directions."""
     directions = F.array(
         F.struct(F.col("a").alias("name"), F.col("b").alias("other")),
         F.struct(F.col("b").alias("name"), F.col("a").alias("other")),
     )
-    named = number_rows(edges.select(F.inline(directions), "weight"), [], ["name", "other"])
-    nodes = materialize(
-        named.groupBy("name").agg(
-            F.min("position").alias("node"), F.sum("weight").alias("strength")
-        )
-    )
+    named = materialize(edges).select(F.inline(directions), "weight")
+    strengths = named.groupBy("name").agg(F.sum("weight").alias("strength"))
+    numbered = number_rows(strengths, [], ["name"])
+    nodes = materialize(numbered.select("name", F.col("position").alias("node"), "strength"))
     neighbours = nodes.select("name", "node").toDF("other", "neighbour")
     links = named.join(nodes, "name").join(neighbours, "other")
-    return nodes, links.select("node", "strength", "neighbour", "weight")
+    return nodes, materialize(links.select("node", "neighbour", "weight"))
 
 
-def _settled(links: DataFrame, regions: DataFrame, total: int, links_per_task: int) -> DataFrame:
-    """Improve `regions` until they are connected and no move or merge gains. Each step gains."""
-    is_connected = True
-    while True:
-        moves = _gainful_moves(links, regions, total, links_per_task)
-        if moves is not None:
-            regions = _moved(regions, moves, "node")
-        merges = _gainful_moves(*_contracted(links, regions), total, links_per_task)
-        if merges is not None:
-            regions = _moved(regions, merges, "region")
-        if moves is not None or merges is not None:
-            is_connected = False
-        elif is_connected:
-            return regions
-        else:
-            regions, is_connected = _split_apart(links, regions), True
-
-
-def _gainful_moves(
-    links: DataFrame, regions: DataFrame, total: int, links_per_task: int
-) -> DataFrame | None:
-    """The new `region` of each `node` among the least settled ones; None if no move gains."""
-    placed = materialize(_with_regions(links, regions))
-    volumes = placed.groupBy("region").agg(F.sum("weight").alias("volume"))
-    placed = placed.join(volumes, "region").join(volumes.toDF("target", "target_volume"), "target")
-    gains = materialize(_best_gains(placed, total))
-    if gains.where(F.col("gain") > TOLERANCE).isEmpty():
-        return None
-
-    # Nodes that nearly gain come along, since the moves of the others may tip them. Every node has
-    # a link, so the limit drops none that would fit, and it bounds the window.
-    ranking = (F.desc("gain"), "node")
-    links_before = F.sum("links").over(Window.orderBy(*ranking)) - F.col("links")
-    least_settled = (
-        gains.orderBy(*ranking)
-        .limit(links_per_task)
-        .withColumn("fits", links_before < links_per_task)
-        .where("fits")
-    )
-    return (
-        placed.join(least_settled, "node")
-        .groupBy("fits")
-        .applyInPandas(lambda block: louvain.improve_regions(block, total), _REGIONS_SCHEMA)
-    )
+def _singletons(nodes: DataFrame) -> DataFrame:
+    return nodes.select("node", "strength", F.col("node").alias("region"))
+
 
+def _settle(links: DataFrame, regions: DataFrame, total: int) -> tuple[DataFrame, bool]:
+    """Move nodes between `regions` until none gains by it, and say whether any has moved."""
+    has_moved = False
+    while not (proposals := materialize(_proposals(links, regions, total))).isEmpty():
+        regions, has_moved = _moved(regions, _safe_moves(proposals, links, total), "node"), True
+    return regions, has_moved
 
-def _best_gains(placed: DataFrame, total: int) -> DataFrame:
-    """Each node's number of `links`, and the `gain` of its best move, which may be negative."""
-    is_loop, is_home = F.col("node") == F.col("neighbour"), F.col("region") == F.col("target")
-    home_tie = F.sum(F.when(is_home, F.col("tie")).otherwise(0)).over(Window.partitionBy("node"))
-    more_crowded = F.col("target_volume") - (F.col("volume") - F.col("strength"))
-    gain = 2 * (F.col("tie") - home_tie - F.col("strength") / total * more_crowded) / total
+
+def _proposals(links: DataFrame, regions: DataFrame, total: int) -> DataFrame:
+    """The nodes that gain by moving, each with its best `target` and that one's `pull`."""
+    volumes = regions.groupBy("region").agg(F.sum("strength").alias("volume"))
+    # A link of no weight to itself gives every node a tie to its own region.
+    ties = (
+        links.unionByName(regions.select("node", "node", F.lit(0)).toDF(*links.columns))
+        .join(regions.select("node", "region").toDF("neighbour", "target"), "neighbour")
+        .groupBy("node", "target")
+        .agg(F.sum("weight").alias("tie"))
+        .join(volumes.withColumnRenamed("region", "target"), "target")
+        .join(regions, "node")
+    )
+    is_home = F.col("target") == F.col("region")
+    others = F.col("volume") - F.when(is_home, F.col("strength")).otherwise(0)
+    above_chance = F.col("tie") - F.col("strength") / total * others
     return (
-        placed.groupBy("node", "strength", "region", "volume", "target", "target_volume")
+        ties.groupBy("node", "strength", "region")
         .agg(
-            F.sum(F.when(is_loop, 0).otherwise(F.col("weight"))).alias("tie"),
-            F.count("*").alias("links"),
+            F.max(F.struct(above_chance, "target"))["target"].alias("target"),
+            (F.max(above_chance) - F.max(F.when(is_home, above_chance))).alias("pull"),
         )
-        .withColumn("gain", F.when(~is_home, gain))
+        .where(_gains(F.col("pull"), total))
+    )
+
+
+def _safe_moves(proposals: DataFrame, links: DataFrame, total: int) -> DataFrame:
+    """The proposals that gain whichever of the higher-ranked ones are carried out as well.
+
+    A move is harmed by a neighbour that leaves its target or comes to its old region, and by any
+    node that crowds its target or makes room in its old region.
+    """
+    move = F.struct("pull", "node", "region", "target")
+    own, other = F.col("own"), F.col("other")
+    clashes = (other.region == own.target).cast("int") + (other.target == own.region).cast("int")
+    lost_ties = (
+        links.join(proposals.select("node", move.alias("own")), "node")
+        .join(proposals.select("node", move).toDF("neighbour", "other"), "neighbour")
+        .where(other > own)
         .groupBy("node")
-        .agg(F.sum("links").alias("links"), F.max("gain").alias("gain"))
+        .agg(F.sum(clashes * F.col("weight")).alias("lost_tie"))
+    )
+
+    def strength_ahead(same: str) -> Column:
+        ranking = Window.partitionBy(same).orderBy(F.desc("pull"), F.desc("node"))
+        return F.sum("strength").over(ranking) - F.col("strength")
+
+    crowding = F.col("strength") / total * (strength_ahead("target") + strength_ahead("region"))
+    return (
+        proposals.withColumn("crowding", crowding)
+        .join(lost_ties, "node", "left")
+        .where(_gains(F.col("pull") - F.zeroifnull("lost_tie") - F.col("crowding"), total))
+        .select("node", "target")
     )
 
 
+def _gains(pull: Column, total: int) -> Column:
+    return 2 * pull / total > LEAST_GAIN
+
+
+def _moved(regions: DataFrame, moves: DataFrame, by: str) -> DataFrame:
+    """Give single nodes, or whole regions, their `target` as their region."""
+    region = F.coalesce("target", "region").alias("region")
+    return materialize(regions.join(moves, by, "left").select("node", "strength", region))
+
+
 def _with_regions(links: DataFrame, regions: DataFrame) -> DataFrame:
     """Add the `region` of each link's node, and as `target` that of its neighbour."""
-    targets = regions.select("node", "region").toDF("neighbour", "target")
-    return links.join(regions, "node").join(targets, "neighbour")
+    regions = regions.select("node", "region")
+    return links.join(regions, "node").join(regions.toDF("neighbour", "target"), "neighbour")
 
 
 def _contracted(links: DataFrame, regions: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The graph with one node per region, each in a region of its own: there a move is a merge."""
-    between = materialize(
+    between = (
         _with_regions(links, regions)
+        .where(F.col("region") != F.col("target"))
         .groupBy(F.col("region").alias("node"), F.col("target").alias("neighbour"))
         .agg(F.sum("weight").alias("weight"))
-        .withColumn("strength", F.sum("weight").over(Window.partitionBy("node")))
     )
-    return between, between.select("node", F.col("node").alias("region")).distinct()
-
-
-def _moved(regions: DataFrame, moves: DataFrame, by: str) -> DataFrame:
-    """Apply moves of single nodes, or of whole regions."""
-    moved = regions.join(moves.toDF(by, "target"), by, "left")
-    return materialize(moved.select("node", F.coalesce("target", "region").alias("region")))
+    volumes = regions.groupBy("region").agg(F.sum("strength")).toDF("node", "strength")
+    return materialize(between), materialize(_singletons(volumes))
 
 
-def _split_apart(links: DataFrame, regions: DataFrame) -> DataFrame:
-    """Make each connected piece of a region a region of its own."""
+def _split_apart(links: DataFrame, regions: DataFrame) -> DataFrame | None:
+    """Each connected piece of a region as a region of its own; None if all are in one piece."""
     inner = _with_regions(links, regions).where(F.col("region") == F.col("target"))
     ends = inner.select("node", "neighbour").toDF("a", "b")
-    pieces = label_components(regions, F.col("node"), ends)
-    return materialize(pieces.select("node", F.col("least").alias("region")))
+    pieces = materialize(label_components(regions, F.col("node"), ends))
+    before, after = pieces.agg(F.count_distinct("region"), F.count_distinct("least")).first()
+    split = pieces.select("node", "strength", F.col("least").alias("region"))
+    return split if after > before else None

@@ -1,16 +1,18 @@
 import random
+import re
 from collections import Counter, defaultdict
 from itertools import combinations
 
 import pytest
 
 from rollbook.core.rows import literal_rows
+from rollbook.core.scratch import materialize
 from rollbook.graphs.communities import communities
 from rollbook.graphs.components import connected_components
 from rollbook.operators.duplicates import duplicate_clusters, duplicate_pairs
 from rollbook.queries.definitions import SNAPSHOTS
 from rollbook.queries.movement import migration_regions
-from tests.support import bag, history_of, run_sql, tuples, voter
+from tests.support import bag, history_of, plan_of, run_sql, tuples, voter
 
 MOVES_SQL = f"""
     WITH {SNAPSHOTS},
@@ -98,17 +100,32 @@ def test_migration_regions_cannot_be_improved_by_one_step(spark, request, tables
     )
 
 
-def test_regions_are_found_across_blocks(spark):
+def test_planted_regions_are_found(spark):
     chance = random.Random(2)
     edges = [
         (a, b, chance.randint(1, 3))
         for a, b in combinations(range(45), 2)
         if chance.random() < (0.6 if a % 3 == b % 3 else 0.03)
     ]
-    rows = communities(
-        literal_rows(spark, edges, "a int, b int, weight long"), links_per_task=150
-    ).collect()
+    rows = communities(literal_rows(spark, edges, "a int, b int, weight long")).collect()
     regions = {row.name: row.region for row in rows}
     assert_is_local_optimum(edges, {row.name: row.strength for row in rows}, regions)
     planted_and_found = {(node % 3, region) for node, region in regions.items()}
     assert len(planted_and_found) == len(set(regions.values())) == 3
+
+
+def test_tied_moves_settle_and_no_step_gathers_the_graph(spark, monkeypatch):
+    plans = []
+
+    def recorded(rows):
+        plans.append(plan_of(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr("rollbook.graphs.communities.materialize", recorded)
+    ring, star = [(n, (n + 1) % 12, 1) for n in range(12)], [(20, n, 1) for n in range(21, 30)]
+    edges = [*ring, *star, (40, 41, 1)]
+    rows = communities(literal_rows(spark, edges, "a int, b int, weight long")).collect()
+    strengths, regions = ({row.name: row[part] for row in rows} for part in ("strength", "region"))
+    assert_is_local_optimum(edges, strengths, regions)
+    searching = [plan for plan in plans if "region" in plan]
+    assert searching and not re.search("SinglePartition|Pandas|Arrow|Limit", "".join(searching))
