@@ -11,7 +11,7 @@ _own_folders: set[str] = set()
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system and path, so that credentials and defaults are Spark's own."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -21,6 +21,12 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toUri().toASCIIString()
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """The path with its file system and from the root, but without the escapes of a URI."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
     system, location = _locate(spark, path)
@@ -47,6 +53,28 @@ def list_folders(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
 
 
+def sizes_below(spark: SparkSession, folder: str) -> dict[str, int]:
+    """The size of every file at any depth of a folder, by its path from there."""
+    system, location = _locate(spark, folder)
+    prefix = f"{absolute(spark, folder)}/"
+    sizes, pending = {}, [location]
+    while pending:
+        for entry in system.listStatus(pending.pop()):
+            if entry.isDirectory():
+                pending.append(entry.getPath())
+            else:
+                sizes[entry.getPath().toString().removeprefix(prefix)] = entry.getLen()
+    return sizes
+
+
+def move(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file a new path, which must not exist yet."""
+    system, target = _locate(spark, new_path)
+    system.mkdirs(target.getParent())
+    if system.exists(target) or not system.rename(_locate(spark, path)[1], target):
+        raise FileExistsError(f"{path} could not be moved to {new_path}")
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     system, location = _locate(spark, path)

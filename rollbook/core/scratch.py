@@ -1,11 +1,14 @@
 """Working space in the cluster's shared checkpoint folder, where it outlives any executor."""
 
+import os
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from rollbook.core import files
 
@@ -41,16 +44,19 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             files.remove_if_own(spark, folder)
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+def materialize(
+    rows: DataFrame, spark: SparkSession | None = None, schema: StructType | None = None
+) -> DataFrame:
     """Compute `rows` once into a scratch table, and scan that in their own session or in `spark`.
 
     This cuts the lineage like a checkpoint. In addition, later steps read only the columns they
     use, and Spark chooses their joins by the table's measured size and can split their hot keys.
+    The table is read with the rows' own types unless another `schema` is given.
     """
     spark = spark or rows.sparkSession
     path = f"{scratch_folder(spark, 'step')}/rows"
     rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return spark.read.schema(schema or rows.schema).parquet(path)
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -58,7 +64,15 @@ def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="rollbook-"))
-    return context.getCheckpointDir()
+    return _single_machine_folder(spark)
+
+
+@lru_cache(maxsize=8)
+def _single_machine_folder(spark: SparkSession) -> str:
+    """A private folder that lasts as long as the application. In local mode, all tasks share it."""
+    parent = f"file:{tempfile.gettempdir()}"
+    folder = files.make_temporary_folder(spark, parent, "rollbook-")
+    os.chmod(folder.removeprefix("file:"), 0o700)
+    return folder
