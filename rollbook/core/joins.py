@@ -1,23 +1,12 @@
 """Joins in which null matches null."""
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from rollbook.core.scratch import materialize
-from rollbook.functions import bitsets
 from rollbook.functions.columns import all_of, column
 
-# A filter pays off for this many keys. Spark broadcasts fewer by itself, and the upper limit keeps
-# the filter at 4 million words of 8 bytes.
-FILTERED_KEYS = range(200_000, 24_000_000)
-
-# These let about one in fifty of the other rows through.
-_KEYS_PER_WORD = 6
-_BITS_PER_KEY = 4
-
 
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -39,38 +28,10 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], /, **aggregates: Col
     return join_null_safe(rows, materialize(totals), keys)
 
 
-def join_sparse(
-    rows: DataFrame, wanted: DataFrame, keys: Sequence[str], filtered_keys: range = FILTERED_KEYS
-) -> DataFrame:
-    """An inner `join_null_safe` for wide `rows` of which only a small share has a match.
+def join_sparse(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner `join_null_safe` for `rows` of which only a small share has a match.
 
-    `wanted` is computed and counted first. If its keys fit into a Bloom filter of bounded size,
-    most other rows are dropped at the scan instead of being shuffled. If not, this is an ordinary
-    join. The keys must have the same types on both sides.
+    `wanted` is stored first. Spark then knows its size before it shuffles any of the rows, and
+    shuffles none if it is small enough to broadcast.
     """
-    wanted = materialize(wanted)
-    count = wanted.count()
-    if count in filtered_keys:
-        rows = _probably_wanted(rows, wanted, keys, words=count // _KEYS_PER_WORD + 1)
-    return join_null_safe(rows, wanted, keys)
-
-
-def _probably_wanted(
-    rows: DataFrame, wanted: DataFrame, keys: Sequence[str], words: int
-) -> DataFrame:
-    """All rows whose key is wanted, and a few others. A key sets several bits of one word."""
-    digest = F.col("_digest")
-    places = (F.shiftright(digest, 6 * index) for index in range(_BITS_PER_KEY))
-    bits = reduce(lambda some, more: some.bitwiseOR(more), map(bitsets.bit, places))
-    word = F.pmod(F.shiftright(digest, 6 * _BITS_PER_KEY), words)
-    bloom_filter = (
-        wanted.withColumn("_digest", F.xxhash64(*keys))
-        .groupBy(word.alias("_word"))
-        .agg(F.bit_or(bits).alias("_bits"))
-    )
-    passes = (F.col("_word") == word) & (F.col("_bits").bitwiseAND(bits) == bits)
-    return (
-        rows.withColumn("_digest", F.xxhash64(*keys))
-        .join(F.broadcast(bloom_filter), passes)
-        .drop("_digest", "_word", "_bits")
-    )
+    return join_null_safe(rows, materialize(wanted), keys)

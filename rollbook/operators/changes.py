@@ -4,12 +4,13 @@ The rule is one-sided and follows SQL's nulls. A newer row gives one change row
 its key, and otherwise one for each older row of that key in another place. A null key matches
 nothing, a null place differs from nothing, and voters who left give no row.
 
-Two snapshots are compared by a join. A whole history is first reduced to `change_tallies` from its
-narrow columns, and only the few rows that changed are then fetched at full width.
+Change rows come from one left join, for two snapshots as for a whole history. Reports that only
+count them use `change_tallies`, which reads the narrow columns alone and forms no pairs.
 """
 
 import datetime
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -80,11 +81,28 @@ def snapshot_delta(new: DataFrame, old: DataFrame) -> DataFrame:
 
 
 def delta_history(
-    history: DataFrame, calendar: Calendar, dates: Sequence[datetime.date] | None = None
+    history: DataFrame, calendar: Calendar, dates: Collection[datetime.date] | None = None
 ) -> DataFrame:
-    """The `snapshot_delta` of every date, or of `dates`, against the preceding snapshot."""
-    changed = weighted_changes(history, calendar, dates).withColumn("street_name", street_name())
-    return repeat_rows(changed, F.col("_copies")).drop("_copies")
+    """The `snapshot_delta` of every date, or of `dates`, against the preceding snapshot.
+
+    With `dates`, only those snapshots and their predecessors are read.
+    """
+    pairs = [pair for pair in pairwise(calendar.dates) if dates is None or pair[1] in dates]
+    rows, date = eligible(history), F.col("snapshot_date")
+    older = rows.where(date.isin([old for old, _ in pairs]))
+    newer = rows.where(date.isin([new for _, new in pairs]))
+    changed = changed_rows(
+        newer.withColumnRenamed("snapshot_date", "delta_date"),
+        older.withColumn("delta_date", calendar.following()),
+        ("ncid", "delta_date"),
+        LOCATION,
+    )
+    return classify(changed).withColumn("street_name", street_name())
+
+
+def change_kinds(history: DataFrame, calendar: Calendar) -> DataFrame:
+    """The date, voter, place and flags of each row of `delta_history`, without its join."""
+    return repeat_rows(change_tallies(history, calendar), F.col("freq")).drop("per_row", "freq")
 
 
 def change_tallies(history: DataFrame, calendar: Calendar) -> DataFrame:
@@ -137,18 +155,11 @@ def _changes_per_row() -> dict[str, Column]:
     }
 
 
-def weighted_changes(
-    history: DataFrame, calendar: Calendar, dates: Sequence[datetime.date] | None = None
-) -> DataFrame:
-    """The newer rows that give change rows, with their flags and the number of their `_copies`.
-
-    With `dates`, only those snapshots and their predecessors are read.
-    """
-    dates = calendar.dates[1:] if dates is None else dates
-    is_wanted = F.col("delta_date").isin(*dates)
-    tallies = change_tallies(history, calendar.leading_to(dates)).where(is_wanted)
+def weighted_changes(history: DataFrame, calendar: Calendar) -> DataFrame:
+    """The newer rows that give change rows, with their flags and the number of their `_copies`."""
+    tallies = change_tallies(history, calendar)
     weights = tallies.select(*_PLACE_KEY, *CHANGE_FLAGS, F.col("per_row").alias("_copies"))
-    newer = eligible(history).withColumnRenamed("snapshot_date", "delta_date").where(is_wanted)
+    newer = eligible(history).withColumnRenamed("snapshot_date", "delta_date")
     return join_sparse(newer, weights, _PLACE_KEY)
 
 

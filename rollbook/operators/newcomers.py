@@ -13,7 +13,13 @@ from rollbook.operators.calendar import Calendar, on_date
 from rollbook.operators.changes import change_tallies, weighted_changes
 from rollbook.operators.movement import location_spells, stays
 from rollbook.operators.snapshots import as_current, eligible, with_standing
-from rollbook.operators.timelines import Timelines, is_listed, same_voter_and_date, was_listed
+from rollbook.operators.timelines import (
+    Timelines,
+    is_listed,
+    same_voter,
+    same_voter_and_date,
+    was_listed,
+)
 from rollbook.schema import LOCATION
 
 
@@ -29,7 +35,7 @@ def registration_kinds(history: DataFrame, calendar: Calendar) -> DataFrame:
         return F.bool_or(was_listed() & F.col(standing)).over(same_voter_and_date())
 
     # A voter who returns has left before, and leaving is an unsettled step.
-    first_step = F.min("delta_date").over(Window.partitionBy("ncid"))
+    first_step = F.min("delta_date").over(same_voter())
     kind = first_that_applies(
         {
             "no_key": F.col("ncid").isNull(),

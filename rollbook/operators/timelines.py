@@ -18,6 +18,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from rollbook.core.ordering import task_count
 from rollbook.core.scratch import materialize
 from rollbook.functions.columns import all_of, any_of, is_true, quotient
 from rollbook.operators.calendar import Calendar
@@ -25,6 +26,12 @@ from rollbook.operators.calendar import Calendar
 # A longer history is cut into periods of this many comparisons, so that rows stay narrow.
 MOST_STEPS = 16
 
+# A key's pairs of old and new values are formed in tiles of about this many new ones.
+STEPS_PER_TILE = 256
+
+# A null key matches nothing. This column tells its timelines apart, so that they need not meet.
+UNKEYED = "_unkeyed"
+
 
 @dataclass(frozen=True)
 class Timelines:
@@ -102,7 +109,8 @@ class Timelines:
         """Each timeline once for every comparison in which it has rows.
 
         A comparison is named by its newer date, `delta_date`, and `old_rows` and `new_rows` count
-        the rows on either side. With a `key`, `old_total` and `new_total` count all of its rows.
+        the rows on either side. With a `key`, `old_total` and `new_total` count all of its rows;
+        a timeline whose key is null counts only its own, and is marked as `UNKEYED`.
         """
         slot = F.col("_slot")
         sides = {"old_rows": F.get("counts", slot - 1), "new_rows": F.get("counts", slot)}
@@ -114,7 +122,7 @@ class Timelines:
             .withColumn("_slot", F.explode(F.lit(list(range(1, self.span + 1)))))
             .withColumns({"delta_date": delta_date, **sides})
             .where(F.col("delta_date").isNotNull() & (was_listed() | is_listed()))
-            .select("delta_date", *self.columns, *sides)
+            .select("delta_date", *self.columns, *sides, *([UNKEYED] if key else []))
         )
 
     def unsettled(self, key: Sequence[str]) -> DataFrame:
@@ -133,19 +141,37 @@ class Timelines:
 
         The other columns are the newer timeline's. Null keys and null values take no part.
         """
-        steps = materialize(self.unsettled(key).where(key_is_on_both_dates()))
-        before = steps.where(was_listed()).select("delta_date", *key, value.alias("old")).distinct()
-        after = steps.where(is_listed()).select("delta_date", *self.columns, value.alias("new"))
-        return after.join(before, ["delta_date", *key]).where(F.col("old") != F.col("new"))
+        newer_steps = F.count_if(is_listed()).over(Window.partitionBy(*key, UNKEYED, "delta_date"))
+        steps = self.unsettled(key).dropna(subset=list(key)).where(key_is_on_both_dates())
+        steps = materialize(steps.withColumn("_tiles", F.ceil(newer_steps / STEPS_PER_TILE)))
+        tile = ["delta_date", *key, "_tile"]
+        before = (
+            steps.where(was_listed())
+            .select("delta_date", *key, "_tiles", value.alias("old"))
+            .distinct()
+            .withColumn("_tile", F.explode(F.sequence(F.lit(0), F.col("_tiles") - 1)))
+        )
+        own_tile = F.pmod(F.xxhash64(*self.columns), "_tiles").alias("_tile")
+        return (
+            steps.where(is_listed())
+            .select("delta_date", *self.columns, value.alias("new"), own_tile)
+            # Few rows can make many pairs, so Spark must not size these tasks by their input.
+            .repartition(task_count(steps.sparkSession), *tile)
+            .join(before.hint("shuffle_hash"), tile)
+            .where(F.col("old") != F.col("new"))
+            .drop("_tile", "_tiles")
+        )
 
     def _with_totals(self, key: Sequence[str]) -> DataFrame:
         """Add each key's summed counts. Its timelines meet in one task, so they must be few.
 
         Partitioning by the key alone lets later windows and groupings on it do without a shuffle.
         """
-        same_key = Window.partitionBy(*key, "period")
+        unkeyed = F.when(any_of(F.col(name).isNull() for name in key), F.struct(*self.columns))
+        same_key = Window.partitionBy(*key, UNKEYED, "period")
         totals = self._per_date(lambda rows: F.sum(rows).over(same_key))
-        return self.folded.repartition(*key).withColumn("totals", totals)
+        marked = self.folded.withColumn(UNKEYED, unkeyed)
+        return marked.repartition(*key, UNKEYED).withColumn("totals", totals)
 
     def _per_date(self, measure: Callable[[Column], Column]) -> Column:
         return F.array(*(measure(F.col("counts")[slot]) for slot in range(self.span + 1)))
@@ -161,9 +187,14 @@ def is_listed() -> Column:
     return F.col("new_rows") > 0
 
 
+def same_voter(*within: str) -> WindowSpec:
+    """The window of a voter's steps. The id comes first, since it sorts best."""
+    return Window.partitionBy("ncid", UNKEYED, *within)
+
+
 def same_voter_and_date(*within: str) -> WindowSpec:
-    """The window of a voter's steps in one comparison. The id comes first, since it sorts best."""
-    return Window.partitionBy("ncid", "delta_date", *within)
+    """The window of a voter's steps in one comparison."""
+    return same_voter("delta_date", *within)
 
 
 def key_is_on_both_dates() -> Column:

@@ -7,7 +7,7 @@ from rollbook.operators.calendar import on_date
 from rollbook.operators.feed import change_feed
 from rollbook.queries.definitions import CHANGES, FLAG_VALUES, IS_CHANGE, SNAPSHOTS, STREET_NAME
 from rollbook.queries.inputs import dated_history
-from rollbook.schema import CHANGE_FLAGS, LOCATION, REQUIRED_COLUMNS, STANDARD_COLUMNS
+from rollbook.schema import CHANGE_FLAGS, REQUIRED_COLUMNS, STANDARD_COLUMNS
 
 
 def snapshot_delta(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +42,7 @@ DELTA_HISTORY_SQL = f"WITH {CHANGES} SELECT * FROM changes"
 
 def classify_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each change as a new registration, a move between counties, or a move between precincts."""
-    return delta_history(spark, data_dir).select("delta_date", "ncid", *LOCATION, *CHANGE_FLAGS)
+    return changes.change_kinds(*dated_history(spark, data_dir))
 
 
 CLASSIFY_CHANGES_SQL = f"""

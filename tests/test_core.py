@@ -51,14 +51,13 @@ def test_a_scope_removes_its_own_scratch_tables_even_when_it_fails(spark):
     assert is_on_disk(outside) and not is_on_disk(outer)
 
 
-@pytest.mark.parametrize("most_keys", [100, 10_000], ids=["plain join", "filtered"])
-def test_a_sparse_join_finds_every_match_and_nothing_else(spark, most_keys):
+def test_a_sparse_join_finds_every_match_and_nothing_else(spark):
     keys = [(number or None, None if number % 7 else "x") for number in range(5000)]
     rows = literal_rows(spark, keys * 2, "n int, t string")
     wanted = literal_rows(spark, [*keys[::10], (-1, None)], "n int, t string")
-    joined = join_sparse(rows, wanted, ["n", "t"], filtered_keys=range(most_keys))
+    joined = join_sparse(rows, wanted, ["n", "t"])
     assert bag(joined.collect()) == bag(keys[::10] * 2)
-    assert ("bit_or" in plan_of(joined)) == (most_keys > 500)
+    assert "hashpartitioning" not in plan_of(joined)
 
 
 @pytest.mark.parametrize("members", [[0], [63], [64], [1, 62, 63, 64, 127, 128]])

@@ -33,7 +33,10 @@ def plain_steps(counts):
     for old, new in pairwise(DATES):
         for ncid, party in {state[1:] for state in rows if state[0] in (old, new)}:
             sides = rows[old, ncid, party], rows[new, ncid, party]
-            yield new, ncid, party, *sides, totals[old, ncid], totals[new, ncid]
+            if ncid is None:
+                yield new, ncid, party, *sides, *sides, (ncid, party)
+            else:
+                yield new, ncid, party, *sides, totals[old, ncid], totals[new, ncid], None
 
 
 def test_steps_count_both_sides_of_every_comparison(timelines, counts):
@@ -44,14 +47,17 @@ def test_only_a_key_in_one_and_the_same_state_is_settled(timelines, counts):
     expected = [
         step
         for step in plain_steps(counts)
-        if step[1] is None or 0 in step[3:5] or step[3:5] != step[5:]
+        if step[1] is None or 0 in step[3:5] or step[3:5] != step[5:7]
     ]
     assert bag(timelines.unsettled(["ncid"]).collect()) == bag(expected)
 
 
 def test_a_date_on_the_border_of_two_periods_is_given_once(timelines, counts):
     rows, totals = counts
-    expected = [(on, DATES.index(on), ncid, party, totals[on, ncid]) for on, ncid, party in rows]
+    expected = [
+        (on, DATES.index(on), ncid, party, own if ncid is None else totals[on, ncid])
+        for (on, ncid, party), own in rows.items()
+    ]
     assert bag(timelines.dates(["ncid"]).collect()) == bag(expected)
 
 
