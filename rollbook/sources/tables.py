@@ -22,8 +22,8 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from rollbook.core import files
 from rollbook.core.ordering import spread_in_order
-from rollbook.core.rows import literal_rows, where_equal
-from rollbook.functions.columns import column
+from rollbook.core.rows import where_equal
+from rollbook.functions.columns import any_of, column, is_true
 from rollbook.functions.paths import STAND_IN_PREFIX, folder_value, needs_stand_in
 
 # The letter keeps Spark from taking an id for a number.
@@ -44,6 +44,11 @@ class Completion:
     notes: dict[str, Any] = field(default_factory=dict)
     partition_by: list[str] = field(default_factory=list)
 
+    @property
+    def schema(self) -> StructType:
+        """The table's columns."""
+        return StructType.fromJson({"fields": self.fields})
+
 
 @dataclass(frozen=True)
 class Table:
@@ -82,7 +87,7 @@ class Table:
         as_written = Table(self.spark, self.root, tuple(done.partition_by))
         names = done.parts.keys() if parts is None else done.parts.keys() & set(parts)
         folders = (as_written._narrowed(done.parts[name], numbers) for name in sorted(names))
-        rows = as_written.scan(filter(None, folders), StructType.fromJson({"fields": done.fields}))
+        rows = as_written.scan(filter(None, folders), done.schema)
         return where_equal(rows, **numbers)
 
     def replace(self, rows: DataFrame, part: str = "all", notes: Mapping | None = None) -> None:
@@ -108,11 +113,16 @@ class Table:
             rows = rows.withColumns({f"_exact_{name}": exact, name: folder_value(name)})
         if self.sort_by:
             rows = spread_in_order(rows, self.partition_by, self.sort_by)
-        path = files.new_folder(self.root, _WRITE_PREFIX)
+        folder = self.new_folder()
         # Parquet pages carry checksums of their own, which `scan` verifies.
         writer = rows.write.options(**files.without_checksum_files(self.spark))
-        writer.partitionBy(*self.partition_by).parquet(path, compression=self.compression)
-        return path.removeprefix(f"{self.root}/")
+        writer = writer.partitionBy(*self.partition_by)
+        writer.parquet(f"{self.root}/{folder}", compression=self.compression)
+        return folder
+
+    def new_folder(self) -> str:
+        """The name of a folder for a write of this run."""
+        return files.new_folder(self.root, _WRITE_PREFIX).removeprefix(f"{self.root}/")
 
     def partitions_of(self, folder: str) -> dict[str, str]:
         """The top-level partition folders of a write, by their value."""
@@ -123,20 +133,29 @@ class Table:
             if name.startswith(prefix)
         }
 
-    def scan(self, folders: Iterable[str], schema: StructType) -> DataFrame:
-        """Read folders of the table with declared types, which keep '01' and '1' apart."""
-        paths = [f"{self.root}/{folder}" for folder in folders]
-        if not paths:
-            return literal_rows(self.spark, [], schema)
+    def scan(self, folders: Iterable[str], schema: StructType, *also: str) -> DataFrame:
+        """Read folders of the table with declared types, which keep '01' and '1' apart.
+
+        Folders with a stand-in for their name are scanned apart, with the exact values from their
+        files. So filters on a partition column still prune all the others.
+        """
         texts = self._text_partitions(schema)
         stored = StructType([*schema, *(StructField(f"_exact_{n}", StringType()) for n in texts)])
         options = {"basePath": self.root, "parquet.page.verify-checksum.enabled": "true"}
+        paths = [f"{self.root}/{folder}" for folder in folders]
         rows = self.spark.read.schema(stored).options(**options).parquet(*paths)
-        for name in texts:
-            # Only folder names are consulted here. Without stand-ins the column stays prunable.
-            if not rows.where(column(name).startswith(STAND_IN_PREFIX)).isEmpty():
-                rows = rows.withColumn(name, F.coalesce(f"_exact_{name}", name))
-        return rows.select(*map(column, schema.names))
+        wanted = [*map(column, schema.names), *also]
+        if not texts:
+            return rows.select(*wanted)
+        stands_in = is_true(any_of(column(name).startswith(STAND_IN_PREFIX) for name in texts))
+        exact = {name: F.coalesce(f"_exact_{name}", name) for name in texts}
+        restored = rows.where(stands_in).withColumns(exact)
+        return rows.where(~stands_in).select(*wanted).union(restored.select(*wanted))
+
+    def read_with_files(self) -> DataFrame:
+        """The whole table, with Spark's `_metadata` on the file and place of each row."""
+        done = self.completion()
+        return self.scan(done.parts.values(), done.schema, "_metadata")
 
     def complete(
         self, after: Completion, schema: StructType, parts: Mapping[str, str], notes: Mapping | None

@@ -136,3 +136,13 @@ def test_a_damaged_page_fails_the_read(spark, tmp_path):
     path.write_bytes(path.read_bytes().replace(b"intact", b"broken", 1))
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
         table.read().collect()
+
+
+def test_a_stand_in_does_not_keep_other_folders_from_being_pruned(spark, tmp_path):
+    table = Table(spark, str(tmp_path), partition_by=("code",))
+    table.replace(literal_rows(spark, enumerate(["01", "02", "x" * 300]), "n int, code string"))
+    # Made unreadable for this test, so that touching it would fail.
+    (path,) = tmp_path.glob("*/code=02/*.parquet")
+    path.write_bytes(b"not parquet")
+    for number, code in [(0, "01"), (2, "x" * 300)]:
+        assert tuples(table.read().where(F.col("code") == code)) == [(number, code)]
