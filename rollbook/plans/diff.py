@@ -8,6 +8,9 @@ from rollbook.core.scratch import materialize, scratch_scope
 from rollbook.operators.changes import precinct_diff
 from rollbook.sources.csv_files import LF, write_csv
 from rollbook.sources.lenient import read_lenient
+from rollbook.sources.strict import read_by_header
+
+_COMPARED = ("ncid", "precinct_abbrv")
 
 
 @dataclass(frozen=True)
@@ -19,15 +22,20 @@ class DiffCounts:
     changed_rows: int
 
 
-def diff_files(spark: SparkSession, old_path: str, new_path: str, out_path: str) -> DiffCounts:
+def diff_files(
+    spark: SparkSession, old_path: str, new_path: str, out_path: str, by_header: bool = False
+) -> DiffCounts:
     """Write as CSV the active voters of the new roll who are new or have another precinct.
 
-    Each roll is a tab-separated file with a header, or a folder of them. Malformed lines are
-    skipped. Each is parsed once, and of the old one only the two compared columns are kept.
+    Each roll is a tab-separated file with a header, or a folder of them. With `by_header`, it is a
+    folder of zstd files that each have a layout of their own. A header need only name the id and
+    the precinct, and on the new side the status. Malformed lines are skipped. Each roll is parsed
+    once, and of the old one only the two compared columns are kept.
     """
+    read = read_by_header if by_header else read_lenient
     with scratch_scope(spark):
-        old = materialize(read_lenient(spark, old_path).select("ncid", "precinct_abbrv"))
-        new = materialize(read_lenient(spark, new_path))
+        old = materialize(read(spark, old_path, _COMPARED).select(*_COMPARED))
+        new = materialize(read(spark, new_path, (*_COMPARED, "status_cd")))
         # Rebalancing makes a small result one file.
         changed = materialize(precinct_diff(new, old).hint("rebalance"))
         write_csv(changed, out_path, line_end=LF)

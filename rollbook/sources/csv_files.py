@@ -1,15 +1,22 @@
-"""Writing CSV with every value intact: untrimmed, inner quotes doubled, a header in each file."""
+"""Writing CSV with every value intact: untrimmed, inner quotes doubled, a header in each file.
+
+Spark's CSV writer rewrites line breaks inside values. So records are formed by Column expressions
+and written as text, and the finished files are given their names: `part-00000.csv` and so on.
+"""
 
 from collections.abc import Mapping, Sequence
+from itertools import groupby
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StructType
 
+from rollbook.core import files
 from rollbook.core.joins import join_null_safe
 from rollbook.core.ordering import number_rows, spread_in_order, task_count
+from rollbook.core.rows import literal_rows
 from rollbook.core.scratch import materialize
-from rollbook.functions.columns import any_of, quotient
+from rollbook.functions.columns import quotient
 from rollbook.functions.delimited import csv_field, csv_line
 from rollbook.functions.paths import folder_value
 
@@ -19,6 +26,9 @@ LF = "\n"
 # A longer list is continued in further files, so no task has to write an unbounded one.
 ROWS_PER_FILE = 1_000_000
 
+# `monotonically_increasing_id` counts a task's rows in its low 33 bits.
+_IDS_PER_TASK = 1 << 33
+
 _DIALECT = {
     "header": True,
     "escape": '"',
@@ -38,45 +48,36 @@ def write_csv(
     """Write `rows` into the new folder `path`. Null and empty text are both written as empty.
 
     `folders` maps the name of each folder level to the column that fills it; those columns stay
-    in the files too. With `order`, each folder gets one sorted file under `part=0`, and more parts
-    only past `rows_per_file`. The rows are scanned more than once, so materialize costly ones.
+    in the files too. Each folder gets one file, and more only past `rows_per_file`. With `order`,
+    the files continue one another in that order. Without either, nothing is shuffled; with either,
+    the rows are scanned more than once, so materialize costly ones.
     """
-    # A caller may ask for a column twice, so fields go by their place until they are written.
+    # A caller may ask for a column twice, so fields go by their place.
     names = rows.columns
     fields = [f"_field_{index}" for index in range(len(names))]
     field_of = dict(zip(names, fields, strict=True))
     order = [field_of[name] for name in order]
-    levels = list(folders or ())
-    rows = rows.toDF(*fields).withColumns(
-        {level: folder_value(F.col(field_of[folders[level]]).cast("string")) for level in levels}
-    )
-
-    if _has_line_breaks(rows):
-        # Spark's CSV writer rewrites line breaks inside values, so such records are formed here.
-        if not levels:
-            rows, levels = rows.withColumn("rows", F.lit("all")), ["rows"]
-        header = csv_line(F.transform(F.lit(names), csv_field))
-        line = csv_line(F.array(*map(csv_field, fields)))
-        headers = rows.select(*levels).distinct().withColumn("csv_line", header)
-        lines = rows.select(*levels, *order, line.alias("csv_line"))
-        write_csv_lines(lines, headers, path, levels, order, line_end, rows_per_file)
+    levels = {
+        level: folder_value(F.col(field_of[name]).cast("string"))
+        for level, name in (folders or {}).items()
+    }
+    line = csv_line(F.array(*map(csv_field, fields))).alias("csv_line")
+    lines = rows.toDF(*fields).withColumns(levels).select(*levels, *order, line)
+    named = literal_rows(rows.sparkSession, [(names,)], "names array<string>")
+    (header,) = named.select(csv_line(F.transform("names", csv_field))).first()
+
+    if levels:
+        headers = lines.select(*levels).distinct().withColumn("csv_line", F.lit(header))
+        write_csv_lines(lines, headers, path, list(levels), order, line_end, rows_per_file)
         return
-
     if order:
-        rows = _one_task_per_part(_in_ordered_parts(rows, levels, order, rows_per_file), levels)
-        levels = [*levels, "part"]
-    elif levels:
-        rows = spread_in_order(rows, levels, [])
-    # A record of one empty field must be written as "", or it would be lost as an empty line.
-    is_lone = len(names) == 1
-    values = [F.coalesce(F.col(fields[0]).cast("string"), F.lit(""))] if is_lone else fields
-    (
-        rows.select(*values, *levels)
-        .toDF(*names, *levels)
-        .write.partitionBy(*levels)
-        .options(**_DIALECT, maxRecordsPerFile=rows_per_file)
-        .csv(path, lineSep=line_end, emptyValue='""' if is_lone else "")
-    )
+        lines = spread_in_order(lines, [], order)
+    # The generator keeps Spark from numbering literal rows before it has dealt them to their tasks.
+    lines = lines.select(F.explode(F.array("csv_line")).alias("csv_line"))
+    opens_file = F.monotonically_increasing_id() % _IDS_PER_TASK % rows_per_file == 0
+    records = lines.select(F.concat_ws(line_end, F.when(opens_file, header), "csv_line"))
+    writer = records.write.options(lineSep=line_end, maxRecordsPerFile=rows_per_file)
+    _publish(rows.sparkSession, writer, path, levels=0, if_empty=header + line_end)
 
 
 def write_csv_lines(
@@ -95,7 +96,8 @@ def write_csv_lines(
     parts = F.ceil(F.count("*") / rows_per_file).alias("parts")
     sizes = materialize(lines.groupBy(*group).agg(parts))
     if order:
-        body = _in_ordered_parts(lines, group, order, rows_per_file)
+        part = quotient(F.col("position") - 1, rows_per_file)
+        body = number_rows(lines, group, order).withColumn("part", part)
     else:
         # With the partition in the lot, even a mass of equal lines is dealt out.
         lots = lines.withColumn("lot", F.xxhash64("csv_line", F.spark_partition_id()))
@@ -106,31 +108,47 @@ def write_csv_lines(
     heads = join_null_safe(headers, sizes, group, "left").select(
         *group, each_part.alias("part"), F.lit(0).alias("position"), "csv_line"
     )
-    records = _one_task_per_part(heads.unionByName(body.select(heads.columns)), group)
-    records.drop("position").write.partitionBy(*group, "part").text(path, lineSep=line_end)
-
-
-def read_csv(spark: SparkSession, path: str, schema: StructType, line_end: str = CRLF) -> DataFrame:
-    """Read back all that `write_csv` wrote under `path`. Empty fields are null."""
-    return (
-        spark.read.schema(schema)
-        .options(**_DIALECT, multiLine=True, recursiveFileLookup=True, mode="FAILFAST")
-        .csv(path, lineSep=line_end)
+    writer = (
+        heads.unionByName(body.select(heads.columns))
+        .repartition(task_count(lines.sparkSession), *group, "part")
+        .sortWithinPartitions(*group, "part", "position")
+        .drop("position")
+        .write.partitionBy(*group, "part")
+        .option("lineSep", line_end)
     )
+    _publish(lines.sparkSession, writer, path, levels=len(group))
 
 
-def _has_line_breaks(rows: DataFrame) -> bool:
-    texts = [F.col(field.name) for field in rows.schema if field.dataType == StringType()]
-    return not rows.where(any_of(text.contains(end) for text in texts for end in CRLF)).isEmpty()
+def read_csv(
+    spark: SparkSession, path: str, schema: StructType | None = None, line_end: str = CRLF
+) -> DataFrame:
+    """Read back all that `write_csv` wrote under `path`, as text unless there is a `schema`.
 
+    Empty fields are null.
+    """
+    options = {"multiLine": True, "recursiveFileLookup": True, "mode": "FAILFAST"}
+    return spark.read.csv(path, schema, lineSep=line_end, **_DIALECT, **options)
 
-def _in_ordered_parts(
-    rows: DataFrame, group: Sequence[str], order: Sequence[str], size: int
-) -> DataFrame:
-    return number_rows(rows, group, order).withColumn("part", quotient(F.col("position") - 1, size))
 
+def _publish(
+    spark: SparkSession, writer: DataFrameWriter, path: str, levels: int, if_empty: str = ""
+) -> None:
+    """Write to a draft folder, and move the files to their names below the first `levels` folders.
 
-def _one_task_per_part(rows: DataFrame, group: Sequence[str]) -> DataFrame:
-    keys = [*group, "part"]
-    tasks = task_count(rows.sparkSession)
-    return rows.repartition(tasks, *keys).sortWithinPartitions(*keys, "position")
+    Like Spark's own commit, that is one rename per file.
+    """
+    if files.exists(spark, path):
+        raise FileExistsError(f"{path} already exists")
+    draft = files.new_folder(path, "_draft-")
+    writer.options(**files.without_checksum_files(spark)).text(draft)
+
+    written = [name.split("/") for name, size in files.sizes_below(spark, draft).items() if size]
+    written.sort(key=lambda steps: [(len(step), step) for step in steps])
+    for folder, own in groupby(written, key=lambda steps: steps[:levels]):
+        for number, steps in enumerate(own):
+            name = "/".join([path, *folder, f"part-{number:05}.csv"])
+            files.move(spark, "/".join([draft, *steps]), name)
+    if if_empty and not written:
+        files.create_text(spark, f"{path}/part-00000.csv", if_empty)
+    files.remove_if_own(spark, draft)
+    files.create_text(spark, f"{path}/_SUCCESS", "")

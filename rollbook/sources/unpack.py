@@ -6,6 +6,7 @@ gaps: it streams each file into small blocks of lines. Fields are parsed and che
 """
 
 import io
+import re
 import sys
 import zipfile
 from collections.abc import Callable, Iterator
@@ -46,6 +47,11 @@ class Packing:
         if line_end != b"\n":
             raise ValueError(f"{self.encoding!r} is not an ASCII-compatible encoding")
 
+    @property
+    def suffix(self) -> str:
+        """How the names of such files end."""
+        return ".zst" if self.member is None else ".zip"
+
 
 # The publisher's archives, and the form in which single rolls are restaged.
 ZIPPED = Packing("windows-1252", member="roll.txt")
@@ -106,12 +112,13 @@ def list_files(folders: DataFrame, suffix: str) -> DataFrame:
     return _flat_map(folders, files_in, {"folder_uri"}, added)
 
 
-def text_blocks(files: DataFrame, packing: Packing) -> DataFrame:
+def text_blocks(files: DataFrame, packing: Packing, skip_bad_lines: bool = False) -> DataFrame:
     """Unpack files, given by `uri` or as binary `content`, into blocks of whole lines.
 
     A block has the file's other columns, its `header`, the `text` with LF line ends, and the
     number of its `first_line`. Each file ends with one row without text, whose `problem` says why
-    it could not be read to the end, if so. Memory use does not depend on the size of a file.
+    it could not be read to the end, if so. A line in another encoding is such a problem, unless it
+    is to be skipped. Memory use does not depend on the size of a file.
     """
 
     def blocks_of(file: Record) -> Iterator[Record]:
@@ -121,7 +128,7 @@ def text_blocks(files: DataFrame, packing: Packing) -> DataFrame:
                 stream = _unpacked(io.BufferedReader(_StoredFile(stored), 1 << 20), packing)
                 header, line_no = _read_header(stream, packing.encoding)
                 while block := stream.read(_BLOCK_BYTES) + stream.readline():
-                    text = block.replace(b"\r\n", b"\n").decode(packing.encoding)
+                    text = _decoded(block.replace(b"\r\n", b"\n"), packing.encoding, skip_bad_lines)
                     yield {"header": header, "first_line": line_no, "text": text}
                     line_no += block.count(b"\n")
             except (StorageError, MemoryError):
@@ -152,6 +159,17 @@ def _unpacked(packed: BinaryIO, packing: Packing) -> BinaryIO:
     return zipfile.ZipFile(packed).open(packing.member)
 
 
+def _decoded(lines: bytes, encoding: str, skip_bad_lines: bool) -> str:
+    """The text of a block. A skipped line is left empty, so the others keep their numbers."""
+    try:
+        return lines.decode(encoding)
+    except UnicodeDecodeError:
+        if not skip_bad_lines:
+            raise
+    marked = lines.decode(encoding, "surrogateescape").split("\n")
+    return "\n".join("" if re.search(r"[\udc80-\udcff]", line) else line for line in marked)
+
+
 def _read_header(stream: BinaryIO, encoding: str) -> tuple[str, int]:
     """The first line that is not empty, and the number of the line after it."""
     for line_no, line in enumerate(iter(stream.readline, b""), start=2):

@@ -13,7 +13,7 @@ from rollbook.plans.diff import DiffCounts, diff_files
 from rollbook.schema import STANDARD_COLUMNS
 from rollbook.sources.csv_files import CRLF, LF, read_csv, write_csv
 from rollbook.sources.datasets import load, load_history
-from tests.support import bag, history_of, roll_text, tuples, voter
+from tests.support import bag, history_of, roll_text, tuples, voter, zstd
 
 VALUES = ["a,b", 'a"b', '"', "a\\", '\\"', "\t", " a ", "007", "É’", "#a", "\\N", None]
 LINE_BREAKS = ["a\nb", "a\r\nb", "a\r", '",\n"']
@@ -44,6 +44,24 @@ def test_values_are_intact_for_any_reader(spark, tmp_path, values, line_end, fol
     assert bag(read_csv(spark, f"{tmp_path}/out", frame.schema, line_end).collect()) == bag(rows)
 
 
+@pytest.mark.parametrize("text", ["plain", "two\nlines"])
+@pytest.mark.parametrize(
+    ("folders", "order", "names"),
+    [
+        (None, (), ["part-00000.csv", "part-00001.csv"]),
+        ({"key": "n"}, (), [f"key={n}/part-00000.csv" for n in range(3)]),
+        ({"key": "n"}, ["text"], [f"key={n}/part-00000.csv" for n in range(3)]),
+    ],
+)
+def test_the_layout_does_not_depend_on_the_values(spark, tmp_path, text, folders, order, names):
+    frame = literal_rows(spark, [(n, text) for n in range(3)], "n int, text string").coalesce(1)
+    out = tmp_path / "out"
+    write_csv(frame, str(out), folders, order, rows_per_file=2)
+    written = sorted(str(path.relative_to(out)) for path in out.rglob("*") if path.is_file())
+    assert written == ["_SUCCESS", *names]
+    assert all(records(out / name)[0] == ["n", "text"] for name in names)
+
+
 def test_an_empty_result_is_a_header(spark, tmp_path):
     write_csv(literal_rows(spark, [], "a string, b int").select("a", "b", "a"), f"{tmp_path}/out")
     assert [path.read_bytes() for path in data_files(tmp_path)] == [b"a,b,a\r\n"]
@@ -123,3 +141,35 @@ def test_diff_of_two_files(spark, tmp_path):
     written = spark.read.csv(f"{tmp_path}/out", header=True)
     assert written.columns == [*STANDARD_COLUMNS, "ward_no"]
     assert sorted(tuples(written, "ncid")) == [("joins",), ("moves",)]
+
+
+def test_diff_of_files_that_hold_only_the_needed_columns(spark, tmp_path):
+    (tmp_path / "old.txt").write_text("precinct_abbrv\tncid\n01\tstays\n01\tmoves\n")
+    rows = [voter("stays"), voter("moves", precinct="1")]
+    (tmp_path / "new.txt").write_text(roll_text(rows, ["ncid", "status_cd", "precinct_abbrv"]))
+    counts = diff_files(spark, f"{tmp_path}/old.txt", f"{tmp_path}/new.txt", f"{tmp_path}/out")
+    assert counts == DiffCounts(old_rows=2, new_rows=2, changed_rows=1)
+    (path,) = data_files(tmp_path)
+    assert path.read_text() == "ncid,status_cd,precinct_abbrv\nmoves,A,1\n"
+
+
+def test_diff_by_header_skips_bad_lines_and_unusable_files(spark, tmp_path):
+    # The faulty lines and files are made up for this test.
+    narrow = b"ncid\tprecinct_abbrv\tstatus_cd\r\n"
+    wider = b"birth_year\tward_no\tstatus_cd\tncid\tprecinct_abbrv\n"
+    contents = {
+        "old/1.zst": zstd(b"precinct_abbrv\tncid\n01\tstays\n01\tmoves\n02\tmoves"),
+        "new/1.zst": zstd(narrow + b'stays\t01\tA\n\xc9\t01\tA\nshort\nq"\t01\tA\nmoves\t1\tA'),
+        "new/2.zst": zstd(wider + b"1980\t07\tA\tjoins\t\n19x0\t07\tA\tmistyped\t01\n"),
+        "new/3.zst": zstd(b"ncid\tprecinct_abbrv\nno status\t01\n"),
+        "new/4.zst": zstd(narrow + b"cut off\t01\tA\n" * 9000)[:-3],
+    }
+    for name, content in contents.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_bytes(content)
+    paths = (str(tmp_path / name) for name in ("old", "new", "out"))
+    assert diff_files(spark, *paths, by_header=True) == DiffCounts(3, 3, 3)
+    written = read_csv(spark, f"{tmp_path}/out", line_end=LF)
+    assert written.columns == ["ncid", "precinct_abbrv", "status_cd", "birth_year", "ward_no"]
+    moves = [("moves", "1", "A", None, None)] * 2
+    assert bag(written.collect()) == bag([*moves, ("joins", None, "A", "1980", "07")])
