@@ -3,7 +3,10 @@
 A history is a DataFrame of roll rows with a `snapshot_date`; each date holds the whole roll.
 """
 
-from pyspark.sql import DataFrame, Window
+import datetime
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollbook.functions.columns import is_true, row_digest
@@ -11,6 +14,9 @@ from rollbook.functions.text import street_name
 from rollbook.functions.voters import is_active, is_eligible
 from rollbook.operators.calendar import newest_date, on_date
 
+# The snapshots of a history, each with a mark that changes whenever its rows do.
+Versions = Mapping[datetime.date, str | int]
+
 
 def content_columns(history: DataFrame) -> list[str]:
     """The names of all columns but the date, in table order."""
@@ -52,27 +58,35 @@ def snapshot_pairs(history: DataFrame) -> DataFrame:
     )
 
 
-def fingerprints(history: DataFrame) -> DataFrame:
-    """The `row_count` and a content `fingerprint` of each `snapshot_date`.
+def digest_sums(rows: DataFrame, names: Sequence[str], copies: Column | None = None) -> DataFrame:
+    """By `snapshot_date`, as `sums`: the number of rows, and the sum of their digests over `names`.
 
-    Row digests are summed, so neither row order nor partitioning matters, every extra copy of a
-    row does, and each task hands on only one row per date. They are summed in 16-bit pieces, which
-    cannot overflow below 10^14 rows.
+    So neither row order nor partitioning matters, every extra copy of a row does, and each task
+    hands on only one row per date. Digests are summed in 16-bit pieces, which cannot overflow below
+    10^14 rows. A row may stand for any number of `copies`.
     """
-    digest = row_digest(content_columns(history))
-    totals = [
-        F.sum(F.shiftright(half, shift).bitwiseAND(0xFFFF))
-        for half in digest
-        for shift in range(0, 64, 16)
-    ]
-    summary = F.concat_ws(":", *(value.cast("string") for value in [F.count("*"), *totals]))
-    return (
-        history.withColumns(digest)
-        .groupBy("snapshot_date")
-        .agg(F.count("*").alias("row_count"), F.sha2(summary, 256).alias("fingerprint"))
+    digest = row_digest(names)
+    copies = F.lit(1) if copies is None else copies
+    shifted = (F.shiftright(half, shift) for half in digest for shift in range(0, 64, 16))
+    sums = F.array(F.sum(copies), *(F.sum(bits.bitwiseAND(0xFFFF) * copies) for bits in shifted))
+    return rows.withColumns(digest).groupBy("snapshot_date").agg(sums.alias("sums"))
+
+
+def fingerprints(history: DataFrame) -> DataFrame:
+    """The `row_count` and a content `fingerprint` of each `snapshot_date`."""
+    summary = F.array_join(F.col("sums").cast("array<string>"), ":")
+    return digest_sums(history, content_columns(history)).select(
+        "snapshot_date",
+        F.col("sums")[0].alias("row_count"),
+        F.sha2(summary, 256).alias("fingerprint"),
     )
 
 
+def content_versions(history: DataFrame) -> Versions:
+    """Each snapshot's fingerprint as its version. That takes a scan of the whole history."""
+    return {date: fingerprint for date, _, fingerprint in fingerprints(history).collect()}
+
+
 def catalog(fingerprinted: DataFrame) -> DataFrame:
     """Add to `fingerprints` each date's predecessor and the first date with the same content.
 

@@ -5,27 +5,29 @@ import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.operators.calendar import snapshot_sizes
-from rollbook.operators.snapshots import catalog, fingerprints
+from rollbook.core.rows import literal_rows
+from rollbook.operators.snapshots import Versions, catalog, fingerprints
 from rollbook.sources.tables import Table
 
 
-def refresh_catalog(history: DataFrame, table: Table) -> list[datetime.date]:
-    """Bring the catalog up to date, and return the dates that had to be fingerprinted.
+def refresh_catalog(
+    history: DataFrame, table: Table, versions: Versions | None = None
+) -> list[datetime.date]:
+    """Bring the catalog up to date, and return the dates that are new or have changed.
 
-    A fingerprint takes a scan of all columns, so it is computed only for a snapshot that is new or
-    whose row count has changed.
+    A fingerprint takes a scan of all columns. If `versions` are given, such as those of the staging
+    ledger, that is spared for the snapshots whose version the catalog already has.
     """
-    sizes = snapshot_sizes(history)
-    wanted = {str(date): size for date, size in sizes.items()}
     done = table.completion()
-    if done.version > 0 and done.notes == wanted:
-        return []
-    known = [date for date, size in sizes.items() if done.notes.get(str(date)) == size]
-    fresh = sorted(sizes.keys() - known)
-    entries = fingerprints(history.where(F.col("snapshot_date").isin(fresh)))
+    known = [date for date in versions or () if done.notes.get(str(date)) == versions[date]]
+    entries = fingerprints(history.where(~F.col("snapshot_date").isin(known)))
     if known:
         kept = table.read().where(F.col("snapshot_date").isin(known))
         entries = entries.unionByName(kept.select(entries.columns))
-    table.replace(catalog(entries), notes=wanted)
-    return fresh
+    by_date = entries.collect()
+
+    versions = versions or {row.snapshot_date: row.fingerprint for row in by_date}
+    wanted = {str(date): version for date, version in versions.items()}
+    if done.version == 0 or done.notes != wanted:
+        table.replace(catalog(literal_rows(table.spark, by_date, entries.schema)), notes=wanted)
+    return sorted(date for date in versions if done.notes.get(str(date)) != versions[date])

@@ -2,22 +2,26 @@
 
 import datetime
 import logging
-from collections.abc import Mapping
+from collections.abc import Iterable
 from dataclasses import dataclass
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rollbook.core import files
+from rollbook.core.joins import join_null_safe
 from rollbook.core.scratch import materialize, scratch_scope
-from rollbook.operators.calendar import Calendar, on_date, snapshot_sizes
+from rollbook.operators.calendar import Calendar, on_date
 from rollbook.operators.changes import delta_history
-from rollbook.operators.snapshots import as_current
+from rollbook.operators.inference import with_inferred_types
+from rollbook.operators.snapshots import Versions, as_current, content_versions, latest_snapshot
 from rollbook.plans.staging import Staging
-from rollbook.schema import LOCATION
+from rollbook.schema import LOCATION, STANDARD_COLUMNS
 from rollbook.sources.downloads import delivered_files, read_etags, usable_downloads
 from rollbook.sources.tables import Table
-from rollbook.sources.unpack import ZIPPED, Packing
+from rollbook.sources.unpack import ZIPPED, ZSTD, Packing
 
 logger = logging.getLogger(__name__)
 
@@ -26,8 +30,6 @@ STREET_ORDER = ("street_name", "ncid")
 # A backlog is worked off in steps of this many dates, and a stop loses at most one step.
 DATES_PER_STEP = 16
 
-Sizes = Mapping[datetime.date, int]
-
 
 def change_table(spark: SparkSession, root: str, compact: bool = False) -> Table:
     """The change table, in street order: a folder per date, county and precinct.
@@ -52,53 +54,101 @@ def _is_compact(spark: SparkSession, root: str) -> bool:
     return done.version > 0 and "precinct_abbrv" not in done.partition_by
 
 
+@dataclass(frozen=True)
+class Amendment:
+    """Says that the snapshots differ from their versions `before` only in rows with these `ids`."""
+
+    before: Versions
+    ids: DataFrame
+
+
 def refresh_changes(
     history: DataFrame,
     table: Table,
-    sizes: Sizes | None = None,
+    versions: Versions | None = None,
+    *,
+    typed: bool = False,
+    expired_before: datetime.date = datetime.date.min,
+    amendment: Amendment | None = None,
     dates_per_step: int = DATES_PER_STEP,
 ) -> list[datetime.date]:
-    """Bring the change table in line with the history, and return the dates that were computed.
+    """Make the change table what a fresh build would be, and return the dates that were computed.
 
     The table records for each date, even one without changes, which snapshot it was compared with
-    and how many rows the two had. A date is computed when that no longer holds: it is new, its
-    write never finished, a snapshot arrived late just before it, or stragglers joined either side.
-    Dates up to the history's first are left as they are, so old snapshots may be expired.
+    and the versions of the two. A date is computed when that no longer holds: it is new, its write
+    never finished, a snapshot came or went just before it, or either side has changed.
 
-    `sizes` names the snapshots and their row counts, for callers who know them without a scan.
+    `versions` names the snapshots, for callers who can tell their versions without a scan. With
+    `typed`, further columns are stored in the types inferred from all snapshots. Changes that came
+    from snapshots `expired_before` a date are kept although the history no longer has those. With
+    an `amendment`, only its voters are compared anew on the dates that the table already holds.
     """
-    sizes = snapshot_sizes(history) if sizes is None else sizes
-    calendar = Calendar.from_dates(sizes)
-    done = table.completion()
-    first = str(calendar.first or datetime.date.max)
-    expired = {date: inputs for date, inputs in done.notes.items() if date <= first}
-    wanted = expired | _comparisons(sizes)
+    versions = content_versions(history) if versions is None else versions
+    calendar, done = Calendar.from_dates(versions), table.completion()
+    horizon = str(expired_before)
+    expired = {date: old for date, old in done.notes.items() if old["previous_date"] < horizon}
+    wanted = expired | _comparisons(versions, typed)
     if done.version > 0 and done.notes == wanted:
         return []
 
     held = {date: inputs for date, inputs in done.notes.items() if date in wanted}
+    if typed:
+        history = _typed(history.where(F.col("snapshot_date").isin(*calendar.dates)))
+    if shifted := _other_types(done.schema, history.schema):
+        if expired:
+            raise ValueError(f"The types of {shifted} cannot change under expired snapshots")
+        held = {}
     missing = [date for date in calendar.dates[1:] if held.get(str(date)) != wanted[str(date)]]
+    before = _comparisons(amendment.before, typed) if amendment else {}
+    amendable = {date for date in missing if held.get(str(date), {}) == before.get(str(date))}
+
     for start in range(0, max(len(missing), 1), dates_per_step):
-        dates = missing[start : start + dates_per_step]
-        computed = {date: wanted[date] for date in map(str, dates)}
+        dates = set(missing[start : start + dates_per_step])
+        computed = {date: wanted[date] for date in sorted(map(str, dates))}
         held |= computed
+        changes = delta_history(history, calendar, dates - amendable)
+        if dates & amendable:
+            amended = _amended(history, calendar, table, dates & amendable, amendment.ids)
+            changes = changes.unionByName(amended, allowMissingColumns=True)
         with scratch_scope(table.spark):
             # Sorting reads its input twice, which must not mean two scans of the history.
-            changes = materialize(delta_history(history, calendar, dates))
-            table.put_partitions(changes, keep=held.keys() - computed.keys(), notes=held)
+            table.put_partitions(materialize(changes), held.keys() - computed.keys(), notes=held)
     table.discard_leftovers()
     logger.info("Computed the changes of %d of %d dates", len(missing), len(wanted))
     return missing
 
 
-def _comparisons(sizes: Sizes) -> dict[str, dict]:
+def _comparisons(versions: Versions, typed: bool) -> dict[str, dict]:
     """What each date's changes have to be computed from, in the form of the table's notes."""
     return {
-        str(new): {"previous_date": str(old), "previous_rows": sizes[old], "rows": sizes[new]}
-        for old, new in pairwise(sorted(sizes))
+        str(new): {
+            "previous_date": str(old),
+            "versions": [versions[old], versions[new]],
+            "typed": typed,
+        }
+        for old, new in pairwise(sorted(versions))
     }
 
 
+def _amended(
+    history: DataFrame, calendar: Calendar, table: Table, dates: set[datetime.date], ids: DataFrame
+) -> DataFrame:
+    """The stored changes of these dates, with those of some voters computed anew."""
+    others = join_null_safe(table.read(map(str, dates)), ids, ["ncid"], "left_anti")
+    theirs = delta_history(join_null_safe(history, ids, ["ncid"], "left_semi"), calendar, dates)
+    return theirs.unionByName(others, allowMissingColumns=True)
+
+
+def _typed(rows: DataFrame) -> DataFrame:
+    texts = (name for name, kind in rows.dtypes if kind == "string")
+    return with_inferred_types(rows, [name for name in texts if name not in STANDARD_COLUMNS])
+
+
+def _other_types(stored: StructType, offered: StructType) -> list[str]:
+    types = {field.name: field.dataType for field in stored}
+    return [f.name for f in offered if types.get(f.name, f.dataType) != f.dataType]
+
+
 def finished_pairs(table: Table) -> list[tuple[datetime.date, datetime.date]]:
     """The older and the newer date of each comparison that the change table holds."""
     parse = datetime.date.fromisoformat
@@ -106,19 +156,39 @@ def finished_pairs(table: Table) -> list[tuple[datetime.date, datetime.date]]:
     return sorted((parse(inputs["previous_date"]), parse(date)) for date, inputs in notes.items())
 
 
-def refresh_current(history: DataFrame, table: Table, sizes: Sizes | None = None) -> bool:
-    """Replace the current table unless it has the newest snapshot; say whether it was replaced."""
-    sizes = snapshot_sizes(history) if sizes is None else sizes
-    newest = max(sizes, default=None)
-    wanted = {"snapshot_date": newest and str(newest), "rows": sizes.get(newest, 0)}
+def refresh_current(
+    history: DataFrame, table: Table, versions: Versions | None = None, *, typed: bool = False
+) -> bool:
+    """Replace the current table unless it has the newest snapshot; say whether it was replaced.
+
+    With `typed`, further columns are stored in the types inferred from that snapshot.
+    """
+    versions = content_versions(latest_snapshot(history)) if versions is None else versions
+    newest = max(versions, default=None)
+    wanted = {
+        "snapshot_date": newest and str(newest),
+        "version": versions.get(newest),
+        "typed": typed,
+    }
     if table.completion().notes == wanted:
         return False
-    table.replace(as_current(on_date(history, newest)), notes=wanted)
+    snapshot = on_date(history, newest)
+    table.replace(as_current(_typed(snapshot) if typed else snapshot), notes=wanted)
     table.discard_leftovers()
     logger.info("Published the current table of %s", newest)
     return True
 
 
+@dataclass(frozen=True)
+class RefreshReport:
+    """What a refresh did. The staging ledger says why an archive was rejected."""
+
+    archives_read: int
+    held_back: list[datetime.date]
+    changes_computed: list[datetime.date]
+    current_replaced: bool
+
+
 class WorkFolder:
     """The folder that holds a roll's downloads, its staged history and its two published tables.
 
@@ -134,52 +204,72 @@ class WorkFolder:
         self.current = current_table(spark, f"{root}/current", compact)
 
     def history(self) -> DataFrame:
-        """The rows of all wholly staged snapshots, for the operators that compare dates."""
-        sizes, _ = self.staging.snapshots()
-        rows = self.staging.rows.read().drop("source")
-        return rows.where(rows["snapshot_date"].isin(list(sizes)))
-
-
-@dataclass(frozen=True)
-class RefreshReport:
-    """What a `refresh` did. The staging ledger says why a snapshot is held back."""
-
-    archives_read: int
-    held_back: list[datetime.date]
-    changes_computed: list[datetime.date]
-    current_replaced: bool
+        """The rows of the published snapshots, for the operators that compare dates."""
+        dates = [str(older) for older, _ in finished_pairs(self.changes)]
+        dates.append(self.current.completion().notes.get("snapshot_date"))
+        published = [datetime.date.fromisoformat(date) for date in dates if date]
+        return self.staging.rows.read().drop("source").where(F.col("snapshot_date").isin(published))
+
+    def stage(self, folders: Iterable[str] | None = None) -> int:
+        """Stage the new and changed files of all download folders, or of the named ones."""
+        spark, suffix = self.staging.spark, self.staging.packing.suffix
+        if not files.exists(spark, self.downloads):
+            raise FileNotFoundError(f"No download folder at {self.downloads}")
+        delivered = delivered_files(spark, self.downloads, suffix, folders)
+        return self.staging.stage(delivered, whole_dates=True)
+
+    def publish(self, versions: Versions, typed: bool) -> tuple[list[datetime.date], bool]:
+        """Bring both tables in line with these staged snapshots, and say what that took."""
+        if not versions:
+            logger.warning("%s has no usable %s files", self.downloads, self.staging.packing.suffix)
+        history = self.staging.rows.read().drop("source")
+        return (
+            refresh_changes(history, self.changes, versions, typed=typed),
+            refresh_current(history, self.current, versions, typed=typed),
+        )
 
 
 def refresh(
-    spark: SparkSession, work_dir: str, packing: Packing = ZIPPED, compact: bool = False
+    spark: SparkSession,
+    work_dir: str,
+    packing: Packing = ZIPPED,
+    compact: bool = False,
+    typed: bool = False,
 ) -> RefreshReport:
     """The whole refresh, from the dated folders under `work_dir/downloads` to both tables.
 
     Folders without a date or an ETag are skipped, and so are downloads of an unchanged version. A
     snapshot with a rejected archive is held back whole, because the voters of the missing volume
-    would all seem to leave and then to register anew. It is taken up once the archive is mended.
-    A snapshot that has been staged stays in the history when its download is cleared away.
+    would all seem to leave and then to register anew. It is taken up once the archive is mended or
+    withdrawn. A snapshot that has been staged stays when its whole download is cleared away.
 
-    `packing` names the archives' member and its encoding. For `compact`, see `change_table`.
+    `packing` names the archives' member and its encoding. For `compact`, see `change_table`, and
+    for `typed`, see `refresh_changes`.
     """
     work = WorkFolder(spark, work_dir, packing, compact)
-    if not files.exists(spark, work.downloads):
-        raise FileNotFoundError(f"No download folder at {work.downloads}")
-    versions = usable_downloads(read_etags(spark, work.downloads))
-    is_changed = dict(map(tuple, versions.select("snapshot_date", "changed").collect()))
-    folders = [str(date) for date in is_changed if is_changed[date]]
-    archives_read = work.staging.stage(delivered_files(spark, work.downloads, ".zip", folders))
-
-    staged, damaged = work.staging.snapshots()
-    sizes = {date: rows for date, rows in staged.items() if is_changed.get(date, True)}
-    held_back = [date for date in damaged if is_changed.get(date)]
+    downloads = usable_downloads(read_etags(spark, work.downloads))
+    is_changed = dict(map(tuple, downloads.select("snapshot_date", "changed").collect()))
+    archives_read = work.stage([str(date) for date in is_changed if is_changed[date]])
+
+    staged = work.staging.dates()
+    versions = {date: v for date, v in staged.whole.items() if is_changed.get(date, True)}
+    held_back = sorted(date for date in staged.rejected if is_changed.get(date))
     for date in held_back:
         logger.warning("Holding back %s, which has a rejected archive", date)
+    return RefreshReport(archives_read, held_back, *work.publish(versions, typed))
 
-    history = work.staging.rows.read().drop("source")
-    return RefreshReport(
-        archives_read,
-        held_back,
-        refresh_changes(history, work.changes, sizes),
-        refresh_current(history, work.current, sizes),
-    )
+
+def refresh_restaged(
+    spark: SparkSession, work_dir: str, compact: bool = False, typed: bool = True
+) -> RefreshReport:
+    """Like `refresh`, for dated folders of rolls that are already restaged as UTF-8 in zstd.
+
+    They need no ETags. A snapshot is all of a date's files that can be read: one that cannot is
+    entered in the ledger with its reason, and holds nothing back.
+    """
+    work = WorkFolder(spark, work_dir, ZSTD, compact)
+    files_read = work.stage()
+    staged = work.staging.dates()
+    for date in sorted(staged.rejected):
+        logger.warning("Leaving out a rejected file of %s", date)
+    return RefreshReport(files_read, [], *work.publish(staged.versions, typed))

@@ -13,6 +13,7 @@ from rollbook.plans.refresh import (
     refresh,
     refresh_changes,
     refresh_current,
+    refresh_restaged,
 )
 from rollbook.schema import STANDARD_COLUMNS
 from rollbook.sources.tables import Table
@@ -26,6 +27,7 @@ from tests.support import (
     tuples,
     voter,
     zipped,
+    zstd,
 )
 
 
@@ -144,11 +146,20 @@ def test_a_stopped_backlog_keeps_the_steps_that_it_finished(spark, work, monkeyp
 
 def test_changes_outlast_the_snapshots_they_were_computed_from(spark, work):
     refresh_changes(wanderer(spark, 1, 2, 3), work.changes)
-    assert refresh_changes(wanderer(spark, 3, 4), work.changes) == [day(4)]
-    assert refresh_changes(wanderer(spark), work.changes) == []
+    assert refresh_changes(wanderer(spark, 3, 4), work.changes, expired_before=day(3)) == [day(4)]
+    assert refresh_changes(wanderer(spark), work.changes, expired_before=day(5)) == []
     assert_equals_full_rebuild(work.changes, wanderer(spark, 1, 2, 3, 4))
 
 
+def test_a_correction_that_keeps_the_row_count_is_noticed(spark, work):
+    for precinct in ("01", "02"):
+        history = history_of(spark, [voter("V", 1), voter("V", 2, precinct=precinct)])
+        assert refresh_changes(history, work.changes) == [day(2)]
+        assert refresh_current(history, work.current)
+    for table in (work.changes, work.current):
+        assert tuples(table.read(), "precinct_abbrv") == [("02",)]
+
+
 def test_a_withdrawn_snapshot_takes_its_changes_with_it(spark, work):
     refresh_changes(wanderer(spark, 1, 2, 3), work.changes)
     assert refresh_changes(wanderer(spark, 1, 2), work.changes) == []
@@ -266,3 +277,77 @@ def test_rows_of_a_load_that_stopped_before_its_ledger_are_not_doubled(
         refresh(spark, work_dir)
     refresh(spark, work_dir)
     assert tuples(work.staging.rows.read(), "ncid") == [("a",)]
+
+
+def published_ids(work):
+    return [sorted(row.ncid for row in t.read().collect()) for t in (work.changes, work.current)]
+
+
+def test_a_first_snapshot_that_is_held_back_late_voids_the_next_changes(spark, work, work_dir):
+    deliver(work_dir, day(1), "A", archive("a"))
+    deliver(work_dir, day(2), "B", archive("a", "b"))
+    refresh(spark, work_dir)
+    Path(f"{work.downloads}/{day(1)}/late.zip").write_bytes(b"")
+    assert refresh(spark, work_dir) == RefreshReport(1, [day(1)], [], False)
+    assert published_ids(work) == [[], ["a", "b"]]
+
+
+@pytest.mark.parametrize("stops_once", [False, True])
+def test_a_volume_sent_again_replaces_its_rows(spark, work, work_dir, monkeypatch, stops_once):
+    deliver(work_dir, day(1), "A", archive("a"))
+    deliver(work_dir, day(2), "B", archive("wrong"), archive("a", "b"))
+    refresh(spark, work_dir)
+    deliver(work_dir, day(2), "C", archive("right"))
+    if stops_once:
+        with monkeypatch.context() as patch, pytest.raises(Stopped):
+            patch.setattr(Table, "put", stop)
+            refresh(spark, work_dir)
+    assert refresh(spark, work_dir) == RefreshReport(1, [], [day(2)], True)
+    assert published_ids(work) == [["b", "right"], ["a", "b", "right"]]
+
+
+def test_withdrawn_and_renamed_archives_no_longer_count(spark, work, work_dir):
+    deliver(work_dir, day(1), "A", archive("a"))
+    deliver(work_dir, day(2), "B", archive("a"), archive("b"), b"")
+    assert refresh(spark, work_dir).held_back == [day(2)]
+    folder = Path(f"{work.downloads}/{day(2)}")
+    (folder / "volume 3.zip").unlink()
+    (folder / "volume 2.zip").rename(folder / "renamed.zip")
+    assert refresh(spark, work_dir) == RefreshReport(1, [], [day(2)], True)
+    assert published_ids(work) == [["b"], ["a", "b"]]
+    assert refresh(spark, work_dir) == RefreshReport(0, [], [], False)
+
+
+def test_a_backlog_is_staged_in_several_loads(spark, work, work_dir, monkeypatch):
+    monkeypatch.setattr("rollbook.plans.staging.DATES_PER_LOAD", 2)
+    for on in (1, 2, 3):
+        deliver(work_dir, day(on), str(on), archive(f"V{on}"))
+    assert refresh(spark, work_dir).archives_read == 3
+    assert sorted(tuples(work.staging.ledger(), "load")) == [(1,), (1,), (2,)]
+    assert published_ids(work) == [["V2", "V3"], ["V3"]]
+
+
+def test_restaged_rolls_are_published_in_inferred_types(spark, work, work_dir):
+    def restage(on, ward_no, *other_files):
+        row = voter(f"V{on}", ward_no=ward_no, poll_miles="1.5", zip_code="12345")
+        text = roll_text([row], [*STANDARD_COLUMNS, "ward_no", "poll_miles"])
+        deliver(work_dir, day(on), None)
+        for number, content in enumerate((zstd(text), *other_files)):
+            Path(f"{work.downloads}/{day(on)}/{number}.txt.zst").write_bytes(content)
+
+    def stored(table):
+        return sorted(tuples(table.read(), "ncid", "ward_no", "poll_miles", "zip_code"))
+
+    restage(2, "7")
+    restage(3, "8", b"not zstd")
+    restage(4, "9")
+    assert refresh_restaged(spark, work_dir) == RefreshReport(4, [], [day(3), day(4)], True)
+    assert stored(work.changes) == [("V3", 8, 1.5, "12345"), ("V4", 9, 1.5, "12345")]
+    assert work.staging.ledger().where("outcome = 'rejected'").first().reason
+    assert refresh_restaged(spark, work_dir) == RefreshReport(0, [], [], False)
+
+    # A leading zero makes the column text on all dates, but not in the current table.
+    restage(1, "07")
+    assert refresh_restaged(spark, work_dir).changes_computed == [day(2), day(3), day(4)]
+    assert [row[1] for row in stored(work.changes)] == ["7", "8", "9"]
+    assert stored(work.current) == [("V4", 9, 1.5, "12345")]
