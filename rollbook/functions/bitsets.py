@@ -29,6 +29,12 @@ def union(sets: Column, size: int) -> Column:
     return F.array(*(F.zeroifnull(F.bit_or(F.get(sets, word))) for word in _words(size)))
 
 
+def either(some: Column, others: Column) -> Column:
+    """All members of two sets, which may be null or have been made for different sizes."""
+    both = F.zip_with(some, others, lambda a, b: F.zeroifnull(a).bitwiseOR(F.zeroifnull(b)))
+    return F.coalesce(both, some, others)
+
+
 def contains(members: Column, number: Column) -> Column:
     """Whether the number is in the set; false if it is outside the set's range."""
     return is_true(F.get(members, _word_of(number)).bitwiseAND(bit(number)) != 0)

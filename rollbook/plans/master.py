@@ -5,13 +5,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rollbook.core.ordering import task_count
 from rollbook.functions import bitsets
 from rollbook.operators.snapshots import fingerprints
+from rollbook.sources.buckets import read_buckets, write_buckets
 from rollbook.sources.tables import Table
 
 # The values that are kept. Of a voter's rows on one date, the least by these columns wins.
 MASTER_COLUMNS = ("status_cd", "county_id", "precinct_abbrv", "party_cd", "res_street_address")
 
+_SIGHTINGS = ("first_seen", "last_seen", "dates_seen")
+
 
 def upsert_master(table: Table, snapshots: DataFrame) -> bool:
     """Upsert the rows of one or more snapshots by `ncid`, and say whether anything was written.
@@ -19,6 +23,9 @@ def upsert_master(table: Table, snapshots: DataFrame) -> bool:
     A record carries the set of dates on which its voter was seen, and the newest date's values
     win. So the result is the same in whatever order and however often snapshots are applied. One
     that was applied before is recognised by its fingerprint and skipped.
+
+    The master is bucketed by id, so only the new records are shuffled. Its one part is named for
+    the number of buckets, which the session's shuffle partitions set at the first write.
     """
     rows = snapshots.select("snapshot_date", "ncid", *MASTER_COLUMNS)
     done = table.completion()
@@ -36,14 +43,37 @@ def upsert_master(table: Table, snapshots: DataFrame) -> bool:
         applied[str(date)] = [*applied.get(str(date), []), fingerprint]
 
     records = _as_records(rows.where(F.col("snapshot_date").isin(*fresh)), list(applied))
-    if done.version > 0:
-        records = records.unionByName(table.read())
-    winners = records.groupBy("ncid").agg(*_sightings(len(applied)), _winner().alias("winner"))
-    values = {name: F.col("winner")[name] for name in MASTER_COLUMNS}
-    table.replace(winners.withColumns(values).drop("winner"), notes=applied)
+    buckets = next(map(int, done.parts), task_count(table.spark))
+    records = records.repartition(buckets, "ncid")
+    for folder in done.parts.values():
+        stored = read_buckets(table.spark, f"{table.root}/{folder}", done.schema, "ncid", buckets)
+        records = merge_records(stored, records)
+
+    folder = table.new_folder()
+    write_buckets(records, f"{table.root}/{folder}", "ncid", buckets)
+    table.complete(done, records.schema, {str(buckets): folder}, applied)
+    table.discard_leftovers()
     return True
 
 
+def merge_records(stored: DataFrame, fresh: DataFrame) -> DataFrame:
+    """One record per voter from two tables that each have at most one."""
+
+    def packed(records: DataFrame, name: str) -> DataFrame:
+        return records.select("ncid", F.struct(*_SIGHTINGS, _ranked().alias("values")).alias(name))
+
+    old, new = F.col("old"), F.col("new")
+    winner = F.least(old["values"], new["values"])
+    both = packed(stored, "old").join(packed(fresh, "new"), "ncid", "full")
+    return both.select(
+        "ncid",
+        F.least(old.first_seen, new.first_seen).alias("first_seen"),
+        F.greatest(old.last_seen, new.last_seen).alias("last_seen"),
+        bitsets.either(old.dates_seen, new.dates_seen).alias("dates_seen"),
+        *(winner[name].alias(name) for name in MASTER_COLUMNS),
+    )
+
+
 def read_master(table: Table) -> DataFrame:
     """The master, with when each voter was seen and whether that includes the newest snapshot."""
     newest = F.lit(max(table.completion().notes, default=None)).cast("date")
@@ -58,7 +88,7 @@ def read_master(table: Table) -> DataFrame:
 
 
 def _as_records(rows: DataFrame, dates: Sequence[str]) -> DataFrame:
-    """One record per voter and distinct values. Its `dates_seen` are places in `dates`."""
+    """One record per voter. Its `dates_seen` are places in `dates`."""
     date = F.col("snapshot_date")
     number = (F.array_position(F.lit(list(dates)).cast("array<date>"), date) - 1).cast("int")
     seen = bitsets.singleton(number, len(dates))
@@ -67,6 +97,9 @@ def _as_records(rows: DataFrame, dates: Sequence[str]) -> DataFrame:
         .withColumns({"first_seen": date, "last_seen": date, "dates_seen": seen})
         .groupBy("ncid", *MASTER_COLUMNS)
         .agg(*_sightings(len(dates)))
+        .groupBy("ncid")
+        .agg(*_sightings(len(dates)), F.min(_ranked()).alias("winner"))
+        .select("ncid", *_SIGHTINGS, *(f"winner.{name}" for name in MASTER_COLUMNS))
     )
 
 
@@ -79,9 +112,9 @@ def _sightings(date_count: int) -> list[Column]:
     ]
 
 
-def _winner() -> Column:
-    """An aggregate: the values of the record seen last, and of several the least, nulls last."""
+def _ranked() -> Column:
+    """A record's values, such that the least is the one seen last, and of several the least."""
     precedence = [(-F.unix_date("last_seen")).alias("age")]
     for name in MASTER_COLUMNS:
         precedence += [F.col(name).isNull().alias(f"no_{name}"), F.col(name)]
-    return F.min(F.struct(*precedence))
+    return F.struct(*precedence)

@@ -1,4 +1,10 @@
-"""Merging a snapshot into a stored roll by voter id."""
+"""Merging a snapshot into a stored roll by voter id, without rewriting the voters who are kept.
+
+The table's part `base` holds a whole roll. Each merge adds a numbered revision: all rows of the
+voters it has touched, or a tombstone for one who is gone. A voter's latest revision counts.
+"""
+
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,21 +14,38 @@ from rollbook.core.scratch import materialize
 from rollbook.functions.columns import first_that_applies, row_digest
 from rollbook.sources.tables import Table
 
+# After so many revisions, a merge writes the roll whole again, so that reading stays cheap.
+MOST_REVISIONS = 8
 
-def merge_actions(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """For each `ncid` on either side its `action`, `rows_before` and `rows_after`.
+_BASE = "base"
+_MARKS = ("_revision", "_is_gone")
+
+
+def read_roll(table: Table, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    """The stored roll as of its latest merge. `narrow` is applied before any row is shuffled."""
+    narrow = narrow or (lambda rows: rows)
+    base = narrow(table.read([_BASE])).drop(*_MARKS)
+    if not (names := table.completion().parts.keys() - {_BASE}):
+        return base
+    revisions = narrow(table.read(names))
+    latest = materialize(revisions.groupBy("ncid").agg(F.max("_revision").alias("_revision")))
+    revised = join_null_safe(revisions, latest, ["ncid", "_revision"], "left_semi")
+    untouched = join_null_safe(base, latest, ["ncid"], "left_anti")
+    return untouched.unionByName(revised.where(~F.col("_is_gone")).drop(*_MARKS))
 
-    A voter is kept if both sides hold the same rows equally often. Rows without an id count as one
-    voter. Only ids and row digests are shuffled, and copies are counted before that.
-    """
 
-    def digests(rows: DataFrame, is_incoming: bool) -> DataFrame:
-        halves = [half.alias(name) for name, half in row_digest(rows.columns).items()]
-        return rows.select("ncid", *halves, F.lit(is_incoming).alias("is_incoming"))
+def _digests(rows: DataFrame) -> DataFrame:
+    """Each row as its id and digest, with any marks of its revision."""
+    digest = row_digest(name for name in rows.columns if name not in _MARKS)
+    marks = (name for name in _MARKS if name in rows.columns)
+    return rows.withColumns(digest).select("ncid", *digest, *marks)
 
+
+def _actions(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Compare the `_digests` of two rolls. Copies are counted before they are shuffled."""
     versions = (
-        digests(stored, False)
-        .unionByName(digests(incoming, True))
+        stored.withColumn("is_incoming", F.lit(False))
+        .unionByName(incoming.withColumn("is_incoming", F.lit(True)))
         .groupBy("ncid", "digest_0", "digest_1")
         .agg(
             F.count_if(~F.col("is_incoming")).alias("before"),
@@ -44,16 +67,35 @@ def merge_actions(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     )
 
 
+def store_roll(table: Table, roll: DataFrame) -> None:
+    """Write a roll whole, in place of all that the table holds."""
+    table.replace(roll, _BASE)
+    table.discard_leftovers()
+
+
 def merge_roll(table: Table, incoming: DataFrame) -> DataFrame:
-    """Insert, update and delete voters until the table equals `incoming`; return the actions.
+    """Insert, update and delete voters until `read_roll` gives `incoming`.
 
+    Returns for each `ncid` on either side its `action`, `rows_before` and `rows_after`. A voter is
+    kept if both sides hold the same rows equally often, and rows without an id count as one voter.
     If every voter is kept, as when a snapshot is merged again, nothing is written.
     """
-    stored = table.read() if table.exists() else incoming.where(F.lit(False))
-    actions = materialize(merge_actions(stored, incoming))
-    touched = actions.where(F.col("action") != "keep").select("ncid")
-    if not (table.exists() and touched.isEmpty()):
-        kept = join_null_safe(stored, touched, ["ncid"], "left_anti")
-        written = join_null_safe(incoming, touched, ["ncid"], "left_semi")
-        table.replace(written.unionByName(kept, allowMissingColumns=True))
+    parts, offered = table.completion().parts, _digests(incoming)
+    stored = read_roll(table, _digests) if parts else offered.limit(0)
+    actions = materialize(_actions(stored, offered))
+    touched = materialize(actions.where(F.col("action") != "keep"))
+    if parts and touched.isEmpty():
+        return actions
+    if not parts or len(parts) > MOST_REVISIONS:
+        store_roll(table, incoming)
+        return actions
+
+    gone = touched.where(F.col("action") == "delete").select("ncid", F.lit(True).alias("_is_gone"))
+    revision = (
+        join_null_safe(incoming, touched, ["ncid"], "left_semi")
+        .withColumn("_is_gone", F.lit(False))
+        .unionByName(gone, allowMissingColumns=True)
+        .withColumn("_revision", F.lit(len(parts)))
+    )
+    table.put(revision, f"revision-{len(parts)}")
     return actions

@@ -3,20 +3,19 @@
 Some take the snapshots in two steps, as they would have come in, to run the incremental path.
 """
 
-import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.core.ordering import number_stored_rows
 from rollbook.core.rows import literal_rows
 from rollbook.core.scratch import scratch_folder
-from rollbook.operators.calendar import Calendar, on_date, snapshot_sizes
-from rollbook.operators.snapshots import eligible
+from rollbook.operators.calendar import Calendar, on_date
+from rollbook.operators.snapshots import Versions, content_versions, eligible
 from rollbook.plans import refresh
 from rollbook.plans.compaction import compact_changes
 from rollbook.plans.master import MASTER_COLUMNS, read_master, upsert_master
-from rollbook.plans.merge import merge_roll
+from rollbook.plans.merge import merge_roll, store_roll
+from rollbook.plans.packed_history import pack_history
 from rollbook.queries.definitions import CHANGES, CURRENT, SNAPSHOTS
 from rollbook.queries.inputs import dated_history
 from rollbook.schema import LOCATION
@@ -40,10 +39,10 @@ def _partition_sizes(table: Table) -> DataFrame:
     return table.read().groupBy(*table.partition_by).agg(F.count("*").alias("freq"))
 
 
-def _before_arrival(sizes: refresh.Sizes, rank: int) -> dict[datetime.date, int]:
+def _before_arrival(versions: Versions, rank: int) -> Versions:
     """The snapshots without the one of that rank from the newest."""
-    awaited = Calendar.from_dates(sizes).nth_newest(rank)
-    return {date: size for date, size in sizes.items() if date != awaited}
+    awaited = Calendar.from_dates(versions).nth_newest(rank)
+    return {date: version for date, version in versions.items() if date != awaited}
 
 
 def write_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,10 +85,10 @@ SCAN_CURRENT_SQL = f"WITH {CURRENT} SELECT * FROM roll"
 def refresh_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The change table after a refresh without the newest snapshot and another with it."""
     history = load_history(spark, data_dir)
-    sizes = snapshot_sizes(history)
+    versions = content_versions(history)
     table = refresh.change_table(spark, scratch_folder(spark, "changes"))
-    refresh.refresh_changes(history, table, _before_arrival(sizes, 1))
-    refresh.refresh_changes(history, table, sizes)
+    refresh.refresh_changes(history, table, _before_arrival(versions, 1))
+    refresh.refresh_changes(history, table, versions)
     return table.read()
 
 
@@ -98,11 +97,11 @@ REFRESH_CHANGES_SQL = SCAN_CHANGES_SQL
 
 def refresh_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current table after the newest snapshot has replaced the one before."""
-    history = load_history(spark, data_dir)
-    sizes = snapshot_sizes(history)
+    history, calendar = dated_history(spark, data_dir)
+    versions = content_versions(history.where(F.col("snapshot_date").isin(*calendar.dates[-2:])))
     table = refresh.current_table(spark, scratch_folder(spark, "current"))
-    refresh.refresh_current(history, table, _before_arrival(sizes, 1))
-    refresh.refresh_current(history, table, sizes)
+    refresh.refresh_current(history, table, _before_arrival(versions, 1))
+    refresh.refresh_current(history, table, versions)
     return table.read().drop("snapshot_date")
 
 
@@ -115,10 +114,10 @@ def refresh_late_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     `rebuilt` marks the dates that its arrival made the refresh compute.
     """
     history = load_history(spark, data_dir)
-    sizes = snapshot_sizes(history)
+    versions = content_versions(history)
     table = refresh.change_table(spark, scratch_folder(spark, "changes"))
-    refresh.refresh_changes(history, table, _before_arrival(sizes, 3))
-    rebuilt = refresh.refresh_changes(history, table, sizes)
+    refresh.refresh_changes(history, table, _before_arrival(versions, 3))
+    rebuilt = refresh.refresh_changes(history, table, versions)
 
     dates = literal_rows(
         spark, refresh.finished_pairs(table), "previous_date date, delta_date date"
@@ -142,7 +141,7 @@ REFRESH_LATE_SNAPSHOT_SQL = f"""
 
 def street_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each current voter's place in their precinct's files, as the files really have it."""
-    stored = _published_current(spark, data_dir).read()
+    stored = _published_current(spark, data_dir).read_with_files()
     return number_stored_rows(stored, LOCATION).select(
         *LOCATION, F.col("position").alias("row_no"), "street_name", "ncid"
     )
@@ -169,7 +168,7 @@ def merge_current_roll(spark: SparkSession, data_dir: str) -> DataFrame:
     older = eligible(on_date(history, calendar.nth_newest(2))).drop("snapshot_date")
     newer = eligible(on_date(history, calendar.newest)).drop("snapshot_date")
     table = Table(spark, scratch_folder(spark, "roll"))
-    table.replace(older)
+    store_roll(table, older)
     return merge_roll(table, newer)
 
 
@@ -214,3 +213,21 @@ UPSERT_VOTER_MASTER_SQL = f"""
     WINDOW voter AS (PARTITION BY ncid)
     QUALIFY row_number() OVER (voter ORDER BY snapshot_date DESC, {", ".join(MASTER_COLUMNS)}) = 1
 """
+
+
+def pack_snapshot_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the history as verified row differences, and read that table back."""
+    return pack_history(load_history(spark, data_dir), scratch_folder(spark, "packed")).read()
+
+
+PACK_SNAPSHOT_HISTORY_SQL = f"""
+    WITH {SNAPSHOTS},
+    signed AS (
+        SELECT *, 1 AS sign FROM voter_snapshots
+        UNION ALL
+        SELECT v.* REPLACE (next_date AS snapshot_date), -1
+        FROM voter_snapshots v JOIN dates USING (snapshot_date) WHERE next_date IS NOT NULL
+    )
+    SELECT * EXCLUDE (sign), CAST(sum(sign) AS BIGINT) AS copies_change
+    FROM signed GROUP BY ALL HAVING copies_change <> 0
+"""

@@ -7,13 +7,16 @@ import pytest
 
 from rollbook.plans.catalog import refresh_catalog
 from rollbook.plans.compaction import compact_changes
-from rollbook.plans.master import read_master, upsert_master
-from rollbook.plans.merge import merge_roll
+from rollbook.plans.master import merge_records, read_master, upsert_master
+from rollbook.plans.merge import merge_roll, read_roll
+from rollbook.plans.packed_history import pack_history, restore_snapshot
 from rollbook.plans.quarantine import quarantine_table, validate
 from rollbook.plans.refresh import change_table, refresh_changes
+from rollbook.sources.buckets import read_buckets
 from rollbook.sources.datasets import load_history
 from rollbook.sources.tables import Table
-from tests.support import bag, day, file_states, history_of, tuples, voter
+from tests.awkward import DATES
+from tests.support import bag, day, file_states, history_of, plan_of, tuples, voter
 
 
 @pytest.fixture
@@ -81,12 +84,36 @@ def test_merge_applies_each_action_and_is_repeatable(spark, table):
             (None, "update", 1, 1),
         ]
     )
-    assert bag(table.read().collect()) == bag(newer.collect())
+    assert bag(read_roll(table).collect()) == bag(newer.collect())
+    assert ("keep",) not in tuples(table.read(["revision-1"]), "ncid")
     before = file_states(table.root)
     assert {row.action for row in merge_roll(table, newer).collect()} == {"keep"}
     assert file_states(table.root) == before
 
 
+def test_revisions_pile_up_and_are_then_written_whole(spark, table, monkeypatch):
+    monkeypatch.setattr("rollbook.plans.merge.MOST_REVISIONS", 3)
+    for merges, party in enumerate(["A", "B", None, "A", "C"]):
+        rows = [voter("stays"), *[voter("V", party_cd=party), voter(None)] * bool(party)]
+        merge_roll(table, roll := history_of(spark, rows))
+        assert bag(read_roll(table).collect()) == bag(roll.collect())
+        assert len(table.completion().parts) == merges % 4 + 1
+    assert table.unused_folders() == []
+
+
+def test_an_upsert_does_not_shuffle_the_master_or_leave_its_old_copy(spark, tmp_path):
+    table = Table(spark, str(tmp_path / "the master's földer"))
+    for on in (1, 2):
+        upsert_master(table, history_of(spark, [voter(f"V{n * on}", on) for n in range(99)]))
+    assert table.unused_folders() == []
+    done = table.completion()
+    ((buckets, folder),) = done.parts.items()
+    stored = read_buckets(spark, f"{table.root}/{folder}", done.schema, "ncid", int(buckets))
+    assert len(stored.inputFiles()) == int(buckets)
+    assert plan_of(merge_records(stored, table.read())).count(") Exchange") == 1
+    assert spark.catalog.listTables() == []
+
+
 @pytest.mark.parametrize("order", list(permutations([1, 2, 3]))[::2])
 def test_master_does_not_depend_on_the_order_of_arrival(spark, table, order):
     snapshots = {
@@ -121,6 +148,36 @@ def test_catalog_recognises_equal_contents_and_fingerprints_each_snapshot_once(s
     ]
 
 
+def test_catalog_notices_a_correction_and_trusts_given_versions(spark, table):
+    wrong, right = (history_of(spark, [voter("a", 1), voter(ncid, 2)]) for ncid in "ab")
+    refresh_catalog(wrong, table)
+    assert refresh_catalog(right, table) == [day(2)]
+    assert sorted(tuples(table.read(), "first_published")) == [(day(1),), (day(2),)]
+    refresh_catalog(right, table, {day(1): "x", day(2): "y"})
+    assert refresh_catalog(wrong, table, {day(1): "z", day(2): "y"}) == [day(1)]
+    assert sorted(tuples(table.read(), "first_published")) == [(day(1),), (day(2),)]
+
+
+def test_every_snapshot_is_restored_from_the_packed_history(spark, awkward_dir, tmp_path):
+    history = load_history(spark, awkward_dir)
+    packed = pack_history(history, str(tmp_path))
+    assert str(DATES[2]) in packed.completion().notes.keys() - packed.completion().parts.keys()
+    rows = history.collect()
+    for date in DATES:
+        expected = [row for row in rows if row.snapshot_date == date]
+        assert bag(restore_snapshot(Table(spark, str(tmp_path)), date).collect()) == bag(expected)
+    with pytest.raises(ValueError, match="no snapshot"):
+        restore_snapshot(packed, day(7))
+
+
+def test_a_packed_history_that_lost_a_difference_is_not_published(spark, table, monkeypatch):
+    write = Table.write
+    monkeypatch.setattr(Table, "write", lambda self, rows: write(self, rows.limit(1)))
+    with pytest.raises(RuntimeError, match="does not restore"):
+        pack_history(history_of(spark, [voter("a", 1), voter("b", 2)]), table.root)
+    assert not table.exists()
+
+
 def test_quarantine_holds_the_faulty_rows_with_their_outcome(spark, tmp_path):
     faulty = [
         voter("no_precinct", precinct=None),
