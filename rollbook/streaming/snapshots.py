@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from rollbook.core.scratch import materialize
 from rollbook.operators.calendar import newest_date, on_date, snapshot_sizes
 from rollbook.operators.snapshots import as_current, eligible
-from rollbook.plans.refresh import refresh_changes
+from rollbook.plans.refresh import Amendment, refresh_changes
 from rollbook.sources.tables import Table
 from rollbook.streaming.batches import for_each_batch, put_batch
 
@@ -17,19 +18,20 @@ from rollbook.streaming.batches import for_each_batch, put_batch
 def maintain_changes(rows: DataFrame, history: Table, changes: Table) -> DataStreamWriter:
     """Store the rows in `history`, partitioned by date, and keep `changes` equal to a full rebuild.
 
-    A late row can disprove changes of its own date and of the next, so exactly the dates that a
-    batch touches, and their successors, are computed again. Row counts per date are carried along
-    in the history's record, which spares scanning the untouched dates.
+    A late row can disprove its voter's changes of its own date and of the next. So on those dates
+    the batch's voters are compared again, and all voters only if the date or its predecessor is
+    new. The history only grows, so its row counts serve as versions; they are kept in its record.
     """
 
     def apply(batch: DataFrame, name: str) -> None:
         stored = history.completion()
-        counts = Counter(stored.notes)
+        sizes = Counter({datetime.date.fromisoformat(d): size for d, size in stored.notes.items()})
+        added = Counter(snapshot_sizes(batch))
         if name not in stored.parts:
-            counts.update({str(date): size for date, size in snapshot_sizes(batch).items()})
-            put_batch(history, batch, name, notes=counts)
-        sizes = {datetime.date.fromisoformat(date): size for date, size in counts.items()}
-        refresh_changes(history.read(), changes, sizes)
+            sizes += added
+            put_batch(history, batch, name, {str(date): size for date, size in sizes.items()})
+        ids = materialize(eligible(batch).select("ncid").distinct(), history.spark)
+        refresh_changes(history.read(), changes, sizes, amendment=Amendment(sizes - added, ids))
 
     return for_each_batch(rows, history.root, apply)
 
@@ -61,7 +63,7 @@ def maintain_first_seen(rows: DataFrame, sightings: Table, counts: Table) -> Dat
     def apply(batch: DataFrame, name: str) -> None:
         if name not in sightings.completion().parts:
             known = sightings.read() if sightings.exists() else None
-            put_batch(sightings, _earlier_sightings(batch, known), name)
+            put_batch(sightings, earlier_sightings(batch, known), name)
         if name in counts.completion().parts:
             return
         entries = F.array(
@@ -78,20 +80,18 @@ def maintain_first_seen(rows: DataFrame, sightings: Table, counts: Table) -> Dat
     return for_each_batch(rows, sightings.root, apply)
 
 
-def _earlier_sightings(batch: DataFrame, known: DataFrame | None) -> DataFrame:
-    """Voters whom the batch shows in a county before any known date, which that `replaces`."""
+def earlier_sightings(batch: DataFrame, known: DataFrame | None) -> DataFrame:
+    """Voters whom the batch shows in a county before any `known` date, which that `replaces`.
+
+    The batch's voters are stored first. If they are few, Spark picks their sightings at the scan.
+    """
     voter = ["county_id", "ncid"]
-    dates = (
-        eligible(batch)
-        .dropna(subset=voter)
-        .select(*voter, F.col("snapshot_date").alias("first_seen"))
-        .withColumn("replaces", F.lit(None).cast("date"))
-    )
-    if known is not None:
-        held = known.select(*voter, F.col("first_seen").alias("replaces"))
-        dates = dates.unionByName(held, allowMissingColumns=True)
-    return (
-        dates.groupBy(*voter)
-        .agg(F.min("first_seen").alias("first_seen"), F.min("replaces").alias("replaces"))
-        .where(F.col("replaces").isNull() | (F.col("first_seen") < F.col("replaces")))
-    )
+    located = eligible(batch).dropna(subset=voter)
+    seen = located.groupBy(*voter).agg(F.min("snapshot_date").alias("first_seen"))
+    if known is None:
+        return seen.withColumn("replaces", F.lit(None).cast("date"))
+    seen = materialize(seen, known.sparkSession)
+    theirs = known.join(seen.select(*voter), voter, "left_semi")
+    held = theirs.groupBy(*voter).agg(F.min("first_seen").alias("replaces"))
+    is_earlier = F.col("replaces").isNull() | (F.col("first_seen") < F.col("replaces"))
+    return seen.join(held, voter, "left").where(is_earlier)

@@ -9,14 +9,17 @@ from pyspark.sql import functions as F
 
 from rollbook.core.joins import join_sparse, with_group_totals
 from rollbook.core.ordering import number_rows, spread_in_order
-from rollbook.core.scratch import scratch_folder
-from rollbook.operators.changes import delta_history, snapshot_delta
+from rollbook.core.scratch import materialize, scratch_folder
+from rollbook.operators.calendar import Calendar
+from rollbook.operators.changes import change_tallies, delta_history, snapshot_delta
 from rollbook.operators.snapshots import current_roll
+from rollbook.operators.timelines import Timelines
 from rollbook.plans.refresh import WorkFolder, refresh_changes, refresh_current
 from rollbook.queries import changes, deliveries, movement, newcomers
 from rollbook.queries.inputs import dated_history
 from rollbook.schema import LOCATION
 from rollbook.sources.tables import Table
+from rollbook.streaming.snapshots import earlier_sightings
 from tests.support import bag, day, plan_of, tuples
 
 
@@ -24,6 +27,7 @@ from tests.support import bag, day, plan_of, tuples
     "query",
     [
         changes.county_change_days,
+        changes.classify_changes,
         changes.compare_diff_rules,
         movement.departed_voters,
         movement.reconcile_roll_counts,
@@ -98,6 +102,44 @@ def test_a_hot_id_is_split_among_the_tasks_of_a_join(as_if_large, join):
     assert "skew=true" in plan_of(joined)
 
 
+def in_thousands_of_precincts(spark, ncid):
+    """One id in 2,000 precincts on either of two dates, and the calendar of those."""
+    calendar = Calendar((day(1), day(2)))
+    values = {
+        "snapshot_date": F.explode(calendar.as_array()),
+        "ncid": F.lit(ncid).cast("string"),
+        "precinct_abbrv": F.col("res_street_address"),
+    }
+    return roll_with_a_hot_id(spark, 2000).withColumns(values), calendar
+
+
+def rows_per_task(frame):
+    tasks = frame.select(F.spark_partition_id().alias("task"))
+    return [count for _, count in tasks.groupBy("task").count().collect()]
+
+
+def test_rows_without_an_id_are_compared_in_many_tasks(as_if_large):
+    as_if_large.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    counts = rows_per_task(change_tallies(*in_thousands_of_precincts(as_if_large, None)))
+    assert sum(counts) == 2000 and max(counts) < 200
+
+
+def test_the_pairs_of_one_id_are_formed_in_many_tasks(as_if_large):
+    timelines = Timelines.of(*in_thousands_of_precincts(as_if_large, "HOT"), ["ncid", *LOCATION])
+    counts = rows_per_task(timelines.transitions(["ncid"], F.col("precinct_abbrv")))
+    assert sum(counts) == 2000 * 1999 and max(counts) < 0.4 * sum(counts)
+
+
+def test_a_small_batch_does_not_shuffle_all_sightings(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "10k")
+    roll = roll_with_a_hot_id(session)
+    known = materialize(earlier_sightings(roll.withColumn("snapshot_date", F.lit(day(2))), None))
+    found = earlier_sightings(roll.where("ncid = '7'"), known)
+    assert re.search("BroadcastHashJoin LeftSemi", plan_of(found))
+    assert tuples(found) == [(1, "7", day(1), day(2))]
+
+
 def failing_once(frame):
     """The same rows, from tasks whose first attempt dies after it has handed on all of them."""
 
