@@ -8,12 +8,13 @@ from dataclasses import dataclass
 
 import numpy as np
 
-# Bit i of a pattern says that field i is equal.
+# Bit i of a pattern says that field i is equal. Above those, as many bits say that a field is
+# missing from either record, which speaks neither for nor against a match.
 FIELDS = ("last_name", "birth_year", "phone", "address", "first_name")
-PATTERNS = 1 << len(FIELDS)
+PATTERNS = 1 << 2 * len(FIELDS)
 
-# For each pattern and field, whether the field agrees.
-AGREES = (np.arange(PATTERNS)[:, None] >> np.arange(len(FIELDS))) & 1 == 1
+# For each pattern and field, whether the field agrees, and whether it is missing.
+AGREES, MISSING = np.hsplit(np.arange(PATTERNS)[:, None] >> np.arange(2 * len(FIELDS)) & 1 == 1, 2)
 
 
 @dataclass(frozen=True)
@@ -41,10 +42,11 @@ class LinkModel:
     def odds(self) -> np.ndarray:
         """For each pattern, the odds that such a pair is one person."""
         match, chance = np.array(self.match_rates), np.array(self.chance_rates)
-        evidence = np.where(AGREES, match / chance, (1 - match) / (1 - chance)).prod(axis=1)
+        ratios = np.where(AGREES, match / chance, (1 - match) / (1 - chance))
+        evidence = np.where(MISSING, 1, ratios).prod(axis=1)
         return evidence * self.match_share / (1 - self.match_share)
 
 
 def _agreement_rates(pairs: np.ndarray) -> np.ndarray:
-    """How often each field agrees. Half a pair of either sort keeps the rates off 0 and 1."""
-    return (pairs @ AGREES + 0.5) / (pairs.sum() + 1)
+    """How often each field agrees where both have it. Half a pair keeps the rates off 0 and 1."""
+    return (pairs @ AGREES + 0.5) / (pairs @ ~MISSING + 1)

@@ -8,9 +8,13 @@ The pairs are counted but never formed. Earlier voters are tallied by first name
 the other fields, and a registration looks up how many agree with it on at least that subset.
 Inclusion and exclusion then give the number of pairs with each exact pattern. A registration's best
 match is any earlier voter in the weightiest subset that has one.
+
+Pairs in which a first name is missing or quite different are scored too, if they agree in the birth
+year and another field.
 """
 
 import json
+from collections.abc import Iterable
 from dataclasses import asdict, dataclass
 
 import numpy as np
@@ -30,6 +34,18 @@ _RAW_FIELDS = ("first_name", "last_name", "birth_year", "full_phone_number", "re
 # The first name comes last among the fields. Without its bit, first names are one edit apart.
 _OTHER_FIELDS = FIELDS[:-1]
 _SAME_FIRST_NAME = 1 << len(_OTHER_FIELDS)
+_NO_FIRST_NAME = _SAME_FIRST_NAME << len(FIELDS)
+
+# The birth year with at least one more field. Without it, nothing tells a household apart.
+_TELLING_SUBSETS = [
+    subset
+    for subset in range(_SAME_FIRST_NAME)
+    if AGREES[subset, FIELDS.index("birth_year")] and subset.bit_count() > 1
+]
+
+# How many register again under another first name, for each who keeps theirs. The roll cannot tell
+# them from twins, so this is an assumption.
+RENAMED_SHARE = 0.05
 
 
 @dataclass(frozen=True)
@@ -55,9 +71,15 @@ def link_reregistrations(history: DataFrame, calendar: Calendar) -> Linkage:
     """
     voters = materialize(_first_and_last_records(history))
     new = _comparable(voters.where(F.col("registered_on") > F.lit(calendar.first)), "first")
-    agreements = materialize(_agreements(new, _comparable(voters, "last")))
-    model = LinkModel.fit(_pairs_per_pattern(agreements))
-    return Linkage(model, _best_matches(agreements, model))
+    earlier = _comparable(voters, "last")
+    similar = materialize(_under_similar_names(new, earlier))
+    pairs = _pairs_exactly(similar)
+    model = LinkModel.fit(pairs)
+
+    others = materialize(_under_any_names(new, earlier))
+    others = _with_odds(others, _odds_of_other_names(model, pairs, _pairs_at_least(others)))
+    others = others.join(similar, ["ncid", "subset"], "left_anti")
+    return Linkage(model, _best_matches(_with_odds(similar, model.odds()).unionByName(others)))
 
 
 def _first_and_last_records(history: DataFrame) -> DataFrame:
@@ -75,49 +97,64 @@ def _first_and_last_records(history: DataFrame) -> DataFrame:
 
 
 def _comparable(voters: DataFrame, record: str) -> DataFrame:
-    """One record of each voter who has a first name, in the form in which fields are compared."""
+    """One record of each voter as fields are compared, with a bit for each that is `missing`."""
     # An address without a house number is a placeholder.
     address = F.when(F.col("res_street_address").rlike("[0-9]"), door_address())
+    bits = enumerate(_OTHER_FIELDS, start=len(FIELDS))
+    missing = sum(F.col(name).isNull().cast("int") * (1 << bit) for bit, name in bits)
     return (
         identities(voters.select("ncid", "registered_on", f"{record}.*"))
         .withColumn("address", address)
-        .where(F.col("first_name").isNotNull())
-        .select("ncid", "registered_on", *FIELDS)
+        .select("ncid", "registered_on", *FIELDS, missing.alias("missing"))
     )
 
 
-def _agreements(new: DataFrame, earlier: DataFrame) -> DataFrame:
-    """For each new id and `pattern`, the earlier `candidates` who agree at least so far."""
+def _candidates(new: DataFrame, earlier: DataFrame, on: list[str], pattern: Column) -> DataFrame:
+    """For each new id and `pattern`, the earlier `candidates` who agree at least in its subset."""
+    key = ["values", "subset", *on]
     tallies = (
-        earlier.select("ncid", "registered_on", "first_name", _subsets())
-        .withColumnsRenamed({"first_name": "earlier_name", "registered_on": "since"})
-        .groupBy("values", "subset", "earlier_name", "since")
+        earlier.withColumnsRenamed({"registered_on": "since", "missing": "earlier_missing"})
+        .groupBy(*key, "since", "earlier_missing")
         .agg(F.count("*").alias("voters"), F.min("ncid").alias("earlier_ncid"))
     )
-    is_same_name = F.col("first_name") == F.col("earlier_name")
-    pattern = F.col("subset") + F.when(is_same_name, _SAME_FIRST_NAME).otherwise(0)
     return (
-        new.join(_similar_names(new, earlier), "first_name")
-        .select("ncid", "registered_on", "first_name", "earlier_name", _subsets())
         # Spark does not see how the subsets multiply both sides, and might broadcast one.
-        .join(tallies.hint("merge"), ["values", "subset", "earlier_name"])
+        new.join(tallies.hint("merge"), key)
         .where(F.col("since") < F.col("registered_on"))
-        .groupBy("ncid", "registered_on", pattern.alias("pattern"))
+        .groupBy("ncid", "registered_on", "subset", pattern.alias("pattern"))
         .agg(F.sum("voters").alias("candidates"), F.min("earlier_ncid").alias("earlier_ncid"))
     )
 
 
-def _similar_names(new: DataFrame, earlier: DataFrame) -> DataFrame:
-    """Each `first_name` with each `earlier_name` that is at most one edit away."""
+def _under_similar_names(new: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The `_candidates` whose first name is at most one edit away."""
+    new, earlier = (voters.dropna(subset="first_name") for voters in (new, earlier))
     names = new.select("first_name").union(earlier.select("first_name")).distinct()
     similar = close_spellings(materialize(names)).select("a.first_name", "b.first_name")
-    return materialize(similar.toDF("first_name", "earlier_name"))
+    new = new.join(materialize(similar.toDF("first_name", "earlier_name")), "first_name")
+    earlier = earlier.withColumnRenamed("first_name", "earlier_name")
+
+    same_name = (F.col("first_name") == F.col("earlier_name")).cast("int") * _SAME_FIRST_NAME
+    pattern = F.col("subset") + same_name + F.col("missing").bitwiseOR(F.col("earlier_missing"))
+    sides = (side.select("*", _subsets(range(_SAME_FIRST_NAME))) for side in (new, earlier))
+    return _candidates(*sides, ["earlier_name"], pattern)
 
 
-def _subsets() -> Column:
+def _under_any_names(new: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The `_candidates` in `_TELLING_SUBSETS`, apart by whether either first name is missing."""
+    nameless = F.col("first_name").isNull().cast("int") * _NO_FIRST_NAME
+    sides = (
+        side.withColumn("missing", nameless).select("*", _subsets(_TELLING_SUBSETS))
+        for side in (new, earlier)
+    )
+    pattern = F.col("subset") + F.greatest("missing", "earlier_missing")
+    return _candidates(*sides, [], pattern)
+
+
+def _subsets(subsets: Iterable[int]) -> Column:
     """One `subset` and `values` digest for each subset of the other fields that a record has."""
     entries = []
-    for subset in range(_SAME_FIRST_NAME):
+    for subset in subsets:
         names = [name for bit, name in enumerate(_OTHER_FIELDS) if AGREES[subset, bit]]
         digest = F.xxhash64(F.lit(subset), *names)
         entry = F.struct(F.lit(subset).alias("subset"), digest.alias("values"))
@@ -125,24 +162,48 @@ def _subsets() -> Column:
     return F.inline(F.array_compact(F.array(*entries)))
 
 
-def _pairs_per_pattern(agreements: DataFrame) -> np.ndarray:
-    """Turn the pairs that agree at least as a pattern says into those that agree exactly so."""
-    at_least = agreements.groupBy("pattern").agg(F.sum(F.col("candidates").cast("double")))
+def _pairs_at_least(candidates: DataFrame) -> np.ndarray:
+    """For each pattern, the pairs that agree at least as it says."""
     pairs = np.zeros(PATTERNS)
-    for pattern, count in at_least.collect():
+    totals = candidates.groupBy("pattern").agg(F.sum(F.col("candidates").cast("double")))
+    for pattern, count in totals.collect():
         pairs[pattern] = count
+    return pairs
+
+
+def _pairs_exactly(candidates: DataFrame) -> np.ndarray:
+    pairs = _pairs_at_least(candidates)
     for bit in range(len(_OTHER_FIELDS)):
         pairs[~AGREES[:, bit]] -= pairs[AGREES[:, bit]]
     return pairs
 
 
-def _best_matches(agreements: DataFrame, model: LinkModel) -> DataFrame:
+def _odds_of_other_names(model: LinkModel, similar: np.ndarray, named: np.ndarray) -> np.ndarray:
+    """The odds of `_under_any_names`, from how many pairs that agree so far are one person.
+
+    Relatives share several fields at once, so these odds are counted and not multiplied together.
+    """
+    matches = similar * model.odds() / (1 + model.odds())
+    odds = np.zeros(PATTERNS)
+    for subset in _TELLING_SUBSETS:
+        agrees = np.arange(PATTERNS) & subset == subset
+        people = matches[agrees].sum() + 0.5
+        odds[subset | _NO_FIRST_NAME] = people / (named[subset] + 1 - people)
+        odds[subset] = RENAMED_SHARE * people / (named[subset] + 1 - similar[agrees].sum())
+    return odds
+
+
+def _with_odds(candidates: DataFrame, odds: np.ndarray) -> DataFrame:
+    by_pattern = F.from_json(F.lit(json.dumps(odds.tolist())), "array<double>")
+    return candidates.withColumn("odds", F.get(by_pattern, "pattern"))
+
+
+def _best_matches(candidates: DataFrame) -> DataFrame:
     """Each new id's likeliest pattern. Its probability is shared among equally good candidates."""
     pattern, odds = F.col("pattern"), F.col("odds")
     same = {f"same_{name}": F.getbit(pattern, F.lit(bit)) == 1 for bit, name in enumerate(FIELDS)}
     return (
-        agreements.where(pattern % _SAME_FIRST_NAME > 0)
-        .withColumn("odds", F.get(F.lit(model.odds().tolist()), pattern))
+        candidates.where(F.col("subset") > 0)
         .groupBy("ncid", "registered_on")
         .agg(F.max(F.struct(odds, pattern, "candidates", "earlier_ncid")).alias("best"))
         .select("ncid", "registered_on", "best.*")

@@ -1,13 +1,17 @@
-"""Clustering precincts by the make-up of their voters."""
+"""Clustering precincts by the make-up of their voters.
 
-import operator
-from functools import reduce
+Party codes are an open list, so a profile is kept as rows, or as a sparse vector, and never as one
+column per code.
+"""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from rollbook.core.joins import with_group_totals
+from rollbook.core.ordering import number_rows
 from rollbook.core.scratch import materialize
 from rollbook.functions.columns import all_of
 from rollbook.functions.voters import generation, has_phone
@@ -18,33 +22,28 @@ _NO_DISTANCE = 1e-24
 
 
 def precinct_profiles(current: DataFrame) -> DataFrame:
-    """Each precinct's `voters`, and their shares in each generation and party and with a phone."""
+    """Each precinct's `voters`, and their `share` in each `trait` that any of them has.
 
-    def trait(kind: str, value: Column) -> Column:
-        # In hexadecimal, any code makes a column name, and codes that differ in case stay apart.
-        return F.concat_ws("_", F.lit(kind), F.hex(value))
+    A trait is a generation, a party, or having a phone.
+    """
 
-    traits = F.array(
-        F.lit("voters"),
-        trait("generation", F.col("generation")),
-        trait("party", F.col("party_cd")),
-        F.when(F.col("has_phone"), "phone"),
-    )
+    def trait(name: str) -> Column:
+        return F.struct(F.lit(name).alias("kind"), F.col(name).cast("string").alias("value"))
+
+    traits = F.array(trait("generation"), trait("party_cd"), F.when(F.col("phone"), trait("phone")))
     counts = materialize(
         current.dropna(subset="county_id")
-        .withColumns({"generation": generation(), "has_phone": has_phone()})
-        .groupBy(*LOCATION, "generation", "party_cd", "has_phone")
+        .withColumns({"generation": generation(), "phone": has_phone()})
+        .groupBy(*LOCATION, "generation", "party_cd", "phone")
         .count()
-        .select(*LOCATION, F.explode(F.array_compact(traits)).alias("trait"), "count")
-    )
-    wide = counts.groupBy(*LOCATION).pivot("trait").sum("count")
-    shares = [name for name in wide.columns if name not in (*LOCATION, "voters")]
-    voters = F.col("voters") if shares else F.lit(0).cast("long")
-    return wide.select(
-        *LOCATION,
-        voters.alias("voters"),
-        *((F.zeroifnull(name) / voters).alias(name) for name in shares),
+        .withColumn("trait", F.explode(F.array_compact(traits)))
+        .groupBy(*LOCATION, "trait")
+        .agg(F.sum("count").alias("count"))
     )
+    voters = F.sum(F.when(F.col("trait.kind") == "generation", F.col("count")))
+    share = (F.col("count") / F.col("voters")).alias("share")
+    sized = with_group_totals(counts, LOCATION, voters=voters)
+    return sized.select(*LOCATION, "voters", "trait", share)
 
 
 def segment_precincts(current: DataFrame, segments: int = 4, starts: int = 3) -> DataFrame:
@@ -53,35 +52,61 @@ def segment_precincts(current: DataFrame, segments: int = 4, starts: int = 3) ->
     The best of several starts is kept. All segments are used if enough profiles differ.
     """
     profiles = materialize(precinct_profiles(current))
-    shares = [name for name in profiles.columns if name not in (*LOCATION, "voters")]
-    assigned = profiles.withColumn("segment", F.lit(0))
-    if shares:
-        vectors = VectorAssembler(inputCols=shares, outputCol="features").transform(profiles)
+    assigned = profiles.select(*LOCATION, F.lit(0).alias("segment"))
+    if not profiles.isEmpty():
+        vectors = _sparse_vectors(profiles)
         models = [
             KMeans(k=segments, seed=seed, predictionCol="segment").fit(vectors)
             for seed in range(starts)
         ]
         best = min(models, key=lambda model: model.summary.trainingCost)
-        assigned = best.transform(vectors).drop("features")
+        assigned = materialize(best.transform(vectors).drop("features"))
         sizes = best.summary.clusterSizes
         for unused in (segment for segment in range(segments) if sizes[segment] == 0):
-            assigned = _give_farthest(assigned, shares, unused)
-    return _with_distance(assigned, shares).select(*LOCATION, "voters", "segment", "distance")
+            assigned = _give_farthest(profiles, assigned, unused)
+    return _distances(profiles, assigned)
 
 
-def _with_distance(assigned: DataFrame, shares: list[str]) -> DataFrame:
-    means = assigned.groupBy("segment").agg(
-        F.struct(*(F.avg(name).alias(name) for name in shares)).alias("mean")
+def _sparse_vectors(profiles: DataFrame) -> DataFrame:
+    """Each precinct's `features`. They are stored as a vector's fields, and read as a vector."""
+    traits = materialize(number_rows(profiles.select("trait").distinct(), [], ["trait"]))
+    entry = F.struct((F.col("position") - 1).cast("int").alias("index"), "share")
+    entries = F.sort_array(F.collect_list(entry))
+    fields = F.struct(
+        F.lit(0).cast("tinyint").alias("type"),
+        F.max("group_size").cast("int").alias("size"),
+        entries["index"].alias("indices"),
+        entries["share"].alias("values"),
+    )
+    rows = profiles.join(traits, "trait").groupBy(*LOCATION).agg(fields.alias("features"))
+    as_vectors = StructType(rows.schema.fields[:-1]).add("features", VectorUDT())
+    return materialize(rows, schema=as_vectors)
+
+
+def _distances(profiles: DataFrame, assigned: DataFrame) -> DataFrame:
+    """Each precinct's `voters`, `segment` and `distance`."""
+    shares = materialize(profiles.join(assigned, list(LOCATION)))
+    mean = F.col("mean")
+    means = materialize(
+        shares.groupBy("segment", "trait")
+        .agg(F.sum("share").alias("sum"))
+        .join(assigned.groupBy("segment").count(), "segment")
+        .select("segment", "trait", (F.col("sum") / F.col("count")).alias("mean"))
+    )
+    means = with_group_totals(means, ["segment"], traits=F.count("*"), square=F.sum(mean**2))
+    # The traits that a precinct lacks have no rows. They make up the rest of the mean's square.
+    lacking = F.when(F.count("*") < F.max("traits"), F.max("square") - F.sum(mean**2))
+    distance = F.sum((F.col("share") - mean) ** 2) + F.greatest(lacking, F.lit(0.0))
+    return (
+        shares.join(means, ["segment", "trait"])
+        .groupBy(*LOCATION, "voters", "segment")
+        .agg(distance.alias("distance"))
     )
-    squares = ((F.col(name) - F.col("mean")[name]) ** 2 for name in shares)
-    distance = reduce(operator.add, squares, F.lit(0.0))
-    # There is one mean per segment.
-    return assigned.join(F.broadcast(means), "segment").withColumn("distance", distance)
 
 
-def _give_farthest(assigned: DataFrame, shares: list[str], segment: int) -> DataFrame:
+def _give_farthest(profiles: DataFrame, assigned: DataFrame, segment: int) -> DataFrame:
     """Fill a segment that k-means left empty with the precinct that fits its own segment worst."""
-    off_centre = _with_distance(assigned, shares).where(F.col("distance") > _NO_DISTANCE)
+    off_centre = _distances(profiles, assigned).where(F.col("distance") > _NO_DISTANCE)
     farthest = off_centre.orderBy(F.desc("distance"), *LOCATION).select(*LOCATION).first()
     if farthest is None:
         return assigned

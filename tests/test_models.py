@@ -9,6 +9,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from rollbook.models import classifier
+from rollbook.models.link_model import FIELDS, LinkModel
 from rollbook.models.linkage import link_reregistrations
 from rollbook.models.party_lean import learn_party_lean
 from rollbook.models.propensity import learn_propensity, voter_cases
@@ -166,6 +167,26 @@ def test_each_different_profile_gets_a_segment_while_they_last(spark, profiles):
     assert max(row.distance for row in segments) == pytest.approx(0)
 
 
+def test_segments_take_any_number_of_party_codes(spark):
+    current = spark.range(12_000).selectExpr(
+        "1 AS county_id",
+        "string(id % 8) AS precinct_abbrv",
+        "1930 + id % 4 * 20 AS birth_year",
+        "string(id) AS party_cd",
+        "string(null) AS full_phone_number",
+    )
+    rows = segment_precincts(current).collect()
+    assert len({(int(row.precinct_abbrv) % 4, row.segment) for row in rows}) == 4
+    assert [row.distance for row in rows] == pytest.approx([1 / 3000] * 8)
+
+
+def test_a_missing_field_speaks_neither_for_nor_against_a_match():
+    odds = LinkModel(0.5, [0.9] * 5, [0.1] * 5).odds()
+    phone = 1 << FIELDS.index("phone")
+    others = 0b11111 - phone
+    assert odds[[others, others | phone << 5, others | phone]] == pytest.approx([9**3, 9**4, 9**5])
+
+
 def test_linkage_finds_planted_reregistrations_and_not_their_families(spark):
     # Names and phone numbers are random and made up.
     chance = random.Random(3)
@@ -189,6 +210,8 @@ def test_linkage_finds_planted_reregistrations_and_not_their_families(spark):
         rows.append(voter(f"R{n}", 2, **person | moved | misspelt))
         rows.append(voter(f"F{n}", 2, **earlier[-n - 1] | {"first_name": "RELATIVE"}))
     rows += [voter(None, 2, **earlier[0]), voter("nameless", 2), rows[0]]
+    rows.append(voter("lost name", 2, **earlier[200] | {"first_name": None}))
+    rows.append(voter("new name", 2, **earlier[201] | {"first_name": "RENAMED"}))
     history = history_of(spark, rows)
 
     matches = link_reregistrations(history, Calendar.of(history)).matches.collect()
@@ -197,3 +220,6 @@ def test_linkage_finds_planted_reregistrations_and_not_their_families(spark):
     linked = {(row.ncid, row.earlier_ncid) for row in matches if row.score > 0.5}
     planted = {(f"R{n}", f"E{n}") for n in range(120)}
     assert len(linked & planted) >= 0.95 * max(len(linked), len(planted))
+    found = {row.ncid: row for row in matches}
+    assert (found["lost name"].earlier_ncid, found["new name"].earlier_ncid) == ("E200", "E201")
+    assert found["lost name"].score > found["new name"].score
