@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.core.ordering import number_rows
-from rollbook.functions.columns import quotient
-from rollbook.functions.text import door_address, folded, is_blank, non_empty
-from rollbook.functions.voters import generation, has_phone
+from rollbook.core.scratch import materialize
+from rollbook.functions.columns import is_true, quotient
+from rollbook.functions.text import door_address, folded, is_blank, non_empty, street_name
+from rollbook.functions.voters import generation, has_phone, is_active
 from rollbook.schema import LOCATION
 
 _DOOR = (*LOCATION, "address")
@@ -109,3 +110,36 @@ def raked_phone_weights(current: DataFrame, sweeps: int = 20) -> DataFrame:
 
     fitted = cells.withColumn("weight", F.lit(1.0)).schema.toNullable()
     return cells.groupBy("county_id").applyInArrow(fit, fitted).drop("rows")
+
+
+def suggest_precincts(snapshot: DataFrame) -> DataFrame:
+    """A `suggested_precinct` for each active voter and street that has none, or only a blank one.
+
+    It is the precinct in which most voters of the same county, ZIP code and street are listed, and
+    of several the least. Their number is its `support`, out of all the `street_voters` who have a
+    precinct. Without such neighbours there is no suggestion, and both numbers are zero.
+    """
+    street = ["county_id", "zip_code", "street"]
+    rows = snapshot.where(is_active() & F.col("ncid").isNotNull())
+    rows = rows.withColumn("street", non_empty(folded(street_name())))
+    is_placed = is_true(~is_blank("precinct_abbrv"))
+    unplaced = materialize(rows.where(~is_placed).select("ncid", *street).distinct())
+
+    is_total = F.col("precinct_abbrv").isNull()
+    ranked = F.struct((-F.col("voters")).alias("fewer"), "precinct_abbrv")
+    best = F.min(F.when(~is_total, ranked))
+    suggestions = (
+        rows.where(is_placed)
+        .join(unplaced, street, "left_semi")
+        .groupingSets([street, [*street, "precinct_abbrv"]], *street, "precinct_abbrv")
+        .agg(F.count_distinct("ncid").alias("voters"))
+        .groupBy(*street)
+        .agg(
+            best["precinct_abbrv"].alias("suggested_precinct"),
+            (-best["fewer"]).alias("support"),
+            F.max("voters").alias("street_voters"),
+        )
+    )
+    counts = ["support", "street_voters"]
+    suggested = unplaced.join(materialize(suggestions), street, "left").fillna(0, subset=counts)
+    return suggested.select("ncid", *street, "suggested_precinct", *counts)

@@ -6,8 +6,9 @@ from rollbook.core.scratch import scratch_folder
 from rollbook.operators import fieldwork
 from rollbook.operators.extracts import select_columns
 from rollbook.plans import exports
-from rollbook.queries.definitions import CURRENT, DEFAULT_COLUMNS, DOOR_ADDRESS
+from rollbook.queries.definitions import CURRENT, DEFAULT_COLUMNS, DOOR_ADDRESS, STREET_NAME
 from rollbook.queries.inputs import load_current
+from rollbook.queries.snapshots import latest_snapshot
 from rollbook.sources import csv_files
 
 
@@ -96,3 +97,34 @@ RAKE_PHONE_WEIGHTS_SQL = f"""
     SELECT county_id, generation, party AS party_cd, race AS race_code, phone_rows, weight
     FROM raked WHERE step = 60 AND phone_rows > 0
 """
+
+
+def recover_missing_precincts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For active voters without a precinct, the one in which most of their street is listed."""
+    return fieldwork.suggest_precincts(latest_snapshot(spark, data_dir))
+
+
+RECOVER_MISSING_PRECINCTS_SQL = f"""
+    WITH active AS (
+        SELECT *, nullif(upper(trim({STREET_NAME}, ' ')), '') AS street,
+               coalesce(trim(precinct_abbrv, ' '), '') <> '' AS is_placed
+        FROM voter_snapshots
+        WHERE snapshot_date = (SELECT max(snapshot_date) FROM voter_snapshots)
+          AND status_cd = 'A' AND ncid IS NOT NULL
+    ),
+    streets AS (
+        SELECT county_id, zip_code, street, count(DISTINCT ncid) AS street_voters
+        FROM active WHERE is_placed GROUP BY ALL
+    ),
+    best AS (
+        SELECT county_id, zip_code, street, precinct_abbrv, count(DISTINCT ncid) AS support
+        FROM active WHERE is_placed GROUP BY county_id, zip_code, street, precinct_abbrv
+        QUALIFY row_number() OVER (PARTITION BY county_id, zip_code, street
+                                   ORDER BY support DESC, precinct_abbrv) = 1
+    )
+    SELECT ncid, county_id, zip_code, street, precinct_abbrv AS suggested_precinct,
+           coalesce(support, 0) AS support, coalesce(street_voters, 0) AS street_voters
+    FROM (SELECT DISTINCT ncid, county_id, zip_code, street FROM active WHERE NOT is_placed)
+    LEFT JOIN streets USING (county_id, zip_code, street)
+    LEFT JOIN best USING (county_id, zip_code, street)
+"""
