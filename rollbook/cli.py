@@ -3,6 +3,7 @@
 import argparse
 import dataclasses
 import datetime
+import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
@@ -16,10 +17,12 @@ from rollbook.operators import extracts, reports
 from rollbook.plans.compaction import compact_changes
 from rollbook.plans.diff import diff_files
 from rollbook.plans.exports import export_county_rolls
-from rollbook.plans.refresh import WorkFolder, refresh
+from rollbook.plans.packed_history import pack_history, restore_snapshot
+from rollbook.plans.refresh import WorkFolder, refresh, refresh_restaged
 from rollbook.queries.directory import all_queries
 from rollbook.session import build_session
 from rollbook.sources.csv_files import write_csv
+from rollbook.sources.tables import Table
 from rollbook.sources.unpack import ZIPPED, Packing
 
 Arguments = argparse.Namespace
@@ -43,7 +46,22 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _refresh(spark: SparkSession, arguments: Arguments) -> None:
     """Stage new downloads and bring both tables up to date."""
     packing = Packing(arguments.encoding, arguments.member)
-    _print_record(refresh(spark, arguments.work_dir, packing, arguments.compact))
+    _print_record(refresh(spark, arguments.work_dir, packing, arguments.compact, arguments.typed))
+
+
+def _refresh_restaged(spark: SparkSession, arguments: Arguments) -> None:
+    """Bring both tables up to date from dated folders of zstd rolls, with inferred types."""
+    _print_record(refresh_restaged(spark, arguments.work_dir, arguments.compact))
+
+
+def _pack(spark: SparkSession, arguments: Arguments) -> None:
+    """Store the published snapshots without loss as row differences."""
+    pack_history(WorkFolder(spark, arguments.work_dir).history(), arguments.out)
+
+
+def _restore(spark: SparkSession, arguments: Arguments) -> None:
+    """Write one date's full roll as Parquet, from a packed history."""
+    restore_snapshot(Table(spark, arguments.packed), arguments.date).write.parquet(arguments.out)
 
 
 def _rejected(spark: SparkSession, arguments: Arguments) -> None:
@@ -62,7 +80,8 @@ def _unused(spark: SparkSession, arguments: Arguments) -> None:
 
 def _diff(spark: SparkSession, arguments: Arguments) -> None:
     """Compare two raw rolls, and write the new and moved voters as CSV."""
-    _print_record(diff_files(spark, arguments.old, arguments.new, arguments.out))
+    paths = (arguments.old, arguments.new, arguments.out)
+    _print_record(diff_files(spark, *paths, by_header=arguments.by_header))
 
 
 def _extract(spark: SparkSession, arguments: Arguments) -> None:
@@ -126,7 +145,11 @@ def _query(spark: SparkSession, arguments: Arguments) -> None:
     queries = all_queries()
     if arguments.name not in queries:
         raise ValueError(f"Unknown query {arguments.name!r}; choose from {sorted(queries)}")
-    queries[arguments.name](spark, arguments.data_dir).write.parquet(arguments.out)
+    query = queries[arguments.name]
+    options = {"keep_in": arguments.keep_in} if arguments.keep_in else {}
+    if not options.keys() <= inspect.signature(query).parameters.keys():
+        raise ValueError(f"{arguments.name} has nothing to keep besides its result")
+    query(spark, arguments.data_dir, **options).write.parquet(arguments.out)
 
 
 def _current(spark: SparkSession, arguments: Arguments) -> DataFrame:
@@ -170,9 +193,12 @@ def _parser() -> argparse.ArgumentParser:
         return subparser
 
     refreshing = command("refresh", _refresh, "work_dir")
+    restaged = command("refresh-restaged", _refresh_restaged, "work_dir")
     command("rejected", _rejected, "work_dir")
     command("unused", _unused, "work_dir")
-    command("diff", _diff, "old", "new", "out")
+    command("pack", _pack, "work_dir", "out")
+    restore = command("restore", _restore, "packed", "out")
+    diff = command("diff", _diff, "old", "new", "out")
     extract = command("extract", _extract, "work_dir", "out")
     command("export", _export, "work_dir", "out")
     command("compact", _compact, "work_dir")
@@ -181,16 +207,26 @@ def _parser() -> argparse.ArgumentParser:
     command("parties", _parties, "work_dir")
     change_days = command("change-days", _change_days, "work_dir")
     stats = command("stats", _stats, "work_dir")
-    command("query", _query, "name", "data_dir", "out")
+    query = command("query", _query, "name", "data_dir", "out")
 
     refreshing.add_argument("--member", default=ZIPPED.member, help="the roll's name in each ZIP")
     refreshing.add_argument("--encoding", default=ZIPPED.encoding, help="the roll's encoding")
-    refreshing.add_argument("--compact", action="store_true", help="no folder for each precinct")
+    refreshing.add_argument("--typed", action="store_true", help="infer further columns' types")
+    for subparser in (refreshing, restaged):
+        subparser.add_argument("--compact", action="store_true", help="no folder for each precinct")
+    diff.add_argument("--by-header", action="store_true", help="zstd files of any layouts")
+    query.add_argument("--keep-in", metavar="DIR", help="a folder for its model or quarantine")
     for subparser in (extract, precincts, change_days, stats):
         subparser.add_argument("--county", type=int, required=True)
     for subparser in (extract, change_days, stats):
         subparser.add_argument("--precinct", required=subparser is stats)
-    extract.add_argument("--date", type=datetime.date.fromisoformat, metavar="YYYY-MM-DD")
+    for subparser in (extract, restore):
+        subparser.add_argument(
+            "--date",
+            type=datetime.date.fromisoformat,
+            metavar="YYYY-MM-DD",
+            required=subparser is restore,
+        )
     extract.add_argument("--columns", nargs="+")
     stats.add_argument("--by", nargs="+", choices=DIMENSIONS)
     stats.add_argument("--party")

@@ -62,8 +62,10 @@ DUPLICATE_VOTER_CLUSTERS_SQL = f"""
 """
 
 
-def link_reregistrations(spark: SparkSession, data_dir: str) -> DataFrame:
+def link_reregistrations(
+    spark: SparkSession, data_dir: str, keep_in: str | None = None
+) -> DataFrame:
     """New ids with the earlier id that is likeliest to be the same person, and how likely."""
     result = linkage.link_reregistrations(*dated_history(spark, data_dir))
-    result.save(scratch_folder(spark, "linkage"))
+    result.save(keep_in or scratch_folder(spark, "linkage"))
     return result.matches

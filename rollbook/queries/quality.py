@@ -10,9 +10,9 @@ from rollbook.schema import STANDARD_COLUMNS
 from rollbook.sources.datasets import load_history
 
 
-def validate_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_snapshots(spark: SparkSession, data_dir: str, keep_in: str | None = None) -> DataFrame:
     """Set faulty rows aside, and count per date and county why rows are ineligible or faulty."""
-    quarantine = quarantine_table(spark, scratch_folder(spark, "quarantine"))
+    quarantine = quarantine_table(spark, keep_in or scratch_folder(spark, "quarantine"))
     return validate(load_history(spark, data_dir), quarantine)
 
 

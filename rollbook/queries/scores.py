@@ -1,4 +1,4 @@
-"""Queries that train a model and return its scores."""
+"""Queries that train a model and return its scores. `keep_in` names a folder for the model."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,24 +11,24 @@ from rollbook.queries.inputs import dated_history, load_current
 from rollbook.queries.snapshots import latest_snapshot
 
 
-def _saved(scoring: classifier.Scoring) -> DataFrame:
-    classifier.save(scoring, scratch_folder(scoring.scores.sparkSession, "model"))
+def _saved(scoring: classifier.Scoring, keep_in: str | None) -> DataFrame:
+    classifier.save(scoring, keep_in or scratch_folder(scoring.scores.sparkSession, "model"))
     return scoring.scores
 
 
-def move_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
+def move_propensity(spark: SparkSession, data_dir: str, keep_in: str | None = None) -> DataFrame:
     """Each voter's predicted chance of moving before the newest snapshot, and whether they did."""
-    return _saved(learn_propensity(*dated_history(spark, data_dir), "moved"))
+    return _saved(learn_propensity(*dated_history(spark, data_dir), "moved"), keep_in)
 
 
-def lapse_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+def lapse_risk(spark: SparkSession, data_dir: str, keep_in: str | None = None) -> DataFrame:
     """Each voter's predicted chance of lapsing by the newest snapshot, and whether they did."""
-    return _saved(learn_propensity(*dated_history(spark, data_dir), "lapsed"))
+    return _saved(learn_propensity(*dated_history(spark, data_dir), "lapsed"), keep_in)
 
 
-def party_lean_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def party_lean_scores(spark: SparkSession, data_dir: str, keep_in: str | None = None) -> DataFrame:
     """How each current voter leans between the two main parties."""
-    return _saved(learn_party_lean(latest_snapshot(spark, data_dir)))
+    return _saved(learn_party_lean(latest_snapshot(spark, data_dir)), keep_in)
 
 
 def precinct_segments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@ import json
 import pytest
 
 from rollbook.cli import main
+from rollbook.sources.tables import Table
 from tests.support import day, deliver, roll_text, voter, zipped
 
 
@@ -80,6 +81,21 @@ def test_query_by_name(spark, small_dir, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/out").columns == ["snapshot_date", "previous_date"]
 
 
+def test_a_query_keeps_its_other_output_where_it_is_told(spark, small_dir, tmp_path):
+    options = [small_dir, f"{tmp_path}/out", "--keep-in", f"{tmp_path}/kept"]
+    with pytest.raises(SystemExit):
+        main(["query", "snapshot_pairs", *options])
+    main(["query", "validate_snapshots", *options])
+    assert Table(spark, f"{tmp_path}/kept").read().count() > 0
+
+
+def test_a_packed_history_restores_a_roll(spark, work_dir, tmp_path):
+    main(["pack", work_dir, f"{tmp_path}/packed"])
+    main(["restore", f"{tmp_path}/packed", f"{tmp_path}/out", "--date", "2024-01-02"])
+    restored = spark.read.parquet(f"{tmp_path}/out").collect()
+    assert sorted(row.ncid for row in restored) == ["new", "settled"]
+
+
 def test_export_writes_a_folder_per_county(work_dir, tmp_path):
     main(["export", work_dir, f"{tmp_path}/out"])
     assert {path.parent.name for path in tmp_path.glob("out/*/*.csv")} == {"county=1"}
