@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from rollbook.core.ordering import task_count
 from rollbook.functions.columns import column
 from rollbook.llm.anchors import Runs, anchor_runs, cut_pieces
-from rollbook.llm.arrays import expand_ranges, is_repeated, opens_run, scrambled
+from rollbook.llm.arrays import expand_ranges, is_repeated, scrambled
 from rollbook.llm.blocks import (
     Columns,
     Texts,

@@ -76,7 +76,8 @@ WITH payloads AS (
     FROM pages
 )
 SELECT page_id, payload_bytes, payload_digest,
-    if(is_revisit, 'revisit', 'response') AS record_type, if(is_revisit, first_id, NULL) AS refers_to
+    if(is_revisit, 'revisit', 'response') AS record_type,
+    if(is_revisit, first_id, NULL) AS refers_to
 FROM payloads
 """
 

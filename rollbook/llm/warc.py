@@ -22,13 +22,13 @@ from itertools import chain
 from typing import BinaryIO
 
 import pyarrow as pa
+from pyarrow.fs import FileSelector
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.core import files
 from rollbook.core.ordering import task_count
-from rollbook.core.rows import literal_rows
 from rollbook.functions.columns import column, quotient
 from rollbook.llm.blocks import Columns, map_batches, text_blocks
 from rollbook.llm.frames import store, text_bytes, unused_name
@@ -41,7 +41,8 @@ from rollbook.llm.warc_records import (
     read_payload,
     record_slices,
 )
-from rollbook.sources.unpack import file_system, list_files
+from rollbook.sources.downloads import files_in
+from rollbook.sources.unpack import file_system
 
 ARCHIVE_SUFFIX = ".warc.gz"
 INDEX_SUFFIX = ".index.jsonl"
@@ -104,8 +105,7 @@ def write_archives(
 
 def list_archives(spark: SparkSession, folder: str) -> DataFrame:
     """The `uri` of every archive in a folder."""
-    folders = literal_rows(spark, [(files.qualified(spark, folder),)], "folder_uri string")
-    return list_files(folders, ARCHIVE_SUFFIX).select("uri")
+    return files_in(spark, folder, ARCHIVE_SUFFIX).select("uri")
 
 
 def normalise(archives: DataFrame, folder: str, level: int = GZIP_LEVEL) -> DataFrame:
@@ -129,7 +129,7 @@ def normalise(archives: DataFrame, folder: str, level: int = GZIP_LEVEL) -> Data
 
 
 def read_index(spark: SparkSession, folder: str) -> DataFrame:
-    """Each record of a normalised folder: `uri`, `offset`, `length`, `record_type`, `target_uri`."""
+    """A normalised folder's records: `uri`, `offset`, `length`, `record_type`, `target_uri`."""
     entries = spark.read.json(folder, _INDEX, pathGlobFilter=f"*{INDEX_SUFFIX}", mode="FAILFAST")
     uri = F.concat(F.lit(f"{files.qualified(spark, folder)}/"), "archive")
     return entries.select(uri.alias("uri"), *entries.columns[1:])
@@ -172,7 +172,7 @@ def _new_archive_folder(spark: SparkSession, folder: str) -> str:
     uri = files.qualified(spark, folder)
     system, path = file_system(uri)
     system.create_dir(path)
-    if any(f.path.endswith(ARCHIVE_SUFFIX) for f in system.get_file_info(pa.fs.FileSelector(path))):
+    if any(file.path.endswith(ARCHIVE_SUFFIX) for file in system.get_file_info(FileSelector(path))):
         raise FileExistsError(f"{folder} holds archives already")
     return uri
 

@@ -8,7 +8,7 @@ from rollbook.core.rows import literal_rows
 
 DOCUMENTS = "doc_id long, text string"
 
-# Made up for the tests: texts at the edges of what splitting, hashing and decoding have to cope with.
+# Made up for the tests: texts at the edges of splitting, hashing and decoding.
 ODD_TEXTS = (
     None,
     "",

@@ -41,8 +41,8 @@ def test_the_machine_judges_every_short_order_of_roles(spark, turns_per_part):
     roles = {"s": "system", "u": "user", "a": "assistant", "t": "tool", "x": None}
     orders = ["".join(order) for size in range(1, 6) for order in product(roles, repeat=size)]
     rows = [(n, at - 2, roles[r], "") for n, o in enumerate(orders) for at, r in enumerate(o)]
-    whole = training_examples(format_chats(frame(spark, rows, TURNS), turns_per_part=turns_per_part))
-    assert sorted(tuples(whole, "conv_id", "is_valid", "is_complete")) == [
+    parts = format_chats(frame(spark, rows, TURNS), turns_per_part=turns_per_part)
+    assert sorted(tuples(training_examples(parts), "conv_id", "is_valid", "is_complete")) == [
         (n, bool(re.fullmatch("s?(u(a[ut])*a?)?", o)), bool(re.fullmatch("s?u(a[ut])*a", o)))
         for n, o in enumerate(orders)
     ]

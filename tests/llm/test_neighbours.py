@@ -46,7 +46,8 @@ def test_bounds_rule_out_most_pairs():
 def test_query_has_full_recall(spark, medium_dir):
     vectors = [(row["vec_id"], row["embedding"]) for row in table_rows(medium_dir, "embeddings")]
     result = nearest_embeddings(spark, medium_dir)
-    assert sorted(tuples(result)) == plain_search([v for v in vectors if v[0] % 20 == 0], vectors, 20)
+    queries = [(vec_id, vector) for vec_id, vector in vectors if vec_id % 20 == 0]
+    assert sorted(tuples(result)) == plain_search(queries, vectors, 20)
     assert [kind for _, kind in result.dtypes] == ["bigint", "int", "bigint", "double"]
     assert "Broadcast" not in plan_of(result) and "Cartesian" not in plan_of(result)
 

@@ -76,7 +76,8 @@ def test_hot_groups_are_spread_and_partitioning_does_not_matter(spark):
 
 
 def test_a_mass_of_repeated_rows_is_spread(spark):
-    pieces = pack_best_fit(frame(spark, [(1, 5, "s", 1)] * 95, ITEMS), pieces_per_shard=10).collect()
+    copies = frame(spark, [(1, 5, "s", 1)] * 95, ITEMS)
+    pieces = pack_best_fit(copies, pieces_per_shard=10).collect()
     assert len({piece.bin_id for piece in pieces}) == len(pieces) == 95
     assert set(Counter(piece.bin_id >> 32 for piece in pieces).values()) == {9, 10}
 

@@ -13,6 +13,8 @@ from rollbook.llm.suffix_sort import COVER, PERIOD, SuffixSorter
 from tests.llm.support import ODD_TEXTS, edited, frame, sample_documents, words
 from tests.support import bag, tuples
 
+PERIODIC_STRETCH = st.tuples(st.lists(st.integers(0, 2), max_size=5), st.integers(1, 150))
+
 
 def plain_cuts(docs, window=100):
     """By id, the repeated spans and the remaining bytes, from a set of all earlier windows."""
@@ -40,7 +42,7 @@ def test_the_cover_has_every_difference():
 
 
 @settings(deadline=None, max_examples=150, database=None)
-@given(st.lists(st.tuples(st.lists(st.integers(0, 2), max_size=5), st.integers(1, 150)), max_size=4))
+@given(st.lists(PERIODIC_STRETCH, max_size=4))
 def test_buckets_make_up_the_suffix_array(stretches):
     text = b"".join(bytes(unit) * times for unit, times in stretches)
     sorter = SuffixSorter(np.frombuffer(text, np.uint8))

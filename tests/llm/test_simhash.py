@@ -10,7 +10,7 @@ from rollbook.llm.queries import near_duplicate_groups as groups_query
 from rollbook.llm.simhash import drop_near_duplicates, near_duplicate_groups
 from rollbook.llm.vantage import VantageTree, near_links
 from tests.llm.support import ODD_TEXTS, edited, frame, least_linked, sample_documents, words
-from tests.support import bag, tuples
+from tests.support import bag
 
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -56,7 +56,8 @@ def clustered_fingerprints():
 def test_links_connect_what_all_pairs_connect(spark, max_distance, shard_size):
     values = clustered_fingerprints()
     points = frame(spark, [((v + 2**63) % 2**64 - 2**63,) for v in values], "fingerprint long")
-    links = [(a % 2**64, b % 2**64) for a, b in near_links(points, max_distance, shard_size).collect()]
+    found = near_links(points, max_distance, shard_size).collect()
+    links = [(a % 2**64, b % 2**64) for a, b in found]
     assert least_linked(values, links) == least_linked(values, all_near_pairs(values, max_distance))
 
 
