@@ -17,27 +17,30 @@ _SETTING = "spark.checkpoint.dir"
 # Small row groups let many tasks share the reading of what one task wrote.
 _ROW_GROUP_BYTES = 8 * 1024 * 1024
 
-_made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
+_made_in_scope: ContextVar[list[str]] = ContextVar("made_in_scope")
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new, empty folder that lasts as long as the application or the current `scratch_scope`."""
     folder = files.make_temporary_folder(spark, _shared_folder(spark), f"rollbook-{label}-")
-    if (made := _made_in_scope.get()) is not None:
-        made.append(folder)
+    _made_in_scope.get([]).append(folder)
     return folder
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
+def scratch_scope(spark: SparkSession, keep_last: bool = False) -> Iterator[None]:
     """Remove the scratch folders that a block makes when it ends, so that none pile up.
 
-    No DataFrame that reads them may be used after the block.
+    No DataFrame that reads them may be used after the block. With `keep_last`, the folder that was
+    made last is the block's result, and outlives it.
     """
     made: list[str] = []
+    outer = _made_in_scope.get([])
     token = _made_in_scope.set(made)
     try:
         yield
+        if keep_last and made:
+            outer.append(made.pop())
     finally:
         _made_in_scope.reset(token)
         for folder in made:

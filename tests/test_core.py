@@ -37,10 +37,20 @@ def test_rows_are_repeated_any_number_of_times(spark):
     assert sorted(tuples(repeated.groupBy("n").count())) == [(count, count) for count in counts]
 
 
-def test_a_scope_removes_its_own_scratch_tables_even_when_it_fails(spark):
-    def is_on_disk(frame):
-        return all(Path(path.removeprefix("file:")).exists() for path in frame.inputFiles())
+def is_on_disk(frame):
+    return all(Path(path.removeprefix("file:")).exists() for path in frame.inputFiles())
+
+
+def test_a_scope_can_hand_its_result_to_the_one_around_it(spark):
+    with scratch_scope(spark):
+        with scratch_scope(spark, keep_last=True):
+            step = materialize(numbers(spark, 1))
+            result = materialize(step)
+        assert tuples(result) == [(1,)] and not is_on_disk(step)
+    assert not is_on_disk(result)
 
+
+def test_a_scope_removes_its_own_scratch_tables_even_when_it_fails(spark):
     outside = materialize(numbers(spark, 1))
     with pytest.raises(KeyError), scratch_scope(spark):
         outer = materialize(numbers(spark, 2))
