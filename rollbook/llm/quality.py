@@ -1,7 +1,8 @@
 """Judging documents by how much of their text is repetition.
 
 The measures and their default limits are those of Rae et al., "Scaling Language Models: Methods,
-Analysis & Insights from Training Gopher" (2021), table A1.
+Analysis & Insights from Training Gopher" (2021), table A1. Only the characters that a text says
+again count against it, so a short page is not lost for a header that is also its footer.
 """
 
 from collections.abc import Iterator, Mapping
@@ -29,13 +30,12 @@ class Limits:
 
     least_words: int = 50
     repeat_word_percent: int = 50
-    duplicate_lines: float = 0.30
     duplicate_line_chars: float = 0.20
     # By n: characters in the one repeated n-gram that takes up most of them.
     top_ngram_chars: Mapping[int, float] = field(
         default_factory=lambda: {2: 0.20, 3: 0.18, 4: 0.16}
     )
-    # By n: characters inside any n-gram that occurs twice or more.
+    # By n: characters inside any n-gram that has occurred before.
     duplicate_ngram_chars: Mapping[int, float] = field(
         default_factory=lambda: {5: 0.15, 6: 0.14, 7: 0.13, 8: 0.12, 9: 0.11, 10: 0.10}
     )
@@ -93,7 +93,6 @@ def _broken_limits(limits: Limits) -> dict[str, Column]:
     return {
         "too_short": words < limits.least_words,
         "repeated_words": 100 * F.col("n_repeat_words") > limits.repeat_word_percent * words,
-        "dup_lines": F.try_divide("n_dup_lines", "n_lines") > limits.duplicate_lines,
         **{name: F.try_divide(name, chars) > share for name, share in char_shares.items()},
     }
 
@@ -151,21 +150,27 @@ def _measure(limits: Limits, block: pa.RecordBatch) -> Columns:
     longest = max([_BASE_WINDOW, *limits.top_ngram_chars, *limits.duplicate_ngram_chars])
     for n, firsts, hashes in words.repeated_ngrams(longest):
         owners = words.owners[firsts]
-        # Each n-gram accounts for its words up to the next one, so that overlaps count once.
-        stops = np.minimum(firsts + n, np.append(firsts[1:], len(words.hashes)))
+        _, earliest, ngrams = np.unique(hashes, return_index=True, return_inverse=True)
         if n == _BASE_WINDOW:
-            measures["n_repeat_words"] = total(owners, stops - firsts)
+            measures["n_repeat_words"] = total(owners, _stops(firsts, n) - firsts)
         if n in limits.duplicate_ngram_chars:
-            covered = words.chars_before[stops] - words.chars_before[firsts]
-            measures[f"dup_{n}gram_chars"] = total(owners, covered)
+            again = np.delete(firsts, earliest)
+            covered = words.chars_before[_stops(again, n)] - words.chars_before[again]
+            measures[f"dup_{n}gram_chars"] = total(words.owners[again], covered)
         if n in limits.top_ngram_chars:
-            ngrams = np.unique(hashes, return_inverse=True)[1]
             chars = np.bincount(ngrams, words.chars_before[firsts + n] - words.chars_before[firsts])
             most = measures[f"top_{n}gram_chars"] = np.zeros(len(texts))
             np.maximum.at(most, owners, chars[ngrams])
     return measures
 
 
+def _stops(firsts: np.ndarray, n: int) -> np.ndarray:
+    """Where each n-gram ends or the next begins, so that overlaps count once."""
+    stops = firsts + n
+    stops[:-1] = np.minimum(stops[:-1], firsts[1:])
+    return stops
+
+
 def _measure_lines(texts: Texts, words: _Words) -> dict[str, np.ndarray]:
     split = pc.split_pattern(texts.to_arrow(), "\n")
     lines, owners = split.flatten(), split.value_parent_indices().to_numpy()

@@ -28,7 +28,9 @@ def plain_measures(text):
             totals = (count * len("".join(gram)) for gram, count in counts.items() if count > 1)
             measures[f"top_{n}gram_chars"] = max(totals, default=0)
         else:
-            measures[f"dup_{n}gram_chars"] = sum(len(parts[at]) for at in covered)
+            first = {gram: at for at, gram in reversed(list(enumerate(grams)))}
+            later = {at + i for at, gram in enumerate(grams) if first[gram] < at for i in range(n)}
+            measures[f"dup_{n}gram_chars"] = sum(len(parts[at]) for at in later)
     return measures
 
 
@@ -58,7 +60,8 @@ def test_each_limit_gives_its_reason(spark):
         f"{passage} {passage} {words(29, 2)}": "repeated_words",
         f"{passage} {passage} {words(30, 2)}": "dup_5gram_chars",
         f"{passage} {passage} {words(400, 2)}": None,
-        f"{words(100, 3)}\nmenu\n{words(100, 4)}\nmenu\nmenu": "dup_lines",
+        f"{words(8, 3)}\n{words(80, 4)}\n{words(8, 3)}": None,
+        words(60, 3) + f"\n{'=' * 70}" * 3: "dup_line_chars",
         " ".join(f"buy cheapest {words(3, seed)}" for seed in range(20)): "top_2gram_chars",
     }
     judged = judge_repetition(frame(spark, list(enumerate(reasons))))
