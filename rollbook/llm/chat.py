@@ -4,7 +4,7 @@ import re
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollbook.core.joins import join_null_safe
@@ -128,12 +128,9 @@ def format_chats(
 def training_examples(parts: DataFrame) -> DataFrame:
     """Join the parts of `format_chats` into one row per conversation, which must fit into a row.
 
-    It has the formatted `text`, the verdicts, and the `loss_spans`: the `start`, from 0, and the
-    `length` in code points of each segment that is learnt from.
+    It has the formatted `text`, the `loss_spans`, the verdicts and the `segments`. A span is the
+    `start`, from 0, and the `length` in code points of a segment that is learnt from.
     """
-    whole = parts.groupBy("conv_id", "is_valid", "is_complete").agg(
-        F.flatten(_in_order("part", "segments")["segments"]).alias("segments")
-    )
 
     def advance(so_far: Column, segment: Column) -> Column:
         length = F.length(segment["text"])
@@ -142,14 +139,20 @@ def training_examples(parts: DataFrame) -> DataFrame:
         spans = F.when(segment["loss"], F.array_append(spans, span)).otherwise(spans)
         return F.struct((so_far["end"] + length).alias("end"), spans.alias("spans"))
 
-    no_spans = F.array().cast("array<struct<start: int, length: int>>")
-    nothing = F.struct(F.lit(0).alias("end"), no_spans.alias("spans"))
-    return whole.select(
-        "conv_id",
-        F.array_join(F.col("segments")["text"], "").alias("text"),
-        F.aggregate("segments", nothing, advance)["spans"].alias("loss_spans"),
-        "is_valid",
-        "is_complete",
+    def of_all_parts(name: str) -> Column:
+        return F.flatten(_in_order("part", name)[name]).alias(name)
+
+    text = F.array_join(F.col("segments")["text"], "")
+    start = F.sum("chars").over(Window.partitionBy("conv_id").orderBy("part")) - F.col("chars")
+    no_spans = F.array().cast("array<struct<start: long, length: int>>")
+    nothing = F.struct(F.col("start").alias("end"), no_spans.alias("spans"))
+    return (
+        parts.withColumn("chars", F.length(text))
+        .withColumn("start", start)
+        .withColumn("loss_spans", F.aggregate("segments", nothing, advance)["spans"])
+        .groupBy("conv_id", "is_valid", "is_complete")
+        .agg(of_all_parts("loss_spans"), of_all_parts("segments"))
+        .select("conv_id", text.alias("text"), "loss_spans", "is_valid", "is_complete", "segments")
     )
 
 

@@ -33,7 +33,7 @@ def test_segments_and_spans_of_one_conversation(spark):
         *(("<|assistant|>\n", False), ("é<␛/s>", True), ("</s>\n", False)),
     ]
     text = "<s><|user|>\n[␛INST]hi</s>\n<|assistant|>\né<␛/s></s>\n"
-    assert tuples(training_examples(parts)) == [(1, text, [(40, 6)], True, True)]
+    assert tuples(training_examples(parts).drop("segments")) == [(1, text, [(40, 6)], True, True)]
 
 
 @pytest.mark.parametrize("turns_per_part", [1, 3, 64])
@@ -66,7 +66,7 @@ def test_any_text_is_escaped_and_read_back(spark, template):
 
 def test_the_loss_can_cover_the_end_marker(spark):
     turns = frame(spark, [(1, 0, "user", "q"), (1, 1, "assistant", "a")], TURNS)
-    row = training_examples(format_chats(turns, IM_MARKERS)).first()
+    row = training_examples(format_chats(turns, IM_MARKERS, turns_per_part=1)).first()
     assert [row.text[start:][:length] for start, length in row.loss_spans] == ["a", "<|im_end|>"]
 
 
@@ -74,7 +74,8 @@ def test_nulls_ties_repeats_and_clashing_columns(spark):
     rows = [(None, None, "user", "z"), (None, 0, "user", "b"), *[(None, 0, None, None)] * 2]
     turns = frame(spark, rows, TURNS).selectExpr("*", "1 AS part", "1 AS segments", "1 AS state")
     text = "<s>" + "<||>\n</s>\n" * 2 + "<|user|>\nb</s>\n<|user|>\nz</s>\n"
-    assert tuples(training_examples(format_chats(turns))) == [(None, text, [], False, False)]
+    whole = training_examples(format_chats(turns)).drop("segments")
+    assert tuples(whole) == [(None, text, [], False, False)]
 
 
 def test_a_long_conversation_is_split_and_no_python_runs(spark):
