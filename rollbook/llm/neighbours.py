@@ -23,12 +23,11 @@ from rollbook.functions.columns import column
 from rollbook.llm.arrays import expand_ranges, opens_run
 from rollbook.llm.blocks import Columns, map_batches
 
-QUERIES_PER_BLOCK = 2048
-VECTORS_PER_BLOCK = 4096
+# Each block is copied once for every block of the other side, so blocks are as large as is safe.
+VALUES_PER_BLOCK = 2_000_000
 
 _QUERY = ("query_id", "version")
-_QUERIES_PER_STEP = 128
-_VALUES_PER_STEP = 1_000_000
+_VALUES_PER_STEP = 500_000
 _QUERIES_PER_BATCH = 512
 _LARGEST_CODE = 127
 
@@ -39,8 +38,7 @@ def nearest_neighbours(
     k: int,
     id_col: str = "vec_id",
     vector_col: str = "embedding",
-    queries_per_block: int = QUERIES_PER_BLOCK,
-    vectors_per_block: int = VECTORS_PER_BLOCK,
+    values_per_block: int = VALUES_PER_BLOCK,
 ) -> DataFrame:
     """Each query's `k` vectors of largest inner product: `query_id`, `rank`, `vec_id` and `score`.
 
@@ -51,12 +49,15 @@ def nearest_neighbours(
     or non-finite value. Only vectors of the same length are compared. A repeated query is answered
     once, while a repeated vector can be found as often as it is there.
     """
-    if min(k, queries_per_block, vectors_per_block) < 1:
-        raise ValueError("k and the block sizes must be positive")
+    if min(k, values_per_block) < 1:
+        raise ValueError("k and the block size must be positive")
     queries = _usable(queries, id_col, vector_col).distinct()
     vectors = _usable(vectors, id_col, vector_col)
-    query_blocks = math.ceil(queries.count() / queries_per_block) or 1
-    vector_blocks = math.ceil(vectors.count() / vectors_per_block) or 1
+    tasks = task_count(vectors.sparkSession)
+
+    def block_count(rows: DataFrame) -> int:
+        values = rows.agg(F.sum("length")).first()[0] or 0
+        return math.ceil(max(values / values_per_block, math.sqrt(tasks)))
 
     def own(blocks: int) -> Column:
         return F.pmod(F.xxhash64("id", "vector"), F.lit(blocks)).cast("int")
@@ -65,7 +66,7 @@ def nearest_neighbours(
         return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
 
     tile = ("query_block", "vector_block", "length")
-    tasks = task_count(vectors.sparkSession)
+    query_blocks, vector_blocks = block_count(queries), block_count(vectors)
     asked = queries.select(
         "*",
         F.xxhash64("vector").alias("version"),
@@ -151,8 +152,9 @@ def _best_pairs(queries: pa.Table, vectors: pa.Table, k: int) -> Iterator[tuple[
     ids, copies = vectors["id"].to_numpy(), vectors["copies"].to_numpy()
     quantised = Quantised.of(offered)
     kth = max(len(offered) - k, 0)
-    for first in range(0, len(asked), _QUERIES_PER_STEP):
-        some = slice(first, first + _QUERIES_PER_STEP)
+    step = _VALUES_PER_STEP // len(offered) + 1
+    for first in range(0, len(asked), step):
+        some = slice(first, first + step)
         lower, upper = Quantised.of(asked[some]).product_bounds(quantised)
         is_own = query_ids[some, None] == ids
         lower[is_own] = -np.inf

@@ -57,7 +57,7 @@ def test_many_tiles_with_ties_and_repeated_rows(spark):
     vectors += [*((n, [1e9] * 5) for n in range(200, 260)), *vectors[:30], (300, [1.0])]
     queries = vectors[:210:7]
     tables = (frame(spark, rows, VECTORS) for rows in (queries * 2, vectors))
-    found = nearest_neighbours(*tables, 7, queries_per_block=8, vectors_per_block=25)
+    found = nearest_neighbours(*tables, 7, values_per_block=125)
     assert sorted(tuples(found)) == plain_search(queries, vectors, 7)
 
 
