@@ -1,9 +1,12 @@
 """DataFrame helpers that the corpus operators share."""
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.core.scratch import materialize
+from rollbook.core.scratch import materialize, scratch_scope
 from rollbook.functions.columns import all_of, column
 
 DOCUMENT_KEY = ("doc", "version")
@@ -64,3 +67,14 @@ def store(rows: DataFrame) -> DataFrame:
             settings.unset(_SHUFFLE_CLEANUP)
         else:
             settings.set(_SHUFFLE_CLEANUP, before)
+
+
+def stored_alone(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a function of a DataFrame `store` its result, and remove what it stored on the way."""
+
+    @wraps(job)
+    def run(rows: DataFrame, *arguments: object) -> DataFrame:
+        with scratch_scope(rows.sparkSession, keep_last=True):
+            return store(job(rows, *arguments))
+
+    return run

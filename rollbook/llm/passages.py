@@ -35,7 +35,15 @@ from rollbook.llm.blocks import (
     whole_groups,
     with_computed,
 )
-from rollbook.llm.frames import DOCUMENT_KEY, attach, document_key, store, text_bytes, unused_name
+from rollbook.llm.frames import (
+    DOCUMENT_KEY,
+    attach,
+    document_key,
+    store,
+    stored_alone,
+    text_bytes,
+    unused_name,
+)
 from rollbook.llm.shared_keys import shared_keys
 from rollbook.llm.suffix_sort import WORD_BYTES, SuffixSorter
 
@@ -97,6 +105,7 @@ def drop_repeated_passages(
     )
 
 
+@stored_alone
 def _marked_runs(
     docs: DataFrame, id_col: str, text_col: str, window: int, pieces_per_bucket: int
 ) -> DataFrame:
@@ -104,7 +113,7 @@ def _marked_runs(
     if window < WORD_BYTES:
         raise ValueError(f"The window needs at least {WORD_BYTES} bytes")
     texts = docs.select(*document_key(id_col, text_col), text_bytes(text_col).alias("text"))
-    pieces = store(_pieces_that_may_repeat(texts, window))
+    pieces = _pieces_that_may_repeat(texts, window)
     buckets = (
         _bounded_buckets(pieces, window, pieces_per_bucket)
         .repartition(task_count(docs.sparkSession), "bucket")
@@ -117,9 +126,10 @@ def _marked_runs(
         return runs.select(*DOCUMENT_KEY, run.alias("run"))
 
     both = signed(pieces, 1).unionByName(signed(firsts, -1))
-    return store(both.groupBy(*DOCUMENT_KEY).agg(F.collect_set("run").alias("runs")))
+    return both.groupBy(*DOCUMENT_KEY).agg(F.collect_set("run").alias("runs"))
 
 
+@stored_alone
 def _pieces_that_may_repeat(texts: DataFrame, window: int) -> DataFrame:
     """The pieces around all anchors that occur twice, in one document or in several."""
     anchor_bytes = window // 3

@@ -12,7 +12,7 @@ from xxhash import xxh64_intdigest
 
 from rollbook.functions.columns import column
 from rollbook.llm.blocks import Columns, with_computed
-from rollbook.llm.frames import DOCUMENT_KEY, document_key, store, text_bytes
+from rollbook.llm.frames import DOCUMENT_KEY, document_key, store, stored_alone, text_bytes
 from rollbook.llm.union_find import union_find
 from rollbook.llm.vantage import SHARD_SIZE, near_links
 
@@ -96,6 +96,7 @@ def _stored_fingerprints(docs: DataFrame, id_col: str, text_col: str, words: int
     return store(with_fingerprint(keyed, "text", words).drop("text"))
 
 
+@stored_alone
 def _leaders(prints: DataFrame, max_distance: int, shard_size: int) -> DataFrame:
     """Each `fingerprint`, the first document of its component as `leader`, and if it `is_root`."""
     if not 0 <= max_distance <= 64:
@@ -109,7 +110,7 @@ def _leaders(prints: DataFrame, max_distance: int, shard_size: int) -> DataFrame
         .withColumn("root", F.coalesce("root", "fingerprint"))
     )
     firsts = store(rooted.groupBy("root").agg(F.min("first").alias("leader")))
-    return store(rooted.join(firsts, "root").select("fingerprint", "leader", "is_root"))
+    return rooted.join(firsts, "root").select("fingerprint", "leader", "is_root")
 
 
 def _fingerprints(shingle_words: int, block: pa.RecordBatch) -> Columns:
