@@ -1,24 +1,50 @@
-"""Removing lines that are copies, or nearly copies, of an earlier line anywhere in the corpus."""
+"""Removing lines that are copies, or nearly copies, of an earlier line anywhere in the corpus.
+
+At first only hashes are shuffled: of each line, and of the bands of its MinHash signature. Lines
+whose hashes collide are then fetched, verified exactly and grouped by union-find.
+"""
 
 from collections.abc import Iterator
-from functools import lru_cache, partial
-from itertools import pairwise
+from functools import partial
+from itertools import pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from rollbook.core.ordering import task_count
 from rollbook.functions.columns import column
-from rollbook.llm.blocks import Columns, Texts, map_batches, whole_groups, with_computed
-from rollbook.llm.frames import DOCUMENT_KEY, attach, document_key, store, unused_name, valid_text
-from rollbook.llm.minhash import Similarity
+from rollbook.llm.arrays import opens_run, scrambled
+from rollbook.llm.blocks import (
+    BLOCK_BYTES,
+    Columns,
+    Texts,
+    map_batches,
+    split_by_size,
+    whole_groups,
+    with_computed,
+)
+from rollbook.llm.frames import (
+    DOCUMENT_KEY,
+    attach,
+    document_key,
+    store,
+    stored_alone,
+    unused_name,
+    valid_text,
+)
+from rollbook.llm.minhash import ShingleSets, Similarity
 from rollbook.llm.shared_keys import shared_keys
 from rollbook.llm.tiles import TILE, cut_into_tiles
 from rollbook.llm.union_find import Forest, union_find
 
-TILE_SIDE = 256
+TILE_BYTES = 256 * 1024
+
+# The seed of Spark's own `xxhash64`, by which a line is found again.
+_SPARK_SEED = 42
 
 
 def find_duplicate_lines(
@@ -26,7 +52,7 @@ def find_duplicate_lines(
     id_col: str = "doc_id",
     text_col: str = "text",
     similarity: Similarity = Similarity(),
-    tile_side: int = TILE_SIDE,
+    tile_bytes: int = TILE_BYTES,
 ) -> DataFrame:
     """Add the numbers, from 0, of each text's `duplicate_lines`, and the `kept_text` without them.
 
@@ -37,10 +63,10 @@ def find_duplicate_lines(
     A null text stays null, with no duplicates. Rows with the same id and text are one document and
     get the same result. Null ids come last, and different texts with one id go by their hash.
     Other columns pass through, unless they have one of the two new names. Lines of any length are
-    compared whole, and `tile_side` only bounds the work of a task.
+    compared whole, and `tile_bytes` only bounds the work of a task.
     """
     found = unused_name(docs, "_found")
-    duplicates = _duplicates(_lines(docs, id_col, text_col), similarity, tile_side)
+    duplicates = _duplicates(docs, id_col, text_col, similarity, tile_bytes)
     numbers = F.col(found)["numbers"]
     results = {
         "duplicate_lines": F.coalesce(numbers, F.array()),
@@ -57,23 +83,11 @@ def drop_duplicate_lines(
 ) -> DataFrame:
     """The same rows and columns, with the lines of `find_duplicate_lines` cut from the texts."""
     found = unused_name(docs, "_found")
-    duplicates = _duplicates(_lines(docs, id_col, text_col), similarity, TILE_SIDE)
+    duplicates = _duplicates(docs, id_col, text_col, similarity, TILE_BYTES)
     marked = attach(docs, id_col, text_col, duplicates, found)
     return marked.withColumn(text_col, _without(text_col, F.col(found)["numbers"])).drop(found)
 
 
-def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Every line that is not blank: its `place`, its `text`, and as `line` a digest of the text."""
-    split = F.split(valid_text(text_col), "\n").alias("lines")
-    digest = F.struct(F.xxhash64("text").alias("high"), F.xxhash64(F.lit(1), "text").alias("low"))
-    return (
-        docs.select(*document_key(id_col, text_col), split)
-        .select(*DOCUMENT_KEY, F.posexplode("lines").alias("number", "text"))
-        .where(F.col("text").rlike(r"\S"))
-        .select(F.struct(*DOCUMENT_KEY, "number").alias("place"), "text", digest.alias("line"))
-    )
-
-
 def _without(text_col: str, numbers: Column) -> Column:
     lines = F.split(valid_text(text_col), "\n")
     kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), numbers)
@@ -82,70 +96,107 @@ def _without(text_col: str, numbers: Column) -> Column:
     return F.when(numbers.isNull(), column(text_col)).otherwise(F.array_join(rest, "\n"))
 
 
-def _duplicates(lines: DataFrame, similarity: Similarity, tile_side: int) -> DataFrame:
+@stored_alone
+def _duplicates(
+    docs: DataFrame, id_col: str, text_col: str, similarity: Similarity, tile_bytes: int
+) -> DataFrame:
     """By document, the sorted `numbers` of its lines that are not the first of their set."""
-    places = store(lines.select("line", "place"))
-    members = _bucket_members(lines, places.count(), similarity)
-    forest = union_find(_verified_links(members, similarity, tile_side))
-
-    rooted = places.join(forest.withColumnRenamed("node", "line"), "line", "left")
-    rooted = store(rooted.select(F.coalesce("root", "line").alias("root"), "place"))
-    sets = rooted.groupBy("root").agg(F.min("place").alias("first"), F.count("*").alias("size"))
-    firsts = store(sets.where(F.col("size") > 1).drop("size"))
-    later = rooted.join(firsts, "root").where(F.col("place") != F.col("first")).select("place.*")
+    texts = docs.select(*document_key(id_col, text_col), column(text_col).alias("text"))
+    bands, suspects = _hash_collisions(texts, similarity)
+    places = store(_lines_with_hashes(texts, suspects))
+    distinct = places.groupBy("line", "text").agg(F.min("place"), F.count("*"))
+    distinct = store(distinct.toDF("line", "text", "first", "copies"))
+    forest = union_find(_verified_links(bands, distinct, similarity, tile_bytes))
+
+    rooted = distinct.join(forest.withColumnRenamed("node", "line"), "line", "left")
+    rooted = store(rooted.select("line", "first", F.coalesce("root", "line").alias("root")))
+    keepers = store(rooted.groupBy("root").agg(F.min("first").alias("keeper")))
+    later = places.join(rooted.join(keepers, "root"), "line").where("place != keeper")
     numbers = F.sort_array(F.collect_set("number")).alias("numbers")
-    return store(later.groupBy(*DOCUMENT_KEY).agg(numbers))
+    return later.select("place.*").groupBy(*DOCUMENT_KEY).agg(numbers)
 
 
-def _bucket_members(lines: DataFrame, count: int, similarity: Similarity) -> DataFrame:
-    """The distinct lines, and their number of `copies`, of each band `bucket` that has several."""
-    has_shingle = F.substring("text", similarity.shingle_chars, 1) != ""
-    lines = lines.where(has_shingle).withColumn("holder", F.col("line.high"))
+def _hash_collisions(texts: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
+    """Each `band` that different lines share, with their `hash`; and all hashes under suspicion.
 
-    def bands_of(block: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        keys = similarity.band_keys(Texts.of(block["text"]))
-        return keys.ravel(), np.repeat(block["holder"].to_numpy(), similarity.bands)
+    Those are the hashes in such bands, and those that occur in several places. Both kinds of
+    collision are found in one shuffle, in which a holder's last bit tells them apart.
+    """
 
-    shared = shared_keys(lines.select("holder", "text"), bands_of, count * similarity.bands)
-    shared = store(shared.withColumnRenamed("key", "bucket").distinct())
-    # Close lines meet in most of their bands. Of buckets with the same members, one is enough.
-    contents = shared.groupBy("bucket").agg(
-        F.bit_xor("holder").alias("all"), F.min("holder").alias("least")
+    def keys_and_holders(block: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        split = pc.split_pattern(block["text"], "\n")
+        lines = split.flatten()
+        is_filled = pc.binary_length(pc.ascii_ltrim_whitespace(lines)).to_numpy() > 0
+        is_long = is_filled & (pc.utf8_length(lines).to_numpy() >= similarity.shingle_chars)
+        raw = lines.cast(pa.large_binary()).to_pylist()
+        hashes = np.fromiter(map(xxh64_intdigest, raw, repeat(_SPARK_SEED)), np.uint64) | 1
+
+        owners = split.value_parent_indices().to_numpy()
+        numbers = np.arange(len(lines)) - split.offsets.to_numpy()[owners]
+        places = scrambled(block["document"].to_numpy()[owners] + numbers) << 1
+        bands = similarity.band_keys(Texts.of(lines.filter(is_long))).ravel()
+        return (
+            np.concatenate((hashes[is_filled], bands)),
+            np.concatenate((places[is_filled], np.repeat(hashes[is_long], similarity.bands))),
+        )
+
+    breaks = F.octet_length("text") - F.octet_length(F.replace("text", F.lit("\n")))
+    line_count = texts.agg(F.sum(breaks + 1)).first()[0] or 0
+    hashed = texts.select(F.xxhash64(*DOCUMENT_KEY), valid_text("text")).toDF("document", "text")
+    shared = store(shared_keys(hashed, keys_and_holders, line_count * (similarity.bands + 1)))
+    is_band = F.col("holder").bitwiseAND(1) == 1
+    suspects = shared.select(F.when(is_band, F.col("holder")).otherwise(F.col("key")).alias("hash"))
+    return shared.where(is_band).toDF("band", "hash"), store(suspects.distinct())
+
+
+def _lines_with_hashes(texts: DataFrame, hashes: DataFrame) -> DataFrame:
+    """Each occurrence of such a line: its `place`, its `text`, and a 128-bit digest as `line`."""
+    digest = F.struct("hash", F.xxhash64(F.lit(1), "text").alias("more"))
+    lines = F.posexplode_outer(F.split("text", "\n")).alias("number", "text")
+    return (
+        texts.select(*DOCUMENT_KEY, lines)
+        .withColumn("hash", F.xxhash64("text").bitwiseOR(1))
+        .join(hashes, "hash", "left_semi")
+        .where(F.col("text").rlike(r"\S"))
+        .select(F.struct(*DOCUMENT_KEY, "number").alias("place"), "text", digest.alias("line"))
     )
-    distinct = store(contents.groupBy("all", "least").agg(F.min("bucket").alias("bucket")))
-    memberships = store(shared.join(distinct, "bucket", "left_semi"))
-
-    wanted = lines.join(store(memberships.select("holder").distinct()), "holder", "left_semi")
-    texts = wanted.groupBy("holder", "line", "text").agg(F.count("*").alias("copies"))
-    return store(memberships.join(texts, "holder").drop("holder"))
 
 
-def _verified_links(members: DataFrame, similarity: Similarity, tile_side: int) -> DataFrame:
-    """Links that connect exactly what all pairs of alike lines within a bucket would connect.
+def _verified_links(
+    bands: DataFrame, distinct: DataFrame, similarity: Similarity, tile_bytes: int
+) -> DataFrame:
+    """Links between alike lines, which connect all that the alike pairs within a band connect.
 
-    Each line is first compared with its bucket's most copied one. That settles a family of variants
-    in linear time. Only the lines that fail are compared with the rest of the bucket, in tiles.
+    Each line is first compared with its band's most copied one, the pivot. That settles a family of
+    variants in linear time. Only lines that fail are compared with the pivot's others, in tiles.
     """
-    tasks = task_count(members.sparkSession)
-    most_copied = F.max(F.struct("copies", "line", "text")).alias("pivot")
-    pivots = store(members.groupBy("bucket").agg(most_copied))
-    pairs = members.join(pivots, "bucket").where(F.col("line") != F.col("pivot.line"))
+    tasks = task_count(bands.sparkSession)
+    distinct = distinct.where(F.substring("text", similarity.shingle_chars, 1) != "")
+    members = bands.join(distinct.select("line.hash", "line", "copies"), "hash")
+    members = store(members.select("band", "line", "copies"))
+    most_copied = F.max(F.struct("copies", "line"))["line"].alias("pivot")
+    pairs = members.join(store(members.groupBy("band").agg(most_copied)), "band")
+    pairs = store(pairs.where("line != pivot").select("pivot", "line").distinct())
+
+    texts = distinct.select("line", "text")
+    pairs = pairs.join(texts, "line").join(texts.toDF("pivot", "pivot_text"), "pivot")
     compared = with_computed(
-        pairs.repartition(tasks, "line").sortWithinPartitions("line"),
+        pairs,
         "is_probe boolean",
         partial(_unlike_pivot, similarity),
         text=F.col("text"),
-        pivot=F.col("pivot.text"),
+        pivot=F.col("pivot_text"),
     )
-    compared = store(compared.withColumn("pivot", F.col("pivot.line")).drop("copies"))
+    compared = store(compared.withColumn("bucket", F.col("pivot.hash")).drop("pivot_text"))
     to_pivots = compared.where(~F.col("is_probe")).select("line", "pivot").toDF("a", "b")
 
     is_open = F.bool_or("is_probe") & (F.count("*") > 1)
     unsettled = store(compared.groupBy("bucket").agg(is_open.alias("is_target")).where("is_target"))
-    tiles = cut_into_tiles(compared.drop("pivot").join(unsettled, "bucket"), "line", tile_side)
-    kind = members.schema["line"].dataType.simpleString()
+    rest = compared.drop("pivot").join(unsettled, "bucket")
+    tiles = cut_into_tiles(rest, "line", tile_bytes, weight=F.octet_length("text"))
+    kind = distinct.schema["line"].dataType.simpleString()
     in_tiles = map_batches(
-        tiles.repartition(tasks, *TILE).sortWithinPartitions(*TILE),
+        tiles.repartition(tasks, *TILE).sortWithinPartitions(*TILE, "is_target"),
         f"a {kind}, b {kind}",
         partial(_link_tiles, similarity),
     )
@@ -153,19 +204,26 @@ def _verified_links(members: DataFrame, similarity: Similarity, tile_side: int)
 
 
 def _unlike_pivot(similarity: Similarity, block: pa.RecordBatch) -> Columns:
-    shingles = lru_cache(maxsize=32)(similarity.shingles)
-    pairs = zip(block["text"].to_pylist(), block["pivot"].to_pylist())
-    return {"is_probe": [not similarity.alike(shingles(a), shingles(b)) for a, b in pairs]}
+    starts = np.flatnonzero(opens_run(block["pivot"].dictionary_encode().indices.to_numpy()))
+    lines = pa.concat_arrays([block["text"], block["pivot"].take(starts)])
+    sets = ShingleSets(lines, similarity.shingle_chars)
+    runs = enumerate(pairwise([*starts.tolist(), len(block)]), start=len(block))
+    indexes = np.concatenate([sets.jaccard(pivot, *run) for pivot, run in runs])
+    return {"is_probe": indexes < similarity.threshold}
 
 
 def _link_tiles(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """A spanning forest of each tile's alike pairs. A tile's targets come last in it."""
     for batch, opens in whole_groups(batches, TILE):
-        is_probe = batch["is_probe"].to_numpy(zero_copy_only=False)
-        links = []
-        for start, stop in pairwise([*np.flatnonzero(opens).tolist(), len(batch)]):
-            forest = Forest(stop - start)
-            texts = batch["text"][start:stop].to_pylist()
-            similarity.link(texts, np.flatnonzero(is_probe[start:stop]), forest)
-            links.append(np.stack(forest.links()) + start)
-        members, roots = np.concatenate(links, axis=1)
-        yield {"a": batch["line"].take(members), "b": batch["line"].take(roots)}
+        sizes = np.diff(Texts.of(batch["text"]).offsets)
+        for block in split_by_size(batch, sizes, BLOCK_BYTES, may_cut=opens):
+            sets, forest = ShingleSets(block["text"], similarity.shingle_chars), Forest(len(block))
+            tiles = np.cumsum(opens_run(*(block[part].to_numpy() for part in TILE)))
+            roles = 2 * tiles + block["is_target"].to_numpy(zero_copy_only=False)
+            probes = np.flatnonzero(block["is_probe"].to_numpy(zero_copy_only=False))
+            targets = np.searchsorted(roles, 2 * tiles[probes, None] + (1, 2))
+            for probe, (start, stop) in zip(probes.tolist(), targets.tolist()):
+                alike = np.flatnonzero(sets.jaccard(probe, start, stop) >= similarity.threshold)
+                forest.unite(np.full(len(alike), probe), start + alike)
+            members, roots = forest.links()
+            yield {"a": block["line"].take(members), "b": block["line"].take(roots)}

@@ -1,15 +1,20 @@
 """MinHash signatures of lines, and the exact similarity that they estimate."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 
-from rollbook.llm.arrays import expand_ranges, offsets_of, rolled, scrambled, window_hashes
+from rollbook.llm.arrays import (
+    expand_ranges,
+    offsets_of,
+    opens_run,
+    rolled,
+    scrambled,
+    window_hashes,
+)
 from rollbook.llm.blocks import Texts
-from rollbook.llm.union_find import Forest
 
 _EMPTY = np.iinfo(np.uint64).max
 
@@ -31,31 +36,6 @@ class Similarity:
         if not 0 < self.threshold <= 1 or min(self.shingle_chars, self.bands, self.rows) < 1:
             raise ValueError("The threshold must lie in (0, 1], and the counts be positive")
 
-    def shingles(self, line: str) -> set[str]:
-        """The line's shingles. A line shorter than a shingle is its own."""
-        width = self.shingle_chars
-        return {line[at : at + width] for at in range(max(len(line) - width, 0) + 1)}
-
-    def alike(self, some: set[str], others: set[str]) -> bool:
-        """Whether two sets of shingles reach the threshold."""
-        common = len(some & others)
-        return common / (len(some) + len(others) - common) >= self.threshold
-
-    def link(self, lines: Sequence[str], probes: np.ndarray, forest: Forest) -> None:
-        """Unite each of the `probes` with all lines that it is exactly alike to."""
-        sets = [pa.array(list(self.shingles(line)), pa.large_string()) for line in lines]
-        encoded = pa.concat_arrays(sets).dictionary_encode()
-        sizes = np.array(list(map(len, sets)))
-        shingles, offsets = encoded.indices.to_numpy().astype(np.intp), offsets_of(sizes)
-        for probe in probes:
-            if not forest.roots.any():
-                return
-            in_probe = np.zeros(len(encoded.dictionary), dtype=np.int32)
-            in_probe[shingles[offsets[probe] : offsets[probe + 1]]] = 1
-            common = np.add.reduceat(in_probe.take(shingles), offsets[:-1], dtype=np.int32)
-            alike = np.flatnonzero(common / (sizes + sizes[probe] - common) >= self.threshold)
-            forest.unite(np.full(len(alike), probe), alike)
-
     def band_keys(self, lines: Texts) -> np.ndarray:
         """One row of 64-bit band hashes for each line, none of which is shorter than a shingle."""
         values = self._signatures(lines).reshape(len(lines), self.rows, self.bands)
@@ -76,8 +56,8 @@ class Similarity:
         hashes = window_hashes(code_points, self.shingle_chars)
         cells = ((hashes >> 32) * slots >> 32).view(np.int64)
         cells += np.repeat(np.arange(len(lines)) * slots, lengths)[: len(cells)]
-        overhang = np.full(len(lines) - 1, self.shingle_chars - 1)
-        hashes[expand_ranges(offsets_of(lengths)[1:-1] - overhang, overhang)] = _EMPTY
+        joints = offsets_of(lengths)[1:-1, None]
+        hashes[joints - np.arange(1, self.shingle_chars)] = _EMPTY
 
         least = np.full(len(lines) * slots, _EMPTY, dtype=np.uint64)
         np.minimum.at(least, cells, hashes)
@@ -95,3 +75,51 @@ class Similarity:
         """For each attempt and slot, how far away the slot lies that it tries to borrow from."""
         slots = np.arange(self.bands * self.rows)
         return np.argsort(scrambled(slots[:, None] * len(slots) + slots), axis=0) - slots
+
+
+class ShingleSets:
+    """The sets of shingles of some lines, none of which is shorter than a shingle.
+
+    Shingles are numbered and not hashed, so similarities are exact.
+    """
+
+    def __init__(self, lines: pa.Array, width: int) -> None:
+        texts = Texts.of(lines)
+        code_points, positions = texts.characters()
+        offsets = np.searchsorted(positions, texts.offsets)
+        counts = np.diff(offsets) - width + 1
+        numbers = _numbered_windows(code_points, width)[expand_ranges(offsets[:-1], counts)]
+        line_marks = np.arange(len(texts) + 1) << 32
+        entries = np.sort(np.repeat(line_marks[:-1], counts) | numbers)
+        entries = entries[opens_run(entries)]
+
+        self._bounds = np.searchsorted(entries, line_marks)
+        self._sizes = np.diff(self._bounds)
+        self._shingles = entries & 0xFFFFFFFF
+        self._marks = np.zeros(len(code_points), dtype=np.int32)
+
+    def jaccard(self, line: int, start: int, stop: int) -> np.ndarray:
+        """The Jaccard index of one line with each of a range of lines."""
+        own = self._shingles[self._bounds[line] : self._bounds[line + 1]]
+        bounds = self._bounds[start : stop + 1]
+        self._marks[own] = 1
+        marked = self._marks.take(self._shingles[bounds[0] : bounds[-1]])
+        self._marks[own] = 0
+        common = np.add.reduceat(marked, bounds[:-1] - bounds[0], dtype=np.int32)
+        return common / (len(own) + self._sizes[start:stop] - common)
+
+
+def _numbered_windows(values: np.ndarray, width: int) -> np.ndarray:
+    """A small number for every `width` consecutive values, equal only if the values are."""
+
+    def renumbered(numbers: np.ndarray) -> np.ndarray:
+        return pa.array(numbers).dictionary_encode().indices.to_numpy().astype(np.uint64)
+
+    numbers, covered = values.astype(np.uint64), 1
+    while covered < width:
+        if numbers.max() >> 32:
+            numbers = renumbered(numbers)
+        step = min(covered, width - covered)
+        numbers = numbers[:-step] * (numbers.max() + 1) + numbers[step:]
+        covered += step
+    return renumbered(numbers).view(np.int64)

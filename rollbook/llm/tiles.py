@@ -8,16 +8,19 @@ from rollbook.llm.frames import store
 TILE = ("bucket", "probe_part", "target_part")
 
 
-def cut_into_tiles(members: DataFrame, identity: str, side: int) -> DataFrame:
+def cut_into_tiles(
+    members: DataFrame, identity: str, side: int, weight: Column | int = 1
+) -> DataFrame:
     """Copy the members of each `bucket` into tiles in which every probe meets every target once.
 
     `members` has the flags `is_probe` and `is_target`, and is scanned twice. In the result, the
-    flags give a row's roles in its `TILE`, which has at most about `side` rows of each role.
-    A bucket within these bounds is a single tile, and none of its rows is copied.
+    flags give a row's roles in its `TILE`, which has rows of at most about `side` in `weight` in
+    each role. A bucket within these bounds is a single tile, and none of its rows is copied.
     """
+    weight = F.least(F.lit(weight), F.lit(side))
     parts = members.groupBy("bucket").agg(
-        F.ceil(F.count_if("is_probe") / side).alias("probe_parts"),
-        F.ceil(F.count_if("is_target") / side).alias("target_parts"),
+        F.ceil(F.sum(F.when(F.col("is_probe"), weight)) / side).alias("probe_parts"),
+        F.ceil(F.sum(F.when(F.col("is_target"), weight)) / side).alias("target_parts"),
     )
     crowded = store(parts.where(F.greatest("probe_parts", "target_parts") > 1))
     probe_parts = F.greatest("probe_parts", F.lit(1))

@@ -7,7 +7,7 @@ import pytest
 
 from rollbook.llm.blocks import Texts
 from rollbook.llm.lines import drop_duplicate_lines, find_duplicate_lines
-from rollbook.llm.minhash import Similarity
+from rollbook.llm.minhash import ShingleSets, Similarity
 from rollbook.llm.queries import deduplicated_lines
 from tests.llm.support import ODD_TEXTS, edited, frame, least_linked, sample_documents, words
 from tests.support import bag, tuples
@@ -46,6 +46,17 @@ def test_banding_finds_pairs_at_the_threshold_and_no_strangers(shingles):
     assert not (some[1:] == others[:-1]).any()
 
 
+@pytest.mark.parametrize("width", [1, 3, 8, 11])
+def test_similarities_are_exact_in_any_alphabet(width):
+    rng = np.random.default_rng(width)
+    lines = ["".join(rng.choice([*"aaaaaaaaé😀"], rng.integers(width, 99))) for _ in range(30)]
+    plain = [{line[at : at + width] for at in range(len(line) - width + 1)} for line in lines]
+    sets = ShingleSets(pa.array(lines), width)
+    for number, own in enumerate(plain):
+        expected = [len(own & other) / len(own | other) for other in plain[5:]]
+        assert sets.jaccard(number, 5, len(lines)).tolist() == expected
+
+
 def test_query_equals_comparing_all_pairs(spark, small_dir):
     found = dict(tuples(deduplicated_lines(spark, small_dir), "doc_id", "text"))
     assert found == plain_texts(sample_documents(small_dir))
@@ -60,7 +71,7 @@ def test_chains_families_and_odd_texts_in_small_tiles(spark):
     texts = [*ODD_TEXTS, *ODD_TEXTS, *chain[::2], *chain[1::2], long, edited(long, 9, 0)]
     texts += [f"{line}\n\nfooter\n{words(9, n)}\n" for n, line in enumerate(family)]
     docs = list(enumerate(texts))
-    found = find_duplicate_lines(frame(spark, docs), tile_side=8)
+    found = find_duplicate_lines(frame(spark, docs), tile_bytes=2000)
     assert dict(tuples(found, "doc_id", "kept_text")) == plain_texts(docs)
 
 
