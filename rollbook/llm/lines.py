@@ -196,7 +196,7 @@ def _verified_links(
     tiles = cut_into_tiles(rest, "line", tile_bytes, weight=F.octet_length("text"))
     kind = distinct.schema["line"].dataType.simpleString()
     in_tiles = map_batches(
-        tiles.repartition(tasks, *TILE).sortWithinPartitions(*TILE, "is_target"),
+        tiles.repartition(tasks, *TILE).sortWithinPartitions(*TILE, "is_target", "line"),
         f"a {kind}, b {kind}",
         partial(_link_tiles, similarity),
     )

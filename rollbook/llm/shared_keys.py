@@ -25,8 +25,9 @@ PairsOf = Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]]
 def shared_keys(rows: DataFrame, pairs_of: PairsOf, expected_pairs: int) -> DataFrame:
     """The pairs (`key`, `holder`) of all keys with two or more holders. A pair may come again.
 
-    `pairs_of` turns a block of rows with a `text` into evenly spread 64-bit keys and their 64-bit
-    holders. `expected_pairs` only sets the number of shards, each of which is a range of keys.
+    `rows` have a `text`, and other columns that identify it. `pairs_of` turns a block of them into
+    evenly spread 64-bit keys and their 64-bit holders. `expected_pairs` only sets the number of
+    shards, each of which is a range of keys.
 
     A key that is everywhere does not swell its shard. Two holders from each buffer prove it shared,
     and the buffer's other holders are dealt evenly over all shards as already `proven`.
@@ -37,6 +38,8 @@ def shared_keys(rows: DataFrame, pairs_of: PairsOf, expected_pairs: int) -> Data
         for pairs in _buffered(map(pairs_of, text_blocks(batches))):
             yield _parcels(_distinct(pairs), shards)
 
+    # Where a pair goes depends on its buffer, so a retried task has to fill the same buffers.
+    rows = rows.sortWithinPartitions(*(name for name in rows.columns if name != "text"))
     parcels = map_batches(rows, "shard int, pairs binary, proven binary", scatter)
     return parcels.groupBy("shard").applyInArrow(_shared_in_shard, "key long, holder long")
 

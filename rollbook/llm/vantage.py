@@ -121,6 +121,8 @@ def near_links(points: DataFrame, max_distance: int, shard_size: int = SHARD_SIZ
 
 
 def _search_tile(tile: pa.Table, max_distance: int) -> pa.Table:
+    # In a fixed order, a retried task reports the same forest.
+    tile = tile.sort_by("fingerprint")
     points = _unsigned(tile)
     probes, targets = (np.flatnonzero(tile[role].to_numpy()) for role in ("is_probe", "is_target"))
     mask = _THIRDS[tile["bucket"][0].as_py() % len(_THIRDS)]

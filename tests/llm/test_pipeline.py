@@ -1,3 +1,5 @@
+import pytest
+
 import corpus_pipeline
 from rollbook.llm.frames import store
 from tests.llm.support import ODD_TEXTS, edited, frame, words
@@ -37,6 +39,28 @@ def test_each_stage_takes_its_own_cases_and_leaves_clean_documents(spark):
     }
 
 
+@pytest.mark.parametrize(
+    ("name", "ids"),
+    [
+        ("quality_rules", [0, 3, 3]),
+        ("line_dedup", [0, 3, 3]),
+        ("simhash_dedup", [0, 1, 3]),
+        ("suffix_array_dedup", [0, 3, 3]),
+        ("best_fit_packing", [0, 1, 2, 3, 3]),
+    ],
+)
+def test_each_stage_takes_odd_rows_on_its_own(spark, name, ids):
+    texts = [(1, None), (2, ""), *[(3, words(60, 1))] * 2, (None, words(200_000, 2))]
+    docs = frame(spark, [(*text, None, None, None) for text in texts], DOCUMENTS)
+    docs = docs.selectExpr("*", *(f"0 AS {n}" for n in ("n_tokens", "doc", "row", "_computed")))
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, "")
+    if name == "best_fit_packing":
+        result = result.where("first_token = 0")
+    else:
+        assert result.dtypes == docs.dtypes
+    assert sorted(n or 0 for (n,) in tuples(result, "doc_id")) == ids
+
+
 def test_empty_table(spark, tmp_path):
     frame(spark, [], DOCUMENTS).write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []

@@ -3,12 +3,13 @@ import re
 import string
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 
 from rollbook.llm.queries import near_duplicate_groups as groups_query
 from rollbook.llm.simhash import drop_near_duplicates, near_duplicate_groups
-from rollbook.llm.vantage import VantageTree, near_links
+from rollbook.llm.vantage import VantageTree, _search_tile, near_links
 from tests.llm.support import ODD_TEXTS, edited, frame, least_linked, sample_documents, words
 from tests.support import bag
 
@@ -61,6 +62,17 @@ def test_links_connect_what_all_pairs_connect(spark, max_distance, shard_size):
     assert least_linked(values, links) == least_linked(values, all_near_pairs(values, max_distance))
 
 
+def test_a_tile_gives_the_same_links_in_any_row_order():
+    values = np.array(list(clustered_fingerprints()), dtype=np.uint64).view(np.int64)
+
+    def links(values):
+        fixed = {"bucket": 0, "is_probe": True, "is_target": True}
+        tile = pa.Table.from_pylist([{"fingerprint": value, **fixed} for value in values])
+        return _search_tile(tile, max_distance=4)
+
+    assert links(values) == links(values[::-1])
+
+
 def test_the_tree_is_balanced_and_prunes():
     points = np.random.default_rng(0).integers(0, 2**64, 16_384, dtype=np.uint64)
     tree = VantageTree(points, mask=2**21 - 1, leaf_size=16)
