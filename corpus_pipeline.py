@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes all that the one before has kept. All but the last return the columns that they
-were given; where texts are cut, `n_chars` follows them, and documents with nothing left go. Null
-and empty texts go in the first stage, and repeated rows in the third.
+were given, whatever their names; where texts are cut, `n_chars` follows them. Texts of any length
+are taken whole, null ids come last, and an empty table stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,27 +15,39 @@ from rollbook.sources.datasets import load
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are too short or too repetitive."""
+    """Drop the documents that are too repetitive or too short, as null and empty ones are."""
     return quality.drop_repetitive(docs)
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep only the first of all lines that are equal or nearly so."""
+    """Keep only the first of all lines that are equal or nearly so.
+
+    Repeated rows are cut alike. Documents that are null or blank, or are left so, go.
+    """
     return _after_cutting(lines.drop_duplicate_lines(docs))
 
 
 def simhash_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies."""
+    """Keep one document of each group of near copies, that with the least id.
+
+    One of several repeated rows stays, and so does one of all null and empty texts.
+    """
     return simhash.drop_near_duplicates(docs)
 
 
 def suffix_array_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every passage that has occurred before."""
+    """Cut out every passage that has occurred before.
+
+    Repeated rows are cut alike. Documents that are null or blank, or are left so, go.
+    """
     return _after_cutting(passages.drop_repeated_passages(docs))
 
 
 def best_fit_packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every token of every document in a training sequence."""
+    """Place every token of every document in a training sequence.
+
+    Repeated rows go to different sequences. A null or empty text gives a row without a sequence.
+    """
     return pack_documents(docs)
 
 
