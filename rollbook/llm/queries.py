@@ -85,7 +85,10 @@ FROM payloads
 def repetition_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's measures of repetition, and whether it is kept."""
     docs = load(spark, data_dir, "documents").select("doc_id", "text")
-    return quality.judge_repetition(docs).drop("text")
+    judged = quality.judge_repetition(docs)
+    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    leading = ("doc_id", *counts, "base_failed", "kept")
+    return judged.select(*leading, *judged.drop("text", *leading).columns)
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,9 @@
 from collections import Counter
 
 from rollbook.llm.quality import Limits, drop_repetitive, judge_repetition
+from rollbook.llm.queries import repetition_verdicts
 from tests.llm.support import ODD_TEXTS, frame, sample_documents, words
-from tests.support import plan_of, tuples
+from tests.support import plan_of, table_rows, tuples
 
 
 def plain_measures(text):
@@ -78,6 +79,14 @@ def test_clashing_columns_are_replaced_when_judging_and_kept_when_dropping(spark
     assert sorted(tuples(judged, "kept", "_row")) == [(False, 7), (True, 7), (True, 7)]
 
 
+def test_the_query_keeps_documents_that_are_labelled_good(spark, medium_dir):
+    verdicts = repetition_verdicts(spark, medium_dir)
+    assert verdicts.columns[5:8] == ["n_repeat_words", "base_failed", "kept"]
+    good = {row["doc_id"] for row in table_rows(medium_dir, "labels") if row["quality"]}
+    kept = [row.kept for row in verdicts.collect() if row.doc_id in good and not row.base_failed]
+    assert sum(kept) > 0.99 * len(kept)
+
+
 def test_empty_table(spark):
     assert judge_repetition(frame(spark, [])).collect() == []
 
