@@ -11,7 +11,7 @@ from collections.abc import Sequence
 
 import numpy as np
 
-from rollbook.llm.arrays import opens_run
+from rollbook.llm.arrays import expand_ranges
 from rollbook.llm.blocks import Texts
 from rollbook.llm.scans import prefix_scan
 
@@ -21,14 +21,14 @@ MOST_ROWS = 500_000
 _START = 0
 _NO_MERGE = 1 << 62
 
-# A transition is packed as its next state, the tokens that it emits, and those that it emits at the
-# end of a pre-token. That last number is never zero, so zero stands for one not yet compiled.
+# A transition is packed as its next state, the tokens that are pending there, and those that it
+# emits. The two counts are never both zero, so zero stands for one that is not compiled yet.
 _COUNT_BITS = 16
 _COUNT_MASK = (1 << _COUNT_BITS) - 1
 
 
 class MergeTransducer:
-    """Counts the tokens of texts whose pre-tokens are known.
+    """Counts the tokens of pre-tokens, which it cuts into chunks that are run side by side.
 
     The table has two levels of 16 columns, one for each half of a byte, because a state meets few
     different bytes. Its `most_rows` bound the memory.
@@ -41,24 +41,17 @@ class MergeTransducer:
         self._most_rows = most_rows
         self._forget()
 
-    def count(self, texts: Texts, pre_tokens: np.ndarray) -> np.ndarray:
-        """The number of tokens in each text, given the positions at which `pre_tokens` start."""
+    def count(self, pre_tokens: Texts) -> np.ndarray:
+        """The number of tokens in each pre-token. None is empty, and they may have any length."""
         if self._rows_used > self._most_rows:
             self._forget()
-        data, edges = texts.data, np.append(pre_tokens, len(texts.data))
-        is_last = np.zeros(len(data), dtype=bool)
-        is_last[edges[1:] - 1] = True
+        chunks = -(-np.diff(pre_tokens.offsets) // CHUNK_BYTES)
+        skipped = expand_ranges(np.zeros_like(chunks), chunks) * CHUNK_BYTES
+        starts = np.repeat(pre_tokens.offsets[:-1], chunks) + skipped
+        is_last = np.append(skipped, 0)[1:] == 0
 
-        # A chunk starts with a pre-token if one is near, for then only one state can lead into it.
-        grid = np.arange(0, len(data), CHUNK_BYTES)
-        nearest = edges[np.searchsorted(edges, grid, side="right") - 1]
-        bounds = np.where(grid - nearest < CHUNK_BYTES, nearest, grid)
-        bounds = np.sort(np.append(bounds, texts.offsets))
-        bounds = bounds[opens_run(bounds)]
-
-        so_far = prefix_scan(self._chunk_maps(data, is_last, bounds), _compose)
-        before = np.append(0, so_far[:, 0, 1])
-        return np.diff(before[np.searchsorted(bounds, texts.offsets)])
+        maps = self._chunk_maps(pre_tokens.data, is_last, np.append(starts, len(pre_tokens.data)))
+        return np.diff(prefix_scan(maps, _compose)[is_last, 0, 1], prepend=0)
 
     def _chunk_maps(self, data: np.ndarray, is_last: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """By chunk and by state that may lead into it: the state that leads on, and the tokens.
@@ -78,15 +71,16 @@ class MergeTransducer:
                 following = slots[chunk + 1]
                 if state not in following:
                     following[state] = len(following)
-                    span = slice(bounds[chunk + 1], bounds[chunk + 2])
-                    case = (state, data[span].tobytes(), is_last[span].tobytes())
+                    content = data[bounds[chunk + 1] : bounds[chunk + 2]].tobytes()
+                    case = (state, content, is_last[chunk + 1])
                     wanted[chunk + 1, following[state]] = case
                 cells.append((chunk, slot, following[state], count))
 
             # In periodic text the same few cases come again and again.
             if new := {case: chunk for (chunk, _), case in wanted.items() if case not in known}:
                 chunks, states = np.array(list(new.values())), [case[0] for case in new]
-                results = self._run(data, is_last, bounds[chunks], bounds[chunks + 1], states)
+                starts, stops = bounds[chunks], bounds[chunks + 1]
+                results = self._run(data, is_last[chunks], starts, stops, states)
                 known.update(zip(new, np.transpose(results).tolist()))
             done = [(*cell, *known[case]) for cell, case in wanted.items()]
 
@@ -105,19 +99,19 @@ class MergeTransducer:
         entries: int | list[int],
     ) -> tuple[np.ndarray, np.ndarray]:
         """The last state and the emitted tokens of chunks, which all advance in step."""
-        longest_first = np.argsort(starts - stops)
+        longest_first = np.argsort((starts - stops).astype(np.int16), kind="stable")
         positions = starts[longest_first]
-        states = np.broadcast_to(entries, len(starts))[longest_first]
+        steps = np.broadcast_to(entries, len(starts))[longest_first] << 2 * _COUNT_BITS
         counts = np.zeros(len(starts), dtype=np.int64)
         for running in len(starts) - np.bincount(stops - starts).cumsum()[:-1]:
-            at = positions[:running]
-            steps = self._transitions(states[:running], data.take(at))
-            ends = is_last.take(at)
-            counts[:running] += np.where(ends, steps, steps >> _COUNT_BITS) & _COUNT_MASK
-            states[:running] = (steps >> 2 * _COUNT_BITS) * ~ends
-            at += 1
-        in_order = np.argsort(longest_first)
-        return states[in_order], counts[in_order]
+            states = steps[:running] >> 2 * _COUNT_BITS
+            steps[:running] = self._transitions(states, data.take(positions[:running]))
+            counts[:running] += steps[:running] & _COUNT_MASK
+            positions[:running] += 1
+
+        steps[longest_first], counts[longest_first] = steps.copy(), counts.copy()
+        pending = steps >> _COUNT_BITS & _COUNT_MASK
+        return np.where(is_last, _START, steps >> 2 * _COUNT_BITS), counts + pending * is_last
 
     def _transitions(self, states: np.ndarray, symbols: np.ndarray) -> np.ndarray:
         rows = self._rows.take(states * 16 + (symbols >> 4))
@@ -143,10 +137,13 @@ class MergeTransducer:
                 if boundaries >> start & 1:
                     final &= (2 << start) - 1
                 elif final > 1:
-                    final &= self._boundaries(pending[:start])
+                    head = pending[:start]
+                    if head not in self._heads:
+                        self._heads[head] = self._boundaries(head)
+                    final &= self._heads[head]
         following = self._state(pending[final.bit_length() - 1 :])
-        step = following << _COUNT_BITS | final.bit_count() - 1
-        step = step << _COUNT_BITS | boundaries.bit_count() - 1
+        step = following << _COUNT_BITS | boundaries.bit_count() - final.bit_count()
+        step = step << _COUNT_BITS | final.bit_count() - 1
 
         if not (row := self._rows[state, byte >> 4]):
             row = self._rows[state, byte >> 4] = self._rows_used
@@ -182,6 +179,7 @@ class MergeTransducer:
 
     def _forget(self) -> None:
         self._pending, self._states = [b""], {b"": _START}
+        self._heads: dict[bytes, int] = {}
         self._rows = np.zeros((1, 16), dtype=np.int32)
         self._steps = np.zeros((1, 16), dtype=np.int64)
         self._rows_used = 1
@@ -192,6 +190,7 @@ def _with_room(table: np.ndarray, rows: int) -> np.ndarray:
 
 
 def _compose(earlier: np.ndarray, later: np.ndarray) -> np.ndarray:
-    both = np.take_along_axis(later, earlier[:, :, :1], axis=1)
+    cells = np.arange(len(later))[:, None] * later.shape[1] + earlier[:, :, 0]
+    both = later.reshape(-1, 2).take(cells, axis=0)
     both[:, :, 1] += earlier[:, :, 1]
     return both

@@ -12,13 +12,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers.pre_tokenizers import ByteLevel
 
+from rollbook.llm.arrays import offsets_of
 from rollbook.llm.blocks import Texts, once_per_worker, with_computed
 from rollbook.llm.frames import valid_text
 from rollbook.llm.merge_transducer import MOST_ROWS, MergeTransducer
 from rollbook.llm.split_transducer import SplitTransducer
 
-# Chunks advance in step, so a block needs many of them.
-_BLOCK_BYTES = 256 * 1024
+# Each distinct pre-token of a block is run once, so larger blocks save work.
+_BLOCK_BYTES = 1024 * 1024
 
 
 class TokenCounter:
@@ -49,7 +50,11 @@ class TokenCounter:
 
     def _count_ordinary(self, array: pa.Array) -> np.ndarray:
         texts = Texts.of(array)
-        return self._merger.count(texts, self._splitter.starts(texts))
+        edges = np.append(self._splitter.starts(texts), len(texts.data))
+        pre_tokens = Texts(texts.data, edges).to_arrow().dictionary_encode()
+        counts = self._merger.count(Texts.of(pre_tokens.dictionary))
+        before = offsets_of(counts.take(pre_tokens.indices.to_numpy()))
+        return np.diff(before[np.searchsorted(edges, texts.offsets)])
 
 
 def count_tokens(docs: DataFrame, tokenizer_path: str, text_col: str = "text") -> DataFrame:
