@@ -6,8 +6,8 @@ The upper levels of a tree deal the fingerprints into shards, and each shard gro
 
 Over all 64 bits, two thirds of all searches stand within four bits of a boundary, and little is
 pruned. So there are three trees, each of which measures distance on a third of the bits. Two
-fingerprints within d bits are within d // 3 on one of the thirds, so no pair is missed, while only
-a third of the searches enter both branches.
+fingerprints within four bits are within one on the first or the second third, or equal on the last.
+So no pair is missed, while at most a third of the searches enter both branches.
 """
 
 import math
@@ -57,6 +57,7 @@ class VantageTree:
         width = mask.bit_count() + 1
         for level in range(self.depth):
             first = 1 << level
+            # Each node is left with the last of its points, and rolling varies which that is.
             self.vantages[np.roll(nodes, first)] = np.roll(points, first)
             cells = (nodes - first) * width + self._beyond(points, nodes)
             within = np.bincount(cells, minlength=first * width).reshape(first, width).cumsum(1)
@@ -102,7 +103,7 @@ def near_links(points: DataFrame, max_distance: int, shard_size: int = SHARD_SIZ
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for values in map(_unsigned, batches):
             for third, tree in enumerate(trees.value):
-                indexes, leaves = tree.visits(values, max_distance // len(_THIRDS))
+                indexes, leaves = tree.visits(values, _reach(max_distance, third))
                 ahead = leaves - tree.homes(values)[indexes]
                 yield {
                     "bucket": leaves[ahead >= 0] * len(_THIRDS) + third,
@@ -120,13 +121,18 @@ def near_links(points: DataFrame, max_distance: int, shard_size: int = SHARD_SIZ
     )
 
 
+def _reach(max_distance: int, third: int) -> int:
+    """How far a tree searches. A pair beyond all three reaches is over `max_distance` apart."""
+    return max(max_distance - third, 0) // len(_THIRDS)
+
+
 def _search_tile(tile: pa.Table, max_distance: int) -> pa.Table:
     # In a fixed order, a retried task reports the same forest.
     tile = tile.sort_by("fingerprint")
     points = _unsigned(tile)
     probes, targets = (np.flatnonzero(tile[role].to_numpy()) for role in ("is_probe", "is_target"))
-    mask = _THIRDS[tile["bucket"][0].as_py() % len(_THIRDS)]
-    tree = VantageTree(points[targets], mask, _LEAF_SIZE)
+    third = tile["bucket"][0].as_py() % len(_THIRDS)
+    tree = VantageTree(points[targets], _THIRDS[third], _LEAF_SIZE)
     homes = tree.homes(points[targets])
     targets = targets[np.argsort(homes)]
     sizes = np.bincount(homes, minlength=1 << tree.depth)
@@ -135,7 +141,7 @@ def _search_tile(tile: pa.Table, max_distance: int) -> pa.Table:
     forest = Forest(len(points))
     for first in range(0, len(probes), _SEARCHES_PER_STEP):
         some = probes[first : first + _SEARCHES_PER_STEP]
-        indexes, leaves = tree.visits(points[some], max_distance // len(_THIRDS))
+        indexes, leaves = tree.visits(points[some], _reach(max_distance, third))
         steps = np.flatnonzero(opens_run(offsets_of(sizes[leaves])[:-1] // _PAIRS_PER_STEP))[1:]
         for visitors, visited in zip(np.split(some[indexes], steps), np.split(leaves, steps)):
             left = np.repeat(visitors, sizes[visited])
