@@ -119,7 +119,7 @@ def _duplicates(
 def _hash_collisions(texts: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
     """Each `band` that different lines share, with their `hash`; and all hashes under suspicion.
 
-    Those are the hashes in such bands, and those that occur in several places. Both kinds of
+    Those are the hashes that are `in_band`, and those that occur in several places. Both kinds of
     collision are found in one shuffle, in which a holder's last bit tells them apart.
     """
 
@@ -145,20 +145,22 @@ def _hash_collisions(texts: DataFrame, similarity: Similarity) -> tuple[DataFram
     hashed = texts.select(F.xxhash64(*DOCUMENT_KEY), valid_text("text")).toDF("document", "text")
     shared = store(shared_keys(hashed, keys_and_holders, line_count * (similarity.bands + 1)))
     is_band = F.col("holder").bitwiseAND(1) == 1
-    suspects = shared.select(F.when(is_band, F.col("holder")).otherwise(F.col("key")).alias("hash"))
-    return shared.where(is_band).toDF("band", "hash"), store(suspects.distinct())
+    line_hash = F.when(is_band, F.col("holder")).otherwise(F.col("key")).alias("hash")
+    suspects = shared.groupBy(line_hash).agg(F.bool_or(is_band).alias("in_band"))
+    return shared.where(is_band).toDF("band", "hash"), store(suspects)
 
 
 def _lines_with_hashes(texts: DataFrame, hashes: DataFrame) -> DataFrame:
-    """Each occurrence of such a line: its `place`, its `text`, and a 128-bit digest as `line`."""
+    """Each occurrence: its `place`, a 128-bit digest as `line`, and if in a band, its `text`."""
+    text = F.when(F.col("in_band"), F.col("text")).alias("text")
     digest = F.struct("hash", F.xxhash64(F.lit(1), "text").alias("more"))
     lines = F.posexplode_outer(F.split("text", "\n")).alias("number", "text")
     return (
         texts.select(*DOCUMENT_KEY, lines)
         .withColumn("hash", F.xxhash64("text").bitwiseOR(1))
-        .join(hashes, "hash", "left_semi")
+        .join(hashes, "hash")
         .where(F.col("text").rlike(r"\S"))
-        .select(F.struct(*DOCUMENT_KEY, "number").alias("place"), "text", digest.alias("line"))
+        .select(F.struct(*DOCUMENT_KEY, "number").alias("place"), text, digest.alias("line"))
     )
 
 

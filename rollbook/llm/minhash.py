@@ -4,6 +4,7 @@ from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 
 from rollbook.llm.arrays import (
@@ -113,7 +114,7 @@ def _numbered_windows(values: np.ndarray, width: int) -> np.ndarray:
     """A small number for every `width` consecutive values, equal only if the values are."""
 
     def renumbered(numbers: np.ndarray) -> np.ndarray:
-        return pa.array(numbers).dictionary_encode().indices.to_numpy().astype(np.uint64)
+        return pd.factorize(numbers)[0].view(np.uint64)
 
     numbers, covered = values.astype(np.uint64), 1
     while covered < width:

@@ -57,11 +57,17 @@ def _buffered(blocks: Iterable[tuple[np.ndarray, np.ndarray]]) -> Iterator[np.nd
 
 
 def _distinct(pairs: np.ndarray) -> np.ndarray:
-    """The distinct pairs in order. Only those with a repeated key need sorting by holder too."""
-    pairs = pairs.take(np.argsort(pairs[:, 0]), axis=0)
-    repeated = np.flatnonzero(shares_run(opens_run(pairs[:, 0])))
-    some = pairs.take(repeated, axis=0)
-    pairs[repeated] = some.take(np.lexsort((some[:, 1], some[:, 0])), axis=0)
+    """The distinct pairs in order.
+
+    Plain numbers sort fastest, so each key's low bits make way for its place. Only the pairs that
+    tie in the other bits are then sorted in full.
+    """
+    bits = len(pairs).bit_length()
+    placed = np.sort(pairs[:, 0] >> bits << bits | np.arange(len(pairs), dtype=np.uint64))
+    pairs = pairs.take((placed & (1 << bits) - 1).view(np.int64), axis=0)
+    tied = np.flatnonzero(shares_run(opens_run(placed >> bits)))
+    some = pairs.take(tied, axis=0)
+    pairs[tied] = some.take(np.lexsort((some[:, 1], some[:, 0])), axis=0)
     return pairs.compress(opens_run(*pairs.T), axis=0)
 
 
