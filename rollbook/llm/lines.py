@@ -43,6 +43,9 @@ from rollbook.llm.union_find import Forest, union_find
 
 TILE_BYTES = 256 * 1024
 
+# A line costs about as much as this many bytes more than it has.
+_LINE_OVERHEAD = 1024
+
 # The seed of Spark's own `xxhash64`, by which a line is found again.
 _SPARK_SEED = 42
 
@@ -195,7 +198,7 @@ def _verified_links(
     is_open = F.bool_or("is_probe") & (F.count("*") > 1)
     unsettled = store(compared.groupBy("bucket").agg(is_open.alias("is_target")).where("is_target"))
     rest = compared.drop("pivot").join(unsettled, "bucket")
-    tiles = cut_into_tiles(rest, "line", tile_bytes, weight=F.octet_length("text"))
+    tiles = cut_into_tiles(rest, "line", tile_bytes, F.octet_length("text") + _LINE_OVERHEAD)
     kind = distinct.schema["line"].dataType.simpleString()
     in_tiles = map_batches(
         tiles.repartition(tasks, *TILE).sortWithinPartitions(*TILE, "is_target", "line"),

@@ -71,7 +71,7 @@ def test_chains_families_and_odd_texts_in_small_tiles(spark):
     texts = [*ODD_TEXTS, *ODD_TEXTS, *chain[::2], *chain[1::2], long, edited(long, 9, 0)]
     texts += [f"{line}\n\nfooter\n{words(9, n)}\n" for n, line in enumerate(family)]
     docs = list(enumerate(texts))
-    found = find_duplicate_lines(frame(spark, docs), tile_bytes=2000)
+    found = find_duplicate_lines(frame(spark, docs), tile_bytes=10_000)
     assert dict(tuples(found, "doc_id", "kept_text")) == plain_texts(docs)
 
 
