@@ -4,7 +4,6 @@ The anchors of passages and the MinHash bands of lines both come by the dozen fo
 nearly all of them are unique. They are shuffled as packed 16-byte pairs instead of as rows.
 """
 
-import math
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -32,7 +31,8 @@ def shared_keys(rows: DataFrame, pairs_of: PairsOf, expected_pairs: int) -> Data
     A key that is everywhere does not swell its shard. Two holders from each buffer prove it shared,
     and the buffer's other holders are dealt evenly over all shards as already `proven`.
     """
-    shards = max(task_count(rows.sparkSession), math.ceil(expected_pairs / _PAIRS_PER_SHARD))
+    tasks = task_count(rows.sparkSession)
+    shards = tasks * (expected_pairs // (tasks * _PAIRS_PER_SHARD) + 1)
 
     def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for pairs in _buffered(map(pairs_of, text_blocks(batches))):
@@ -41,7 +41,9 @@ def shared_keys(rows: DataFrame, pairs_of: PairsOf, expected_pairs: int) -> Data
     # Where a pair goes depends on its buffer, so a retried task has to fill the same buffers.
     rows = rows.sortWithinPartitions(*(name for name in rows.columns if name != "text"))
     parcels = map_batches(rows, "shard int, pairs binary, proven binary", scatter)
-    return parcels.groupBy("shard").applyInArrow(_shared_in_shard, "key long, holder long")
+    # Hashing so few shards would give some tasks several times the share of others.
+    in_turn = parcels.repartitionById(tasks, "shard")
+    return in_turn.groupBy("shard").applyInArrow(_shared_in_shard, "key long, holder long")
 
 
 def _buffered(blocks: Iterable[tuple[np.ndarray, np.ndarray]]) -> Iterator[np.ndarray]:
