@@ -78,7 +78,7 @@ def pack_best_fit(
 
 
 def _deal(pieces: DataFrame, shards: Column) -> DataFrame:
-    """Give each piece its `shard`. The `copies` of a repeated one go round the shards in turn."""
+    """Give each piece its `shard`. The `copies` of a repeated one go to one shard after another."""
     turns = F.sequence(F.lit(0), F.least("copies", shards) - 1)
     first_shard = F.pmod(F.xxhash64(*_PIECE), shards)
     return pieces.withColumn("turn", F.explode(turns)).select(

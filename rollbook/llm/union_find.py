@@ -1,8 +1,8 @@
 """Union-find, within a task and across the cluster.
 
-Both work in rounds. Every root is hooked under the least root that it is linked to (union), all
+Both work in passes. Every root is hooked under the least root that it is linked to (union), all
 paths are compressed, and the links are restated between the new roots (find). A root that escapes
-one round either gains a child or is hooked in the next, so the rounds are logarithmic in number.
+one pass either gains a child or is hooked in the next, so the passes are logarithmic in number.
 """
 
 import numpy as np
