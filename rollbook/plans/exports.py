@@ -8,6 +8,14 @@ from rollbook.functions.dates import iso_date
 from rollbook.operators.extracts import extract_headers, extract_lines, select_columns
 from rollbook.operators.requests import CHANGES_ROUTE, check_extract_requests
 from rollbook.sources.csv_files import read_csv, write_csv, write_csv_lines
+from rollbook.sources.tables import Table
+
+
+def requested_changes(changes: Table, requests: DataFrame) -> DataFrame:
+    """The dates of the change table that any request names. The others are not even listed."""
+    held = F.col("delta_date").isin(*changes.completion().parts)
+    dates = requests.where((F.col("route") == CHANGES_ROUTE) & held).select("delta_date").distinct()
+    return changes.read(date for (date,) in dates.collect())
 
 
 def answer_extract_requests(

@@ -2,9 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rollbook.core.scratch import scratch_folder
 from rollbook.operators.calendar import Calendar
 from rollbook.operators.snapshots import current_roll
+from rollbook.plans import refresh
 from rollbook.sources.datasets import load_history
+from rollbook.sources.tables import Table
 
 
 def dated_history(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Calendar]:
@@ -16,3 +19,17 @@ def dated_history(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Calend
 def load_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the current table, taken straight from the newest snapshot."""
     return current_roll(load_history(spark, data_dir))
+
+
+def published_changes(spark: SparkSession, data_dir: str) -> Table:
+    """The change table of the whole history, published into a scratch folder."""
+    table = refresh.change_table(spark, scratch_folder(spark, "changes"))
+    refresh.refresh_changes(load_history(spark, data_dir), table)
+    return table
+
+
+def published_current(spark: SparkSession, data_dir: str) -> Table:
+    """The current table, published into a scratch folder."""
+    table = refresh.current_table(spark, scratch_folder(spark, "current"))
+    refresh.refresh_current(load_history(spark, data_dir), table)
+    return table

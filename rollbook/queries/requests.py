@@ -7,10 +7,9 @@ from rollbook.core.scratch import scratch_folder
 from rollbook.functions.voters import CODE_LISTS, DIMENSIONS
 from rollbook.operators import requests
 from rollbook.operators.reports import demographic_cells
-from rollbook.plans.exports import answer_extract_requests
+from rollbook.plans.exports import answer_extract_requests, requested_changes
 from rollbook.queries.definitions import CHANGES, CURRENT, DEFAULT_COLUMNS
-from rollbook.queries.inputs import load_current
-from rollbook.queries.tables import scan_changes, scan_current
+from rollbook.queries.inputs import load_current, published_changes, published_current
 from rollbook.schema import CHANGE_FLAGS, STANDARD_COLUMNS
 from rollbook.sources.datasets import load
 
@@ -110,9 +109,10 @@ def _records_sql(table: str, route: str, offered: list[str], scope: str) -> str:
 
 def extract_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the change table, write each requested extract of it, and return their records."""
+    asked = load(spark, data_dir, "extract_requests")
     return answer_extract_requests(
-        scan_changes(spark, data_dir),
-        load(spark, data_dir, "extract_requests"),
+        requested_changes(published_changes(spark, data_dir), asked),
+        asked,
         requests.CHANGES_ROUTE,
         scratch_folder(spark, "extracts"),
     )
@@ -129,7 +129,7 @@ EXTRACT_CHANGES_SQL = _records_sql(
 def extract_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the current table, write each requested extract of it, and return their records."""
     return answer_extract_requests(
-        scan_current(spark, data_dir),
+        published_current(spark, data_dir).read(),
         load(spark, data_dir, "extract_requests"),
         requests.CURRENT_ROUTE,
         scratch_folder(spark, "extracts"),

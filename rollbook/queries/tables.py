@@ -17,24 +17,12 @@ from rollbook.plans.master import MASTER_COLUMNS, read_master, upsert_master
 from rollbook.plans.merge import merge_roll, store_roll
 from rollbook.plans.packed_history import pack_history
 from rollbook.queries.definitions import CHANGES, CURRENT, SNAPSHOTS
-from rollbook.queries.inputs import dated_history
+from rollbook.queries.inputs import dated_history, published_changes, published_current
 from rollbook.schema import LOCATION
 from rollbook.sources.datasets import load_history
 from rollbook.sources.tables import Table
 
 
-def _published_changes(spark: SparkSession, data_dir: str) -> Table:
-    table = refresh.change_table(spark, scratch_folder(spark, "changes"))
-    refresh.refresh_changes(load_history(spark, data_dir), table)
-    return table
-
-
-def _published_current(spark: SparkSession, data_dir: str) -> Table:
-    table = refresh.current_table(spark, scratch_folder(spark, "current"))
-    refresh.refresh_current(load_history(spark, data_dir), table)
-    return table
-
-
 def _partition_sizes(table: Table) -> DataFrame:
     return table.read().groupBy(*table.partition_by).agg(F.count("*").alias("freq"))
 
@@ -47,7 +35,7 @@ def _before_arrival(versions: Versions, rank: int) -> Versions:
 
 def write_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the change table, and count the rows in each of its folders."""
-    return _partition_sizes(_published_changes(spark, data_dir))
+    return _partition_sizes(published_changes(spark, data_dir))
 
 
 WRITE_CHANGES_SQL = f"""
@@ -58,7 +46,7 @@ WRITE_CHANGES_SQL = f"""
 
 def write_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the current table, and count the rows in each of its folders."""
-    return _partition_sizes(_published_current(spark, data_dir))
+    return _partition_sizes(published_current(spark, data_dir))
 
 
 WRITE_CURRENT_SQL = f"""
@@ -68,7 +56,7 @@ WRITE_CURRENT_SQL = f"""
 
 def scan_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the change table, and read all of its folders as one table."""
-    return _published_changes(spark, data_dir).read()
+    return published_changes(spark, data_dir).read()
 
 
 SCAN_CHANGES_SQL = f"WITH {CHANGES} SELECT * FROM changes"
@@ -76,7 +64,7 @@ SCAN_CHANGES_SQL = f"WITH {CHANGES} SELECT * FROM changes"
 
 def scan_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the current table, and read all of its folders as one table."""
-    return _published_current(spark, data_dir).read()
+    return published_current(spark, data_dir).read()
 
 
 SCAN_CURRENT_SQL = f"WITH {CURRENT} SELECT * FROM roll"
@@ -141,7 +129,7 @@ REFRESH_LATE_SNAPSHOT_SQL = f"""
 
 def street_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each current voter's place in their precinct's files, as the files really have it."""
-    stored = _published_current(spark, data_dir).read_with_files()
+    stored = published_current(spark, data_dir).read_with_files()
     return number_stored_rows(stored, LOCATION).select(
         *LOCATION, F.col("position").alias("row_no"), "street_name", "ncid"
     )
@@ -159,7 +147,7 @@ STREET_ORDER_SQL = f"""
 
 def compact_change_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the change table, compact it, and report each date's rows, precincts and files."""
-    return compact_changes(_published_changes(spark, data_dir), scratch_folder(spark, "compact"))
+    return compact_changes(published_changes(spark, data_dir), scratch_folder(spark, "compact"))
 
 
 def merge_current_roll(spark: SparkSession, data_dir: str) -> DataFrame:

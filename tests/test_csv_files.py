@@ -10,6 +10,7 @@ from rollbook.operators.requests import CURRENT_ROUTE
 from rollbook.operators.snapshots import current_roll
 from rollbook.plans import exports
 from rollbook.plans.diff import DiffCounts, diff_files
+from rollbook.plans.refresh import change_table, refresh_changes
 from rollbook.schema import STANDARD_COLUMNS
 from rollbook.sources.csv_files import CRLF, LF, read_csv, write_csv
 from rollbook.sources.datasets import load, load_history
@@ -126,6 +127,15 @@ def test_extract_files_hold_the_returned_records(spark, tmp_path, awkward_dir):
     assert refused
 
 
+def test_only_the_requested_dates_of_the_change_table_are_opened(spark, tmp_path):
+    changes = change_table(spark, str(tmp_path))
+    refresh_changes(history_of(spark, [voter(f"V{on}", on) for on in (1, 2, 3)]), changes)
+    asked = [("delta_csv", "2024-01-03"), ("delta_csv", "../x"), ("whole_csv", "2024-01-02")]
+    requests = literal_rows(spark, asked, "route string, delta_date string")
+    (path,) = exports.requested_changes(changes, requests).inputFiles()
+    assert "delta_date=2024-01-03" in path
+
+
 def test_diff_of_two_files(spark, tmp_path):
     old = [voter("stays"), voter("moves"), voter("leaves")]
     new = [
