@@ -157,7 +157,7 @@ class Timelines:
             .select("delta_date", *self.columns, value.alias("new"), own_tile)
             # Few rows can make many pairs, so Spark must not size these tasks by their input.
             .repartition(task_count(steps.sparkSession), *tile)
-            .join(before.hint("shuffle_hash"), tile)
+            .join(before.hint("merge"), tile)
             .where(F.col("old") != F.col("new"))
             .drop("_tile", "_tiles")
         )
