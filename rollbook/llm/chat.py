@@ -7,7 +7,6 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rollbook.core.joins import join_null_safe
 from rollbook.functions.columns import column
 
 TURNS_PER_PART = 64
@@ -15,7 +14,6 @@ TURNS_PER_PART = 64
 # The state that a turn out of order leads to, and that none leads out of.
 INVALID = "invalid"
 
-_PART = ("conv_id", "part")
 _LAST_PART = 2**63 - 1
 
 
@@ -97,8 +95,8 @@ def format_chats(
 
     There is one row for each `conv_id` and `part`, which is a range of `turns_per_part` turn
     numbers. So a conversation of any length is shared among tasks, and most have one part. A part
-    also has its `n_turns`, and the verdicts on the whole conversation: `is_valid` if the template's
-    machine admits every turn, and `is_complete` if it also ends in a final state.
+    also has its `n_turns`, its conversation's `n_parts`, and the verdicts on that: `is_valid` if
+    the template's machine admits every turn, and `is_complete` if it also ends in a final state.
 
     Conversations that are not valid are formatted all the same. A null text or role is empty. Null
     turn numbers come last, ties go by role and text, and a repeated row is another turn. Rows
@@ -106,20 +104,18 @@ def format_chats(
     """
     number = column(turn_col).cast("long")
     role, text = (F.coalesce(column(c).cast("string"), F.lit("")) for c in (role_col, text_col))
-    rows = turns.select(
-        column(id_col).alias("conv_id"),
-        F.coalesce(F.floor(number / turns_per_part), F.lit(_LAST_PART)).alias("part"),
-        number.alias("turn"),
-        role.alias("role"),
-        text.alias("text"),
-    )
-    parts = rows.groupBy(*_PART).agg(_in_order("turn", "role", "text").alias("turns"))
-    opening = F.when(F.col("is_first"), F.array(_segment(F.lit(template.opening), F.lit(False))))
+    part = F.coalesce(F.floor(number / turns_per_part), F.lit(_LAST_PART))
+    # In a struct, a null id matches itself, and the join can use the grouping's own shuffle.
+    key = F.struct(column(id_col).alias("conv_id"), part.alias("part"))
+    rows = turns.select(key, number, role, text).toDF("key", "turn", "role", "text")
+    parts = rows.groupBy("key").agg(_in_order("turn", "role", "text").alias("turns"))
+    opening = F.array(_segment(F.lit(template.opening), F.lit(False)))
     body = F.flatten(F.transform("turns", lambda turn: _turn_segments(turn, template)))
-    return join_null_safe(parts, _verdicts(rows, template), _PART).select(
-        *_PART,
+    return parts.join(_verdicts(rows, template).hint("merge"), "key").select(
+        "key.*",
+        "n_parts",
         F.size("turns").cast("long").alias("n_turns"),
-        F.concat(opening.otherwise(F.array()), body).alias("segments"),
+        F.concat(F.when(F.col("place") == 0, opening).otherwise(F.array()), body).alias("segments"),
         (F.col("state") != INVALID).alias("is_valid"),
         F.col("state").isin(*template.final).alias("is_complete"),
     )
@@ -142,17 +138,25 @@ def training_examples(parts: DataFrame) -> DataFrame:
     def of_all_parts(name: str) -> Column:
         return F.flatten(_in_order("part", name)[name]).alias(name)
 
+    def spans_from(start: Column) -> Column:
+        no_spans = F.array().cast("array<struct<start: long, length: int>>")
+        nothing = F.struct(start.cast("long").alias("end"), no_spans.alias("spans"))
+        return F.aggregate("segments", nothing, advance)["spans"]
+
     text = F.array_join(F.col("segments")["text"], "")
     start = F.sum("chars").over(Window.partitionBy("conv_id").orderBy("part")) - F.col("chars")
-    no_spans = F.array().cast("array<struct<start: long, length: int>>")
-    nothing = F.struct(F.col("start").alias("end"), no_spans.alias("spans"))
-    return (
-        parts.withColumn("chars", F.length(text))
+    joined = (
+        parts.where(F.col("n_parts") > 1)
+        .withColumn("chars", F.length(text))
         .withColumn("start", start)
-        .withColumn("loss_spans", F.aggregate("segments", nothing, advance)["spans"])
+        .withColumn("loss_spans", spans_from(F.col("start")))
         .groupBy("conv_id", "is_valid", "is_complete")
         .agg(of_all_parts("loss_spans"), of_all_parts("segments"))
-        .select("conv_id", text.alias("text"), "loss_spans", "is_valid", "is_complete", "segments")
+    )
+    # Most conversations are whole already, and need not be shuffled again.
+    whole = parts.where(F.col("n_parts") == 1).withColumn("loss_spans", spans_from(F.lit(0)))
+    return joined.unionByName(whole.select(joined.columns)).select(
+        "conv_id", text.alias("text"), "loss_spans", "is_valid", "is_complete", "segments"
     )
 
 
@@ -176,7 +180,7 @@ def _turn_segments(turn: Column, template: ChatTemplate) -> Column:
 
 
 def _verdicts(rows: DataFrame, template: ChatTemplate) -> DataFrame:
-    """For each part: whether it `is_first`, and the `state` in which its conversation ends.
+    """For each part: its `place` among `n_parts`, and the `state` after the last of them.
 
     The machine is run over each part from every state. The parts' results are then chained, which
     takes one short row per part and none of the texts.
@@ -199,12 +203,11 @@ def _verdicts(rows: DataFrame, template: ChatTemplate) -> DataFrame:
         return F.coalesce(F.try_element_at(exits, state), F.lit(INVALID))
 
     return (
-        rows.groupBy(*_PART)
+        rows.groupBy("key")
         .agg(_in_order("turn", "role")["role"].alias("roles"))
         .withColumn("exits", F.transform(F.lit(states), lambda s: F.aggregate("roles", s, after)))
-        .groupBy("conv_id")
-        .agg(_in_order("part", "exits").alias("parts"))
+        .groupBy("key.conv_id")
+        .agg(_in_order("key", "exits").alias("parts"), F.count("*").alias("n_parts"))
         .withColumn("state", F.aggregate("parts", F.lit(states[0]), through))
-        .select("conv_id", "state", F.posexplode(F.col("parts")["part"]).alias("place", "part"))
-        .select(*_PART, "state", (F.col("place") == 0).alias("is_first"))
+        .select("state", "n_parts", F.posexplode(F.col("parts")["key"]).alias("place", "key"))
     )
