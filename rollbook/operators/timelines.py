@@ -29,7 +29,7 @@ MOST_STEPS = 16
 # A key's pairs of old and new values are formed in tiles of about this many new ones.
 STEPS_PER_TILE = 256
 
-# A null key matches nothing. This column tells its timelines apart, so that they need not meet.
+# A null key matches nothing. This hash tells its timelines apart, so that they need not meet.
 UNKEYED = "_unkeyed"
 
 
@@ -167,7 +167,7 @@ class Timelines:
 
         Partitioning by the key alone lets later windows and groupings on it do without a shuffle.
         """
-        unkeyed = F.when(any_of(F.col(name).isNull() for name in key), F.struct(*self.columns))
+        unkeyed = F.when(any_of(F.col(name).isNull() for name in key), F.xxhash64(*self.columns))
         same_key = Window.partitionBy(*key, UNKEYED, "period")
         totals = self._per_date(lambda rows: F.sum(rows).over(same_key))
         marked = self.folded.withColumn(UNKEYED, unkeyed)

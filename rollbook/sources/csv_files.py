@@ -5,6 +5,8 @@ and written as text, and the finished files are given their names: `part-00000.c
 """
 
 from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from itertools import groupby
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -29,6 +31,8 @@ ROWS_PER_FILE = 1_000_000
 # `monotonically_increasing_id` counts a task's rows in its low 33 bits.
 _IDS_PER_TASK = 1 << 33
 
+_MOVES_AT_ONCE = 8
+
 _DIALECT = {
     "header": True,
     "escape": '"',
@@ -144,10 +148,13 @@ def _publish(
 
     written = [name.split("/") for name, size in files.sizes_below(spark, draft).items() if size]
     written.sort(key=lambda steps: [(len(step), step) for step in steps])
-    for folder, own in groupby(written, key=lambda steps: steps[:levels]):
-        for number, steps in enumerate(own):
-            name = "/".join([path, *folder, f"part-{number:05}.csv"])
-            files.move(spark, "/".join([draft, *steps]), name)
+    names = {
+        "/".join([draft, *steps]): "/".join([path, *folder, f"part-{number:05}.csv"])
+        for folder, own in groupby(written, key=lambda steps: steps[:levels])
+        for number, steps in enumerate(own)
+    }
+    with ThreadPoolExecutor(_MOVES_AT_ONCE) as pool:
+        list(pool.map(partial(files.move, spark), names, names.values()))
     if if_empty and not written:
         files.create_text(spark, f"{path}/part-00000.csv", if_empty)
     files.remove_if_own(spark, draft)

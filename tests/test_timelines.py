@@ -6,7 +6,7 @@ from itertools import pairwise
 import pytest
 
 from rollbook.operators.calendar import Calendar
-from rollbook.operators.timelines import Timelines
+from rollbook.operators.timelines import UNKEYED, Timelines
 from rollbook.sources.datasets import load_history
 from tests.awkward import DATES
 from tests.support import bag, day, history_of, table_rows, tuples, voter
@@ -33,23 +33,21 @@ def plain_steps(counts):
     for old, new in pairwise(DATES):
         for ncid, party in {state[1:] for state in rows if state[0] in (old, new)}:
             sides = rows[old, ncid, party], rows[new, ncid, party]
-            if ncid is None:
-                yield new, ncid, party, *sides, *sides, (ncid, party)
-            else:
-                yield new, ncid, party, *sides, totals[old, ncid], totals[new, ncid], None
+            of_key = sides if ncid is None else (totals[old, ncid], totals[new, ncid])
+            yield new, ncid, party, *sides, *of_key
 
 
 def test_steps_count_both_sides_of_every_comparison(timelines, counts):
-    assert bag(timelines.steps(["ncid"]).collect()) == bag(plain_steps(counts))
+    assert bag(timelines.steps(["ncid"]).drop(UNKEYED).collect()) == bag(plain_steps(counts))
 
 
 def test_only_a_key_in_one_and_the_same_state_is_settled(timelines, counts):
     expected = [
         step
         for step in plain_steps(counts)
-        if step[1] is None or 0 in step[3:5] or step[3:5] != step[5:7]
+        if step[1] is None or 0 in step[3:5] or step[3:5] != step[5:]
     ]
-    assert bag(timelines.unsettled(["ncid"]).collect()) == bag(expected)
+    assert bag(timelines.unsettled(["ncid"]).drop(UNKEYED).collect()) == bag(expected)
 
 
 def test_a_date_on_the_border_of_two_periods_is_given_once(timelines, counts):
