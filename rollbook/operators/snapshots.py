@@ -87,6 +87,16 @@ def content_versions(history: DataFrame) -> Versions:
     return {date: fingerprint for date, _, fingerprint in fingerprints(history).collect()}
 
 
+def file_versions(history: DataFrame) -> Versions:
+    """Versions of a history that is a scan of files, by the files that hold each snapshot.
+
+    Only the dates are read. No correction is missed, since it takes another file, size or time of
+    writing; but a snapshot whose files are merely rewritten gets a new version too.
+    """
+    marks = (f"_metadata.file_{mark}" for mark in ("path", "size", "modification_time"))
+    return content_versions(history.select("snapshot_date", F.xxhash64(*marks).alias("file")))
+
+
 def catalog(fingerprinted: DataFrame) -> DataFrame:
     """Add to `fingerprints` each date's predecessor and the first date with the same content.
 

@@ -78,7 +78,7 @@ def refresh_changes(
     and the versions of the two. A date is computed when that no longer holds: it is new, its write
     never finished, a snapshot came or went just before it, or either side has changed.
 
-    `versions` names the snapshots, for callers who can tell their versions without a scan. With
+    `versions`, such as `file_versions`, name the snapshots and spare a scan of all columns. With
     `typed`, further columns are stored in the types inferred from all snapshots. Changes that came
     from snapshots `expired_before` a date are kept although the history no longer has those. With
     an `amendment`, only its voters are compared anew on the dates that the table already holds.

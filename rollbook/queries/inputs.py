@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.core.scratch import scratch_folder
 from rollbook.operators.calendar import Calendar
-from rollbook.operators.snapshots import current_roll
+from rollbook.operators.snapshots import current_roll, file_versions
 from rollbook.plans import refresh
 from rollbook.sources.datasets import load_history
 from rollbook.sources.tables import Table
@@ -24,12 +24,14 @@ def load_current(spark: SparkSession, data_dir: str) -> DataFrame:
 def published_changes(spark: SparkSession, data_dir: str) -> Table:
     """The change table of the whole history, published into a scratch folder."""
     table = refresh.change_table(spark, scratch_folder(spark, "changes"))
-    refresh.refresh_changes(load_history(spark, data_dir), table)
+    history = load_history(spark, data_dir)
+    refresh.refresh_changes(history, table, file_versions(history))
     return table
 
 
 def published_current(spark: SparkSession, data_dir: str) -> Table:
     """The current table, published into a scratch folder."""
     table = refresh.current_table(spark, scratch_folder(spark, "current"))
-    refresh.refresh_current(load_history(spark, data_dir), table)
+    history = load_history(spark, data_dir)
+    refresh.refresh_current(history, table, file_versions(history))
     return table

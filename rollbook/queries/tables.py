@@ -10,7 +10,7 @@ from rollbook.core.ordering import number_stored_rows
 from rollbook.core.rows import literal_rows
 from rollbook.core.scratch import scratch_folder
 from rollbook.operators.calendar import Calendar, on_date
-from rollbook.operators.snapshots import Versions, content_versions, eligible
+from rollbook.operators.snapshots import Versions, eligible, file_versions
 from rollbook.plans import refresh
 from rollbook.plans.compaction import compact_changes
 from rollbook.plans.master import MASTER_COLUMNS, read_master, upsert_master
@@ -73,7 +73,7 @@ SCAN_CURRENT_SQL = f"WITH {CURRENT} SELECT * FROM roll"
 def refresh_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The change table after a refresh without the newest snapshot and another with it."""
     history = load_history(spark, data_dir)
-    versions = content_versions(history)
+    versions = file_versions(history)
     table = refresh.change_table(spark, scratch_folder(spark, "changes"))
     refresh.refresh_changes(history, table, _before_arrival(versions, 1))
     refresh.refresh_changes(history, table, versions)
@@ -85,8 +85,8 @@ REFRESH_CHANGES_SQL = SCAN_CHANGES_SQL
 
 def refresh_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current table after the newest snapshot has replaced the one before."""
-    history, calendar = dated_history(spark, data_dir)
-    versions = content_versions(history.where(F.col("snapshot_date").isin(*calendar.dates[-2:])))
+    history = load_history(spark, data_dir)
+    versions = file_versions(history)
     table = refresh.current_table(spark, scratch_folder(spark, "current"))
     refresh.refresh_current(history, table, _before_arrival(versions, 1))
     refresh.refresh_current(history, table, versions)
@@ -102,7 +102,7 @@ def refresh_late_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     `rebuilt` marks the dates that its arrival made the refresh compute.
     """
     history = load_history(spark, data_dir)
-    versions = content_versions(history)
+    versions = file_versions(history)
     table = refresh.change_table(spark, scratch_folder(spark, "changes"))
     refresh.refresh_changes(history, table, _before_arrival(versions, 3))
     rebuilt = refresh.refresh_changes(history, table, versions)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from rollbook.operators.calendar import Calendar
 from rollbook.operators.changes import delta_history
+from rollbook.operators.snapshots import file_versions
 from rollbook.plans.refresh import (
     RefreshReport,
     WorkFolder,
@@ -160,6 +161,21 @@ def test_a_correction_that_keeps_the_row_count_is_noticed(spark, work):
         assert tuples(table.read(), "precinct_abbrv") == [("02",)]
 
 
+def test_file_versions_follow_a_correction_without_reading_its_columns(spark, work, tmp_path):
+    def refreshed_with(*rows):
+        for row in rows:
+            path = tmp_path / f"{row['snapshot_date']}.parquet"
+            pq.write_table(history_of(spark, [row]).toArrow(), path)
+        history = spark.read.parquet(f"{tmp_path}/*.parquet")
+        unreadable = history.withColumn("ncid", F.raise_error("read").cast("string"))
+        return refresh_changes(history, work.changes, file_versions(unreadable))
+
+    assert refreshed_with(voter("V", 1), voter("V", 2), voter("V", 3)) == [day(2), day(3)]
+    assert refreshed_with() == []
+    assert refreshed_with(voter("V", 3, precinct="02")) == [day(3)]
+    assert tuples(work.changes.read(), "delta_date", "precinct_abbrv") == [(day(3), "02")]
+
+
 def test_a_withdrawn_snapshot_takes_its_changes_with_it(spark, work):
     refresh_changes(wanderer(spark, 1, 2, 3), work.changes)
     assert refresh_changes(wanderer(spark, 1, 2), work.changes) == []
