@@ -11,11 +11,13 @@ from rollbook.sources.csv_files import read_csv, write_csv, write_csv_lines
 from rollbook.sources.tables import Table
 
 
-def requested_changes(changes: Table, requests: DataFrame) -> DataFrame:
-    """The dates of the change table that any request names. The others are not even listed."""
-    held = F.col("delta_date").isin(*changes.completion().parts)
-    dates = requests.where((F.col("route") == CHANGES_ROUTE) & held).select("delta_date").distinct()
-    return changes.read(date for (date,) in dates.collect())
+def requested_rows(table: Table, requests: DataFrame, route: str) -> DataFrame:
+    """The dates and counties of a route's table that its requests name. No others are opened."""
+    return table.read_named_by(requests.where(F.col("route") == route).select(_scope(route)))
+
+
+def _scope(route: str) -> list[str]:
+    return ["delta_date", "county_id"] if route == CHANGES_ROUTE else ["county_id"]
 
 
 def answer_extract_requests(
@@ -32,9 +34,8 @@ def answer_extract_requests(
 
     accepted = checked.where(F.col("problem").isNull() & (F.col("route") == route))
     accepted = accepted.withColumn("delta_date", iso_date("delta_date"))
-    scope = ["delta_date", "county_id"] if route == CHANGES_ROUTE else ["county_id"]
     headers = extract_headers(table, accepted)
-    lines = materialize(extract_lines(table, accepted, scope))
+    lines = materialize(extract_lines(table, accepted, _scope(route)))
     write_csv_lines(lines, headers, f"{path}/extracts", ["request_id"])
 
     def records(rows: DataFrame, is_header: bool) -> DataFrame:

@@ -7,11 +7,12 @@ from rollbook.core.scratch import scratch_folder
 from rollbook.functions.voters import CODE_LISTS, DIMENSIONS
 from rollbook.operators import requests
 from rollbook.operators.reports import demographic_cells
-from rollbook.plans.exports import answer_extract_requests, requested_changes
+from rollbook.plans.exports import answer_extract_requests, requested_rows
 from rollbook.queries.definitions import CHANGES, CURRENT, DEFAULT_COLUMNS
 from rollbook.queries.inputs import load_current, published_changes, published_current
 from rollbook.schema import CHANGE_FLAGS, STANDARD_COLUMNS
 from rollbook.sources.datasets import load
+from rollbook.sources.tables import Table
 
 _CHANGE_COLUMNS = ["delta_date", *DEFAULT_COLUMNS, *CHANGE_FLAGS]
 
@@ -107,15 +108,15 @@ def _records_sql(table: str, route: str, offered: list[str], scope: str) -> str:
     """
 
 
+def _extracts(table: Table, data_dir: str, route: str) -> DataFrame:
+    asked = load(table.spark, data_dir, "extract_requests")
+    folder = scratch_folder(table.spark, "extracts")
+    return answer_extract_requests(requested_rows(table, asked, route), asked, route, folder)
+
+
 def extract_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the change table, write each requested extract of it, and return their records."""
-    asked = load(spark, data_dir, "extract_requests")
-    return answer_extract_requests(
-        requested_changes(published_changes(spark, data_dir), asked),
-        asked,
-        requests.CHANGES_ROUTE,
-        scratch_folder(spark, "extracts"),
-    )
+    return _extracts(published_changes(spark, data_dir), data_dir, requests.CHANGES_ROUTE)
 
 
 EXTRACT_CHANGES_SQL = _records_sql(
@@ -128,12 +129,7 @@ EXTRACT_CHANGES_SQL = _records_sql(
 
 def extract_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the current table, write each requested extract of it, and return their records."""
-    return answer_extract_requests(
-        published_current(spark, data_dir).read(),
-        load(spark, data_dir, "extract_requests"),
-        requests.CURRENT_ROUTE,
-        scratch_folder(spark, "extracts"),
-    )
+    return _extracts(published_current(spark, data_dir), data_dir, requests.CURRENT_ROUTE)
 
 
 EXTRACT_CURRENT_SQL = _records_sql(

@@ -14,6 +14,7 @@ run. What earlier runs left is never deleted; `unused_folders` lists it for a re
 import json
 from collections.abc import Iterable, Mapping
 from dataclasses import asdict, dataclass, field
+from itertools import takewhile
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +23,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from rollbook.core import files
 from rollbook.core.ordering import spread_in_order
-from rollbook.core.rows import where_equal
+from rollbook.core.rows import literal_rows, where_equal
 from rollbook.functions.columns import any_of, column, is_true
 from rollbook.functions.paths import STAND_IN_PREFIX, folder_value, needs_stand_in
 
@@ -81,15 +82,35 @@ class Table:
         Spark lists all folders before it prunes any. A choice made here spares that listing, if it
         falls on the parts or on the partition column just below them.
         """
-        done = self.completion()
-        if done.version == 0:
-            raise FileNotFoundError(f"No completed table at {self.root}")
+        done = self._published()
         as_written = Table(self.spark, self.root, tuple(done.partition_by))
         names = done.parts.keys() if parts is None else done.parts.keys() & set(parts)
         folders = (as_written._narrowed(done.parts[name], numbers) for name in sorted(names))
         rows = as_written.scan(filter(None, folders), done.schema)
         return where_equal(rows, **numbers)
 
+    def read_named_by(self, wanted: DataFrame) -> DataFrame:
+        """The rows of the folders that any row of `wanted` names. No others are even listed.
+
+        The leading partition columns count, as far as `wanted` has them and they are not text.
+        Level by level, it is matched to the folders that exist, so only those are collected.
+        """
+        done = self._published()
+        as_written = Table(self.spark, self.root, tuple(done.partition_by))
+        usable = set(wanted.columns) - set(as_written._text_partitions(done.schema))
+        folders, steps = sorted(done.parts.values()), []
+        for level, name in enumerate(takewhile(usable.__contains__, done.partition_by)):
+            steps.append(F.concat(F.lit(f"{name}="), column(name).cast("string")))
+            paths = [
+                (found, found.partition("/")[2])
+                for folder in folders
+                for found in ([folder] if folder.count("/") > level else self._below(folder, name))
+            ]
+            held = literal_rows(self.spark, paths, "folder string, path string")
+            named = wanted.select(F.concat_ws("/", *steps).alias("path")).join(held, "path")
+            folders = sorted(folder for (folder,) in named.select("folder").distinct().collect())
+        return as_written.scan(folders, done.schema)
+
     def replace(self, rows: DataFrame, part: str = "all", notes: Mapping | None = None) -> None:
         """Make `rows` the whole table."""
         done = self.completion()
@@ -126,12 +147,8 @@ class Table:
 
     def partitions_of(self, folder: str) -> dict[str, str]:
         """The top-level partition folders of a write, by their value."""
-        prefix = f"{self.partition_by[0]}="
-        return {
-            name.removeprefix(prefix): f"{folder}/{name}"
-            for name in files.list_folders(self.spark, f"{self.root}/{folder}")
-            if name.startswith(prefix)
-        }
+        found = self._below(folder, self.partition_by[0])
+        return {partition.rpartition("=")[2]: partition for partition in found}
 
     def scan(self, folders: Iterable[str], schema: StructType, *also: str) -> DataFrame:
         """Read folders of the table with declared types, which keep '01' and '1' apart.
@@ -191,6 +208,17 @@ class Table:
         for folder in self.unused_folders():
             files.remove_if_own(self.spark, folder)
 
+    def _published(self) -> Completion:
+        done = self.completion()
+        if done.version == 0:
+            raise FileNotFoundError(f"No completed table at {self.root}")
+        return done
+
+    def _below(self, folder: str, name: str) -> list[str]:
+        """The folders of the partition column `name` in a folder of the table."""
+        found = files.list_folders(self.spark, f"{self.root}/{folder}")
+        return [f"{folder}/{step}" for step in found if step.startswith(f"{name}=")]
+
     def _narrowed(self, folder: str, numbers: Mapping[str, int]) -> str | None:
         """The folder, or its one subfolder that the numbers allow; None if it has no such one."""
         next_level = next(iter(self.partition_by[folder.count("/") :]), None)

@@ -127,13 +127,18 @@ def test_extract_files_hold_the_returned_records(spark, tmp_path, awkward_dir):
     assert refused
 
 
-def test_only_the_requested_dates_of_the_change_table_are_opened(spark, tmp_path):
+def test_only_the_requested_dates_and_counties_of_the_change_table_are_opened(spark, tmp_path):
     changes = change_table(spark, str(tmp_path))
-    refresh_changes(history_of(spark, [voter(f"V{on}", on) for on in (1, 2, 3)]), changes)
-    asked = [("delta_csv", "2024-01-03"), ("delta_csv", "../x"), ("whole_csv", "2024-01-02")]
-    requests = literal_rows(spark, asked, "route string, delta_date string")
-    (path,) = exports.requested_changes(changes, requests).inputFiles()
-    assert "delta_date=2024-01-03" in path
+    voters = [voter(f"V{on}{county}", on, county) for on in (1, 2, 3) for county in (1, 2, None)]
+    refresh_changes(history_of(spark, voters), changes)
+    asked = [
+        *(("delta_csv", "2024-01-03", county) for county in (2, 2, 7, None)),
+        ("delta_csv", "../x", 1),
+        ("whole_csv", "2024-01-02", 1),
+    ]
+    requests = literal_rows(spark, asked, "route string, delta_date string, county_id long")
+    (path,) = exports.requested_rows(changes, requests, "delta_csv").inputFiles()
+    assert "delta_date=2024-01-03/county_id=2/" in path
 
 
 def test_diff_of_two_files(spark, tmp_path):

@@ -128,6 +128,24 @@ def test_reading_one_number_does_not_list_the_folders_of_others(spark, tmp_path)
         table.read()
 
 
+@pytest.mark.parametrize(
+    ("partition_by", "expected"),
+    [((), [-1, 2, 3]), (("code", "n"), [-1, 2, 3]), (("n",), [-1, 3]), (("n", "code"), [-1, 3])],
+)
+def test_named_folders_are_chosen_by_the_leading_levels(spark, tmp_path, partition_by, expected):
+    table = Table(spark, str(tmp_path), partition_by)
+    table.replace(numbers(spark, -1, 2, 3).withColumns({"code": F.lit("a/b"), "other": F.lit(0)}))
+    wanted = numbers(spark, -1, 3, 3, 9, None).withColumn("code", F.lit("a/b"))
+    assert sorted(tuples(table.read_named_by(wanted))) == [(n, "a/b", 0) for n in expected]
+
+
+def test_naming_no_folder_gives_no_rows_and_all_columns(spark, tmp_path):
+    table = Table(spark, str(tmp_path), ("n",))
+    table.replace(numbers(spark, 1).withColumn("other", F.lit(0)))
+    found = table.read_named_by(numbers(spark, 2))
+    assert found.columns == ["n", "other"] and found.isEmpty()
+
+
 def test_a_damaged_page_fails_the_read(spark, tmp_path):
     table = Table(spark, str(tmp_path), compression="uncompressed")
     table.replace(literal_rows(spark, [("intact",)], "text string"))
