@@ -28,6 +28,8 @@ SETTINGS = {
 LOCAL_SETTINGS = {
     # A local disk is listed faster than a job can be started to list it.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
+    # Opening a local file is cheap, so even a small one is split at its row groups.
+    "spark.sql.files.openCostInBytes": "1m",
     # No checksum file beside every data file.
     "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     # Without its native library, Hadoop starts a `chmod` process for every file that it creates.
