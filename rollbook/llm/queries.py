@@ -51,10 +51,15 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each page as it is found after being archived, normalised and read back through the index."""
+    """Each page as it is found after being archived, normalised and read back through the index.
+
+    An archive that turns out to be damaged is an error, since its later pages would be missing.
+    """
     folder = scratch_folder(spark, "warc")
     archives = warc.write_archives(load(spark, data_dir, "pages"), f"{folder}/whole")
-    warc.normalise(archives, f"{folder}/by_record")
+    report = warc.normalise(archives, f"{folder}/by_record")
+    if damaged := report.dropna(subset="problem").first():
+        raise OSError(f"{damaged.source} is damaged: {damaged.problem}")
     records = warc.read_records(warc.read_index(spark, f"{folder}/by_record")).select(
         *("page_id", "record_type", "record_id", "refers_to"),
         F.length("payload").cast("long").alias("payload_bytes"),

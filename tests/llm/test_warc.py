@@ -88,6 +88,14 @@ def test_damaged_archives_keep_their_whole_records(spark, tmp_path):
     assert tuples(kept, "payload") == [(b"body",)] * 4
 
 
+def test_the_query_fails_rather_than_lose_pages_to_damage(spark, small_dir, tmp_path, monkeypatch):
+    # Cut off on purpose for the test.
+    (tmp_path / "cut.warc.gz").write_bytes(gzip.compress(foreign_record(1, b"body" * 9)[:-20]))
+    monkeypatch.setattr(warc, "write_archives", lambda *_: warc.list_archives(spark, str(tmp_path)))
+    with pytest.raises(OSError, match="cut off"):
+        archived_pages(spark, small_dir)
+
+
 def test_a_retried_task_leaves_one_whole_archive(spark, tmp_path, monkeypatch):
     write_record = warc.page_record
 
