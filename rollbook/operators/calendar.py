@@ -3,7 +3,6 @@
 import datetime
 from collections.abc import Iterable
 from dataclasses import dataclass
-from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -46,12 +45,6 @@ class Calendar:
         """The date of that rank from the end, counting from 1; None if there are too few."""
         return self.dates[-rank] if rank <= len(self.dates) else None
 
-    def leading_to(self, dates: Iterable[datetime.date]) -> "Calendar":
-        """The shortest calendar in which each of `dates` follows the same date as in this one."""
-        wanted = set(dates)
-        pairs = [pair for pair in pairwise(self.dates) if pair[1] in wanted]
-        return self.from_dates(date for pair in pairs for date in pair)
-
     def as_array(self) -> Column:
         """All dates as one array literal."""
         literals = ", ".join(f"DATE '{day.isoformat()}'" for day in self.dates)
