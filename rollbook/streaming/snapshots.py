@@ -20,7 +20,9 @@ def maintain_changes(rows: DataFrame, history: Table, changes: Table) -> DataStr
 
     A late row can disprove its voter's changes of its own date and of the next. So on those dates
     the batch's voters are compared again, and all voters only if the date or its predecessor is
-    new. The history only grows, so its row counts serve as versions; they are kept in its record.
+    new, or if the batch names most voters: picking those would cost more than it saves.
+
+    The history only grows, so its row counts serve as versions; they are kept in its record.
     """
 
     def apply(batch: DataFrame, name: str) -> None:
@@ -31,7 +33,9 @@ def maintain_changes(rows: DataFrame, history: Table, changes: Table) -> DataStr
             sizes += added
             put_batch(history, batch, name, {str(date): size for date, size in sizes.items()})
         ids = materialize(eligible(batch).select("ncid").distinct(), history.spark)
-        refresh_changes(history.read(), changes, sizes, amendment=Amendment(sizes - added, ids))
+        names_most = 2 * ids.count() > max(sizes.values(), default=0)
+        amendment = None if names_most else Amendment(sizes - added, ids)
+        refresh_changes(history.read(), changes, sizes, amendment=amendment)
 
     return for_each_batch(rows, history.root, apply)
 
