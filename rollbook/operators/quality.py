@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.core.joins import join_sparse
+from rollbook.core.joins import stored_matches
 from rollbook.functions.columns import column, first_that_applies, is_true, row_digest
 from rollbook.functions.text import is_blank
 from rollbook.functions.voters import ETHNICITIES, RACES, is_active, is_eligible
@@ -83,7 +83,7 @@ def repeated_ids(history: DataFrame) -> DataFrame:
     repeated = keyed.groupBy(*voter).count().where(F.col("count") > 1).select(*voter)
     digest = row_digest(content_columns(history))
     return (
-        join_sparse(keyed, repeated, voter)
+        stored_matches(keyed, repeated, voter)
         .withColumns(digest)
         .groupBy(*voter, *LOCATION, *digest)
         .agg(F.count("*").alias("copies"), F.count_if(is_eligible()).alias("eligible_copies"))

@@ -83,3 +83,10 @@ def test_matches_are_exact_and_leave_the_settings_alone(session):
     wanted = numbers(session, 2, None).select(F.col("n").cast("long"))
     assert sorted(tuples(stored_matches(rows, wanted, ["n"])), key=str) == [(2,), (2,), (None,)]
     assert session.conf.getAll == before
+
+
+def test_the_precinct_diff_shuffles_only_changed_rows_whole(session, history):
+    with stages_run(session) as stages:
+        found = changes.precinct_diff_history(history, CALENDAR).collect()
+    assert sorted(int(row.ncid) for row in found) == list(range(MOVERS))
+    assert_few_whole_rows_are_shuffled(stages)
