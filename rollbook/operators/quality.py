@@ -47,14 +47,15 @@ def faulty_rows(history: DataFrame) -> DataFrame:
 
 
 def column_profiles(history: DataFrame) -> DataFrame:
-    """Null, blank and exact distinct counts and the greatest length, per date and column."""
+    """Null, blank and exact distinct counts and the greatest length, per date and column.
+
+    Rows are folded over the dates first, so a value is held once and not once for every date.
+    """
     names = content_columns(history)
-    values = F.array(*(column(name).cast("string") for name in names))
-    frequencies = (
-        history.select("snapshot_date", F.posexplode(values).alias("index", "value"))
-        .groupBy("snapshot_date", "index", "value")
-        .count()
-    )
+    fields = [f"field_{index}" for index in range(len(names))]
+    texts = (column(name).cast("string") for name in names)
+    rows = history.select("snapshot_date", *texts).toDF("snapshot_date", *fields)
+    frequencies = Timelines.of(rows, Calendar.of(history), fields).by_value().frequencies()
 
     def rows_where(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("count")).otherwise(0))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from rollbook.core.joins import stored_matches
 from rollbook.operators import changes
 from rollbook.operators.calendar import Calendar
+from rollbook.operators.quality import column_profiles
 from rollbook.plans.refresh import change_table
 from rollbook.sources.tables import Table
 from rollbook.streaming.batches import run_available
@@ -90,3 +91,15 @@ def test_the_precinct_diff_shuffles_only_changed_rows_whole(session, history):
         found = changes.precinct_diff_history(history, CALENDAR).collect()
     assert sorted(int(row.ncid) for row in found) == list(range(MOVERS))
     assert_few_whole_rows_are_shuffled(stages)
+
+
+def assert_a_scan_hands_on_its_rows_without_holding_them(stages):
+    scans = [s for s in stages if s.inputRecords() == ROWS and s.shuffleWriteRecords() >= VOTERS]
+    assert [scan.peakExecutionMemory() for scan in scans] == [0]
+
+
+def test_profiles_hold_no_values_while_scanning(session, history):
+    with stages_run(session) as stages:
+        found = column_profiles(history).collect()
+    assert [row.distinct_count for row in found if row.column_name == "ncid"] == [VOTERS] * 4
+    assert_a_scan_hands_on_its_rows_without_holding_them(stages)
