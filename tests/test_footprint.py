@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rollbook.core.joins import stored_matches
+from rollbook.models.propensity import learn_propensity
 from rollbook.operators import changes
 from rollbook.operators.calendar import Calendar
 from rollbook.operators.quality import column_profiles
@@ -103,3 +104,11 @@ def test_profiles_hold_no_values_while_scanning(session, history):
         found = column_profiles(history).collect()
     assert [row.distinct_count for row in found if row.column_name == "ncid"] == [VOTERS] * 4
     assert_a_scan_hands_on_its_rows_without_holding_them(stages)
+
+
+@pytest.mark.parametrize(("label", "positives"), [("lapsed", 0)])
+def test_learning_holds_no_voters_while_scanning(session, history, label, positives):
+    with stages_run(session) as stages:
+        quality = learn_propensity(history, CALENDAR, label).quality
+    assert (quality.cases, quality.positives) == (VOTERS, positives)
+    assert_a_scan_hands_on_its_rows_without_holding_them(stages)
