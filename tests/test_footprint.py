@@ -106,7 +106,7 @@ def test_profiles_hold_no_values_while_scanning(session, history):
     assert_a_scan_hands_on_its_rows_without_holding_them(stages)
 
 
-@pytest.mark.parametrize(("label", "positives"), [("lapsed", 0)])
+@pytest.mark.parametrize(("label", "positives"), [("lapsed", 0), ("moved", MOVERS)])
 def test_learning_holds_no_voters_while_scanning(session, history, label, positives):
     with stages_run(session) as stages:
         quality = learn_propensity(history, CALENDAR, label).quality
