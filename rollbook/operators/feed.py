@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.core.joins import join_sparse
+from rollbook.core.joins import stored_matches
 from rollbook.core.scratch import materialize
 from rollbook.functions.columns import column, first_that_applies, row_digest
 from rollbook.operators.calendar import Calendar
@@ -31,7 +31,7 @@ def change_feed(history: DataFrame, calendar: Calendar) -> DataFrame:
     wanted = suspects.where(is_update).withColumn("snapshot_date", F.explode(compared_dates))
     fields = {f"field_{index}": column(name) for index, name in enumerate(names)}
     rows = keyed.withColumns(fields).select("snapshot_date", "ncid", *fields)
-    rows = materialize(join_sparse(rows, wanted, ["snapshot_date", "ncid"]))
+    rows = stored_matches(rows, wanted, ["snapshot_date", "ncid"])
 
     is_plain = F.col("versions") == 2
     updates = _plain_edits(rows.where(is_plain), list(fields)).unionByName(

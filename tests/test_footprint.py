@@ -9,6 +9,7 @@ from rollbook.core.joins import stored_matches
 from rollbook.models.propensity import learn_propensity
 from rollbook.operators import changes
 from rollbook.operators.calendar import Calendar
+from rollbook.operators.feed import change_feed
 from rollbook.operators.quality import column_profiles
 from rollbook.plans.refresh import change_table
 from rollbook.sources.tables import Table
@@ -112,3 +113,10 @@ def test_learning_holds_no_voters_while_scanning(session, history, label, positi
         quality = learn_propensity(history, CALENDAR, label).quality
     assert (quality.cases, quality.positives) == (VOTERS, positives)
     assert_a_scan_hands_on_its_rows_without_holding_them(stages)
+
+
+def test_the_change_feed_shuffles_only_edited_rows_whole(session, history):
+    with stages_run(session) as stages:
+        found = tuples(change_feed(history, CALENDAR), "action", "changed_columns")
+    assert found == [("update", "precinct_abbrv")] * MOVERS
+    assert_few_whole_rows_are_shuffled(stages)
