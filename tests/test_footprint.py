@@ -11,6 +11,7 @@ from rollbook.operators import changes
 from rollbook.operators.calendar import Calendar
 from rollbook.operators.feed import change_feed
 from rollbook.operators.quality import column_profiles
+from rollbook.plans.packed_history import row_differences
 from rollbook.plans.refresh import change_table
 from rollbook.sources.tables import Table
 from rollbook.streaming.batches import run_available
@@ -120,3 +121,9 @@ def test_the_change_feed_shuffles_only_edited_rows_whole(session, history):
         found = tuples(change_feed(history, CALENDAR), "action", "changed_columns")
     assert found == [("update", "precinct_abbrv")] * MOVERS
     assert_few_whole_rows_are_shuffled(stages)
+
+
+def test_packing_holds_no_rows_while_scanning(session, history):
+    with stages_run(session) as stages:
+        assert row_differences(history, CALENDAR).count() == VOTERS + 2 * MOVERS
+    assert_a_scan_hands_on_its_rows_without_holding_them(stages)
