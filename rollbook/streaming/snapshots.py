@@ -88,6 +88,8 @@ def earlier_sightings(batch: DataFrame, known: DataFrame | None) -> DataFrame:
     """Voters whom the batch shows in a county before any `known` date, which that `replaces`.
 
     The batch's voters are stored first. If they are few, Spark picks their sightings at the scan.
+    Dates are compared behind a shuffle of their own, so that no task holds the sides of a join and
+    the groups at once. A voter has at most one known sighting per date, so no group is large.
     """
     voter = ["county_id", "ncid"]
     located = eligible(batch).dropna(subset=voter)
@@ -95,7 +97,13 @@ def earlier_sightings(batch: DataFrame, known: DataFrame | None) -> DataFrame:
     if known is None:
         return seen.withColumn("replaces", F.lit(None).cast("date"))
     seen = materialize(seen, known.sparkSession)
-    theirs = known.join(seen.select(*voter), voter, "left_semi")
-    held = theirs.groupBy(*voter).agg(F.min("first_seen").alias("replaces"))
+    held = known.select(*voter, F.col("first_seen").alias("replaces"))
+    theirs = held.join(seen.select(*voter), voter, "left_semi")
     is_earlier = F.col("replaces").isNull() | (F.col("first_seen") < F.col("replaces"))
-    return seen.join(held, voter, "left").where(is_earlier)
+    return (
+        seen.unionByName(theirs, allowMissingColumns=True)
+        .repartition(*voter)
+        .groupBy(*voter)
+        .agg(*(F.min(date).alias(date) for date in ("first_seen", "replaces")))
+        .where(is_earlier)
+    )

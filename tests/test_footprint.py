@@ -6,17 +6,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from rollbook.core.joins import stored_matches
+from rollbook.core.scratch import materialize
 from rollbook.models.propensity import learn_propensity
 from rollbook.operators import changes
-from rollbook.operators.calendar import Calendar
+from rollbook.operators.calendar import Calendar, on_date
 from rollbook.operators.feed import change_feed
 from rollbook.operators.quality import column_profiles
 from rollbook.plans.packed_history import row_differences
 from rollbook.plans.refresh import change_table
 from rollbook.sources.tables import Table
 from rollbook.streaming.batches import run_available
-from rollbook.streaming.snapshots import maintain_changes
-from tests.support import day, history_of, numbers, tuples, voter
+from rollbook.streaming.snapshots import earlier_sightings, maintain_changes
+from tests.support import bag, day, history_of, numbers, tuples, voter
 
 VOTERS = 3000
 MOVERS = 30
@@ -127,3 +128,18 @@ def test_packing_holds_no_rows_while_scanning(session, history):
     with stages_run(session) as stages:
         assert row_differences(history, CALENDAR).count() == VOTERS + 2 * MOVERS
     assert_a_scan_hands_on_its_rows_without_holding_them(stages)
+
+
+def test_comparing_sightings_holds_a_join_or_its_groups_but_not_both(session, history):
+    kind = F.col("ncid").cast("int") % 4
+    past = (on_date(history, day(date)).where(kind < date) for date in (1, 2, 3))
+    first, second, third = (earlier_sightings(rows, None) for rows in past)
+    known = materialize(first.union(second).union(third))
+    with stages_run(session) as stages:
+        found = earlier_sightings(history.where(F.col("snapshot_date") >= day(2)), known).collect()
+    replaced = {2: day(3), 3: None}
+    expected = [(1, str(n), day(2), replaced[n % 4]) for n in range(VOTERS) if n % 4 in replaced]
+    assert bag(found) == bag(expected)
+    # Each sort or hash table of a task takes at least one page.
+    page = session._jvm.org.apache.spark.SparkEnv.get().memoryManager().pageSizeBytes()
+    assert max(stage.peakExecutionMemory() / stage.numTasks() for stage in stages) < 3 * page
