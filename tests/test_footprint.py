@@ -131,6 +131,8 @@ def test_packing_holds_no_rows_while_scanning(session, history):
 
 
 def test_comparing_sightings_holds_a_join_or_its_groups_but_not_both(session, history):
+    # Spark counts the memory of sort-merge joins towards a task's peak, so use those.
+    session.conf.set("spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold", "0")
     kind = F.col("ncid").cast("int") % 4
     past = (on_date(history, day(date)).where(kind < date) for date in (1, 2, 3))
     first, second, third = (earlier_sightings(rows, None) for rows in past)
