@@ -1,12 +1,12 @@
 """What the streaming jobs share."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from rollbook.core.scratch import scratch_scope
-from rollbook.sources.tables import Table
+from rollbook.sources.tables import Notes, Table
 
 # So many batches are gathered into one part, which keeps a table's folders and files few.
 BATCHES_PER_PART = 100
@@ -27,7 +27,7 @@ def for_each_batch(
     return writer.foreachBatch(apply_and_clean_up)
 
 
-def put_batch(table: Table, rows: DataFrame, name: str, notes: Mapping | None = None) -> None:
+def put_batch(table: Table, rows: DataFrame, name: str, notes: Notes | None = None) -> None:
     """Like `Table.put`, but now and then also rewrite the earlier batches as one part.
 
     Only the current batch can be replayed, so only it has to stay a part of its own.

@@ -3,11 +3,12 @@
 import datetime
 from collections import Counter
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from rollbook.core.scratch import materialize
+from rollbook.functions.voters import is_eligible
 from rollbook.operators.calendar import newest_date, on_date, snapshot_sizes
 from rollbook.operators.snapshots import as_current, eligible
 from rollbook.plans.refresh import Amendment, refresh_changes
@@ -26,20 +27,55 @@ def maintain_changes(rows: DataFrame, history: Table, changes: Table) -> DataStr
     """
 
     def apply(batch: DataFrame, name: str) -> None:
-        stored = history.completion()
-        sizes = Counter({datetime.date.fromisoformat(d): size for d, size in stored.notes.items()})
-        added = Counter(snapshot_sizes(batch))
-        if name not in stored.parts:
-            sizes += added
-            put_batch(history, batch, name, {str(date): size for date, size in sizes.items()})
-        ids = materialize(eligible(batch).select("ncid").distinct(), history.spark)
-        names_most = 2 * ids.count() > max(sizes.values(), default=0)
-        amendment = None if names_most else Amendment(sizes - added, ids)
+        added, voters = _store_batch(history, batch, name)
+        sizes = _recorded_sizes(history)
+        names_most = 2 * voters > max(sizes.values(), default=0)
+        amendment = None
+        if not names_most:
+            ids = materialize(eligible(history.read([name])).select("ncid").distinct())
+            amendment = Amendment(sizes - added, ids)
         refresh_changes(history.read(), changes, sizes, amendment=amendment)
 
     return for_each_batch(rows, history.root, apply)
 
 
+def _store_batch(history: Table, batch: DataFrame, name: str) -> tuple[Counter, int]:
+    """Store a batch unless it is a replay. Return its rows per date and about how many voters.
+
+    Spark cannot prune a micro-batch, so every action on it reads all of its source again. The write
+    is therefore the only one. The estimate chooses between two ways to the same changes.
+    """
+    voters = F.approx_count_distinct(F.when(is_eligible(), F.col("ncid"))).alias("voters")
+    if stored := history.completion().parts.get(name):
+        return _written_sizes(history, stored), history.read([name]).agg(voters).first()[0]
+
+    before, observed = _recorded_sizes(history), Observation()
+
+    def notes(folder: str) -> dict[str, int]:
+        sizes = before + _written_sizes(history, folder)
+        return {str(date): size for date, size in sizes.items()}
+
+    put_batch(history, batch.observe(observed, voters), name, notes)
+    return _recorded_sizes(history) - before, observed.get["voters"]
+
+
+def _recorded_sizes(history: Table) -> Counter:
+    notes = history.completion().notes
+    return Counter({datetime.date.fromisoformat(date): size for date, size in notes.items()})
+
+
+def _written_sizes(history: Table, folder: str) -> Counter:
+    """The rows per date of one write, from its Parquet footers.
+
+    Only Spark's newer Parquet source counts that way, so it is chosen in a session of its own.
+    """
+    session = history.spark.newSession()
+    session.conf.set("spark.sql.sources.useV1SourceList", "")
+    session.conf.set("spark.sql.parquet.aggregatePushdown", "true")
+    dates = session.read.schema("snapshot_date date").parquet(f"{history.root}/{folder}")
+    return Counter(snapshot_sizes(dates))
+
+
 def maintain_current(rows: DataFrame, current: Table) -> DataStreamWriter:
     """Keep `current` on the newest date seen. A newer date replaces it; older rows are ignored."""
 

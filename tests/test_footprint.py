@@ -82,6 +82,21 @@ def test_a_stream_of_large_batches_shuffles_only_changed_rows_whole(session, his
     assert_few_whole_rows_are_shuffled(stages)
 
 
+def rows_read(stages):
+    return sum(stage.inputRecords() for stage in stages)
+
+
+def test_a_batch_is_read_once_on_its_way_into_the_history(session, history, tmp_path):
+    stored = Table(session, f"{tmp_path}/history", partition_by=("snapshot_date",))
+    table, inbox = change_table(session, f"{tmp_path}/changes"), f"{tmp_path}/inbox"
+    on_date(history, day(1)).write.parquet(inbox)
+    arrived = session.readStream.schema(history.schema).parquet(inbox)
+    with stages_run(session) as stages:
+        run_available(maintain_changes(arrived, stored, table))
+    assert stored.completion().notes == {str(day(1)): VOTERS}
+    assert VOTERS <= rows_read(stages) < 2 * VOTERS
+
+
 def test_matches_are_exact_and_leave_the_settings_alone(session):
     before = session.conf.getAll
     rows = numbers(session, 1, 2, 2, None)
