stream_current_table: stop rescanning rows of older dates

Symptom: maintain_current scanned every batch in full three times, for its newest date, the sort's sample and the shuffle, although it keeps only one date's rows.
Evidence: on 3.1 million rows the query read 22,554,379 rows, 9.8 million of them in scans of the batches, to publish 239,480. A filter on a micro-batch does not reach the source.
Fix: dates before the one that the table holds at the start are filtered from the stream itself, so Parquet skips them. Where a batch is still mostly older rows, its newest rows are stored once for the sort.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 798 -> 710 s, shuffle 0.28 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 4.23 -> 2.96 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 3072 -> 2750 s, shuffle 1.71 -> 1.71 GB, spill 0.00 -> 0.00 GB, read 25.24 -> 17.24 GB, longest task 25 -> 30 s, peak JVM execution memory of a task 35 -> 35 MB; with hot keys, at 1 GB of input CPU 717 -> 723 s, shuffle 0.28 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 4.20 -> 2.92 GB, longest task 9 -> 12 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -15,6 +15,9 @@ from rollbook.plans.refresh import Amendment, refresh_changes
 from rollbook.sources.tables import Table
 from rollbook.streaming.batches import for_each_batch, put_batch
 
+# Storing a row and reading it back costs several scans of it, so it pays only below this share.
+_MINOR_SHARE = 0.25
+
 
 def maintain_changes(rows: DataFrame, history: Table, changes: Table) -> DataStreamWriter:
     """Store the rows in `history`, partitioned by date, and keep `changes` equal to a full rebuild.
@@ -77,22 +80,46 @@ def _written_sizes(history: Table, folder: str) -> Counter:
 
 
 def maintain_current(rows: DataFrame, current: Table) -> DataStreamWriter:
-    """Keep `current` on the newest date seen. A newer date replaces it; older rows are ignored."""
+    """Keep `current` on the newest date seen. A newer date replaces it; older rows are ignored.
+
+    The table never falls back, so rows before the date that it holds at the start are dropped from
+    the stream. Unlike a filter on a micro-batch, that one reaches the source, which can skip them.
+    """
+
+    def held_date() -> str:
+        return current.completion().notes.get("snapshot_date", "")
 
     def apply(batch: DataFrame, name: str) -> None:
-        date = newest_date(batch)
-        held = current.completion().notes.get("snapshot_date", "")
-        offered = "" if date is None else str(date)
+        date, is_minor = _newest_in(batch)
+        held, offered = held_date(), "" if date is None else str(date)
+        if offered < held:
+            return
         newest_rows, notes = as_current(on_date(batch, date)), {"snapshot_date": offered}
+        if is_minor:
+            # Sorting reads its input twice, which must not mean reading all older rows twice.
+            newest_rows = materialize(newest_rows)
         if offered == held:
             put_batch(current, newest_rows, name, notes)
-        elif offered > held:
+        else:
             current.replace(newest_rows, name, notes)
             current.discard_leftovers()
 
+    if since := held_date():
+        rows = rows.where(F.col("snapshot_date") >= since)
     return for_each_batch(rows, current.root, apply)
 
 
+def _newest_in(batch: DataFrame) -> tuple[datetime.date | None, bool]:
+    """From one scan: a batch's newest date, and whether it has only a minor share of the rows.
+
+    The share is an estimate, which only chooses between two ways to the same table.
+    """
+    observed = Observation()
+    most_until = F.percentile_approx("snapshot_date", 1 - _MINOR_SHARE, accuracy=100)
+    date = newest_date(batch.observe(observed, most_until.alias("most_until")))
+    return date, date is not None and observed.get["most_until"] < date
+
+
 def maintain_first_seen(rows: DataFrame, sightings: Table, counts: Table) -> DataStreamWriter:
     """Keep in `counts` how many `voters` each county saw for the first time on each date.
 

@@ -13,10 +13,10 @@ from rollbook.operators.calendar import Calendar, on_date
 from rollbook.operators.feed import change_feed
 from rollbook.operators.quality import column_profiles
 from rollbook.plans.packed_history import row_differences
-from rollbook.plans.refresh import change_table
+from rollbook.plans.refresh import change_table, current_table
 from rollbook.sources.tables import Table
 from rollbook.streaming.batches import run_available
-from rollbook.streaming.snapshots import earlier_sightings, maintain_changes
+from rollbook.streaming.snapshots import earlier_sightings, maintain_changes, maintain_current
 from tests.support import bag, day, history_of, numbers, tuples, voter
 
 VOTERS = 3000
@@ -97,6 +97,29 @@ def test_a_batch_is_read_once_on_its_way_into_the_history(session, history, tmp_
     assert VOTERS <= rows_read(stages) < 2 * VOTERS
 
 
+def rows_read_into_current(batch, table, inbox):
+    batch.write.parquet(inbox, "append")
+    arrived = table.spark.readStream.schema(batch.schema).parquet(inbox)
+    with stages_run(table.spark) as stages:
+        run_available(maintain_current(arrived, table))
+    return rows_read(stages)
+
+
+def test_a_restarted_current_stream_skips_older_dates_at_the_source(session, history, tmp_path):
+    table, inbox = current_table(session, f"{tmp_path}/current"), f"{tmp_path}/inbox"
+    rows_read_into_current(on_date(history, day(4)), table, inbox)
+    older = history.where(F.col("snapshot_date") < day(4))
+    assert rows_read_into_current(older, table, inbox) == 0
+    assert tuples(table.read(), "snapshot_date") == [(day(4),)] * VOTERS
+
+
+def test_sorting_the_newest_rows_does_not_rescan_a_backlog(session, history, tmp_path):
+    table, inbox = current_table(session, f"{tmp_path}/current"), f"{tmp_path}/inbox"
+    backlog = history.where((F.col("snapshot_date") < day(4)) | (F.col("precinct_abbrv") == "02"))
+    assert rows_read_into_current(backlog, table, inbox) < 2.5 * backlog.count()
+    assert tuples(table.read(), "snapshot_date") == [(day(4),)] * MOVERS
+
+
 def test_matches_are_exact_and_leave_the_settings_alone(session):
     before = session.conf.getAll
     rows = numbers(session, 1, 2, 2, None)
