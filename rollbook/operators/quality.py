profile_snapshot_columns: count coded columns before the shuffle

Symptom: column_profiles sent all columns of every row through the fold over dates, even codes, places and days that have few values.
Evidence: on 3.1 million rows (0.07 GB) it wrote and read 669 MB of shuffle: 388 MB of whole rows and 237 MB of partly folded ones.
Fix: the scan that only found the dates now counts the eleven coded columns and shuffles their counts. Only columns that can have a value per voter, and unknown ones, are still folded. All counts stay exact.
Effect: at 1 GB of input CPU 522 -> 374 s, shuffle 5.39 -> 2.74 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 0.70 GB, longest task 22 -> 9 s, peak JVM execution memory of a task 386 -> 319 MB; at 6 GB of input CPU 1963 -> 1387 s, shuffle 36.22 -> 16.50 GB, spill 0.00 -> 0.00 GB, read 4.16 -> 4.16 GB, longest task 59 -> 16 s, peak JVM execution memory of a task 202 -> 671 MB; with hot keys, at 1 GB of input CPU 560 -> 453 s, shuffle 6.73 -> 3.48 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.69 GB, longest task 17 -> 11 s, peak JVM execution memory of a task 419 -> 570 MB.

@@ -4,13 +4,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.core.joins import stored_matches
+from rollbook.core.rows import literal_rows
 from rollbook.functions.columns import column, first_that_applies, is_true, row_digest
 from rollbook.functions.text import is_blank
 from rollbook.functions.voters import ETHNICITIES, RACES, is_active, is_eligible
 from rollbook.operators.calendar import Calendar
 from rollbook.operators.snapshots import content_columns
 from rollbook.operators.timelines import Timelines, is_listed, was_listed
-from rollbook.schema import LOCATION
+from rollbook.schema import CODED_COLUMNS, LOCATION
 
 
 def row_outcome() -> Column:
@@ -49,13 +50,37 @@ def faulty_rows(history: DataFrame) -> DataFrame:
 def column_profiles(history: DataFrame) -> DataFrame:
     """Null, blank and exact distinct counts and the greatest length, per date and column.
 
-    Rows are folded over the dates first, so a value is held once and not once for every date.
+    Coded columns have few values, so the tasks that scan count them and shuffle only the counts.
+    Any other may have a value per voter. Those columns alone are shuffled and folded over the
+    dates, so a value is held once and not once for every date. Each column is read once.
     """
-    names = content_columns(history)
+    coded = [name for name in content_columns(history) if name in CODED_COLUMNS]
+    others = [name for name in content_columns(history) if name not in coded]
+    if not coded:
+        return _folded_profiles(history, Calendar.of(history), others)
+    counted = _counted_profiles(history, coded)
+    if not others:
+        return counted
+    # These few rows per date also give the calendar, which then takes no scan of its own.
+    counted = literal_rows(history.sparkSession, counted.collect(), counted.schema)
+    return counted.unionByName(_folded_profiles(history, Calendar.of(counted), others))
+
+
+def _counted_profiles(history: DataFrame, names: list[str]) -> DataFrame:
+    texts = F.array(*(column(name).cast("string") for name in names))
+    values = history.select("snapshot_date", F.posexplode(texts).alias("index", "value"))
+    return _profiles(values.groupBy("snapshot_date", "index", "value").count(), names)
+
+
+def _folded_profiles(history: DataFrame, calendar: Calendar, names: list[str]) -> DataFrame:
     fields = [f"field_{index}" for index in range(len(names))]
     texts = (column(name).cast("string") for name in names)
     rows = history.select("snapshot_date", *texts).toDF("snapshot_date", *fields)
-    frequencies = Timelines.of(rows, Calendar.of(history), fields).by_value().frequencies()
+    return _profiles(Timelines.of(rows, calendar, fields).by_value().frequencies(), names)
+
+
+def _profiles(frequencies: DataFrame, names: list[str]) -> DataFrame:
+    """Sum up each date's `count` of each `value` in the column at each `index` of `names`."""
 
     def rows_where(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("count")).otherwise(0))

@@ -32,6 +32,21 @@ STANDARD_COLUMNS = (
 
 INTEGER_COLUMNS = ("county_id", "birth_year")
 
+# Their values come from a code list, the map or the calendar, so even a large roll has few.
+CODED_COLUMNS = (
+    "county_id",
+    "county_desc",
+    "precinct_abbrv",
+    "precinct_desc",
+    "status_cd",
+    "birth_year",
+    "party_cd",
+    "race_code",
+    "ethnic_code",
+    "zip_code",
+    "registr_dt",
+)
+
 # Where a voter votes. A precinct code means something only within its county.
 LOCATION = ("county_id", "precinct_abbrv")
 

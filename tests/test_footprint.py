@@ -147,6 +147,18 @@ def test_profiles_hold_no_values_while_scanning(session, history):
     assert_a_scan_hands_on_its_rows_without_holding_them(stages)
 
 
+def test_profiles_do_not_shuffle_coded_columns_row_by_row(session, history):
+    def bytes_shuffled(rows):
+        with stages_run(session) as stages:
+            column_profiles(rows).collect()
+        return sum(stage.shuffleWriteBytes() for stage in stages)
+
+    codes = ("county_id", "precinct_abbrv", "birth_year", "party_cd", "race_code", "zip_code")
+    ids = history.select("snapshot_date", "ncid")
+    coded = ids.withColumns({name: F.pmod(F.xxhash64("ncid", F.lit(name)), 5) for name in codes})
+    assert bytes_shuffled(coded) < 1.2 * bytes_shuffled(ids)
+
+
 @pytest.mark.parametrize(("label", "positives"), [("lapsed", 0), ("moved", MOVERS)])
 def test_learning_holds_no_voters_while_scanning(session, history, label, positives):
     with stages_run(session) as stages:
